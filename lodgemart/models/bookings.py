@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange
 from lodgemart.functions.money import RATE, channel_fee, net_revenue, price_per_night
-from lodgemart.operators.intervals import expand_days, to_spans
+from lodgemart.operators.intervals import expand_days, split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.skew import spread
 
 # The statuses that a booking may have, and those in which it occupies its listing and earns revenue.
 BOOKING_STATUSES = ("confirmed", "cancelled", "pending", "completed")
@@ -76,6 +77,12 @@ def stay_spans(bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> Data
 
 
 def find_occupied_nights(bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
-    """One row per property and occupied night. Where stays overlap, the smallest booking id gets the night."""
-    nights = expand_days(stay_spans(bookings, window), "occupied_date")
-    return nights.groupBy("property_id", "occupied_date").agg(F.min("booking_id").alias("booking_id"))
+    """One row per property and occupied night. Where stays overlap, the smallest booking id gets the night.
+
+    Stays are shuffled rather than their nights. Merging equal spans first leaves even the busiest property
+    at most 496 of them per month, so each property can then be expanded and collapsed within one task.
+    """
+    smallest_id = F.min("booking_id").alias("booking_id")
+    spans = split_by_month(stay_spans(bookings, window)).groupBy("property_id", "first_day", "last_day").agg(smallest_id)
+    nights = expand_days(spread(spans, "property_id"), "occupied_date")
+    return nights.groupBy("property_id", "occupied_date").agg(smallest_id)

@@ -13,8 +13,12 @@ DIM_PROPERTY = Table(MARTS, "dim_property")
 DIM_CHANNEL = Table(MARTS, "dim_channel")
 DIM_GUEST = Table(MARTS, "dim_guest")
 DIM_DATE = Table(MARTS, "dim_date")
-# By month of check-in: bookings change until shortly after the stay, so a merge leaves the past alone.
-FCT_BOOKINGS = Table(MARTS, "fct_bookings", partition_by="check_in_date_key div 100")
+# By quarter of check-in: bookings rarely change long after the stay, so a small merge leaves the past alone.
+FCT_BOOKINGS = Table(
+    MARTS,
+    "fct_bookings",
+    partition_by="concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)",
+)
 FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily")
 
 

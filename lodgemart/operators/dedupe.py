@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import all_of
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, measured
 from lodgemart.sources.scratch import materialize
 
 DISPUTED = "is_disputed"
@@ -33,7 +33,8 @@ def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def occurring_once(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key no other row has, not even an identical one."""
     keyed = rows.where(F.col(key).isNotNull())
-    return lookup_join(keyed, keyed.groupBy(key).count().where("count > 1").select(key), [key], "left_anti")
+    repeated = measured(keyed.groupBy(key).count().where("count > 1").select(key))
+    return lookup_join(keyed, repeated, [key], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,6 @@ class KeyedRows:
     def rejected(self) -> DataFrame:
         """Each distinct row whose key is null or disputed, with a `reason`."""
         has_key = all_of(F.col(key).isNotNull() for key in self.keys)
-        disputed = self.collapsed.where(DISPUTED).select(*self.keys)
+        disputed = measured(self.collapsed.where(DISPUTED).select(*self.keys))
         repeated = lookup_join(self.source, disputed, self.keys, "left_semi").withColumn(REASON, F.lit(REPEATED_KEY))
         return repeated.unionByName(self.source.where(~has_key).withColumn(REASON, F.lit(NULL_KEY))).distinct()

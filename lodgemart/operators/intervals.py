@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import ColumnOrName, as_column
-from lodgemart.functions.dates import NO_DAYS, DayRange, day_literal, month_of, within
+from lodgemart.functions.dates import NO_DAYS, DayRange, day_literal, month_number, month_of, within
 from lodgemart.operators.joins import lookup_join
 
 
 def date_spine(spark: SparkSession, days: DayRange, name: str) -> DataFrame:
     """One row for each day of a range."""
-    return spark.range(len(days)).select(F.date_add(day_literal(days.first), F.col("id").cast("int")).alias(name))
+    day = F.date_add(day_literal(days.first), F.col("id").cast("int"))
+    return spark.range(len(days), numPartitions=1).select(day.alias(name))
 
 
 def to_spans(rows: DataFrame, start: ColumnOrName, end: ColumnOrName, days: DayRange) -> DataFrame:
@@ -49,7 +50,7 @@ def expand_days(spans: DataFrame, name: str) -> DataFrame:
 def split_by_month(spans: DataFrame) -> DataFrame:
     """Cut spans at the ends of months, and add each piece's `month` as its first day."""
     start = month_of("first_day")
-    later_months = F.months_between(month_of("last_day"), start).cast("int")
+    later_months = month_number("last_day") - month_number("first_day")
     pieces = spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), later_months)))
     month = F.add_months(start, F.col("_offset"))
     bounds = {"first_day": F.greatest("first_day", month), "last_day": F.least("last_day", F.last_day(month))}

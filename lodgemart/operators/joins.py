@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import ColumnOrName, all_of, as_column
-from lodgemart.operators.skew import frequent_keys, is_among
+from lodgemart.operators.skew import frequent_keys, is_among, shuffle_partitions
+from lodgemart.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.lodgemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -22,6 +23,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """For a table that is probably far smaller than its files: store it if that could allow a broadcast."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,
@@ -45,7 +51,7 @@ def lookup_join(
         return _join(facts, F.broadcast(table), keys, how, condition, nulls_match)
 
     is_frequent = is_among(keys, frequent_keys(facts if keys_like is None else keys_like, keys))
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts)
     # The input partition parts even identical rows and, unlike a random number, survives a task retry.
     salted = facts.withColumn(_SALT, F.when(is_frequent, F.spark_partition_id() % salts).otherwise(0))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))))

@@ -1,4 +1,4 @@
-"""Finding the keys that hold so many rows that no single task should get them all."""
+"""Keeping tasks even: above all, finding the keys whose rows are too many for any single task."""
 
 from __future__ import annotations
 
@@ -13,6 +13,19 @@ FREQUENT_SHARE = 0.001
 HOT_ROWS = 25_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a key without hot values, ahead of a step that multiplies the rows.
+
+    Adaptive execution sizes tasks by what they read, so left alone it would give that step too few.
+    """
+    return rows.repartition(shuffle_partitions(rows), key)
+
+
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number for a key of any type and width, null included.
 

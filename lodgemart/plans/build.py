@@ -1,34 +1,35 @@
 """The build: from raw sources to a checked star schema, for first, incremental and full-refresh runs.
 
-Relations are built layer by layer and checked before anything is built on them. A failure skips what
-lies downstream of it and nothing else. The marts that passed are published together at the end, so a
-build that dies halfway changes no mart, and running it again is always safe.
+Every relation is checked before anything is built on it. A failure skips what lies downstream and nothing
+else. The marts that passed are published together at the end, so a build that dies halfway changes no
+mart, and running it again is always safe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.functions.dates import DayRange
-from lodgemart.functions.money import MONEY_TOTAL, total
 from lodgemart.models import catalog
 from lodgemart.models.bookings import OCCUPANCY_WINDOW, enrich_bookings, find_occupied_nights
 from lodgemart.models.dimensions import CALENDAR, channel_dimension, date_dimension, guest_dimension, property_dimension
 from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
 from lodgemart.operators.incremental import LOOKBACK, lookback, merge_into
+from lodgemart.operators.joins import measured
 from lodgemart.plans.repair import Sifted, sift_bookings, sift_by_key, sift_channels
+from lodgemart.plans.results import BuildFailed, BuildResult, Outcome
 from lodgemart.plans.snapshots import PROPERTY_SNAPSHOT
 from lodgemart.quality.checks import audit
 from lodgemart.quality.suite import BOOKING_FACT_KEY, SUITE
-from lodgemart.session import run_together
+from lodgemart.session import JobPool
 from lodgemart.sources.quarantine import quarantine
 from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
@@ -43,7 +44,7 @@ class Policy(StrEnum):
     REPAIR quarantines the rows that would break a check, then runs every check.
     KEYED tolerates dirt, but keeps one fact row per booking: it quarantines the bookings it would load
     under a null or disputed id, and checks only that key.
-    AS_IS rejects and checks nothing. Its fact load is a plain delete and insert, which keeps repeats.
+    AS_IS rejects no booking and checks nothing. Its fact load is a plain delete and insert, which keeps repeats.
     """
 
     STRICT = "strict"
@@ -71,48 +72,6 @@ class BuildOptions:
     only: Collection[str] = ()
 
 
-@dataclass
-class BuildResult:
-    """What a build did: the rows of each relation it built, the checks it ran, and what it skipped."""
-
-    spark: SparkSession
-    relations: dict[str, DataFrame] = field(default_factory=dict)
-    checks: list[Row] = field(default_factory=list)
-    skipped: list[str] = field(default_factory=list)
-
-    def failed_checks(self, relation: str | None = None) -> list[Row]:
-        """The checks that failed, in the whole build or on one relation."""
-        return [check for check in self.checks if not check.passed and relation in (None, check.relation)]
-
-    def passed(self, relation: str) -> bool:
-        """Whether a relation was built and broke no check."""
-        return relation in self.relations and not self.failed_checks(relation)
-
-    def outcomes(self) -> DataFrame:
-        """Per relation: 'passed', 'failed' or 'skipped', and for those built, failed checks and rows."""
-
-        def row(name: str, outcome: str, failed_checks: int | None) -> list:
-            values = {"relation": F.lit(name), "outcome": F.lit(outcome), "failed_checks": F.lit(failed_checks)}
-            return [value.alias(column) for column, value in values.items()]
-
-        built = (
-            rows.select(*row(name, "passed" if self.passed(name) else "failed", len(self.failed_checks(name))), F.count("*"))
-            for name, rows in self.relations.items()
-        )
-        skipped = (self.spark.range(1, numPartitions=1).select(*row(name, "skipped", None), F.lit(None)) for name in self.skipped)
-        report = reduce(DataFrame.union, [*built, *skipped]).toDF("relation", "outcome", "failed_checks", "row_count")
-        return report.withColumn("failed_checks", F.col("failed_checks").cast("bigint"))
-
-
-class BuildFailed(RuntimeError):
-    """A data check failed. Whatever did pass has been published; `result` tells the whole story."""
-
-    def __init__(self, result: BuildResult) -> None:
-        names = (f"{c.relation}.{c.column_name} {c.check_name} ({c.failures})" for c in result.failed_checks())
-        super().__init__(f"failed checks: {', '.join(sorted(names))}")
-        self.result = result
-
-
 def build(
     spark: SparkSession, source_folder: str, warehouse_root: str, options: BuildOptions = BuildOptions()
 ) -> BuildResult:
@@ -122,24 +81,13 @@ def build(
 
 def build_from(sources: Sources, warehouse: Warehouse, options: BuildOptions = BuildOptions()) -> BuildResult:
     """Build or update a warehouse, and raise `BuildFailed` if any check fails."""
-    result = _Build(sources, warehouse, options).run()
-    if result.failed_checks():
+    with JobPool(warehouse.spark) as pool:
+        result = _Build(sources, warehouse, options, pool).run()
+    if result.failed_checks:
         raise BuildFailed(result)
     return result
 
 
-def measure(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Control totals per relation: rows, rows with a booking id, and net revenue, where it has them."""
-
-    def totals(name: str, rows: DataFrame) -> DataFrame:
-        booked = F.count("booking_id") if "booking_id" in rows.columns else F.lit(None).cast("bigint")
-        revenue = total("net_revenue") if "net_revenue" in rows.columns else F.lit(None).cast(MONEY_TOTAL)
-        return rows.select(F.lit(name), F.count("*"), booked, revenue)
-
-    measured = reduce(DataFrame.union, (totals(name, rows) for name, rows in relations.items()))
-    return measured.toDF("relation", "row_count", "booked_rows", "net_revenue")
-
-
 @dataclass(frozen=True)
 class _Step:
     """A relation, and how to make it from the rows of its parents."""
@@ -150,74 +98,55 @@ class _Step:
 
 
 class _Build:
-    """The state of one run."""
+    """The state of one run. Relations that don't depend on each other are built at the same time."""
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, options: BuildOptions) -> None:
-        self.sources, self.warehouse, self.options = sources, warehouse, options
-        self.result = BuildResult(warehouse.spark)
-        self.drafts: dict[str, Draft] = {}
-        self.rejected: dict[str, DataFrame] = {}
+    def __init__(self, sources: Sources, warehouse: Warehouse, options: BuildOptions, pool: JobPool) -> None:
+        self.sources, self.warehouse, self.options, self.pool = sources, warehouse, options, pool
+        self.relations: dict[str, DataFrame] = {}
+        self.marts: list[Draft] = []
+        self.quarantines: list[Future[Draft]] = []
 
     def run(self) -> BuildResult:
-        for layer in self._selected(self._layers()):
-            self._build_layer(layer)
-        set_aside = (partial(quarantine, self.warehouse, name, rows) for name, rows in self.rejected.items())
-        sound = [draft for name, draft in self.drafts.items() if self.result.passed(name)]
-        self.warehouse.publish(*sound, *run_together(self.warehouse.spark, set_aside))
-        return self.result
-
-    def _layers(self) -> list[list[_Step]]:
+        pending: dict[str, Future[Outcome]] = {}
+        for step in _with_ancestors(self._steps(), self.options.only):
+            pending[step.name] = self.pool.submit(self._make_and_check, step, [pending[p] for p in step.parents])
+        outcomes = {name: outcome.result() for name, outcome in pending.items()}
+        sound = [draft for draft in self.marts if outcomes[draft.table.name].status == "passed"]
+        self.warehouse.publish(*sound, *(written.result() for written in self.quarantines))
+        return BuildResult(self.warehouse.spark, outcomes)
+
+    def _steps(self) -> list[_Step]:
+        """Every relation, parents first."""
         sources, options = self.sources, self.options
         source, view, mart = self._source, self._view, self._mart
+        nights_in_window = partial(find_occupied_nights, window=options.occupancy_window)
         return [
-            [
-                source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
-                source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
-                source("raw_channels", sources.channels, sift_channels),
-                source("property_captures", latest_capture(sources.captures), partial(sift_by_key, key="property_id")),
-                _Step("channel_fee_rates", lambda: sources.fee_rates),
-            ],
-            [
-                view("stg_bookings", stage_bookings, "raw_bookings"),
-                view("stg_guests", stage_guests, "raw_guests"),
-                view("stg_channels", stage_channels, "raw_channels"),
-                view("stg_properties", stage_properties, "property_captures"),
-            ],
-            [
-                _Step("property_snapshot", self._snapshot_listings, ["stg_properties"]),
-                view("bookings_enriched", enrich_bookings, "stg_bookings", "channel_fee_rates"),
-                mart(catalog.DIM_GUEST, guest_dimension, "stg_guests"),
-                mart(catalog.DIM_CHANNEL, channel_dimension, "stg_channels", "channel_fee_rates"),
-                mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
-            ],
-            [
-                mart(catalog.DIM_PROPERTY, property_dimension, "property_snapshot"),
-                view("occupied_nights", partial(find_occupied_nights, window=options.occupancy_window), "bookings_enriched"),
-            ],
-            [
-                _Step("fct_bookings", self._load_bookings, ["bookings_enriched", *DIMENSIONS]),
-                mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
-            ],
+            source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
+            source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
+            source("raw_channels", sources.channels, sift_channels),
+            source("property_captures", latest_capture(sources.captures), partial(sift_by_key, key="property_id")),
+            _Step("channel_fee_rates", lambda: sources.fee_rates),
+            view("stg_bookings", stage_bookings, "raw_bookings"),
+            view("stg_guests", stage_guests, "raw_guests"),
+            view("stg_channels", stage_channels, "raw_channels"),
+            view("stg_properties", stage_properties, "property_captures"),
+            view("bookings_enriched", enrich_bookings, "stg_bookings", "channel_fee_rates"),
+            view("occupied_nights", nights_in_window, "bookings_enriched"),
+            _Step("property_snapshot", self._snapshot_listings, ["stg_properties"]),
+            mart(catalog.DIM_PROPERTY, property_dimension, "property_snapshot"),
+            mart(catalog.DIM_CHANNEL, channel_dimension, "stg_channels", "channel_fee_rates"),
+            mart(catalog.DIM_GUEST, guest_dimension, "stg_guests"),
+            mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
+            _Step("fct_bookings", self._load_bookings, ["bookings_enriched", *DIMENSIONS]),
+            mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
         ]
 
-    def _selected(self, layers: list[list[_Step]]) -> list[list[_Step]]:
-        steps = {step.name: step for layer in layers for step in layer}
-        wanted = set(self.options.only or steps)
-        if unknown := wanted - steps.keys():
-            raise ValueError(f"no such relations: {', '.join(sorted(unknown))}")
-        for step in reversed(steps.values()):
-            if step.name in wanted:
-                wanted.update(step.parents)
-        return [[step for step in layer if step.name in wanted] for layer in layers]
-
-    def _build_layer(self, layer: list[_Step]) -> None:
-        result = self.result
-        ready = {step.name: step for step in layer if all(map(result.passed, step.parents))}
-        result.skipped += [step.name for step in layer if step.name not in ready]
-        jobs = [partial(step.make, *map(result.relations.get, step.parents)) for step in ready.values()]
-        result.relations.update(zip(ready, run_together(self.warehouse.spark, jobs)))
-        if checks := [check for check in CHECKS[self.options.policy] if check.relation in ready]:
-            result.checks += audit(result.relations, checks).collect()
+    def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
+        if any(parent.result().status != "passed" for parent in parents):
+            return Outcome()
+        rows = self.relations[step.name] = step.make(*(parent.result().rows for parent in parents))
+        checks = [check for check in CHECKS[self.options.policy] if check.relation == step.name]
+        return Outcome(rows, audit(self.relations.copy(), checks).where("NOT passed").collect() if checks else ())
 
     def _source(self, name: str, raw: DataFrame, sift: Callable[[DataFrame], Sifted]) -> _Step:
         return _Step(name, lambda: self._accept(name, sift(raw)) if self.options.policy is Policy.REPAIR else raw)
@@ -229,11 +158,11 @@ class _Build:
         return _Step(table.name, lambda *inputs: self._hold(self.warehouse.write(table, model(*inputs))), parents)
 
     def _accept(self, name: str, sifted: Sifted) -> DataFrame:
-        self.rejected[name] = sifted.rejected
+        self.quarantines.append(self.pool.submit(quarantine, self.warehouse, name, sifted.rejected))
         return sifted.accepted
 
     def _hold(self, draft: Draft) -> DataFrame:
-        self.drafts[draft.table.name] = draft
+        self.marts.append(draft)
         return self.warehouse.read(draft)
 
     def _snapshot_listings(self, _checked_latest: DataFrame) -> DataFrame:
@@ -244,16 +173,29 @@ class _Build:
         """Select on the raw rows, where the lookback reaches the scan and copies can be told from conflicts."""
         warehouse, table = self.warehouse, catalog.FCT_BOOKINGS
         is_incremental = table in warehouse and not self.options.full_refresh
-        raw = self.result.relations["raw_bookings"]
+        raw = self.relations["raw_bookings"]
         if is_incremental:
             raw = lookback(raw, warehouse.read(table), "updated_at", self.options.lookback)
         if self.options.policy is Policy.KEYED:
             raw = self._accept(table.name, sift_by_key(raw, "booking_id"))
         rows = booking_fact(enrich_bookings(stage_bookings(raw), self.sources.fee_rates), Dimensions(*dimensions))
         if is_incremental:
-            return self._hold(merge_into(warehouse, table, rows, ["booking_id"], replacing=raw))
+            changed_ids = measured(raw.select("booking_id"))
+            return self._hold(merge_into(warehouse, table, rows, ["booking_id"], replacing=changed_ids))
         return self._hold(warehouse.write(table, rows))
 
     def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
-        bookings = self.result.relations["bookings_enriched"]
+        bookings = self.relations["stg_bookings"]
         return occupancy_fact(bookings, dim_property, self.options.occupancy_window, self.options.calendar)
+
+
+def _with_ancestors(steps: Sequence[_Step], names: Collection[str]) -> list[_Step]:
+    """The named steps and all they depend on; every step if none is named."""
+    known = {step.name for step in steps}
+    wanted = set(names or known)
+    if unknown := wanted - known:
+        raise ValueError(f"no such relations: {', '.join(sorted(unknown))}")
+    for step in reversed(steps):
+        if step.name in wanted:
+            wanted.update(step.parents)
+    return [step for step in steps if step.name in wanted]

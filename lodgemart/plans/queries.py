@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.listings import validity_as_text
 from lodgemart.models.staging import stage_bookings
-from lodgemart.plans.build import DIMENSIONS, BuildFailed, BuildOptions, Policy, build, build_from, measure
+from lodgemart.plans.build import DIMENSIONS, BuildOptions, Policy, build, build_from
 from lodgemart.plans.maintenance import refresh_booking_fact, refresh_nights, rekey_booking_fact, store_nights
 from lodgemart.plans.recovery import restart_drill
+from lodgemart.plans.results import BuildFailed
 from lodgemart.plans.snapshots import BOOKING_SNAPSHOT, PROPERTY_SNAPSHOT
 from lodgemart.sources.scratch import scratch_folder
 from lodgemart.sources.tables import Sources, earlier_captures, read_source
@@ -36,7 +37,7 @@ def _after_two_builds(spark: SparkSession, folder: str, options: BuildOptions) -
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of a full, checked build that quarantines its dirty rows."""
     result = build(spark, folder, scratch_folder(spark, "warehouse"), BuildOptions(Policy.REPAIR, full_refresh=True))
-    return measure({name: result.relations[name] for name in _MODELS})
+    return result.control_totals(_MODELS)
 
 
 def warehouse_build_gate(spark: SparkSession, folder: str) -> DataFrame:

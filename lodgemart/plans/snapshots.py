@@ -44,7 +44,7 @@ class Snapshot:
     def table(self) -> Table:
         """Closed versions never change, so they lie apart and a capture neither reads nor rewrites them."""
         is_open = f"{self.tracking.valid_to} <=> {instant_sql(self.tracking.open_end)}"
-        return Table("history", self.name, partition_by=f"IF({is_open}, '{_OPEN}', 'closed')")
+        return Table("history", self.name, partition_by=f"IF({is_open}, '{_OPEN}', 'closed')", rebalance=False)
 
     def last_capture(self, warehouse: Warehouse) -> datetime | None:
         """The time of the newest capture applied, even if it changed nothing."""

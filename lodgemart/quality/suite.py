@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import names_where
 from lodgemart.models.bookings import BOOKING_STATUSES

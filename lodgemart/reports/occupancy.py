@@ -19,6 +19,7 @@ from lodgemart.models.calendars import LISTING_MONTH, covered_days, listing_mont
 from lodgemart.models.dimensions import current_listings
 from lodgemart.models.facts import operating_days
 from lodgemart.operators.intervals import expand_days, split_by_month, to_spans, uncovered_spans
+from lodgemart.operators.skew import spread
 from lodgemart.reports.listings import rate_changes
 from lodgemart.reports.revenue import cents_earned, revenue_spans
 
@@ -87,7 +88,8 @@ def trailing(
     """
     days = operating_days(bookings, window)
     month_before = F.lag("occupied", 1, 0).over(Window.partitionBy("property_id").orderBy("month"))
-    months = listing_months(dim_property, occupied_months(bookings, window), days).withColumn("before", month_before)
+    months = listing_months(dim_property, occupied_months(bookings, window), days)
+    months = spread(months, "property_id").withColumn("before", month_before)
     day = "calendar_date"
     counts = {f"occupied_{n}": count_trailing_days("occupied", "before", day, n) for n in lengths}
     days_so_far = F.datediff(day, day_literal(days.first)) + 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+CONCURRENT_JOBS = 32
+
 # Results never depend on these; they only make the jobs faster or leaner.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One build generates several hundred classes; the default cache of 100 would compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No message is ever too late, so stream state grows with the feed and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,12 +37,22 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
+class JobPool(ThreadPoolExecutor):
+    """Threads for independent Spark actions, so that one's last tasks don't leave the cluster idle.
 
-    Each runs under the caller's job group and tags. Results come in the order given, and a failure
-    is raised only after the other jobs have ended.
+    Each action runs under the job group and tags of the thread that submitted it.
     """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(max_workers=CONCURRENT_JOBS)
+        self._spark = spark
+
+    def submit(self, job: Callable[..., T], /, *args: object, **kwargs: object) -> Future[T]:
+        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run jobs at once and return their results in order. A failure is raised after all have ended."""
+    with JobPool(spark) as pool:
+        running = [pool.submit(job) for job in jobs]
     return [job.result() for job in running]

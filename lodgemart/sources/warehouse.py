@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
@@ -30,12 +30,14 @@ class Table:
     """A stored table.
 
     `partition_by` is a SQL expression with few values, such as a month. Rows that change together
-    should share a value, because a merge rewrites only the partitions that lose a row.
+    should share a value, because a merge rewrites only the partitions that lose a row. `rebalance`
+    shuffles the rows into well-sized files first; with just a partition or two it isn't worth that.
     """
 
     area: str
     name: str
     partition_by: str | None = None
+    rebalance: bool = field(default=True, compare=False)
 
     @property
     def path(self) -> str:
@@ -112,8 +114,9 @@ class Warehouse:
         if table.partition_by is None:
             rows.write.parquet(location)
             return Draft(table, rows.schema, {WHOLE_TABLE: [folder]})
-        # Rebalancing joins the pieces of a small partition into one file and splits a large one.
-        labelled = rows.withColumn(PARTITION_COLUMN, table.partition_label()).hint("rebalance", PARTITION_COLUMN)
+        labelled = rows.withColumn(PARTITION_COLUMN, table.partition_label())
+        if table.rebalance:
+            labelled = labelled.hint("rebalance", PARTITION_COLUMN)
         labelled.write.partitionBy(PARTITION_COLUMN).parquet(location)
         names = [name for name in self._files.names_in(location) if name.startswith(f"{PARTITION_COLUMN}=")]
         return Draft(table, rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
