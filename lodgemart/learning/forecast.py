@@ -28,7 +28,8 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
     `bookings` is the source as the month begins. Its stamps tell what was on the books when each earlier
     month began, and a regression over those months learns how many nights were still gained or lost.
     """
-    panel = materialize(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_panel(bookings, month, window)))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    panel = assembler.transform(materialize(_panel(bookings, month, window)))
     is_target = F.col("month") == day_literal(month)
     past, target = panel.where(~is_target & F.col("has_history")), panel.where(is_target)
     if past.isEmpty():
@@ -36,7 +37,7 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
     else:
         regression = LinearRegression(labelCol="pickup", fitIntercept=False, regParam=1e-3, solver="normal")
         predicted = regression.fit(past).transform(target)
-    nights = F.least(F.greatest(F.col("booked") + F.col("prediction"), F.lit(0.0)), F.col("days"))
+    nights = F.least(F.greatest(F.round(F.col("booked") + F.col("prediction"), 2), F.lit(0.0)), F.col("days"))
     return predicted.select("property_id", F.col("booked").alias("booked_nights"), nights.alias("forecast_nights"))
 
 
@@ -50,7 +51,8 @@ def with_actual_nights(forecast: DataFrame, later_bookings: DataFrame, month: da
 
 def _books(bookings: DataFrame, month: date, window: DayRange) -> DataFrame:
     """Per property and month, the nights `booked` as the month began and those `occupied` in the end."""
-    pieces = split_by_month(to_spans(bookings.where("property_id IS NOT NULL"), "check_in_date", "check_out_date", window))
+    located = bookings.where("property_id IS NOT NULL")
+    pieces = split_by_month(to_spans(located, "check_in_date", "check_out_date", window))
     start, status = midnight("month"), F.col("booking_status")
     is_stay = status.isin(*STAY_STATUSES)
     was_held = (F.col("created_at") < start) & (is_stay | ((status == "cancelled") & (F.col("updated_at") >= start)))
@@ -63,8 +65,9 @@ def _books(bookings: DataFrame, month: date, window: DayRange) -> DataFrame:
 def _panel(bookings: DataFrame, month: date, window: DayRange) -> DataFrame:
     """Each property's months from its first stay through `month`, described by the months before them."""
     books = materialize(_books(bookings, month, window))
-    first_month = F.least(F.min("month"), day_literal(month)).alias("first_day")
-    lifetimes = books.where("occupied > 0").groupBy("property_id").agg(first_month, day_literal(month).alias("last_day"))
+    lifetimes = books.where("occupied > 0").groupBy("property_id").agg(
+        F.least(F.min("month"), day_literal(month)).alias("first_day"), day_literal(month).alias("last_day")
+    )
     months = split_by_month(lifetimes).join(books, LISTING_MONTH, "left").fillna(0)
 
     booked, days = F.col("booked"), F.dayofmonth(F.last_day("month"))

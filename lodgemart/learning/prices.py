@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.money import ratio
@@ -29,10 +29,6 @@ def rated_stays(bookings: DataFrame, dim_property: DataFrame) -> DataFrame:
     return rated.withColumn("actual_price", ratio("gross_amount", "nights"))
 
 
-def _log_markup() -> Column:
-    return F.log(ratio("actual_price", "list_rate"))
-
-
 @dataclass(frozen=True)
 class PriceModel:
     """Log markups at three levels: overall, per month of the year, and per city and month.
@@ -46,12 +42,14 @@ class PriceModel:
 
     @classmethod
     def fit(cls, stays: DataFrame) -> PriceModel:
-        """Learn from `rated_stays`. With none, the model predicts the list rate."""
-        markup = F.col("markup")
-        seen = materialize(stays.select("city", F.month("check_in_date").alias("_month"), _log_markup().alias("markup")))
-        overall = seen.agg(F.percentile_approx(markup, 0.5)).first()[0] or 0.0
-        plausible = seen.where(F.abs(markup - overall) <= math.log(PLAUSIBLE_FACTOR))
-        cells = materialize(plausible.groupBy("city", "_month").agg(F.sum(markup).alias("sum"), F.count("*").alias("n")))
+        """Learn from `rated_stays`, which are read twice. With none, the model predicts the list rate."""
+        log_markup = F.log(ratio("actual_price", "list_rate"))
+        overall = stays.agg(F.percentile_approx(log_markup, 0.5)).first()[0] or 0.0
+        cells = materialize(
+            stays.where(F.abs(log_markup - overall) <= math.log(PLAUSIBLE_FACTOR))
+            .groupBy("city", F.month("check_in_date").alias("_month"))
+            .agg(F.sum(log_markup).alias("sum"), F.count("*").alias("n"))
+        )
         in_month = shrunk_mean(F.sum("sum"), F.sum("n"), overall, PRIOR_STAYS)
         by_month = cells.groupBy("_month").agg(in_month.alias("_in_month"))
         in_city = shrunk_mean("sum", "n", F.col("_in_month"), PRIOR_STAYS).alias("_in_city")

@@ -51,7 +51,8 @@ def recommend_rates(priced: DataFrame, history: DataFrame, today: date, months:
     month = F.add_months(day_literal(today.replace(day=1)), F.col("ahead"))
     coming = (
         listings.join(usual, "property_id", "left")
-        .withColumns({"level": F.coalesce("level", F.lit(market)), "usual_rate": F.coalesce("usual_rate", "nightly_rate")})
+        .withColumn("level", F.coalesce("level", F.lit(market)))
+        .withColumn("usual_rate", F.coalesce("usual_rate", "nightly_rate"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
         .withColumns({"month": month, "month_of_year": F.month(month)})
     )

@@ -28,36 +28,49 @@ def recommend_listings(bookings: DataFrame, dim_property: DataFrame, count: int
     `peer_city` names the group that a suggestion comes from, null for all guests, and `peer_guests` is
     how many of that group have stayed at the listing.
     """
-    visits = materialize(_visits(bookings, dim_property))
+    listings = dim_property.where("is_current").select(
+        "property_id",
+        lower_case("city").alias("city"),
+        F.expr("NOT is_deleted AND NOT status <=> 'inactive'").alias("is_bookable"),
+    )
+    listings = materialize(listings)
+    visits = materialize(_visits(bookings, listings))
     homes = materialize(_favourite_cities(visits))
-    votes = _with_peer_groups(visits.where("is_bookable"), homes).groupBy("peer_city", "property_id").count()
-    ranking = numbered(materialize(votes.withColumn("fewest_last", -F.col("count"))), ["peer_city"], ["fewest_last", "property_id"], "rank")
+    rankings = materialize(_rankings(visits, homes, listings))
 
     guests = bookings.select("guest_id").dropna().distinct()
-    first_places = guests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    one_more_per_visit = numbered(visits, ["guest_id"], ["property_id"], "n").select("guest_id", F.col("n") + count)
-    places = _with_peer_groups(first_places.union(one_more_per_visit), homes)
-    candidates = lookup_join(places, materialize(ranking), ["peer_city", "rank"], "inner", nulls_match=True)
+    first_ranks = guests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    further_ranks = numbered(visits, ["guest_id"], ["property_id"], "n").select("guest_id", F.col("n") + count)
+    ranks = _with_peer_groups(first_ranks.union(further_ranks), homes)
+    candidates = lookup_join(ranks, rankings, ["peer_city", "rank"], "inner", nulls_match=True)
 
-    merit = F.min(F.struct(F.col("peer_city").isNull(), "rank", "peer_city", "count")).alias("merit")
+    merit = F.min(F.struct(F.col("peer_city").isNull(), "rank", "peer_city", "peer_guests")).alias("merit")
     unseen = candidates.groupBy(*_VISIT).agg(merit).join(visits, _VISIT, "left_anti")
     place = F.row_number().over(Window.partitionBy("guest_id").orderBy("merit")).alias("place")
-    ranked = unseen.select("guest_id", place, "property_id", "merit.peer_city", F.col("merit.count").alias("peer_guests"))
-    return ranked.where(F.col("place") <= count)
+    placed = unseen.select("guest_id", place, "property_id", "merit.peer_city", "merit.peer_guests")
+    return placed.where(F.col("place") <= count)
 
 
-def _visits(bookings: DataFrame, dim_property: DataFrame) -> DataFrame:
+def _visits(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per guest and known listing that they have stayed at."""
-    is_bookable = F.expr("NOT is_deleted AND NOT status <=> 'inactive'").alias("is_bookable")
-    listings = dim_property.where("is_current").select("property_id", lower_case("city").alias("city"), is_bookable)
     visits = stays(bookings).dropna(subset=_VISIT).groupBy(*_VISIT).agg(F.max("check_in_date").alias("last_stay"))
     return lookup_join(visits, listings, ["property_id"], "inner", keys_like=bookings)
 
 
 def _favourite_cities(visits: DataFrame) -> DataFrame:
     """The city in which each guest has tried most listings; of several, the one visited last."""
-    cities = visits.dropna(subset="city").groupBy("guest_id", "city").agg(F.count("*").alias("n"), F.max("last_stay").alias("last"))
-    return cities.groupBy("guest_id").agg(F.max(F.struct("n", "last", "city"))["city"].alias("home"))
+    fondness = F.struct(F.count("*"), F.max("last_stay"), "city").alias("fondness")
+    cities = visits.dropna(subset="city").groupBy("guest_id", "city").agg(fondness)
+    return cities.groupBy("guest_id").agg(F.max("fondness")["city"].alias("home"))
+
+
+def _rankings(visits: DataFrame, homes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each group's `rank` of the bookable listings. That of all guests includes the ones never visited."""
+    votes = _with_peer_groups(visits.where("is_bookable"), homes).selectExpr("peer_city", "property_id", "1 AS vote")
+    nominations = listings.where("is_bookable").selectExpr("NULL", "property_id", "0")
+    tallies = votes.union(nominations).groupBy("peer_city", "property_id").agg(F.sum("vote").alias("peer_guests"))
+    most_first = materialize(tallies).withColumn("shortfall", -F.col("peer_guests"))
+    return numbered(most_first, ["peer_city"], ["shortfall", "property_id"], "rank")
 
 
 def _with_peer_groups(rows: DataFrame, homes: DataFrame) -> DataFrame:

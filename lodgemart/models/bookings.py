@@ -83,6 +83,7 @@ def find_occupied_nights(bookings: DataFrame, window: DayRange = OCCUPANCY_WINDO
     at most 496 of them per month, so each property can then be expanded and collapsed within one task.
     """
     smallest_id = F.min("booking_id").alias("booking_id")
-    spans = split_by_month(stay_spans(bookings, window)).groupBy("property_id", "first_day", "last_day").agg(smallest_id)
-    nights = expand_days(spread(spans, "property_id"), "occupied_date")
+    spans = split_by_month(stay_spans(bookings, window))
+    distinct_spans = spans.groupBy("property_id", "first_day", "last_day").agg(smallest_id)
+    nights = expand_days(spread(distinct_spans, "property_id"), "occupied_date")
     return nights.groupBy("property_id", "occupied_date").agg(smallest_id)

@@ -65,13 +65,13 @@ def with_dimension_keys(bookings: DataFrame, dimensions: Dimensions, keys_like:
     keyed = _with_key(bookings, dimensions.guests, "guest_id", "guest_key", like)
     keyed = point_in_time_join(keyed, versions, "property_id", "check_in_date", ["property_key"], keys_like=like)
     keyed = _with_key(keyed, dimensions.channels, "channel_code", "channel_key", like)
-    return lookup_join(keyed, dates, ["check_in_date"], keys_like=like)
+    return lookup_join(keyed, dates, ["check_in_date"], spread_by=["booking_id"], keys_like=like)
 
 
 def _with_key(facts: DataFrame, dimension: DataFrame, natural: str, key: str, keys_like: DataFrame) -> DataFrame:
     """A key is the hash of the natural key, so the join need only tell whether the dimension has it."""
     known = dimension.select(natural).distinct().withColumn(key, F.lit(True))
-    joined = lookup_join(facts, known, [natural], keys_like=keys_like)
+    joined = lookup_join(facts, known, [natural], spread_by=["booking_id"], keys_like=keys_like)
     return joined.withColumn(key, F.when(F.col(key), surrogate_key(natural)))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgemart.models import catalog
 from lodgemart.models.bookings import enrich_bookings, find_occupied_nights
 from lodgemart.models.catalog import as_view
-from lodgemart.models.dimensions import channel_dimension, guest_dimension
-from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
+from lodgemart.models.dimensions import channel_dimension, current_listings, date_dimension, guest_dimension
+from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact, operating_days
 from lodgemart.models.listings import validity_as_text
 from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_properties
@@ -56,10 +56,21 @@ def dim_property(spark: SparkSession, folder: str) -> DataFrame:
     return validity_as_text(stored)
 
 
+def current_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """The version in force of every listing that is still in the source."""
+    return current_listings(Models(spark, folder).dim_property).drop("valid_to", "is_current", "is_deleted")
+
+
+def calendar_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of the date dimension from the first through the last occupied night."""
+    return date_dimension(spark, operating_days(Models(spark, folder).bookings))
+
+
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
     """The stored channel dimension."""
     models = Models(spark, folder)
-    return Warehouse.in_scratch(spark).replace(catalog.DIM_CHANNEL, channel_dimension(models.channels, models.fee_rates))
+    dimension = channel_dimension(models.channels, models.fee_rates)
+    return Warehouse.in_scratch(spark).replace(catalog.DIM_CHANNEL, dimension)
 
 
 def dim_guest(spark: SparkSession, folder: str) -> DataFrame:

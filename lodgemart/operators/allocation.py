@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def allocate_intervals(rows: DataFrame, key: str, start: str, end: str, rank: Sequence[Column | str]) -> DataFrame:
     """The rows that are granted when a key's half-open intervals of days are served in `rank` order.
 
-    An interval is granted unless it shares a day with one granted before it. Ranks must not tie.
+    An interval is granted unless it shares a day with one granted before it. Only equal rows may tie in rank.
 
     Each decision can depend on all earlier ones, so a key is walked in order by one task. That stays
     small for any number of rows: of equal intervals only the best ranked can win, and an aggregation

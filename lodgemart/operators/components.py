@@ -30,7 +30,8 @@ def _smallest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link past its root, to that root's own smallest root. This halves the chains."""
     onward = _smallest_roots(links).withColumnRenamed("node", "root")
-    return lookup_join(links, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+    moved = lookup_join(links, onward, ["root"], spread_by=["node"])
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

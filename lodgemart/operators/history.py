@@ -73,7 +73,7 @@ def apply_captures(
     key is in the source but says nothing about it, so that capture neither changes nor deletes it.
     """
     schedule = F.array(*map(instant, times)).cast("array<timestamp_ntz>")
-    row = F.struct(*(name for name in captures.columns if name not in (CAPTURED_AT, DISPUTED)))
+    row = F.struct(*(name for name in captures.columns if name not in (tracking.key, CAPTURED_AT, DISPUTED)))
     scheduled = captures.where(F.array_contains(schedule, F.col(CAPTURED_AT)))
     events = scheduled.select(tracking.key, *_event(row, CAPTURED_AT, gone=F.lit(False), disputed=F.col(DISPUTED)))
     if history is not None:
@@ -110,12 +110,13 @@ def _versions(events: DataFrame, tracking: Tracking) -> DataFrame:
     is_stored_tombstone = gone & row.isNotNull()
     marked = events.withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_time)) | is_stored_tombstone)
     versions = marked.where("_opens").select(
+        tracking.key,
         F.coalesce(row, F.lag(row).over(in_time)).alias("_values"),
         F.col("_at").alias(tracking.valid_from),
         F.coalesce(F.lead("_at").over(in_time), instant(tracking.open_end)).alias(tracking.valid_to),
         gone.alias(tracking.is_deleted),
     )
-    return versions.select("_values.*", tracking.valid_from, tracking.valid_to, tracking.is_deleted)
+    return versions.select(tracking.key, "_values.*", tracking.valid_from, tracking.valid_to, tracking.is_deleted)
 
 
 def deleted_flag(flag: ColumnOrName) -> Column:

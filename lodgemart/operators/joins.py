@@ -11,16 +11,17 @@ from lodgemart.functions.columns import ColumnOrName, all_of, as_column
 from lodgemart.operators.skew import frequent_keys, is_among, shuffle_partitions
 from lodgemart.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.lodgemart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+# A lookup list of this size is broadcast even where the session has turned automatic broadcasts off.
+TINY_TABLE_BYTES = 64 * 1024
 
 _SALT = "_salt"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to copy to every executor, judged by the files it is made from."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether a table is within the session's broadcast threshold, judged by the files it is made from."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= max(threshold, TINY_TABLE_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -36,14 +37,17 @@ def lookup_join(
     *,
     condition: Column | None = None,
     nulls_match: bool = False,
+    spread_by: Sequence[ColumnOrName] = (),
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` with `table` on equal `keys` and an optional further `condition`.
 
     A table that fits is broadcast, and the facts don't move. Otherwise both sides are shuffled, and
-    the facts' frequent keys are salted: their rows spread over all tasks, and only their rows of the
-    table are copied to each. Finding those keys scans the facts' key columns once; if the facts are
-    costly to compute, pass a cheaper frame with the same spread of keys as `keys_like`.
+    the facts' frequent keys are salted: their rows spread over the tasks by input partition and by any
+    `spread_by` columns, and only their rows of the table are copied to each task.
+
+    Finding those keys scans the facts' key columns once. If the facts are costly to compute, pass a
+    cheaper frame with the same frequent keys as `keys_like`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the table's unmatched rows")
@@ -52,9 +56,11 @@ def lookup_join(
 
     is_frequent = is_among(keys, frequent_keys(facts if keys_like is None else keys_like, keys))
     salts = shuffle_partitions(facts)
-    # The input partition parts even identical rows and, unlike a random number, survives a task retry.
-    salted = facts.withColumn(_SALT, F.when(is_frequent, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))))
+    # The input partition tells even identical rows apart and, unlike a random number, is the same in a retry.
+    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), F.lit(salts)).cast("int")
+    every_salt = F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))
+    salted = facts.withColumn(_SALT, F.when(is_frequent, salt).otherwise(0))
+    copies = table.withColumn(_SALT, F.explode(every_salt))
     return _join(salted, copies, [*keys, _SALT], how, condition, nulls_match).drop(_SALT)
 
 
@@ -83,9 +89,8 @@ def point_in_time_join(
     A version is valid from `valid_from` up to but excluding `valid_to`, or for good if that is null.
     A date counts as its starting midnight. Versions of a key must not overlap.
     """
-    valid_from, valid_to = F.col("_valid_from"), F.col("_valid_to")
-    table = versions.select(key, F.col("valid_from").alias("_valid_from"), F.col("valid_to").alias("_valid_to"), *columns)
+    table = versions.select(key, *columns, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
     moment = as_column(at).cast("timestamp_ntz")
-    in_force = (moment >= valid_from) & (valid_to.isNull() | (moment < valid_to))
-    joined = lookup_join(facts, table, [key], how, condition=in_force, keys_like=keys_like)
-    return joined.drop("_valid_from", "_valid_to")
+    in_force = (moment >= F.col("_from")) & (F.col("_to").isNull() | (moment < F.col("_to")))
+    joined = lookup_join(facts, table, [key], how, condition=in_force, spread_by=[at], keys_like=keys_like)
+    return joined.drop("_from", "_to")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # A key is frequent if it holds more than this share of the rows, so there are at most 1,000 such keys.
 FREQUENT_SHARE = 0.001
 # A frequent key is hot from this many rows on. Below it, splitting the key costs more than it saves.
-HOT_ROWS = 25_000
+HOT_ROWS_SETTING = "spark.lodgemart.hotKeyRows"
+DEFAULT_HOT_ROWS = 25_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -42,8 +43,9 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return rows.select(fingerprint(keys).alias("key")).freqItems(["key"], FREQUENT_SHARE).first()[0]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> list[int]:
-    """The fingerprints of the frequent keys that really hold at least `min_rows` rows."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The fingerprints of the hot keys. A second scan counts the frequent ones exactly."""
+    min_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     counts = rows.where(is_among(keys, frequent_keys(rows, keys))).groupBy(fingerprint(keys)).count()
     return [row[0] for row in counts.where(F.col("count") >= min_rows).collect()]
 

@@ -30,6 +30,7 @@ from lodgemart.plans.snapshots import PROPERTY_SNAPSHOT
 from lodgemart.quality.checks import audit
 from lodgemart.quality.suite import BOOKING_FACT_KEY, SUITE
 from lodgemart.session import JobPool
+from lodgemart.sources.landing import loaded_fee_rates
 from lodgemart.sources.quarantine import quarantine
 from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
@@ -75,8 +76,12 @@ class BuildOptions:
 def build(
     spark: SparkSession, source_folder: str, warehouse_root: str, options: BuildOptions = BuildOptions()
 ) -> BuildResult:
-    """Build or update the warehouse at one location from the source tables at another."""
-    return build_from(Sources.today(spark, source_folder), Warehouse(spark, warehouse_root), options)
+    """Build or update the warehouse at one location from the source tables at another.
+
+    A fee list that has been loaded into the warehouse takes the place of the one among the sources.
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+    return build_from(Sources.today(spark, source_folder, loaded_fee_rates(warehouse)), warehouse, options)
 
 
 def build_from(sources: Sources, warehouse: Warehouse, options: BuildOptions = BuildOptions()) -> BuildResult:

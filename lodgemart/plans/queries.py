@@ -9,20 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.listings import validity_as_text
 from lodgemart.models.staging import stage_bookings
+from lodgemart.operators.history import CAPTURED_AT
+from lodgemart.operators.incremental import high_water_mark, lookback
 from lodgemart.plans.build import DIMENSIONS, BuildOptions, Policy, build, build_from
 from lodgemart.plans.maintenance import refresh_booking_fact, refresh_nights, rekey_booking_fact, store_nights
 from lodgemart.plans.recovery import restart_drill
+from lodgemart.plans.repair import account_for_bookings
 from lodgemart.plans.results import BuildFailed
 from lodgemart.plans.snapshots import BOOKING_SNAPSHOT, PROPERTY_SNAPSHOT
 from lodgemart.sources.scratch import scratch_folder
-from lodgemart.sources.tables import Sources, earlier_captures, read_source
+from lodgemart.sources.tables import Sources, earlier_captures, latest_capture, read_source
 from lodgemart.sources.warehouse import Warehouse
 
 # When the prior and the present booking source were copied.
 PRIOR_COPIED_AT = datetime(2026, 6, 1)
 TODAY_COPIED_AT = datetime(2026, 7, 1, 6)
 
-_MODELS = ("property_snapshot", "bookings_enriched", "occupied_nights", *DIMENSIONS, "fct_bookings", "fct_occupancy_daily")
+_FACTS = ("fct_bookings", "fct_occupancy_daily")
+_MODELS = ("property_snapshot", "bookings_enriched", "occupied_nights", *DIMENSIONS, *_FACTS)
 _KEYED = BuildOptions(Policy.KEYED)
 _KEYED_FACT = BuildOptions(Policy.KEYED, only=("fct_bookings",))
 
@@ -43,9 +47,21 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which relations pass, fail or are skipped when a strict build meets the sources as they are."""
     try:
-        return build(spark, folder, scratch_folder(spark, "warehouse")).outcomes()
+        return build(spark, folder, scratch_folder(spark, "warehouse")).report()
     except BuildFailed as failure:
-        return failure.result.outcomes()
+        return failure.result.report()
+
+
+def booking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The source's bookings and gross amount by what a repairing build does with them."""
+    sources = Sources.today(spark, folder)
+    return account_for_bookings(sources.bookings, sources.fee_rates)
+
+
+def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the next incremental load: today's staged bookings within the lookback of the prior ones."""
+    today, loaded = read_source(spark, folder, "raw_bookings"), read_source(spark, folder, "prior_bookings")
+    return stage_bookings(lookback(today, loaded, "updated_at"))
 
 
 def incremental_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +104,10 @@ def occupancy_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def property_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored listing history: first the earlier captures, then the latest on top of them."""
     warehouse, captures = Warehouse.in_scratch(spark), read_source(spark, folder, "property_captures")
-    PROPERTY_SNAPSHOT.catch_up(warehouse, earlier_captures(captures))
-    return validity_as_text(PROPERTY_SNAPSHOT.catch_up(warehouse, captures))
+    history = PROPERTY_SNAPSHOT.catch_up(warehouse, earlier_captures(captures))
+    if latest_time := high_water_mark(captures, CAPTURED_AT):
+        history = PROPERTY_SNAPSHOT.take(warehouse, latest_capture(captures), latest_time)
+    return validity_as_text(history)
 
 
 def booking_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import lower_case
+from lodgemart.functions.money import or_zero
 from lodgemart.models.bookings import with_measures
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.dedupe import REASON, KeyedRows
@@ -44,3 +45,18 @@ def sift_bookings(raw: DataFrame, fee_rates: DataFrame) -> Sifted:
     by_key = sift_by_key(raw, "booking_id")
     judged, is_sound = with_broken_rules(by_key.accepted, fee_rates), F.col(REASON) == ""
     return Sifted(judged.where(is_sound).drop(REASON), by_key.rejected.unionByName(judged.where(~is_sound)))
+
+
+def account_for_bookings(raw: DataFrame, fee_rates: DataFrame) -> DataFrame:
+    """Where sifting sends the source's rows and money: 'loaded', a quarantine reason, or 'copy'.
+
+    The lines add up to the source, which explains every difference between it and the booking fact.
+    """
+    sifted = sift_bookings(raw, fee_rates)
+    placed = sifted.rejected.unionByName(sifted.accepted.withColumn(REASON, F.lit("loaded")))
+    # Copies are what remains of the source once every placed row has been taken out of it.
+    entries = placed.selectExpr(f"stack(2, {REASON}, 1, 'copy', -1) AS (disposition, sign)", "gross_amount")
+    ledger = entries.union(raw.selectExpr("'copy'", "1", "gross_amount"))
+    amount = or_zero(F.sum(F.col("gross_amount") * F.col("sign")))
+    lines = ledger.groupBy("disposition").agg(F.sum("sign").alias("row_count"), amount.alias("gross_amount"))
+    return lines.where("row_count > 0")

@@ -47,7 +47,8 @@ LISTING_RATE_HISTORY = """
     ORDER BY version.valid_from
 """
 
-# A guest can have several rows in a warehouse built from unrepaired sources, and must count once.
+# A guest can have several rows in a warehouse built from unrepaired sources, and must count once. Grouping
+# them by id rather than by key gives that join a shuffle of its own, which lets Spark split its hot keys.
 REVENUE_BY_ORIGIN = """
     SELECT country, city, year, is_weekend,
            count(*) AS bookings, sum(nights) AS nights, sum(net_revenue) AS net_revenue

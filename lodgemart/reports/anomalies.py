@@ -32,10 +32,11 @@ def resolve_overlaps(bookings: DataFrame) -> DataFrame:
 
     A stay that must move blocks nobody. Stays without a booking time come last.
     """
-    distinct = _claims(bookings).groupBy(*_STAY).agg(F.min("created_at").alias("booked_at"))
-    rank = [F.col("booked_at").isNull(), "booked_at", "booking_id", "check_in", "check_out"]
-    granted = allocate_intervals(distinct, "property_id", "check_in", "check_out", rank)
-    verdicts = granted.select(*_STAY, F.lit(True).alias("kept")).union(_claims(bookings).select(*_STAY, F.lit(False)))
+    claims = _claims(bookings).select(*_STAY, "created_at")
+    # Of a stay's rows, the earliest competes for it and the others lose to that one.
+    rank = [F.col("created_at").isNull(), "created_at", "booking_id", "check_in", "check_out"]
+    granted = allocate_intervals(claims, "property_id", "check_in", "check_out", rank)
+    verdicts = granted.withColumn("kept", F.lit(True)).unionByName(claims.withColumn("kept", F.lit(False)))
     return verdicts.groupBy(*_STAY).agg(F.bool_or("kept").alias("kept"))
 
 
@@ -45,4 +46,4 @@ def price_outliers(bookings: DataFrame, factor: int = 3) -> DataFrame:
     medians = lower_median(priced, ["property_id"], "nightly_price").withColumnRenamed("median", "median_price")
     price, median = F.col("nightly_price"), F.col("median_price")
     is_far = (price > median * factor) | (price * factor < median)
-    return lookup_join(priced, medians, ["property_id"], "inner", condition=is_far)
+    return lookup_join(priced, medians, ["property_id"], "inner", condition=is_far, spread_by=["booking_id"])

@@ -45,9 +45,13 @@ def fee_statement(priced: DataFrame) -> DataFrame:
     Fee and net are rounded separately for each stay; `rounding_gap` is what that adds to the gross.
     """
     sums = (total(name).alias(name) for name in ("gross_amount", "channel_fee", "net_revenue"))
-    lines = stays(priced).groupBy("channel_code", "currency", month_of("check_out_date").alias("month"))
-    gap = F.expr("channel_fee + net_revenue - gross_amount").cast(MONEY_TOTAL)
-    return lines.agg(F.count("*").alias("bookings"), *sums).withColumns({"month": month_label("month"), "rounding_gap": gap})
+    return (
+        stays(priced)
+        .groupBy("channel_code", "currency", month_of("check_out_date").alias("month"))
+        .agg(F.count("*").alias("bookings"), *sums)
+        .withColumn("month", month_label("month"))
+        .withColumn("rounding_gap", F.expr("channel_fee + net_revenue - gross_amount").cast(MONEY_TOTAL))
+    )
 
 
 def repricing_effect(priced: DataFrame, new_fee_rates: DataFrame) -> DataFrame:

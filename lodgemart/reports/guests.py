@@ -10,7 +10,7 @@ from lodgemart.functions.dates import month_label, month_number, month_of
 from lodgemart.functions.money import or_zero, ratio
 from lodgemart.models.bookings import stays
 from lodgemart.operators.components import component_roots
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, measured
 from lodgemart.operators.ordered import OrderedGroups, with_rank
 from lodgemart.operators.skew import hot_keys
 from lodgemart.sources.scratch import materialize
@@ -62,9 +62,10 @@ def channel_moves(bookings: DataFrame) -> DataFrame:
     rows = stays(bookings).select("guest_id", *order).dropna()
     by_guest = OrderedGroups(["guest_id"], order, hot_keys(rows, ["guest_id"]))
     moves = by_guest.scan(rows.distinct(), neighbours=["channel_code", "check_in_date"]).where("previous IS NOT NULL")
-    routes = moves.groupBy(F.col("previous.channel_code").alias("from_channel"), F.col("channel_code").alias("to_channel"))
-    counts = routes.agg(
-        F.count("*").alias("moves"), F.sum(F.datediff("check_in_date", "previous.check_in_date")).alias("gap_days")
+    route = [F.col("previous.channel_code").alias("from_channel"), F.col("channel_code").alias("to_channel")]
+    counts = moves.groupBy(*route).agg(
+        F.count("*").alias("moves"),
+        F.sum(F.datediff("check_in_date", "previous.check_in_date")).alias("gap_days"),
     )
     return counts.withColumns(
         {
@@ -85,12 +86,13 @@ def identity_clusters(guests: DataFrame) -> DataFrame:
     person = F.struct(_comparable("full_name").alias("text"), _comparable("country").alias("country"))
     traits = accounts.select("guest_id", F.inline(F.array(email, person))).dropna()
     holders = traits.groupBy("text", "country").agg(F.min("guest_id").alias("anchor"), F.count("*").alias("rows"))
-    edges = lookup_join(traits, holders.where("rows > 1"), ["text", "country"], "inner")
+    shared = measured(holders.where("rows > 1"))
+    edges = lookup_join(traits, shared, ["text", "country"], "inner", spread_by=["guest_id"])
 
     linked = component_roots(edges, "guest_id", "anchor").toDF("guest_id", "cluster_id")
     sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     roots = sizes.withColumn("guest_id", F.col("cluster_id"))
-    clustered = lookup_join(linked, sizes, ["cluster_id"], "inner").unionByName(roots)
+    clustered = lookup_join(linked, sizes, ["cluster_id"], "inner", spread_by=["guest_id"]).unionByName(roots)
     return accounts.select("guest_id").distinct().join(clustered, "guest_id", "left").select(
         "guest_id",
         F.coalesce("cluster_id", "guest_id").alias("cluster_id"),

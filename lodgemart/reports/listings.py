@@ -24,13 +24,19 @@ def as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:
 def change_log(history: DataFrame) -> DataFrame:
     """Every version as an event: listed, changed, delisted or relisted, with the columns that changed."""
     is_first = F.col("previous").isNull()
-    kind = F.when(is_first, "listed").when(F.col("is_deleted"), "delisted").when(F.col("previous.is_deleted"), "relisted")
+    kind = (
+        F.when(is_first, "listed")
+        .when(F.col("is_deleted"), "delisted")
+        .when(F.col("previous.is_deleted"), "relisted")
+        .otherwise("changed")
+    )
+    changed_columns = F.when(is_first, "").otherwise(differing_fields("previous", "present", LISTINGS.checked))
     pairs = with_previous_version(history, LISTINGS).withColumn("present", F.struct(*LISTINGS.checked))
     return pairs.select(
         "property_id",
         F.col("valid_from").alias("changed_at"),
-        kind.otherwise("changed").alias("change_kind"),
-        F.when(is_first, "").otherwise(differing_fields("previous", "present", LISTINGS.checked)).alias("changed_columns"),
+        kind.alias("change_kind"),
+        changed_columns.alias("changed_columns"),
         F.col("previous.nightly_rate").alias("old_rate"),
         F.col("nightly_rate").alias("new_rate"),
     )
@@ -46,7 +52,8 @@ def stays_while_unlisted(bookings: DataFrame, dim_property: DataFrame) -> DataFr
     """The stays that begin while their listing is delisted or inactive: guests who may find a locked door."""
     closed = dim_property.where("is_deleted OR status = 'inactive'")
     reason = F.when(F.col("is_deleted"), "delisted").otherwise("inactive").alias("reason")
-    found = point_in_time_join(stays(bookings), closed, "property_id", "check_in_date", ["property_key", reason], "inner")
+    finding = ["property_key", reason]
+    found = point_in_time_join(stays(bookings), closed, "property_id", "check_in_date", finding, "inner")
     return found.selectExpr(
         "booking_id", "property_id", "check_in_date AS check_in", "gross_amount", "property_key", "reason"
     )

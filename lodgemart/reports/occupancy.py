@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange, day_literal, day_of, first_day_from, is_weekend, month_label
@@ -142,12 +142,20 @@ def around_rate_changes(
     )
 
 
-def pace(bookings: DataFrame, horizons: Sequence[int] = PACE_HORIZONS, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
+def pace(
+    bookings: DataFrame, horizons: Sequence[int] = PACE_HORIZONS, window: DayRange = OCCUPANCY_WINDOW
+) -> DataFrame:
     """For each night, how many of its stays had been booked some number of `days_ahead`."""
+
+    def reading(days_ahead: int) -> Column:
+        was_booked = F.datediff("stay_date", "booked_on") >= days_ahead
+        return F.struct(F.lit(days_ahead).alias("days_ahead"), F.count_if(was_booked).alias("booked_stays"))
+
     spans = stay_spans(bookings.where("created_at IS NOT NULL"), window).withColumn("booked_on", day_of("created_at"))
-    lead_days = F.datediff("stay_date", "booked_on")
-    readings = (F.struct(F.lit(n).alias("days_ahead"), F.count_if(lead_days >= n).alias("booked_stays")) for n in horizons)
-    nights = expand_days(spans, "stay_date").groupBy("stay_date")
-    counts = nights.agg(F.array(*readings).alias("readings"), F.count("*").alias("final_stays"))
-    curve = counts.select("stay_date", F.inline("readings"), "final_stays")
-    return curve.withColumn("booked_share", ratio("booked_stays", "final_stays"))
+    return (
+        expand_days(spans, "stay_date")
+        .groupBy("stay_date")
+        .agg(F.array(*map(reading, horizons)).alias("readings"), F.count("*").alias("final_stays"))
+        .select("stay_date", F.inline("readings"), "final_stays")
+        .withColumn("booked_share", ratio("booked_stays", "final_stays"))
+    )

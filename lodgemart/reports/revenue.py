@@ -46,10 +46,17 @@ def compare_attributions(bookings: DataFrame, dim_property: DataFrame) -> DataFr
     def in_force(moment: Column) -> Column:
         return (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
 
-    at_check_in, at_booking, today = in_force(midnight("check_in_date")), in_force(F.col("created_at")), F.col("is_current")
-    versions = dim_property.select("property_id", "nightly_rate", "valid_from", "valid_to", "is_current")
-    proper = stays(bookings).where("check_out_date > check_in_date")
-    matched = lookup_join(proper, versions, ["property_id"], "inner", condition=at_check_in | at_booking | today)
+    at_check_in = in_force(midnight("check_in_date"))
+    at_booking = in_force(F.col("created_at"))
+    today = F.col("is_current")
+    matched = lookup_join(
+        stays(bookings).where("check_out_date > check_in_date"),
+        dim_property.select("property_id", "nightly_rate", "valid_from", "valid_to", "is_current"),
+        ["property_id"],
+        "inner",
+        condition=at_check_in | at_booking | today,
+        spread_by=["check_in_date"],
+    )
     nights = F.datediff("check_out_date", "check_in_date")
     value = nights * F.col("nightly_rate")
     return matched.groupBy("property_id").agg(
@@ -89,22 +96,37 @@ def cube(priced: DataFrame, dim_property: DataFrame) -> DataFrame:
     """Stays, distinct guests and net revenue by city, channel and year, with every subtotal.
 
     `grouping_level` has one bit per column that is summed over, which tells a subtotal from a real null.
+
+    `DataFrame.cube` would shuffle each stay eight times to count guests. Here each guest's few cells meet
+    in one task and are rolled up there, after which the guests can simply be added.
     """
+    bits = {"city": 4, "channel_code": 2, "year": 1}
     located = point_in_time_join(stays(priced), dim_property, "property_id", "check_in_date", ["city"])
-    axes = ["city", "channel_code", "year"]
-    cells = located.withColumn("year", F.year("check_in_date")).cube(*axes).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.count("*").alias("bookings"),
-        F.count_distinct("guest_id").alias("guests"),
-        total("net_revenue").alias("net_revenue"),
+    finest = (
+        located.withColumn("year", F.year("check_in_date"))
+        .groupBy("guest_id", *bits)
+        .agg(F.count("*").alias("stays"), F.sum(to_cents("net_revenue")).alias("cents"))
+        .repartition("guest_id")
+    )
+    level = F.col("grouping_level")
+    per_guest = (
+        finest.withColumn("grouping_level", F.explode(F.lit(list(range(8)))))
+        .withColumns({axis: F.when(level.bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in bits.items()})
+        .groupBy("guest_id", level, *bits)
+        .agg(F.sum("stays").alias("stays"), F.sum("cents").alias("cents"))
+    )
+    return per_guest.groupBy(level, *bits).agg(
+        F.sum("stays").alias("bookings"),
+        F.count("guest_id").alias("guests"),
+        from_cents(F.sum("cents")).alias("net_revenue"),
     )
-    return cells.select("grouping_level", *axes, "bookings", "guests", "net_revenue")
 
 
 def year_over_year(priced: DataFrame) -> DataFrame:
     """Each property's net revenue per month of check-in, for the year to date and against a year earlier."""
     known = stays(priced).dropna(subset=["property_id", "check_in_date", "gross_amount"])
-    months = known.groupBy("property_id", month_of("check_in_date").alias("start")).agg(total("net_revenue").alias("net"))
+    start = month_of("check_in_date").alias("start")
+    months = known.groupBy("property_id", start).agg(total("net_revenue").alias("net"))
     a_year_ago = Window.partitionBy("property_id").orderBy(month_number("start")).rangeBetween(-12, -12)
     this_year = Window.partitionBy("property_id", F.year("start")).orderBy("start")
     last_year = F.col("last_year")

@@ -1,4 +1,5 @@
-SELECT from_channel, to_channel, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_channel) AS move_share,
+SELECT from_channel, to_channel, count(*) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_channel) AS move_share,
        avg(gap) AS mean_gap_days
 FROM (
     SELECT channel_code AS from_channel, lead(channel_code) OVER guest AS to_channel,

@@ -1,4 +1,4 @@
-"""Bulk loads into typed raw tables: booking exports and the hand-kept fee list."""
+"""Bulk loads into typed raw tables: any source, CSV booking exports, and the hand-kept fee list."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from lodgemart.functions.csv_text import is_well_quoted, parse_field, split_fiel
 from lodgemart.session import run_together
 from lodgemart.sources import schemas
 from lodgemart.sources.quarantine import quarantine
+from lodgemart.sources.tables import conform
 from lodgemart.sources.warehouse import Table, Warehouse
 
-LANDED_BOOKINGS = Table("raw", "bookings")
+LANDED_BOOKINGS = Table("raw", "exported_bookings")
 FEE_SEED = Table("seeds", "channel_fee_rates")
 REJECTED_LINES = "booking_export_lines"
 
@@ -22,6 +23,11 @@ REJECTED_LINES = "booking_export_lines"
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def land_raw(warehouse: Warehouse, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Replace a raw table with rows cast to their declared types, and return it as stored."""
+    return warehouse.replace(Table("raw", name), conform(rows, schema))
+
+
 def parse_lines(lines: DataFrame, schema: StructType = schemas.BOOKINGS) -> DataFrame:
     """Add the typed columns of `schema` to every export line but the headers, and a `reason` if it is broken.
 
@@ -66,4 +72,14 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def load_fee_rates(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the stored fee list with a CSV file, and return it. A bad file leaves the old list in place."""
-    return warehouse.replace(FEE_SEED, read_seed(warehouse.spark, path, schemas.FEE_RATES))
+    draft = warehouse.write(FEE_SEED, read_seed(warehouse.spark, path, schemas.FEE_RATES))
+    # A code with two rates would double every booking of its channel.
+    if repeated := warehouse.read(draft).groupBy("channel_code").count().where("count > 1").first():
+        raise ValueError(f"{path} lists the channel {repeated.channel_code!r} more than once")
+    warehouse.publish(draft)
+    return warehouse.read(FEE_SEED)
+
+
+def loaded_fee_rates(warehouse: Warehouse) -> DataFrame | None:
+    """The stored fee list, if one has been loaded."""
+    return warehouse.read(FEE_SEED) if FEE_SEED in warehouse else None

@@ -67,14 +67,14 @@ class Sources:
     fee_rates: DataFrame
 
     @classmethod
-    def today(cls, spark: SparkSession, folder: str) -> Sources:
-        """The sources in a folder as they are now."""
+    def today(cls, spark: SparkSession, folder: str, fee_rates: DataFrame | None = None) -> Sources:
+        """The sources in a folder as they are now. The fee list may come from elsewhere."""
         return cls(
             bookings=read_source(spark, folder, "raw_bookings"),
             guests=read_source(spark, folder, "raw_guests"),
             channels=read_source(spark, folder, "raw_channels"),
             captures=read_source(spark, folder, "property_captures"),
-            fee_rates=read_source(spark, folder, "channel_fee_rates"),
+            fee_rates=read_source(spark, folder, "channel_fee_rates") if fee_rates is None else fee_rates,
         )
 
     @classmethod

@@ -3,15 +3,19 @@
 Rows always go to a new folder, which makes a `Draft` that only its writer can read. Publishing
 creates the next release: one small JSON file that names the folders of every table. Readers follow
 the newest release, so they see all of a change or none of it, and a run that dies leaves nothing but
-unnamed folders behind. Nothing is overwritten or deleted. A warehouse has one writer at a time.
+unnamed folders behind. Nothing is overwritten or deleted.
+
+One process writes to a warehouse at a time. Within it, jobs that change different tables may run side by
+side if they share one `Warehouse`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +75,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._publishing = Lock()
         releases = [name for name in self._files.names_in(f"{self.root}/_releases") if name.endswith(".json")]
         self._known = self._load(int(releases[-1].removesuffix(".json")) if releases else 0)
 
@@ -135,18 +140,24 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, notes: Mapping[str, str] | None = None) -> None:
         """Make the drafts and notes visible in one step."""
-        current = self._release()
-        tables = dict(current["tables"])
-        for draft in drafts:
-            tables[draft.table.path] = {
+        changed = {
+            draft.table.path: {
                 "partition_by": draft.table.partition_by,
                 "schema": draft.schema.jsonValue(),
                 "folders": draft.folders,
                 "as_of": draft.as_of and draft.as_of.isoformat(),
             }
-        release = {"number": current["number"] + 1, "tables": tables, "notes": {**current["notes"], **(notes or {})}}
-        self._files.create_text(self._release_path(release["number"]), json.dumps(release))
-        self._known = release
+            for draft in drafts
+        }
+        with self._publishing:
+            current = self._release()
+            release = {
+                "number": current["number"] + 1,
+                "tables": {**current["tables"], **changed},
+                "notes": {**current["notes"], **(notes or {})},
+            }
+            self._files.create_text(self._release_path(release["number"]), json.dumps(release))
+            self._known = release
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write and publish a whole table, and return it as stored."""
@@ -161,17 +172,18 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest release doesn't need, for a retention job to clear between runs."""
-        unused = []
-        for table in self.tables():
-            used = {folder for folders in self._published(table).folders.values() for folder in folders}
-            for name in self._files.names_in(f"{self.root}/{table.path}"):
-                folder = f"{table.path}/{name}"
+        states = [self._published(table) for table in self.tables()]
+        used = {folder for state in states for folders in state.folders.values() for folder in folders}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in self._files.names_in(f"{self.root}/{parent}"):
+                folder = f"{parent}/{name}"
                 if any(path.startswith(f"{folder}/") for path in used):
-                    parts = [f"{folder}/{part}" for part in self._files.names_in(f"{self.root}/{folder}") if "=" in part]
-                    unused += [part for part in parts if part not in used]
-                elif folder not in used:
-                    unused.append(folder)
-        return [f"{self.root}/{folder}" for folder in unused]
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith(("_", ".")):
+                    yield f"{self.root}/{folder}"
+
+        return [folder for state in states for folder in unused_in(state.table.path)]
 
     def _published(self, table: Table) -> Draft:
         entry = self._release()["tables"].get(table.path)

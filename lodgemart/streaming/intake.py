@@ -15,7 +15,7 @@ from lodgemart.plans.snapshots import PROPERTY_SNAPSHOT, Snapshot
 from lodgemart.session import run_together
 from lodgemart.sources.quarantine import quarantine, quarantine_table
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
-from lodgemart.streaming.job import StreamJob
+from lodgemart.streaming.job import StreamJob, once_each
 
 ACCEPTED_MESSAGES = Table("feed", "accepted_messages")
 REJECTED_MESSAGES = quarantine_table("booking_feed")
@@ -32,7 +32,7 @@ def validate_messages(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFram
         ]
         return run_together(warehouse.spark, appends)
 
-    return StreamJob("validate_messages", warehouse, feed.dropDuplicates(["message_id"]), route)
+    return StreamJob("validate_messages", warehouse, once_each(feed, ["message_id"]), route)
 
 
 def message_verdicts(warehouse: Warehouse) -> DataFrame:

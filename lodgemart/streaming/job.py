@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgemart.sources.scratch import temporarily_stored
 from lodgemart.sources.warehouse import Draft, Warehouse
 
 
+def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream, however late its copies come.
+
+    Streaming deduplication doesn't combine before its shuffle, so a flood of redeliveries would all meet
+    in one task. A first, salted stage thins them to one per input partition.
+    """
+    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
+    return thinned.drop("_salt").dropDuplicates(list(keys))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how each of its batches changes the warehouse.

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.dates import DayRange, month_of
+from lodgemart.functions.dates import DayRange
 from lodgemart.functions.money import total
 from lodgemart.models.bookings import OCCUPANCY_WINDOW, stay_spans, stays, with_measures
 from lodgemart.models.catalog import FCT_BOOKINGS, stored_dimensions
@@ -45,7 +45,8 @@ def latest_states(feed: DataFrame) -> DataFrame:
     precedence = ["updated_at", "message_id"]
     message = F.struct(*precedence, *(name for name in feed.columns if name not in precedence))
     orphan = F.when(F.col("booking_id").isNull(), F.col("message_id")).alias("orphan")
-    return feed.groupBy("booking_id", orphan).agg(F.max(message).alias("latest")).select("latest.*").select(*feed.columns)
+    winners = feed.groupBy("booking_id", orphan).agg(F.max(message).alias("latest"))
+    return winners.select(*(f"latest.{name}" for name in feed.columns))
 
 
 def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFrame) -> StreamJob:
@@ -64,7 +65,10 @@ def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFr
 
     def apply(states: DataFrame) -> list[Draft]:
         unkeyed = states.where("booking_id IS NULL").withColumn(REASON, F.lit(NULL_KEY))
-        jobs = [partial(merge, states.dropna(subset=_BOOKING)), partial(quarantine, warehouse, UNKEYED_MESSAGES, unkeyed)]
+        jobs = [
+            partial(merge, states.where("booking_id IS NOT NULL")),
+            partial(quarantine, warehouse, UNKEYED_MESSAGES, unkeyed),
+        ]
         return run_together(warehouse.spark, jobs)
 
     return StreamJob("booking_fact", warehouse, latest_states(feed), apply, "update")
@@ -99,7 +103,8 @@ def track_channel_revenue(feed: DataFrame, warehouse: Warehouse, fee_rates: Data
 
 def live_channel_revenue(warehouse: Warehouse) -> DataFrame:
     """Stays and net revenue per channel as of the last batch. Revenue is null if no stay has an amount."""
-    return warehouse.read(CHANNEL_TOTALS).selectExpr("channel_code", "bookings", "IF(amounts > 0, net, NULL) AS net_revenue")
+    totals = warehouse.read(CHANNEL_TOTALS)
+    return totals.selectExpr("channel_code", "bookings", "IF(amounts > 0, net, NULL) AS net_revenue")
 
 
 def track_occupied_nights(feed: DataFrame, warehouse: Warehouse, window: DayRange = OCCUPANCY_WINDOW) -> StreamJob:
@@ -116,8 +121,8 @@ def track_occupied_nights(feed: DataFrame, warehouse: Warehouse, window: DayRang
         with temporarily_stored(moved.select(cell).distinct(), warehouse.spark) as cells:
             those_months = warehouse.read(ledger, warehouse.partitions_of(STAY_LEDGER, cells))
             covered = expand_days(lookup_join(those_months, cells, cell, "left_semi"), "occupied_date")
-            nights = covered.groupBy("property_id", "occupied_date").agg(
-                F.min("booking_id").alias("booking_id"), F.count("*").alias("stays"), month_of("occupied_date").alias("month")
+            nights = covered.groupBy(*cell, "occupied_date").agg(
+                F.min("booking_id").alias("booking_id"), F.count("*").alias("stays")
             )
             return [ledger, merge_into(warehouse, LIVE_NIGHTS, nights, cell, replacing=cells)]
 

@@ -14,7 +14,7 @@ from lodgemart.operators.incremental import LOOKBACK, high_water_mark, merge_int
 from lodgemart.operators.joins import lookup_join
 from lodgemart.quality.diagnostics import ERROR_AFTER, WARN_AFTER, freshness_status
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
-from lodgemart.streaming.job import StreamJob
+from lodgemart.streaming.job import StreamJob, once_each
 
 CHANNEL_ACTIVITY = Table("monitors", "channel_activity", partition_by="trunc(event_date, 'month')")
 CANCELLATION_WINDOWS = Table("monitors", "cancellation_windows", partition_by="trunc(window_start, 'month')")
@@ -33,7 +33,8 @@ ANSWER_WITHIN = timedelta(hours=24)
 def count_channel_activity(feed: DataFrame, warehouse: Warehouse, late_after: timedelta = LOOKBACK) -> StreamJob:
     """Count messages per channel and day of event time, and those that an incremental load could miss."""
     key = ["event_date", "channel_code"]
-    messages = stage_bookings(feed.where("updated_at IS NOT NULL").dropDuplicates(["message_id"]))
+    needed = stage_bookings(feed).select("message_id", "received_at", "updated_at", "channel_code", "booking_status")
+    messages = once_each(needed.where("updated_at IS NOT NULL"), ["message_id"])
     counts = messages.withColumn("event_date", day_of("updated_at")).groupBy(*key).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("booking_status") == "cancelled").alias("cancellations"),
@@ -47,10 +48,13 @@ def watch_cancellations(
 ) -> StreamJob:
     """Count each property's cancelled bookings in windows of `days` that start at every midnight."""
     key = ["property_id", "window_start"]
-    cancellations = stage_bookings(feed).where("booking_status = 'cancelled'").dropna(subset=["booking_id", "property_id"])
-    windowed = cancellations.select("property_id", "booking_id", F.window("updated_at", f"{days} days", "1 day"))
-    once_each = windowed.select("property_id", "booking_id", day_of("window.start").alias("window_start")).distinct()
-    counts = once_each.groupBy(*key).agg(
+    cancellations = (
+        stage_bookings(feed)
+        .where("booking_status = 'cancelled' AND booking_id IS NOT NULL AND property_id IS NOT NULL")
+        .select("property_id", "booking_id", F.window("updated_at", f"{days} days", "1 day"))
+        .select("property_id", "booking_id", day_of("window.start").alias("window_start"))
+    )
+    counts = once_each(cancellations, cancellations.columns).groupBy(*key).agg(
         F.count("*").alias("cancelled_bookings"), (F.count("*") >= surge_from).alias("is_surge")
     )
     return _upserting(CANCELLATION_WINDOWS, key, counts, warehouse)
