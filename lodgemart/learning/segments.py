@@ -25,9 +25,10 @@ def occupancy_profiles(bookings: DataFrame, year: int) -> DataFrame:
 def segment_listings(bookings: DataFrame, year: int, segments: int = 4, seed: int = 1) -> DataFrame:
     """Cluster the occupancy profiles with k-means. Segment 0 is the emptiest, and the last the fullest."""
     profiles = materialize(occupancy_profiles(bookings, year)).withColumn("features", array_to_vector("profile"))
-    if profiles.select("profile").distinct().limit(2).count() < 2:
+    if profiles.isEmpty():
         return profiles.select("property_id", "nights", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(profiles)
+    # The block solver fails when it finds fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(profiles)
     levels = sorted((center.sum(), cluster) for cluster, center in enumerate(model.clusterCenters()))
     segment = F.array_position(F.lit([cluster for _, cluster in levels]), F.col("prediction")) - 1
     return model.transform(profiles).select("property_id", "nights", segment.cast("int").alias("segment"))

@@ -1,5 +1,6 @@
 SELECT booking_id,
-       CASE WHEN old.booking_key IS NULL THEN 'missing' WHEN new.booking_key IS NULL THEN 'removed' ELSE 'changed' END AS drift,
+       CASE WHEN old.booking_key IS NULL THEN 'missing'
+            WHEN new.booking_key IS NULL THEN 'removed' ELSE 'changed' END AS drift,
        CASE WHEN drift = 'changed' THEN concat_ws(',',
            if(old.booking_status IS DISTINCT FROM new.booking_status, 'booking_status', NULL),
            if(old.channel_fee IS DISTINCT FROM new.channel_fee, 'channel_fee', NULL),

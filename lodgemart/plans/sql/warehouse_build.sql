@@ -16,7 +16,8 @@ WITH raw_bookings AS (
     FROM (SELECT DISTINCT * FROM main.raw_channels WHERE channel_code IS NOT NULL)
     QUALIFY count(*) OVER (PARTITION BY lower(channel_code)) = 1
 )
-SELECT 'fct_bookings' AS relation, count(*) AS row_count, count(booking_id) AS booked_rows, sum(net_revenue) AS net_revenue
+SELECT 'fct_bookings' AS relation, count(*) AS row_count, count(booking_id) AS booked_rows,
+       sum(net_revenue) AS net_revenue
 FROM $fct_bookings
 UNION ALL SELECT 'bookings_enriched', count(*), count(booking_id), sum(net_revenue) FROM $bookings_enriched
 UNION ALL SELECT 'occupied_nights', count(*), count(booking_id), NULL FROM $occupied_nights

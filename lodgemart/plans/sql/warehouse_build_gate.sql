@@ -15,7 +15,8 @@ WITH RECURSIVE relations(relation, parents, row_count) AS (
     UNION ALL SELECT 'dim_channel', ['stg_channels', 'channel_fee_rates'], count(*) FROM $dim_channel
     UNION ALL SELECT 'bookings_enriched', ['stg_bookings', 'channel_fee_rates'], count(*) FROM $bookings_enriched
     UNION ALL SELECT 'occupied_nights', ['bookings_enriched'], count(*) FROM $occupied_nights
-    UNION ALL SELECT 'fct_bookings', ['bookings_enriched', 'dim_property', 'dim_channel', 'dim_guest', 'dim_date'], count(*)
+    UNION ALL SELECT 'fct_bookings', ['bookings_enriched', 'dim_property', 'dim_channel', 'dim_guest', 'dim_date'],
+                     count(*)
               FROM $fct_bookings
     UNION ALL SELECT 'fct_occupancy_daily', ['dim_property', 'occupied_nights', 'dim_date'], count(*) FROM $listing_days
 ), failing AS (

@@ -1,8 +1,10 @@
 WITH booking AS $fct_bookings, occupancy AS $fct_occupancy_daily, listing AS $dim_property, channel AS $dim_channel,
 guest AS $dim_guest, calendar AS $calendar_keys, staged AS $stg_bookings,
 key_columns(relation, column_name, keys) AS (
-    SELECT unnest(['raw_bookings', 'stg_bookings', 'bookings_enriched']), 'booking_id', list(booking_id) FROM raw_bookings
-    UNION ALL SELECT unnest(['property_captures', 'stg_properties']), 'property_id', list(property_id) FROM $stg_properties
+    SELECT unnest(['raw_bookings', 'stg_bookings', 'bookings_enriched']), 'booking_id', list(booking_id)
+    FROM raw_bookings
+    UNION ALL SELECT unnest(['property_captures', 'stg_properties']), 'property_id', list(property_id)
+              FROM $stg_properties
     UNION ALL SELECT unnest(['raw_guests', 'stg_guests']), 'guest_id', list(guest_id) FROM raw_guests
     UNION ALL SELECT 'raw_channels', 'channel_code', list(channel_code) FROM raw_channels
     UNION ALL SELECT unnest(['stg_channels', 'dim_channel']), 'channel_code', list(channel_code) FROM channel
@@ -19,7 +21,8 @@ key_columns(relation, column_name, keys) AS (
     SELECT relation, column_name, 'unique', count(value)
     FROM key_columns
     LEFT JOIN (
-        SELECT * FROM (SELECT relation, column_name, unnest(keys) AS value FROM key_columns) GROUP BY ALL HAVING count(*) > 1
+        SELECT * FROM (SELECT relation, column_name, unnest(keys) AS value FROM key_columns)
+        GROUP BY ALL HAVING count(*) > 1
     ) USING (relation, column_name)
     GROUP BY relation, column_name
     UNION ALL SELECT 'stg_bookings', 'property_id', 'not_null', count(*) FROM staged WHERE property_id IS NULL

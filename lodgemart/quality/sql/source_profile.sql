@@ -6,7 +6,8 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_guests) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'property_captures', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM property_captures) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM property_captures)
+         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), declared AS (
     SELECT table_name AS relation, column_name, data_type = 'VARCHAR' AS is_text
     FROM information_schema.columns

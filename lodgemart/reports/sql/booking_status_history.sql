@@ -6,8 +6,8 @@ WITH marked AS (
 ), periods AS (
     SELECT booking_id, period_no, booking_status, min(updated_at) AS valid_from, count(*) AS messages
     FROM (
-        SELECT *, sum(opens::INTEGER) OVER (PARTITION BY booking_id ORDER BY updated_at,
-                   message_id)::INTEGER AS period_no
+        SELECT *,
+               sum(opens::INTEGER) OVER (PARTITION BY booking_id ORDER BY updated_at, message_id)::INTEGER AS period_no
         FROM marked
     )
     GROUP BY ALL

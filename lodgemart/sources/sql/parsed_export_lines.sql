@@ -12,8 +12,8 @@ WITH split AS (
                TRY_CAST(text AS TIMESTAMP), NULL)
             FOR text IN f] AS times,
            if(regexp_full_match(f[8], '-?\d+(\.\d+)?'),
-              TRY_CAST(round(TRY_CAST(regexp_extract(f[8], '-?\d+(\.\d{1,3})?') AS DECIMAL(38, 3)), 2) AS DECIMAL(12,
-                  2)),
+              TRY_CAST(round(TRY_CAST(regexp_extract(f[8], '-?\d+(\.\d{1,3})?') AS DECIMAL(38, 3)), 2)
+                       AS DECIMAL(12, 2)),
               NULL) AS amount
     FROM split
 )

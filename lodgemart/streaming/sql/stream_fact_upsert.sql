@@ -3,7 +3,8 @@ WITH initial AS (
 ), raw_bookings AS (
     FROM (FROM initial UNION ALL BY NAME FROM booking_feed)
     WHERE booking_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC NULLS LAST,
-        message_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY booking_id ORDER BY updated_at DESC NULLS LAST, message_id DESC NULLS LAST
+    ) = 1
 )
 FROM $fct_bookings

@@ -29,11 +29,13 @@ LANDMARKS = ["2020-01-01", "2024-01-01", "2024-02-29", "2026-12-31", "2029-12-31
 SOUND_LINE = "b1,p1,g1,portal,confirmed,2026-03-01,2026-03-04,300.00,USD,2026-02-01 00:00:00,2026-03-08 00:30:00"
 # Deliberately corrupted fields, beside some that only look so.
 FIELDS = [
-    *['', '""', '"a,b"', '"say ""hi"""', '"open', 'in"side', '"a"b', ' x ', "a,b", '""""', "é🏡", '"line\nbreak"'],
-    *["2026-02-29", "2024-02-29", "2026-3-01", "0000-01-01", "2026-03-01 ", "2026-03-01\n", '"2026-03-01"', "1500-02-28"],
+    *["", '""', '"a,b"', '"say ""hi"""', '"open', 'in"side', '"a"b', " x ", "a,b", '""""', "é🏡", '"line\nbreak"'],
+    *["2026-02-29", "2024-02-29", "2026-3-01", "0000-01-01", "1500-02-28"],
+    *["2026-03-01 ", "2026-03-01\n", '"2026-03-01"'],
     *["2026-03-01 24:00:00", "2026-03-01 23:59:60", "2026-03-01T10:00:00", "2026-03-01 10:00:00.", "2026-03-01 10:00"],
     *["2026-03-01 10:00:00.123456", "2026-03-01 10:00:00.1234567", "2026-03-01 10:00:00.5", "2026-04-31 10:00:00"],
-    *["1.005", "-1.005", "7", "7.", ".5", "+7", "1e3", "٧", "9999999999.994", "9999999999.995", "0" * 50 + "1", "9" * 50],
+    *["1.005", "-1.005", "7", "7.", ".5", "+7", "1e3", "٧"],
+    *["9999999999.994", "9999999999.995", "0" * 50 + "1", "9" * 50],
 ]
 
 

@@ -136,8 +136,8 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
         if pa.types.is_floating(field.type):
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, err_msg=field.name)
         elif not found.equals(wanted):
-            at = next(n for n, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
-            raise AssertionError(f"{field.name}: {actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}")
+            for row, expected_row in zip(actual.to_pylist(), expected.to_pylist()):
+                assert row[field.name] == expected_row[field.name], f"{row} != {expected_row}"
 
 
 @contextmanager

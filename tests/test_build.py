@@ -80,7 +80,11 @@ def test_a_repairing_build_quarantines_with_reasons_and_can_be_repeated(spark, w
     assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("copied",), ("vague",)])
     assert_rows(warehouse.read(catalog.DIM_CHANNEL), "channel_code", [("portal",)])
     assert_rows(warehouse.read(catalog.DIM_PROPERTY), "bedrooms is_deleted", [(2, False)])
-    rejected = [*[("disputed", "repeated_key")] * 2, (None, "null_key"), ("broken", "null_channel,stay_order,negative_net")]
+    rejected = [
+        *[("disputed", "repeated_key")] * 2,
+        (None, "null_key"),
+        ("broken", "null_channel,stay_order,negative_net"),
+    ]
     assert_rows(warehouse.read(quarantine_table("raw_bookings")), "booking_id reason", rejected)
     assert spark.table("occupied_nights").count() == 3
 
@@ -143,7 +147,8 @@ def test_rekeying_leaves_a_full_refresh_nothing_to_do(warehouse, sources):
     today = sources(raw_bookings=bookings, raw_guests=[guest(), guest("late")], property_captures=NEW_RATE)
     build_from(today, warehouse, BuildOptions(only=["dim_property", "dim_guest"]))
 
-    assert_rows(maintenance.rekey_booking_fact(warehouse, today.bookings), "booking_id", [("early",), ("after_change",)])
+    rekeyed = maintenance.rekey_booking_fact(warehouse, today.bookings)
+    assert_rows(rekeyed, "booking_id", [("early",), ("after_change",)])
     assert maintenance.rekey_booking_fact(warehouse, today.bookings).isEmpty()
     only_latest = replace(today, captures=today.captures.where("nightly_rate = 150"))
     assert maintenance.refresh_booking_fact(only_latest, warehouse, KEYED_FACT).isEmpty()

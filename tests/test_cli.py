@@ -34,7 +34,8 @@ def test_seed_build_ask_and_stream(spark, tmp_path, sources, root, capsys):
     answer = str(tmp_path / "answer")
     assert main(["sql", root, "channel_revenue", "--output", answer]) == 0
     assert values(spark.read.parquet(answer)) == [("Portal", 1, "150.00")]
-    assert main(["sql", root, "SELECT min(date_key) FROM fct_occupancy_daily WHERE booking_id = :id", "--set", "id=b1"]) == 0
+    first_night = "SELECT min(date_key) FROM fct_occupancy_daily WHERE booking_id = :id"
+    assert main(["sql", root, first_night, "--set", "id=b1"]) == 0
     assert main(["sql", root, "fullest_months", "--set", "places=1"]) == 0
     assert "20260302" in capsys.readouterr().out
 

@@ -25,7 +25,8 @@ def test_fee_and_net_each_round_half_away_from_zero(gross, rate, fee, net):
 
 def test_percentages_round_exact_ties_up():
     counts = frame("part int, whole int", [(23, 80), (1, 16), (2, 3), (0, 31), (2**31 - 1, 2**31 - 1)])
-    assert values(counts.select(money.percent("part", "whole"))) == [("28.8",), ("6.3",), ("66.7",), ("0.0",), ("100.0",)]
+    percentages = counts.select(money.percent("part", "whole"))
+    assert values(percentages) == [("28.8",), ("6.3",), ("66.7",), ("0.0",), ("100.0",)]
 
 
 def test_surrogate_keys_are_stable(spark):

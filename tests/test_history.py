@@ -38,7 +38,8 @@ def test_every_possible_life_of_a_key(per_pass, tombstones):
     rows = [(key, rate, day, day) for key, life in enumerate(LIVES) for day, rates in zip(DAYS, life) for rate in rates]
     captures = frame("id int, rate int, note string, captured_at timestamp_ntz", rows)
     collapsed = collapse_copies(captures, ["id", "captured_at"])
-    history = replay_captures(None, collapsed, capture_passes(captures, per_pass), replace(RATES, tombstones=tombstones))
+    tracking = replace(RATES, tombstones=tombstones)
+    history = replay_captures(None, collapsed, capture_passes(captures, per_pass), tracking)
     expected = [version for key, life in enumerate(LIVES) for version in versions_by_hand(key, life, tombstones)]
     assert_rows(history, "id rate note since until gone", expected)
 
@@ -61,7 +62,9 @@ def test_the_dimension_backdates_only_first_versions():
     assert_rows(dimension, "nightly_rate valid_from valid_to is_current is_deleted", expected)
 
 
-@pytest.mark.parametrize(("flag", "is_deleted"), [("'True'", True), ("'False'", False), ("'t'", False), ("NULL", False)])
+@pytest.mark.parametrize(
+    ("flag", "is_deleted"), [("'True'", True), ("'False'", False), ("'t'", False), ("NULL", False)]
+)
 def test_the_dimension_reads_a_text_flag(flag, is_deleted):
     history = listing_history(frame(schemas.PROPERTY_CAPTURES, [listing()]))
     as_text = history.drop("is_deleted").selectExpr("*", f"string({flag}) AS is_deleted")

@@ -48,7 +48,8 @@ def test_a_load_replaces_the_last_one_and_quarantines_a_line_once(spark, tmp_pat
 
 def test_the_fee_list_keeps_its_codes_as_written(spark, tmp_path):
     seed = tmp_path / "fees.csv"
-    seed.write_text('channel_code,fee_rate\n007,0.15\n Mixed Case ,1\n"a,""b""\\",0.0001\n"",0\n"two\nlines",0.5\n#x,0\n')
+    lines = ["007,0.15", " Mixed Case ,1", '"a,""b""\\",0.0001', '"",0', '"two\nlines",0.5', "#x,0"]
+    seed.write_text("\n".join(["channel_code,fee_rate", *lines]))
     expected = [
         ("007", "0.1500"),
         (" Mixed Case ", "1.0000"),
@@ -57,7 +58,8 @@ def test_the_fee_list_keeps_its_codes_as_written(spark, tmp_path):
         ("two\nlines", "0.5000"),
         ("#x", "0.0000"),
     ]
-    assert_rows(landing.load_fee_rates(Warehouse(spark, tmp_path / "warehouse"), seed), "channel_code fee_rate", expected)
+    loaded = landing.load_fee_rates(Warehouse(spark, tmp_path / "warehouse"), seed)
+    assert_rows(loaded, "channel_code fee_rate", expected)
 
 
 @pytest.mark.parametrize(

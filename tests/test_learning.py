@@ -66,8 +66,8 @@ def test_on_odd_tables_the_right_rows_get_a_valid_answer(spark, odd_folder, name
 def test_cancelled_bookings_get_higher_risks(spark, medium_folder):
     scored = queries.cancellation_risk(spark, medium_folder).toPandas()
     cancelled, kept = scored.cancelled.sum(), (~scored.cancelled).sum()
-    area_under_curve = (scored.risk.rank()[scored.cancelled].sum() - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
-    assert area_under_curve >= 0.60
+    rightly_ordered_pairs = scored.risk.rank()[scored.cancelled].sum() - cancelled * (cancelled + 1) / 2
+    assert rightly_ordered_pairs / (cancelled * kept) >= 0.60
 
 
 def test_without_an_earlier_cancellation_every_risk_is_one_half(spark, tmp_path):
@@ -88,7 +88,8 @@ def test_predicted_prices_beat_the_list_rate(spark, medium_folder):
 @pytest.mark.parametrize(("amounts", "price"), [([], 100), (["110.00", "110.00", "110.00", "11000.00"], 110)])
 def test_prices_are_learned_from_plausible_earlier_stays_only(spark, tmp_path, amounts, price):
     earlier = [booking(f"old{n}", "2025-03-01", "2025-03-02", gross_amount=amount) for n, amount in enumerate(amounts)]
-    folder = write_sources(tmp_path, raw_bookings=[*earlier, booking(gross_amount="450.00")], property_captures=[listing()])
+    held_out = booking(gross_amount="450.00")
+    folder = write_sources(tmp_path, raw_bookings=[*earlier, held_out], property_captures=[listing()])
     assert values(queries.stay_price_model(spark, folder), "predicted_price") == [(pytest.approx(price),)]
 
 
@@ -119,8 +120,8 @@ def test_segments_are_tight_and_ordered_by_occupancy(spark, medium_folder):
 
 @pytest.mark.parametrize(("nights", "segments"), [([3, 3], [0, 0]), ([3, 20, 3], [0, 1, 0])])
 def test_equal_profiles_share_a_segment_even_if_others_stay_empty(spark, tmp_path, nights, segments):
-    stays_in_may = [booking(None, "2025-05-01", date(2025, 5, 1 + n), property_id=str(at)) for at, n in enumerate(nights)]
-    found = queries.property_segments(spark, write_sources(tmp_path, raw_bookings=stays_in_may))
+    in_may = [booking(None, "2025-05-01", date(2025, 5, 1 + n), property_id=str(at)) for at, n in enumerate(nights)]
+    found = queries.property_segments(spark, write_sources(tmp_path, raw_bookings=in_may))
     assert values(found.orderBy("property_id"), "nights", "segment") == list(zip(nights, segments))
 
 
@@ -198,5 +199,6 @@ def test_rate_advice_on_odd_tables_is_complete_and_within_bounds(spark, odd_fold
         SELECT property_id, nightly_rate AS current_rate, unnest(['2026-08', '2026-09', '2026-10']) AS month
         FROM $current_properties WHERE nightly_rate > 0
     """
-    sane = advice.dropna().where("recommended_rate / current_rate BETWEEN 0.8 AND 1.2 AND expected_nights BETWEEN 0 AND 31")
+    in_bounds = "recommended_rate / current_rate BETWEEN 0.8 AND 1.2 AND expected_nights BETWEEN 0 AND 31"
+    sane = advice.dropna().where(in_bounds)
     assert_matches_sql(sane.select("property_id", "current_rate", "month"), expand(rated), odd_folder)

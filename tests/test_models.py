@@ -85,7 +85,7 @@ def test_stays_are_clipped_to_the_window(window, nights):
 
 
 def test_the_daily_fact_is_dense(spark, tmp_path):
-    folder = write_sources(tmp_path, raw_bookings=STAYS, property_captures=[listing("p1"), listing("p2"), listing("p3")])
+    folder = write_sources(tmp_path, raw_bookings=STAYS, property_captures=map(listing, ["p1", "p2", "p3"]))
     fact = queries.fct_occupancy_daily(spark, folder)
     assert_rows(fact.groupBy("is_occupied").count(), "is_occupied count", [(True, 5), (False, 13)])
     expected = [("p1", "66.7"), ("p2", "16.7"), ("p3", "0.0")]

@@ -92,7 +92,8 @@ def chained_folder(tmp_path):
     """A chain of 300 accounts with ids in no order, and 200 accounts under one address."""
     ids = Random(5).sample(range(1000), 500)
     chain = [
-        guest(str(ids[n]), email=f"{n // 2}@example.com", full_name=f"Name {(n + 1) // 2}", country="se") for n in range(300)
+        guest(str(ids[n]), email=f"{n // 2}@example.com", full_name=f"Name {(n + 1) // 2}", country="se")
+        for n in range(300)
     ]
     return write_sources(tmp_path, raw_guests=chain + [guest(str(n), email="desk@example.com") for n in ids[300:]])
 
@@ -109,7 +110,8 @@ def test_accounts_are_clustered_through_chains_of_any_length(spark, request, sou
 def test_distinct_guests_are_estimated_within_five_percent(spark, request, source):
     folder = request.getfixturevalue(source)
     exact = """
-        SELECT channel_code, strftime(check_in_date, '%Y-%m') AS month, count(*) AS n, count(DISTINCT guest_id) AS guests
+        SELECT channel_code, strftime(check_in_date, '%Y-%m') AS month,
+               count(*) AS n, count(DISTINCT guest_id) AS guests
         FROM $stays
         WHERE channel_code IS NOT NULL AND check_in_date IS NOT NULL AND guest_id IS NOT NULL
         GROUP BY CUBE (channel_code, month)

@@ -128,7 +128,8 @@ def test_revenue_is_taken_back_batch_by_batch(spark, tmp_path):
         ([message(4, "b2", status="cancelled"), message(5, "b1", updated_at=None)], [("direct", 1, "300.00")]),
     ]
     for messages, expected in steps:
-        assert_rows(live_tables.live_channel_revenue(inbox.send(*messages)), "channel_code bookings net_revenue", expected)
+        totals = live_tables.live_channel_revenue(inbox.send(*messages))
+        assert_rows(totals, "channel_code bookings net_revenue", expected)
 
 
 def test_a_request_times_out_by_other_bookings_messages_and_a_late_answer_revives_it(spark, tmp_path):

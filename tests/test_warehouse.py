@@ -36,8 +36,9 @@ def test_a_draft_is_invisible_until_published_and_old_readers_keep_their_version
 
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
+    failing_late = spark.range(9).selectExpr("IF(id < 8, 'x', raise_error('lost')) AS id", "'top' AS shelf")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        warehouse.replace(PARCELS, spark.range(9).selectExpr("IF(id < 8, 'x', raise_error('lost')) AS id", "'top' AS shelf"))
+        warehouse.replace(PARCELS, failing_late)
     assert Warehouse(spark, warehouse.root).read(PARCELS).count() == 4
 
 
