@@ -126,8 +126,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no published table needs any more."""
-    print(*Warehouse(spark, args.warehouse).unused_folders(), sep="\n")
+    """List the files and folders that no published table needs any more."""
+    print(*Warehouse(spark, args.warehouse).unused_paths(), sep="\n")
 
 
 def _build_options(args: Namespace) -> BuildOptions:

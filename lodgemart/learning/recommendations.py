@@ -54,7 +54,7 @@ def recommend_listings(bookings: DataFrame, dim_property: DataFrame, count: int
 def _visits(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per guest and known listing that they have stayed at."""
     visits = stays(bookings).dropna(subset=_VISIT).groupBy(*_VISIT).agg(F.max("check_in_date").alias("last_stay"))
-    return lookup_join(visits, listings, ["property_id"], "inner", keys_like=bookings)
+    return lookup_join(visits, listings, ["property_id"], "inner", keys_from=bookings)
 
 
 def _favourite_cities(visits: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def with_measures(bookings: DataFrame, fee_rates: DataFrame) -> DataFrame:
     A channel without a rate costs nothing. Amounts are taken as they are, whatever their currency.
     """
     rate = F.coalesce("fee_rate", F.lit(0)).cast(RATE)
-    return lookup_join(bookings, fee_rates, ["channel_code"]).withColumns(
+    return lookup_join(bookings, fee_rates.select("channel_code", "fee_rate"), ["channel_code"]).withColumns(
         {
             "nights": F.datediff("check_out_date", "check_in_date"),
             "fee_rate": rate,

@@ -54,24 +54,24 @@ class Dimensions:
         }
 
 
-def with_dimension_keys(bookings: DataFrame, dimensions: Dimensions, keys_like: DataFrame | None = None) -> DataFrame:
+def with_dimension_keys(bookings: DataFrame, dimensions: Dimensions, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the four foreign keys to staged bookings. A miss gives null, and no row is lost or doubled.
 
     The property is the version in force as the day of check-in began, even if that is a tombstone.
     """
-    like = bookings if keys_like is None else keys_like
+    keys_from = bookings if keys_from is None else keys_from
     versions = dimensions.properties
     dates = dimensions.dates.selectExpr("calendar_date AS check_in_date", "date_key AS check_in_date_key")
-    keyed = _with_key(bookings, dimensions.guests, "guest_id", "guest_key", like)
-    keyed = point_in_time_join(keyed, versions, "property_id", "check_in_date", ["property_key"], keys_like=like)
-    keyed = _with_key(keyed, dimensions.channels, "channel_code", "channel_key", like)
-    return lookup_join(keyed, dates, ["check_in_date"], spread_by=["booking_id"], keys_like=like)
+    keyed = _with_key(bookings, dimensions.guests, "guest_id", "guest_key", keys_from)
+    keyed = point_in_time_join(keyed, versions, "property_id", "check_in_date", ["property_key"], keys_from=keys_from)
+    keyed = _with_key(keyed, dimensions.channels, "channel_code", "channel_key", keys_from)
+    return lookup_join(keyed, dates, ["check_in_date"], spread_by=["booking_id"], keys_from=keys_from)
 
 
-def _with_key(facts: DataFrame, dimension: DataFrame, natural: str, key: str, keys_like: DataFrame) -> DataFrame:
+def _with_key(facts: DataFrame, dimension: DataFrame, natural: str, key: str, keys_from: DataFrame) -> DataFrame:
     """A key is the hash of the natural key, so the join need only tell whether the dimension has it."""
     known = dimension.select(natural).distinct().withColumn(key, F.lit(True))
-    joined = lookup_join(facts, known, [natural], spread_by=["booking_id"], keys_like=keys_like)
+    joined = lookup_join(facts, known, [natural], spread_by=["booking_id"], keys_from=keys_from)
     return joined.withColumn(key, F.when(F.col(key), surrogate_key(natural)))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import duration, instant
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import fits_broadcast, lookup_join
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 LOOKBACK = timedelta(days=3)
@@ -67,4 +68,6 @@ def merge_into(
     replaced = lookup_join(warehouse.read(table), gone, keys, "left_semi", nulls_match=nulls_match)
     touched = warehouse.partitions_of(table, replaced)
     merged = delete_insert(warehouse.read(table, touched), rows, keys, replacing=gone, nulls_match=nulls_match)
-    return warehouse.append(table, merged, dropping=touched)
+    # A broadcast leaves the surviving rows grouped by partition, so they can be copied without any shuffle.
+    layout = replace(table, rebalance=False) if fits_broadcast(gone) else table
+    return warehouse.append(layout, merged, dropping=touched)

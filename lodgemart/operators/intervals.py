@@ -99,7 +99,7 @@ def uncovered_spans(entities: DataFrame, spans: DataFrame, key: str, days: DayRa
     return gaps.where("first_day <= last_day")
 
 
-def count_overlaps(rows: DataFrame, key: str, start: str, end: str, keys_like: DataFrame | None = None) -> DataFrame:
+def count_overlaps(rows: DataFrame, key: str, start: str, end: str, keys_from: DataFrame | None = None) -> DataFrame:
     """The rows whose half-open, non-empty interval meets others of their key, and how many: `overlaps`.
 
     No pairs are formed. An interval overlaps all that start before its end, except those that have ended
@@ -114,4 +114,4 @@ def count_overlaps(rows: DataFrame, key: str, start: str, end: str, keys_like: D
     started, ended = F.sum(F.when(is_start, size)).over(so_far), F.sum(F.when(~is_start, size)).over(so_far)
     terms = dated.withColumn("_term", F.when(is_start, -ended).otherwise(started - 1))
     overlapping = terms.groupBy(*interval).agg(F.sum("_term").alias("overlaps")).where("overlaps > 0")
-    return lookup_join(rows, overlapping, interval, "inner", keys_like=keys_like)
+    return lookup_join(rows, overlapping, interval, "inner", keys_from=keys_from)

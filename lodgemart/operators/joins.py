@@ -38,30 +38,40 @@ def lookup_join(
     condition: Column | None = None,
     nulls_match: bool = False,
     spread_by: Sequence[ColumnOrName] = (),
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` with `table` on equal `keys` and an optional further `condition`.
 
-    A table that fits is broadcast, and the facts don't move. Otherwise both sides are shuffled, and
-    the facts' frequent keys are salted: their rows spread over the tasks by input partition and by any
-    `spread_by` columns, and only their rows of the table are copied to each task.
+    A table that fits is broadcast, and the facts don't move. If instead the facts' keys fit, as in a small
+    batch, they first cut the table down, so the table doesn't move. What remains is shuffled with the facts'
+    frequent keys salted: their rows spread over the tasks by input partition and by any `spread_by`
+    columns, and only their rows of the table are copied to each task.
 
-    Finding those keys scans the facts' key columns once. If the facts are costly to compute, pass a
-    cheaper frame with the same frequent keys as `keys_like`.
+    This scans the facts' key columns beforehand. If the facts are costly to compute, pass a cheaper frame
+    that they were filtered or derived from as `keys_from`; it must hold all of their keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the table's unmatched rows")
     if fits_broadcast(table):
         return _join(facts, F.broadcast(table), keys, how, condition, nulls_match)
 
-    is_frequent = is_among(keys, frequent_keys(facts if keys_like is None else keys_like, keys))
+    fact_keys = (facts if keys_from is None else keys_from).select(*keys)
+    if fits_broadcast(fact_keys):
+        table = _join(table, F.broadcast(fact_keys.distinct()), keys, "left_semi", None, nulls_match)
+    salted, copies = _salt(facts, table, is_among(keys, frequent_keys(fact_keys, keys)), [*keys, *spread_by])
+    return _join(salted, copies, [*keys, _SALT], how, condition, nulls_match).drop(_SALT)
+
+
+def _salt(
+    facts: DataFrame, table: DataFrame, is_frequent: Column, spread_by: Sequence[ColumnOrName]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a frequent key one of many salts, and the table a copy for each of them."""
     salts = shuffle_partitions(facts)
     # The input partition tells even identical rows apart and, unlike a random number, is the same in a retry.
-    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), F.lit(salts)).cast("int")
+    salt = F.pmod(F.spark_partition_id() + F.hash(*spread_by).cast("bigint"), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))
     salted = facts.withColumn(_SALT, F.when(is_frequent, salt).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(every_salt))
-    return _join(salted, copies, [*keys, _SALT], how, condition, nulls_match).drop(_SALT)
+    return salted, table.withColumn(_SALT, F.explode(every_salt))
 
 
 def _join(
@@ -82,7 +92,7 @@ def point_in_time_join(
     columns: Sequence[ColumnOrName],
     how: str = "left",
     *,
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `columns` of the version of `key` that was valid at each fact's time `at`.
 
@@ -92,5 +102,5 @@ def point_in_time_join(
     table = versions.select(key, *columns, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
     moment = as_column(at).cast("timestamp_ntz")
     in_force = (moment >= F.col("_from")) & (F.col("_to").isNull() | (moment < F.col("_to")))
-    joined = lookup_join(facts, table, [key], how, condition=in_force, spread_by=[at], keys_like=keys_like)
+    joined = lookup_join(facts, table, [key], how, condition=in_force, spread_by=[at], keys_from=keys_from)
     return joined.drop("_from", "_to")

@@ -13,7 +13,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
-    """Whether a query's result is stated in SQL. Estimates and learned models are not."""
+    """Whether a query's result is stated in SQL. Most estimates and learned models are not."""
     return name in _FILES
 
 

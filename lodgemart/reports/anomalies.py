@@ -23,7 +23,7 @@ def _claims(bookings: DataFrame) -> DataFrame:
 def overlapping_stays(bookings: DataFrame) -> DataFrame:
     """The stays that share a night with others at their property, and with how many."""
     claims = _claims(bookings)
-    counted = count_overlaps(claims.select(*_STAY).distinct(), "property_id", "check_in", "check_out", keys_like=claims)
+    counted = count_overlaps(claims.select(*_STAY).distinct(), "property_id", "check_in", "check_out", keys_from=claims)
     return counted.withColumnRenamed("overlaps", "overlapping_stays")
 
 

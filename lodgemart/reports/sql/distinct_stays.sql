@@ -2,3 +2,4 @@ SELECT booking_id, property_id, check_in_date AS check_in, check_out_date AS che
 FROM $stays
 WHERE booking_id IS NOT NULL AND property_id IS NOT NULL AND nights > 0
 GROUP BY ALL
+ORDER BY booked_at NULLS LAST, booking_id, check_in, check_out

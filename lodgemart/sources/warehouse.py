@@ -27,6 +27,8 @@ from lodgemart.sources.scratch import scratch_folder
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
+# A partition that has been appended to this often is rewritten as one folder, or streams would shred it.
+FOLDERS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._publishing = Lock()
-        releases = [name for name in self._files.names_in(f"{self.root}/_releases") if name.endswith(".json")]
-        self._known = self._load(int(releases[-1].removesuffix(".json")) if releases else 0)
+        self._known = self._load(max(self._release_numbers(), default=0))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -133,7 +134,10 @@ class Warehouse:
         stored = self._published(table)
         if stored.table != table or stored.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"the columns or partitions of {table.path} have changed; write the whole table anew")
-        folders = {label: kept for label, kept in stored.folders.items() if label not in dropping}
+        crowded = {label for label, folders in stored.folders.items() if len(folders) >= FOLDERS_PER_PARTITION}
+        if rewritten := crowded.difference(dropping):
+            rows = rows.unionByName(self.read(stored, rewritten))
+        folders = {label: kept for label, kept in stored.folders.items() if label not in crowded.union(dropping)}
         for label, added in self.write(table, rows).folders.items():
             folders[label] = folders.get(label, []) + added
         return Draft(table, stored.schema, folders)
@@ -170,8 +174,8 @@ class Warehouse:
             if table.area == area:
                 self.read(table).createOrReplaceTempView(table.name)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest release doesn't need, for a retention job to clear between runs."""
+    def unused_paths(self) -> list[str]:
+        """Older releases, and folders that the newest doesn't name, for a retention job to clear between runs."""
         states = [self._published(table) for table in self.tables()]
         used = {folder for state in states for folders in state.folders.values() for folder in folders}
 
@@ -183,7 +187,8 @@ class Warehouse:
                 elif folder not in used and not name.startswith(("_", ".")):
                     yield f"{self.root}/{folder}"
 
-        return [folder for state in states for folder in unused_in(state.table.path)]
+        old_releases = [self._release_path(number) for number in self._release_numbers()[:-1]]
+        return old_releases + [folder for state in states for folder in unused_in(state.table.path)]
 
     def _published(self, table: Table) -> Draft:
         entry = self._release()["tables"].get(table.path)
@@ -204,5 +209,9 @@ class Warehouse:
             return {"number": 0, "tables": {}, "notes": {}}
         return json.loads(self._files.read_text(self._release_path(number)))
 
+    def _release_numbers(self) -> list[int]:
+        names = self._files.names_in(f"{self.root}/_releases")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def _release_path(self, number: int) -> str:
         return f"{self.root}/_releases/{number:012d}.json"

@@ -17,7 +17,7 @@ from lodgemart.sources.quarantine import quarantine, quarantine_table
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 from lodgemart.streaming.job import StreamJob, once_each
 
-ACCEPTED_MESSAGES = Table("feed", "accepted_messages")
+ACCEPTED_MESSAGES = Table("feed", "accepted_messages", partition_by="trunc(date(received_at), 'week')", rebalance=False)
 REJECTED_MESSAGES = quarantine_table("booking_feed")
 
 

@@ -19,7 +19,7 @@ from lodgemart.streaming.job import StreamJob, once_each
 CHANNEL_ACTIVITY = Table("monitors", "channel_activity", partition_by="trunc(event_date, 'month')")
 CANCELLATION_WINDOWS = Table("monitors", "cancellation_windows", partition_by="trunc(window_start, 'month')")
 FEED_SILENCES = Table("monitors", "feed_silences")
-REQUEST_EVENTS = Table("monitors", "request_events")
+REQUEST_EVENTS = Table("monitors", "request_events", partition_by="trunc(date(updated_at), 'month')", rebalance=False)
 # Waiting requests lie apart, because every batch must look for those that have run out of time.
 REQUESTS = Table(
     "monitors", "requests", partition_by="IF(outcome = 'waiting', outcome, string(trunc(date(pending_at), 'month')))"

@@ -8,11 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lodgemart.operators import joins
-from lodgemart.operators.skew import HOT_ROWS_SETTING
 from lodgemart.session import start_session
 from tests.odd_sources import odd_tables
-from tests.support import settings, write_sources
+from tests.support import planned_as_if_huge, write_sources
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -52,13 +50,6 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan as for huge tables: nothing is broadcast or merged into one task, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
-    huge = {
-        HOT_ROWS_SETTING: "6",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, huge):
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with planned_as_if_huge(spark):
         yield

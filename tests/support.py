@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
+from lodgemart.operators.skew import HOT_ROWS_SETTING
 from lodgemart.sources import schemas
 
 FROM_TEXT = {DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
@@ -154,3 +156,15 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def planned_as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Plan as for huge tables: nothing is broadcast or merged into one task, and a few rows make a key hot."""
+    huge = {
+        HOT_ROWS_SETTING: "6",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, huge), patch("lodgemart.operators.joins.TINY_TABLE_BYTES", -1):
+        yield

@@ -35,7 +35,7 @@ def contents(warehouse):
     return {table.path: sorted(values(warehouse.read(table)), key=repr) for table in warehouse.tables()}
 
 
-def test_a_failed_check_stops_only_what_lies_downstream(warehouse, sources):
+def test_a_failed_check_stops_only_what_lies_downstream(spark, warehouse, sources):
     build_from(sources(), warehouse)
     with pytest.raises(BuildFailed, match="stay_order of stg_bookings") as failure:
         build_from(sources(raw_bookings=[booking("b2", check_out="2026-03-01")], raw_guests=[guest("g2")]), warehouse)
@@ -45,9 +45,10 @@ def test_a_failed_check_stops_only_what_lies_downstream(warehouse, sources):
         "stg_bookings": "failed",
         **dict.fromkeys(["bookings_enriched", "occupied_nights", "fct_bookings", "fct_occupancy_daily"], "skipped"),
     }
+    assert_rows(spark.sql("SELECT * FROM stg_properties"), "property_id status", [("p1", "active")])
     assert_rows(warehouse.read(catalog.DIM_GUEST), "guest_id", [("g2",)])
     assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",)])
-    assert not [folder for folder in warehouse.unused_folders() if "/fct_" in folder]
+    assert not [folder for folder in warehouse.unused_paths() if "/fct_" in folder]
 
 
 def test_a_mart_that_fails_its_own_check_is_not_published(warehouse, sources):
@@ -86,7 +87,7 @@ def test_a_repairing_build_quarantines_with_reasons_and_can_be_repeated(spark, w
         ("broken", "null_channel,stay_order,negative_net"),
     ]
     assert_rows(warehouse.read(quarantine_table("raw_bookings")), "booking_id reason", rejected)
-    assert spark.table("occupied_nights").count() == 3
+    assert [spark.table(view).count() for view in ("stg_bookings", "stg_properties", "occupied_nights")] == [2, 0, 3]
 
     first = contents(warehouse)
     build(spark, folder, warehouse.root, BuildOptions(Policy.REPAIR))

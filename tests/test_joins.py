@@ -35,6 +35,14 @@ def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(facts, table, h
     assert joined.where(hot).select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_facts_find_their_rows_in_a_table_too_large_to_broadcast(spark, how):
+    few = frame("key bigint", [(3,), (3,), (-1,), (None,)])
+    large = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
+    assert fits_broadcast(few) and not fits_broadcast(large)
+    assert_same(lookup_join(few, large, ["key"], how), few.join(large, "key", how))
+
+
 def test_joins_that_keep_the_table_are_refused(facts, table):
     with pytest.raises(ValueError):
         lookup_join(facts, table, ["key"], "full")

@@ -1,6 +1,7 @@
 """Learned models are judged on rows that they haven't seen, or on a truth planted in the input."""
 
 import math
+import sys
 from datetime import date, timedelta
 from random import Random
 
@@ -12,55 +13,23 @@ from lodgemart.learning import queries
 from lodgemart.learning.recommendations import recommend_listings
 from lodgemart.models.bookings import stays
 from lodgemart.models.on_demand import Models
-from lodgemart.plain_sql import expand
+from lodgemart.plain_sql import statement
 from tests.support import assert_matches_sql, assert_rows, booking, listing, run_sql, values, write_sources
 
-OCCURS_ONCE = "booking_id IN (SELECT booking_id FROM raw_bookings GROUP BY ALL HAVING count(*) = 1)"
-KNOWN_COLUMNS = {
-    "cancellation_risk": f"""
-        SELECT booking_id, booking_status = 'cancelled' AS cancelled
-        FROM $stg_bookings
-        WHERE {OCCURS_ONCE} AND booking_status IN ('confirmed', 'completed', 'cancelled')
-          AND year(created_at) >= 2026 AND check_in_date IS NOT NULL
-    """,
-    "stay_price_model": f"""
-        SELECT booking_id, nightly_rate AS list_rate, gross_amount::DOUBLE / nights AS actual_price
-        FROM $located_stays
-        WHERE {OCCURS_ONCE} AND nights > 0 AND gross_amount > 0 AND nightly_rate > 0 AND year(check_in_date) >= 2026
-    """,
-    "occupancy_forecast": """
-        WITH known AS (WITH raw_bookings AS (FROM prior_bookings) FROM $occupied_nights)
-        SELECT property_id, count(*) FILTER (is_june AND is_prior) AS booked_nights,
-               count(*) FILTER (is_june AND NOT is_prior) AS actual_nights
-        FROM (
-            SELECT *, strftime(occupied_date, '%Y-%m') = '2026-06' AS is_june
-            FROM (SELECT *, true AS is_prior FROM known UNION ALL SELECT *, false FROM $occupied_nights)
-        )
-        WHERE property_id IN (SELECT property_id FROM known)
-        GROUP BY ALL
-    """,
-    "property_segments": """
-        SELECT property_id, count(*) AS nights
-        FROM $occupied_nights
-        WHERE property_id IS NOT NULL AND year(occupied_date) = 2025
-        GROUP BY ALL
-    """,
-}
-
 
 @pytest.mark.parametrize(
-    ("name", "learned", "allowed"),
+    ("name", "known_columns", "learned", "bounds"),
     [
-        ("cancellation_risk", "risk", "risk BETWEEN 0 AND 1"),
-        ("stay_price_model", "predicted_price", "predicted_price > 0 AND predicted_price < double('inf')"),
-        ("occupancy_forecast", "forecast_nights", "forecast_nights BETWEEN 0 AND 30"),
-        ("property_segments", "segment", "segment BETWEEN 0 AND 3"),
+        ("cancellation_risk", "held_out_bookings", "risk", (0, 1)),
+        ("stay_price_model", "held_out_stays", "predicted_price", (sys.float_info.min, sys.float_info.max)),
+        ("occupancy_forecast", "booked_and_actual_nights", "forecast_nights", (0, 30)),
+        ("property_segments", "nights_of_last_year", "segment", (0, 3)),
     ],
 )
-def test_on_odd_tables_the_right_rows_get_a_valid_answer(spark, odd_folder, name, learned, allowed):
+def test_on_odd_tables_the_right_rows_get_a_valid_answer(spark, odd_folder, name, known_columns, learned, bounds):
     result = getattr(queries, name)(spark, odd_folder)
-    assert_matches_sql(result.drop(learned), expand(KNOWN_COLUMNS[name]), odd_folder)
-    assert result.where(allowed).count() == result.count() > 0
+    assert_matches_sql(result.drop(learned), statement(known_columns), odd_folder)
+    assert result.where(F.col(learned).between(*bounds)).count() == result.count() > 0
 
 
 def test_cancelled_bookings_get_higher_risks(spark, medium_folder):
@@ -104,9 +73,8 @@ def test_the_forecast_beats_the_nights_on_the_books(spark, medium_folder):
 
 
 def test_segments_are_tight_and_ordered_by_occupancy(spark, medium_folder):
-    nights = run_sql(expand("FROM $occupied_nights WHERE year(occupied_date) = 2025"), medium_folder).to_pandas(
-        date_as_object=False
-    )
+    nights = run_sql(statement("occupied_nights"), medium_folder).to_pandas(date_as_object=False)
+    nights = nights[nights.occupied_date.dt.year == 2025]
     days = nights.occupied_date.dt
     rates = (1 / days.days_in_month).groupby([nights.property_id, days.month]).sum().unstack(fill_value=0)
     segments = queries.property_segments(spark, medium_folder).toPandas().set_index("property_id").segment[rates.index]
@@ -125,35 +93,6 @@ def test_equal_profiles_share_a_segment_even_if_others_stay_empty(spark, tmp_pat
     assert values(found.orderBy("property_id"), "nights", "segment") == list(zip(nights, segments))
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("source", ["small_folder", "odd_folder"])
-def test_recommendations_equal_scoring_every_listing_for_every_guest(spark, request, source):
-    all_pairs = """
-        WITH listings AS (
-            SELECT property_id, lower(city) AS city, NOT is_deleted AND status IS DISTINCT FROM 'inactive' AS bookable
-            FROM $keyed_versions WHERE is_current
-        ), visits AS (
-            SELECT guest_id, property_id, city, max(check_in_date) AS last_stay
-            FROM $stays JOIN listings USING (property_id) WHERE guest_id IS NOT NULL GROUP BY ALL
-        ), homes AS (
-            SELECT DISTINCT ON (guest_id) guest_id, city AS home FROM visits WHERE city IS NOT NULL
-            GROUP BY guest_id, city ORDER BY count(*) DESC, max(last_stay) DESC NULLS LAST, city DESC
-        )
-        SELECT guest_id, property_id, if(peers > 0, home, NULL) AS peer_city, coalesce(peers, fans, 0) AS peer_guests,
-               row_number() OVER (PARTITION BY guest_id ORDER BY peers IS NULL, peer_guests DESC, property_id) AS place
-        FROM (SELECT DISTINCT guest_id FROM raw_bookings WHERE guest_id IS NOT NULL)
-        CROSS JOIN (FROM listings WHERE bookable)
-        ANTI JOIN visits USING (guest_id, property_id)
-        LEFT JOIN homes USING (guest_id)
-        LEFT JOIN (SELECT property_id, count(*) AS fans FROM visits GROUP BY ALL) USING (property_id)
-        LEFT JOIN (SELECT home, property_id, count(*) AS peers FROM visits JOIN homes USING (guest_id) GROUP BY ALL)
-            USING (home, property_id)
-        QUALIFY place <= 5
-    """
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(queries.property_recommendations(spark, folder), expand(all_pairs), folder)
-
-
 def test_peers_foresee_later_stays_better_than_popularity_alone(spark, medium_folder):
     models = Models(spark, medium_folder)
     earlier = models.bookings.where("year(check_in_date) < 2026")
@@ -195,10 +134,6 @@ def test_rates_follow_a_planted_demand_curve(spark, tmp_path):
 
 def test_rate_advice_on_odd_tables_is_complete_and_within_bounds(spark, odd_folder):
     advice = queries.rate_recommendations(spark, odd_folder)
-    rated = """
-        SELECT property_id, nightly_rate AS current_rate, unnest(['2026-08', '2026-09', '2026-10']) AS month
-        FROM $current_properties WHERE nightly_rate > 0
-    """
     in_bounds = "recommended_rate / current_rate BETWEEN 0.8 AND 1.2 AND expected_nights BETWEEN 0 AND 31"
-    sane = advice.dropna().where(in_bounds)
-    assert_matches_sql(sane.select("property_id", "current_rate", "month"), expand(rated), odd_folder)
+    sane = advice.dropna().where(in_bounds).select("property_id", "current_rate", "month")
+    assert_matches_sql(sane, statement("rated_listing_months"), odd_folder)

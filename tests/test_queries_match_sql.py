@@ -1,29 +1,58 @@
-"""Every query whose result SQL can state, against that SQL in DuckDB."""
+"""Every query whose result SQL can state, against that SQL in DuckDB, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lodgemart.plain_sql import has_statement, statement
 from lodgemart.queries import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned_as_if_huge
 
 STATED = sorted(filter(has_statement, QUERIES))
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
 
+def compare_selected(request, spark, folder):
+    """Run the comparisons that this session asks of a fixture, side by side: each alone keeps one core busy."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    # PySpark sets up its callbacks on first use, without a lock, so streams take turns.
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {name: (streams if name.startswith("stream_") else batches).submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_realistic_tables(request, spark, small_folder):
+    return compare_selected(request, spark, small_folder)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_folder):
+    with planned_as_if_huge(spark):
+        return compare_selected(request, spark, odd_folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_folder):
+    return compare_selected(request, spark, empty_folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), statement(name), small_folder)
+def test_on_realistic_tables(on_realistic_tables, name):
+    on_realistic_tables[name].result()
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_with_the_plans_for_huge_ones(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), statement(name), odd_folder)
+def test_on_odd_tables_with_the_plans_for_huge_ones(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), statement(name), empty_folder)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from lodgemart.plain_sql import expand, statement
+from lodgemart.plain_sql import statement
 from lodgemart.plans.build import BuildOptions, Policy, build
 from lodgemart.reports import analyst, queries
 from lodgemart.sources.warehouse import Warehouse
@@ -46,9 +46,8 @@ def test_one_listings_versions_come_oldest_first_from_the_sources_and_from_the_m
 
 
 def served_by_hand(folder):
-    ranked = expand("FROM $distinct_stays ORDER BY booked_at NULLS LAST, booking_id, check_in, check_out")
     taken, verdicts = set(), []
-    for stay in run_sql(ranked, folder).to_pylist():
+    for stay in run_sql(statement("distinct_stays"), folder).to_pylist():
         first, stop = stay["check_in"], stay["check_out"]
         nights = {(stay["property_id"], day) for day in range(first.toordinal(), stop.toordinal())}
         if kept := taken.isdisjoint(nights):
@@ -109,14 +108,8 @@ def test_accounts_are_clustered_through_chains_of_any_length(spark, request, sou
 @pytest.mark.parametrize("source", ["medium_folder", "odd_folder"])
 def test_distinct_guests_are_estimated_within_five_percent(spark, request, source):
     folder = request.getfixturevalue(source)
-    exact = """
-        SELECT channel_code, strftime(check_in_date, '%Y-%m') AS month,
-               count(*) AS n, count(DISTINCT guest_id) AS guests
-        FROM $stays
-        WHERE channel_code IS NOT NULL AND check_in_date IS NOT NULL AND guest_id IS NOT NULL
-        GROUP BY CUBE (channel_code, month)
-    """
-    truth = {(row["channel_code"], row["month"]): row for row in run_sql(expand(exact), folder).to_pylist()}
+    exact = run_sql(statement("exact_distinct_guests"), folder).to_pylist()
+    truth = {(row["channel_code"], row["month"]): row for row in exact}
     for row in queries.approx_distinct_guests(spark, folder).collect():
         group = truth.pop((row.channel_code, row.month))
         assert row.bookings == group["n"]
@@ -127,14 +120,8 @@ def test_distinct_guests_are_estimated_within_five_percent(spark, request, sourc
 @pytest.mark.parametrize("source", ["medium_folder", "odd_folder"])
 def test_price_percentiles_are_real_prices_close_in_rank(spark, request, source):
     folder = request.getfixturevalue(source)
-    exact = """
-        SELECT channel_code, year(check_in_date) AS year,
-               list_sort(list(round(((gross_amount * 1000)::BIGINT // nights) * 0.001, 2))) AS prices
-        FROM $stays
-        WHERE nights > 0 AND gross_amount > 0
-        GROUP BY ALL
-    """
-    truth = {(row["channel_code"], row["year"]): row["prices"] for row in run_sql(expand(exact), folder).to_pylist()}
+    exact = run_sql(statement("sorted_nightly_prices"), folder).to_pylist()
+    truth = {(row["channel_code"], row["year"]): row["prices"] for row in exact}
     estimates = queries.approx_price_quantiles(spark, folder).collect()
     assert len(estimates) == 4 * len(truth)
     for row in estimates:

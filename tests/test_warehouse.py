@@ -49,7 +49,7 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(warehouse):
     expected = [("a", "low/1"), ("b", "top"), ("c", "low/1"), ("d", "new"), (None, None), (None, "new")]
     assert_rows(merged, "id shelf", expected)
     assert len(untouched) == 2 and untouched < set(merged.inputFiles())
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["part=top"]
+    assert [Path(path).name for path in warehouse.unused_paths()] == ["000000000001.json", "part=top"]
 
 
 def test_a_merge_can_delete_every_row_and_keeps_the_columns(warehouse):
@@ -59,6 +59,15 @@ def test_a_merge_can_delete_every_row_and_keeps_the_columns(warehouse):
     assert warehouse.read(PARCELS).count() == 0
 
 
+def test_many_appends_are_folded_into_few_folders(warehouse, monkeypatch):
+    monkeypatch.setattr("lodgemart.sources.warehouse.FOLDERS_PER_PARTITION", 3)
+    for name in "uvwxyz":
+        warehouse.publish(warehouse.append(PARCELS, parcels((name, "top"))))
+    top = warehouse.read(PARCELS, ["top"])
+    assert_rows(top, "id", [(name,) for name in "abuvwxyz"])
+    assert len({Path(file).parent for file in top.inputFiles()}) <= 3
+
+
 def test_rows_of_another_shape_are_not_appended(warehouse):
     with pytest.raises(ValueError):
         warehouse.append(PARCELS, frame("id int, shelf string", [(1, "top")]))
