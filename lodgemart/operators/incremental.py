@@ -66,7 +66,7 @@ def merge_into(
         return warehouse.write(table, rows)
     gone = (rows if replacing is None else replacing).select(*keys).distinct()
     replaced = lookup_join(warehouse.read(table), gone, keys, "left_semi", nulls_match=nulls_match)
-    touched = warehouse.partitions_of(table, replaced)
+    touched = table.partitions_of(replaced)
     merged = delete_insert(warehouse.read(table, touched), rows, keys, replacing=gone, nulls_match=nulls_match)
     # A broadcast leaves the surviving rows grouped by partition, so they can be copied without any shuffle.
     layout = replace(table, rebalance=False) if fits_broadcast(gone) else table

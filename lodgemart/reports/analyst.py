@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lodgemart.models.catalog import MARTS
+from lodgemart.models.catalog import MARTS, as_view
 from lodgemart.sources.warehouse import Warehouse
 
 CHANNEL_REVENUE = """
@@ -71,5 +71,6 @@ QUESTIONS = {
 
 def ask(warehouse: Warehouse, sql: str, **parameters: object) -> DataFrame:
     """Answer SQL that names the marts as tables. `parameters` fill its `:name` markers."""
-    warehouse.expose(MARTS)
+    for table in warehouse.tables(MARTS):
+        as_view(warehouse.read(table), table.name)
     return warehouse.spark.sql(sql, args=parameters)

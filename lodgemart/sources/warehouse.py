@@ -1,12 +1,9 @@
 """Stored tables as plain Parquet folders, changed by write, check, publish.
 
-Rows always go to a new folder, which makes a `Draft` that only its writer can read. Publishing
-creates the next release: one small JSON file that names the folders of every table. Readers follow
-the newest release, so they see all of a change or none of it, and a run that dies leaves nothing but
-unnamed folders behind. Nothing is overwritten or deleted.
-
-One process writes to a warehouse at a time. Within it, jobs that change different tables may run side by
-side if they share one `Warehouse`.
+Spark can't replace a Parquet table atomically, nor while reading it. So rows always go to a new folder,
+which makes a `Draft` that only its writer can read. Publishing creates the next release: one small JSON
+file that names the folders of every table. Readers see all of a release or none of it, and a run that dies
+leaves nothing but unnamed folders behind. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -30,6 +27,12 @@ WHOLE_TABLE = "all"
 # A partition that has been appended to this often is rewritten as one folder, or streams would shred it.
 FOLDERS_PER_PARTITION = 32
 
+_PUBLISHING = Lock()
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job has changed a table since this one read it. Nothing was published; run this one again."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,10 +59,14 @@ class Table:
         label = F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("none"))
         return F.regexp_replace(label, r"[^\w-]|^$", "_")
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the given rows belong to."""
+        return [row[0] for row in rows.select(self.partition_label()).distinct().collect()]
+
 
 @dataclass(frozen=True)
 class Draft:
-    """A table's next state: written, but not yet visible to readers.
+    """One state of a table: the folders of each of its partitions.
 
     `as_of` is for tables whose rows alone don't tell how far their input has been read.
     """
@@ -69,32 +76,62 @@ class Draft:
     folders: Mapping[str, list[str]]
     as_of: datetime | None = None
 
+    def to_json(self) -> dict:
+        return {
+            "table": [self.table.area, self.table.name, self.table.partition_by],
+            "schema": self.schema.jsonValue(),
+            "folders": self.folders,
+            "as_of": self.as_of.isoformat() if self.as_of else None,
+        }
+
+    @classmethod
+    def from_json(cls, entry: Mapping) -> Draft:
+        as_of = datetime.fromisoformat(entry["as_of"]) if entry["as_of"] else None
+        return cls(Table(*entry["table"]), StructType.fromJson(entry["schema"]), entry["folders"], as_of)
+
+
+@dataclass(frozen=True)
+class _Release:
+    number: int = 0
+    tables: Mapping[str, Draft] = field(default_factory=dict)
+    notes: Mapping[str, str] = field(default_factory=dict)
+
 
 class Warehouse:
-    """The tables under one root folder."""
+    """One job's view of the tables under a root folder.
+
+    It shows the release that was newest when it was opened, so tables read from it always fit together.
+    It moves on only when the job publishes or calls `refresh`.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._publishing = Lock()
-        self._known = self._load(max(self._release_numbers(), default=0))
+        numbers = self._release_numbers()
+        self._release = self._load(numbers[-1]) if numbers else _Release()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def refresh(self) -> Warehouse:
+        """Catch up with what other jobs have published."""
+        while self._files.exists(self._release_path(self._release.number + 1)):
+            self._release = self._load(self._release.number + 1)
+        return self
+
     def __contains__(self, table: Table) -> bool:
-        return table.path in self._release()["tables"]
+        return table.path in self._release.tables
 
-    def tables(self) -> list[Table]:
-        """Every published table."""
-        return [Table(*path.split("/"), entry["partition_by"]) for path, entry in self._release()["tables"].items()]
+    def tables(self, area: str | None = None) -> list[Table]:
+        """Every published table, or those of one area."""
+        return [state.table for state in self._release.tables.values() if area in (None, state.table.area)]
 
     def note(self, name: str) -> str | None:
         """A value published along with the tables, such as the last batch that a stream applied."""
-        return self._release()["notes"].get(name)
+        return self._release.notes.get(name)
 
     def as_of(self, table: Table) -> datetime | None:
         """The `as_of` that a table was published with; None if there is none, or no such table."""
@@ -109,10 +146,6 @@ class Warehouse:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in state.schema))
         return self.spark.read.schema(state.schema).parquet(*paths)
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions of a table that the given rows belong to."""
-        return [row[0] for row in rows.select(table.partition_label()).distinct().collect()]
-
     def write(self, table: Table, rows: DataFrame) -> Draft:
         """Draft a table that holds exactly `rows`."""
         folder = f"{table.path}/{uuid4().hex}"
@@ -134,49 +167,35 @@ class Warehouse:
         stored = self._published(table)
         if stored.table != table or stored.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"the columns or partitions of {table.path} have changed; write the whole table anew")
-        crowded = {label for label, folders in stored.folders.items() if len(folders) >= FOLDERS_PER_PARTITION}
-        if rewritten := crowded.difference(dropping):
-            rows = rows.unionByName(self.read(stored, rewritten))
-        folders = {label: kept for label, kept in stored.folders.items() if label not in crowded.union(dropping)}
+        folders = {label: paths for label, paths in stored.folders.items() if label not in dropping}
+        if crowded := [label for label, paths in folders.items() if len(paths) >= FOLDERS_PER_PARTITION]:
+            rows = rows.unionByName(self.read(stored, crowded))
+            folders.update({label: [] for label in crowded})
         for label, added in self.write(table, rows).folders.items():
             folders[label] = folders.get(label, []) + added
         return Draft(table, stored.schema, folders)
 
     def publish(self, *drafts: Draft, notes: Mapping[str, str] | None = None) -> None:
-        """Make the drafts and notes visible in one step."""
-        changed = {
-            draft.table.path: {
-                "partition_by": draft.table.partition_by,
-                "schema": draft.schema.jsonValue(),
-                "folders": draft.folders,
-                "as_of": draft.as_of and draft.as_of.isoformat(),
-            }
-            for draft in drafts
-        }
-        with self._publishing:
-            current = self._release()
-            release = {
-                "number": current["number"] + 1,
-                "tables": {**current["tables"], **changed},
-                "notes": {**current["notes"], **(notes or {})},
-            }
-            self._files.create_text(self._release_path(release["number"]), json.dumps(release))
-            self._known = release
+        """Make drafts and notes visible in one step, unless another job has changed one of these tables."""
+        changed = {draft.table.path: draft for draft in drafts}
+        with _PUBLISHING:
+            seen = self._release
+            latest = self.refresh()._release
+            if clashes := [path for path in changed if seen.tables.get(path) != latest.tables.get(path)]:
+                raise ConcurrentChange(f"another job has changed {', '.join(clashes)}")
+            release = _Release(latest.number + 1, {**latest.tables, **changed}, {**latest.notes, **(notes or {})})
+            content = {"tables": [state.to_json() for state in release.tables.values()], "notes": release.notes}
+            self._files.create_text(self._release_path(release.number), json.dumps(content))
+            self.refresh()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write and publish a whole table, and return it as stored."""
         self.publish(self.write(table, rows))
         return self.read(table)
 
-    def expose(self, area: str) -> None:
-        """Name every table of an area as a temporary view, for SQL."""
-        for table in self.tables():
-            if table.area == area:
-                self.read(table).createOrReplaceTempView(table.name)
-
     def unused_paths(self) -> list[str]:
         """Older releases, and folders that the newest doesn't name, for a retention job to clear between runs."""
-        states = [self._published(table) for table in self.tables()]
+        states = self.refresh()._release.tables.values()
         used = {folder for state in states for folders in state.folders.values() for folder in folders}
 
         def unused_in(parent: str) -> Iterator[str]:
@@ -191,23 +210,14 @@ class Warehouse:
         return old_releases + [folder for state in states for folder in unused_in(state.table.path)]
 
     def _published(self, table: Table) -> Draft:
-        entry = self._release()["tables"].get(table.path)
-        if entry is None:
+        if table not in self:
             raise LookupError(f"{self.root} holds no table {table.path}")
-        as_stored = Table(table.area, table.name, entry["partition_by"])
-        as_of = entry["as_of"] and datetime.fromisoformat(entry["as_of"])
-        return Draft(as_stored, StructType.fromJson(entry["schema"]), entry["folders"], as_of)
-
-    def _release(self) -> dict:
-        release = self._known
-        while self._files.exists(self._release_path(release["number"] + 1)):
-            release = self._known = self._load(release["number"] + 1)
-        return release
-
-    def _load(self, number: int) -> dict:
-        if number == 0:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._files.read_text(self._release_path(number)))
+        return self._release.tables[table.path]
+
+    def _load(self, number: int) -> _Release:
+        content = json.loads(self._files.read_text(self._release_path(number)))
+        states = map(Draft.from_json, content["tables"])
+        return _Release(number, {state.table.path: state for state in states}, content["notes"])
 
     def _release_numbers(self) -> list[int]:
         names = self._files.names_in(f"{self.root}/_releases")

@@ -59,5 +59,5 @@ class StreamJob:
         # Storing the batch runs its stateful operators once and to the end, which a replayed batch needs
         # too. It also hands the rows to the main session, where adaptive execution is on.
         with temporarily_stored(batch, self.warehouse.spark) as rows:
-            if number > int(self.warehouse.note(note) or -1):
+            if number > int(self.warehouse.refresh().note(note) or -1):
                 self.warehouse.publish(*self.apply(rows), notes={note: str(number)})

@@ -119,7 +119,7 @@ def track_occupied_nights(feed: DataFrame, warehouse: Warehouse, window: DayRang
             moved = pieces.unionByName(left)
         ledger = merge_into(warehouse, STAY_LEDGER, pieces, _BOOKING, replacing=states)
         with temporarily_stored(moved.select(cell).distinct(), warehouse.spark) as cells:
-            those_months = warehouse.read(ledger, warehouse.partitions_of(STAY_LEDGER, cells))
+            those_months = warehouse.read(ledger, STAY_LEDGER.partitions_of(cells))
             covered = expand_days(lookup_join(those_months, cells, cell, "left_semi"), "occupied_date")
             nights = covered.groupBy(*cell, "occupied_date").agg(
                 F.min("booking_id").alias("booking_id"), F.count("*").alias("stays")

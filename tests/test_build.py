@@ -32,7 +32,7 @@ def sources(spark, tmp_path_factory):
 
 
 def contents(warehouse):
-    return {table.path: sorted(values(warehouse.read(table)), key=repr) for table in warehouse.tables()}
+    return {table.path: sorted(values(warehouse.read(table)), key=repr) for table in warehouse.refresh().tables()}
 
 
 def test_a_failed_check_stops_only_what_lies_downstream(spark, warehouse, sources):
@@ -78,6 +78,7 @@ def test_a_repairing_build_quarantines_with_reasons_and_can_be_repeated(spark, w
     folder = write_sources(tmp_path / "sources", raw_bookings=bookings, **tables)
     build(spark, folder, warehouse.root, BuildOptions(Policy.REPAIR))
 
+    warehouse.refresh()
     assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("copied",), ("vague",)])
     assert_rows(warehouse.read(catalog.DIM_CHANNEL), "channel_code", [("portal",)])
     assert_rows(warehouse.read(catalog.DIM_PROPERTY), "bedrooms is_deleted", [(2, False)])
@@ -133,7 +134,7 @@ def test_a_stopped_build_changes_no_mart_and_its_restart_doubles_no_history(spar
     assert warehouse.read(PROPERTY_SNAPSHOT.table).count() == 2
 
     build_from(today, Warehouse(spark, warehouse.root), KEYED_FACT)
-    assert warehouse.read(PROPERTY_SNAPSHOT.table).count() == 2
+    assert warehouse.refresh().read(PROPERTY_SNAPSHOT.table).count() == 2
     assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",), ("b2",)])
 
 

@@ -55,7 +55,7 @@ class Inbox:
     def deliver_roughly(self, parts):
         for part, crash in zip(parts, [None, CrashesBeforePublishing, CrashesAfterPublishing], strict=True):
             self.deliver(part, crash)
-        return self.warehouse
+        return self.warehouse.refresh()
 
 
 @pytest.fixture

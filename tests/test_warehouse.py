@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from lodgemart.operators.incremental import merge_into
 from lodgemart.session import run_together
 from lodgemart.sources.scratch import scratch_folder, temporarily_stored
-from lodgemart.sources.warehouse import Table, Warehouse
+from lodgemart.sources.warehouse import ConcurrentChange, Table, Warehouse
 from tests.support import assert_rows, frame
 
 PARCELS = Table("depot", "parcels", partition_by="shelf")
@@ -25,14 +26,21 @@ def warehouse(spark, tmp_path):
     return warehouse
 
 
-def test_a_draft_is_invisible_until_published_and_old_readers_keep_their_version(spark, warehouse):
-    reader = Warehouse(spark, warehouse.root)
+def test_a_draft_is_invisible_until_published_and_a_reader_keeps_its_release(spark, warehouse):
     draft = warehouse.write(PARCELS, parcels(("z", "top")))
-    before = reader.read(PARCELS)
+    reader = Warehouse(spark, warehouse.root)
     warehouse.publish(draft, notes={"batch": "7"})
-    assert before.count() == 4
-    assert_rows(reader.read(PARCELS), "id", [("z",)])
-    assert reader.note("batch") == "7"
+    assert (reader.read(PARCELS).count(), reader.note("batch")) == (4, None)
+    reader.refresh()
+    assert (reader.read(PARCELS).count(), reader.note("batch")) == (1, "7")
+
+
+def test_of_two_changes_to_one_table_the_later_is_refused(spark, warehouse):
+    other_job = Warehouse(spark, warehouse.root)
+    other_job.publish(other_job.append(PARCELS, parcels(("first", "new"))))
+    with pytest.raises(ConcurrentChange):
+        warehouse.publish(warehouse.append(PARCELS, parcels(("second", "new"))))
+    assert_rows(warehouse.refresh().read(PARCELS, ["new"]), "id", [("first",)])
 
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
@@ -78,10 +86,11 @@ def test_an_unknown_table_is_an_error(warehouse):
         warehouse.read(Table("depot", "letters"))
 
 
-def test_jobs_that_share_a_warehouse_keep_each_others_changes(spark, warehouse):
-    names = [str(number) for number in range(12)]
-    run_together(spark, [lambda name=name: warehouse.publish(notes={name: name}) for name in names])
-    assert [Warehouse(spark, warehouse.root).note(name) for name in names] == names
+def test_jobs_on_different_tables_keep_each_others_changes(spark, warehouse):
+    tables = [Table("annex", f"room_{number}") for number in range(6)]
+    jobs = [partial(Warehouse(spark, warehouse.root).replace, table, parcels()) for table in tables]
+    run_together(spark, jobs)
+    assert set(warehouse.refresh().tables()) == {PARCELS, *tables}
 
 
 def session_on(master, folder):
