@@ -26,7 +26,7 @@ from lodgemart.sources import schemas
 from lodgemart.sources.database import Database
 from lodgemart.sources.landing import land_bookings, load_fee_rates, loaded_fee_rates
 from lodgemart.sources.tables import Sources, read_source, stream_feed, stream_source
-from lodgemart.sources.warehouse import Warehouse
+from lodgemart.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
 from lodgemart.streaming import intake, live_tables, monitors
 
 ROWS_SHOWN = 50
@@ -198,7 +198,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.run(SparkSession.getActiveSession() or start_session(), args)
-    except (BuildFailed, StaleCapture, Unhealthy) as problem:
+    except (BuildFailed, ConcurrentChange, MissingTable, StaleCapture, Unhealthy) as problem:
         if isinstance(problem, BuildFailed):
             _emit(problem.result.report(), args)
         print(problem, file=sys.stderr)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lodgemart.models.catalog import MARTS, as_view
-from lodgemart.sources.warehouse import Warehouse
+from lodgemart.sources.warehouse import MissingTable, Warehouse
 
 CHANNEL_REVENUE = """
     SELECT channel_name, sum(stays) AS bookings, CAST(sum(net) AS DECIMAL(22, 2)) AS net_revenue
@@ -55,8 +55,12 @@ REVENUE_BY_ORIGIN = """
     FROM fct_bookings
     JOIN dim_date ON date_key = check_in_date_key
     JOIN dim_property USING (property_key)
-    JOIN (SELECT min(guest_key) AS guest_key, min(country) AS country FROM dim_guest GROUP BY guest_id)
-        USING (guest_key)
+    JOIN (
+        SELECT min(guest_key) AS guest_key, min(country) AS country
+        FROM dim_guest
+        WHERE guest_id IS NOT NULL
+        GROUP BY guest_id
+    ) USING (guest_key)
     WHERE booking_status IN ('confirmed', 'completed')
     GROUP BY country, city, year, is_weekend
 """
@@ -71,6 +75,8 @@ QUESTIONS = {
 
 def ask(warehouse: Warehouse, sql: str, **parameters: object) -> DataFrame:
     """Answer SQL that names the marts as tables. `parameters` fill its `:name` markers."""
+    if not warehouse.tables(MARTS):
+        raise MissingTable(f"{warehouse.root} holds no marts; build them first")
     for table in warehouse.tables(MARTS):
         as_view(warehouse.read(table), table.name)
     return warehouse.spark.sql(sql, args=parameters)

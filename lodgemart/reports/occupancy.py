@@ -71,7 +71,7 @@ def per_weekday(bookings: DataFrame, dim_property: DataFrame, window: DayRange =
     """Occupancy by day of the week, for each present city and number of bedrooms."""
     weekdays = _calendar(bookings, dim_property, window).withColumn("day_of_week", F.explode(F.lit(list(range(7)))))
     days = weekday_mask("month", "day_of_week").bitwiseAND(F.col("available"))
-    sums = weekdays.groupBy("city", "bedrooms", "day_of_week").agg(
+    sums = weekdays.where(days != 0).groupBy("city", "bedrooms", "day_of_week").agg(
         is_weekend("day_of_week").alias("is_weekend"),
         F.sum(count_days(days)).alias("available_nights"),
         F.sum(count_days("occupied", among=days)).alias("occupied_nights"),

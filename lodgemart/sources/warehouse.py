@@ -30,6 +30,10 @@ FOLDERS_PER_PARTITION = 32
 _PUBLISHING = Lock()
 
 
+class MissingTable(LookupError):
+    """A table has never been published in this warehouse."""
+
+
 class ConcurrentChange(RuntimeError):
     """Another job has changed a table since this one read it. Nothing was published; run this one again."""
 
@@ -211,7 +215,7 @@ class Warehouse:
 
     def _published(self, table: Table) -> Draft:
         if table not in self:
-            raise LookupError(f"{self.root} holds no table {table.path}")
+            raise MissingTable(f"{self.root} holds no table {table.path}")
         return self._release.tables[table.path]
 
     def _load(self, number: int) -> _Release:

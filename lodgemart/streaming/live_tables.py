@@ -24,7 +24,7 @@ from lodgemart.operators.joins import lookup_join
 from lodgemart.session import run_together
 from lodgemart.sources.quarantine import quarantine
 from lodgemart.sources.scratch import temporarily_stored
-from lodgemart.sources.warehouse import Draft, Table, Warehouse
+from lodgemart.sources.warehouse import Draft, MissingTable, Table, Warehouse
 from lodgemart.streaming.job import StreamJob
 
 REVENUE_LEDGER = Table("live", "revenue_ledger", partition_by="trunc(received_on, 'week')")
@@ -54,6 +54,8 @@ def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFr
 
     A message replaces the stored row unless that has a later stamp. Those without an id are quarantined.
     """
+    if FCT_BOOKINGS not in warehouse:
+        raise MissingTable(f"{warehouse.root} holds no booking fact; build it first")
 
     def merge(states: DataFrame) -> Draft:
         stamps = states.select("booking_id", F.col("updated_at").alias("sent"))

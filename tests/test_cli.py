@@ -55,6 +55,12 @@ def test_an_old_capture_is_refused(sources, root):
     assert main(["snapshot", copy, root, "--captured-at", "2026-01-01"]) == 1
 
 
+def test_a_warehouse_that_was_never_built_is_reported_plainly(sources, root, capsys):
+    assert main(["sql", root, "channel_revenue"]) == 1
+    assert main(["stream", sources, root, "booking-fact"]) == 1
+    assert capsys.readouterr().err.count("holds no") == 2
+
+
 def test_a_query_is_shown(sources, capsys):
     assert main(["query", sources, "revenue_by_channel"]) == 0
     assert "510.00" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from lodgemart.plain_sql import statement
 from lodgemart.plans.build import BuildOptions, Policy, build
 from lodgemart.reports import analyst, queries
 from lodgemart.sources.warehouse import Warehouse
-from tests.support import assert_rows, booking, guest, run_sql, values, write_sources
+from tests.support import assert_rows, booking, guest, listing, run_sql, values, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,12 @@ def test_one_listings_versions_come_oldest_first_from_the_sources_and_from_the_m
     assert analyst.ask(marts, analyst.LISTING_RATE_HISTORY, property_id="p1").collect() == report
 
 
+def test_weekdays_outside_a_short_span_get_no_row(spark, tmp_path):
+    folder = write_sources(tmp_path, raw_bookings=[booking()], property_captures=[listing("p1"), listing("p2")])
+    expected = [(weekday, 2, "50.0") for weekday in (0, 1, 2)]
+    assert_rows(queries.weekday_occupancy(spark, folder), "day_of_week available_nights occupancy_pct", expected)
+
+
 def served_by_hand(folder):
     taken, verdicts = set(), []
     for stay in run_sql(statement("distinct_stays"), folder).to_pylist():
