@@ -14,8 +14,13 @@ MONEY_TOTAL = "decimal(22,2)"
 RATE = "decimal(5,4)"
 
 
+def rate_or_zero(rate: ColumnOrName) -> Column:
+    """A fee rate, where a channel without one costs nothing."""
+    return F.coalesce(as_column(rate).cast(RATE), F.lit(0).cast(RATE))
+
+
 def channel_fee(gross: ColumnOrName, rate: ColumnOrName) -> Column:
-    """The channel's cut of a gross amount, in cents."""
+    """The channel's cut of a gross amount, rounded to cents."""
     return F.round(as_column(gross) * as_column(rate), 2).cast(MONEY)
 
 
@@ -25,7 +30,7 @@ def net_revenue(gross: ColumnOrName, rate: ColumnOrName) -> Column:
 
 
 def price_per_night(gross: ColumnOrName, nights: ColumnOrName) -> Column:
-    """A stay's amount over its nights, in cents; null for a stay without nights."""
+    """A stay's amount over its nights, rounded to cents; null for a stay without nights."""
     return F.round(F.try_divide(gross, nights), 2).cast(MONEY)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange
-from lodgemart.functions.money import RATE, channel_fee, net_revenue, price_per_night
+from lodgemart.functions.money import channel_fee, net_revenue, price_per_night, rate_or_zero
 from lodgemart.operators.intervals import expand_days, split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.skew import spread
@@ -26,7 +26,7 @@ def with_measures(bookings: DataFrame, fee_rates: DataFrame) -> DataFrame:
 
     A channel without a rate costs nothing. Amounts are taken as they are, whatever their currency.
     """
-    rate = F.coalesce("fee_rate", F.lit(0)).cast(RATE)
+    rate = rate_or_zero("fee_rate")
     return lookup_join(bookings, fee_rates.select("channel_code", "fee_rate"), ["channel_code"]).withColumns(
         {
             "nights": F.datediff("check_out_date", "check_in_date"),

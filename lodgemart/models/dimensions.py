@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import surrogate_key
 from lodgemart.functions.dates import DayRange, date_key, day_of_week, is_weekend
-from lodgemart.functions.money import RATE
+from lodgemart.functions.money import rate_or_zero
 from lodgemart.models.listings import LISTINGS
 from lodgemart.operators.history import backdate_first_version, deleted_flag
 from lodgemart.operators.intervals import date_spine
@@ -46,7 +46,7 @@ def channel_dimension(channels: DataFrame, fee_rates: DataFrame) -> DataFrame:
         surrogate_key("channel_code").alias("channel_key"),
         "channel_code",
         "channel_name",
-        F.coalesce("fee_rate", F.lit(0)).cast(RATE).alias("fee_rate"),
+        rate_or_zero("fee_rate").alias("fee_rate"),
     )
 
 

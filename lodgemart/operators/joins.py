@@ -97,7 +97,8 @@ def point_in_time_join(
     """Add `columns` of the version of `key` that was valid at each fact's time `at`.
 
     A version is valid from `valid_from` up to but excluding `valid_to`, or for good if that is null.
-    A date counts as its starting midnight. Versions of a key must not overlap.
+    A date counts as its starting midnight. Versions of a key must not overlap. A fact is compared only with
+    the versions of its own key, of which there is at most one per capture of the source.
     """
     table = versions.select(key, *columns, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
     moment = as_column(at).cast("timestamp_ntz")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,23 +16,23 @@ Relations = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Check:
-    """A rule about one column of one relation. A null passes every check but `not_null`."""
+class Check(ABC):
+    """A rule about one column of one relation. Each kind has a `name`. A null passes all but `not_null`."""
 
     relation: str
     column: str
 
+    @abstractmethod
     def violations(self, relations: Relations) -> DataFrame:
         """What breaks the rule; no rows means that it holds. An audit counts exactly these rows."""
-        raise NotImplementedError
 
     def suspect(self) -> Column:
         """For an audit: the value by which to tally a row, or null if the row is surely fine."""
         return F.col(self.column)
 
+    @abstractmethod
     def failures(self, rows: Column, in_parent: Column) -> Column:
-        """For an audit: the failures of a suspect value that `rows` rows hold."""
-        raise NotImplementedError
+        """For an audit: the failures of a suspect value, given its rows and whether a parent holds it."""
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class AcceptedValues(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Every value must occur in a column of the parent relation."""
+    """Every value must occur in a column of the parent relation that has the same type."""
 
     parent: str
     parent_column: str

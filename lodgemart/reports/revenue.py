@@ -12,6 +12,10 @@ from lodgemart.operators.intervals import expand_days
 from lodgemart.operators.joins import lookup_join, point_in_time_join
 
 
+def _in_force(moment: Column) -> Column:
+    return (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
+
+
 def per_rate_version(priced: DataFrame, dim_property: DataFrame, property_id: str | None = None) -> DataFrame:
     """Bookings of any status and their net revenue per listing version in force at check-in.
 
@@ -20,20 +24,17 @@ def per_rate_version(priced: DataFrame, dim_property: DataFrame, property_id: st
     """
     if property_id is not None:
         priced, dim_property = (rows.where(F.col("property_id") == property_id) for rows in (priced, dim_property))
-    attributed = point_in_time_join(priced, dim_property, "property_id", "check_in_date", ["property_key"], "inner")
-    totals = attributed.groupBy("property_key").agg(F.count("*").alias("bookings"), total("net_revenue").alias("net"))
+    # Summing by day first bounds a listing's rows by the calendar, so the join has no hot key to salt.
+    arrivals = priced.groupBy(F.col("property_id").alias("booked_id"), "check_in_date").agg(
+        F.count("*").alias("arrivals"), F.sum("net_revenue").alias("net")
+    )
+    under_version = (F.col("booked_id") == F.col("property_id")) & _in_force(midnight("check_in_date"))
     return (
-        dim_property.join(totals, "property_key", "left")
+        dim_property.join(arrivals.hint("merge"), under_version, "left")
+        .groupBy("property_key", "property_id", "nightly_rate", "valid_from", "valid_to")
+        .agg(F.coalesce(F.sum("arrivals"), F.lit(0)).alias("bookings"), total("net").alias("net_revenue"))
         .orderBy("property_id", "valid_from")
-        .select(
-            "property_key",
-            "property_id",
-            "nightly_rate",
-            day_of("valid_from").alias("valid_from"),
-            day_of("valid_to").alias("valid_to"),
-            F.coalesce("bookings", F.lit(0)).alias("bookings"),
-            F.col("net").alias("net_revenue"),
-        )
+        .withColumns({"valid_from": day_of("valid_from"), "valid_to": day_of("valid_to")})
     )
 
 
@@ -42,12 +43,8 @@ def compare_attributions(bookings: DataFrame, dim_property: DataFrame) -> DataFr
 
     One join fetches all three versions of a stay, so the stays are shuffled once at most.
     """
-
-    def in_force(moment: Column) -> Column:
-        return (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
-
-    at_check_in = in_force(midnight("check_in_date"))
-    at_booking = in_force(F.col("created_at"))
+    at_check_in = _in_force(midnight("check_in_date"))
+    at_booking = _in_force(F.col("created_at"))
     today = F.col("is_current")
     matched = lookup_join(
         stays(bookings).where("check_out_date > check_in_date"),
