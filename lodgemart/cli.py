@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgemart.functions.dates import DayRange
 from lodgemart.models.bookings import OCCUPANCY_WINDOW
 from lodgemart.models.dimensions import CALENDAR
+from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.incremental import LOOKBACK
+from lodgemart.plans import maintenance
 from lodgemart.plans.build import BuildOptions, Policy, build, build_from
 from lodgemart.plans.delivery import deliver_marts, extract_sources
 from lodgemart.plans.results import BuildFailed
 from lodgemart.plans.snapshots import BOOKING_SNAPSHOT, PROPERTY_SNAPSHOT, StaleCapture
 from lodgemart.quality.diagnostics import freshness
-from lodgemart.quality.inspection import inspect
+from lodgemart.quality.inspection import inspect_sources
 from lodgemart.queries import QUERIES
 from lodgemart.reports.analyst import QUESTIONS, ask
 from lodgemart.session import start_session
@@ -67,9 +70,32 @@ def _build_database(spark: SparkSession, args: Namespace) -> None:
     _emit(result.report(), args)
 
 
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Build with a full refresh, and list the bookings that it corrects."""
+    warehouse = Warehouse(spark, args.warehouse)
+    sources = Sources.today(spark, args.sources, loaded_fee_rates(warehouse))
+    _emit(maintenance.refresh_booking_fact(sources, warehouse, _build_options(args)), args)
+
+
+def _rekey(spark: SparkSession, args: Namespace) -> None:
+    """Mend the booking fact's guest and property keys after the dimensions have changed."""
+    bookings = read_source(spark, args.sources, "raw_bookings")
+    _emit(maintenance.rekey_booking_fact(Warehouse(spark, args.warehouse), bookings), args)
+
+
+def _nights(spark: SparkSession, args: Namespace) -> None:
+    """Store the occupied nights; on later runs, update them and list what changed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    bookings = stage_bookings(read_source(spark, args.sources, "raw_bookings"))
+    if maintenance.STORED_NIGHTS in warehouse:
+        _emit(maintenance.refresh_nights(warehouse, bookings, DayRange(*args.occupancy_window)), args)
+    else:
+        maintenance.store_nights(warehouse, bookings, DayRange(*args.occupancy_window))
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run every data check on the sources, without changing a warehouse."""
-    inspection = inspect(Sources.today(spark, args.sources))
+    inspection = inspect_sources(Sources.today(spark, args.sources))
     _emit(inspection.report.orderBy("passed", "relation", "column_name"), args)
     if not inspection.passed:
         raise Unhealthy("some checks failed")
@@ -162,18 +188,21 @@ def _parser() -> ArgumentParser:
 
     moment = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}
     days = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+    window = {**days, "default": astuple(OCCUPANCY_WINDOW), "help": "the days for which occupancy is kept"}
 
     from_files = command("build", _build, "sources", "warehouse")
     from_database = command("build-database", _build_database, "warehouse")
     from_database.add_argument("--captured-at", **moment)
-    for building in (from_files, from_database):
+    for building in (from_files, from_database, command("drift", _drift, "sources", "warehouse")):
         building.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.STRICT)
         building.add_argument("--full-refresh", action="store_true", help="reload the booking fact")
         building.add_argument("--lookback-days", type=float, default=LOOKBACK.days)
-        building.add_argument("--occupancy-window", default=(OCCUPANCY_WINDOW.first, OCCUPANCY_WINDOW.last), **days)
-        building.add_argument("--calendar", default=(CALENDAR.first, CALENDAR.last), **days)
+        building.add_argument("--occupancy-window", **window)
+        building.add_argument("--calendar", default=astuple(CALENDAR), help="the days of dim_date", **days)
         building.add_argument("--only", nargs="+", default=(), metavar="RELATION", help="just these and their parents")
 
+    command("rekey", _rekey, "sources", "warehouse")
+    command("nights", _nights, "sources", "warehouse").add_argument("--occupancy-window", **window)
     command("check", _check, "sources")
     command("freshness", _freshness, "sources").add_argument("--as-of", **moment)
     command("seed", _seed, "path", "warehouse")

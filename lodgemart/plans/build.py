@@ -36,6 +36,8 @@ from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 DIMENSIONS = ("dim_property", "dim_channel", "dim_guest", "dim_date")
+# The part of the fact load that needn't wait for the dimensions. It is no relation, so it isn't reported.
+_CHANGES = "booking_changes"
 
 
 class Policy(StrEnum):
@@ -107,6 +109,7 @@ class _Build:
 
     def __init__(self, sources: Sources, warehouse: Warehouse, options: BuildOptions, pool: JobPool) -> None:
         self.sources, self.warehouse, self.options, self.pool = sources, warehouse, options, pool
+        self.is_incremental = catalog.FCT_BOOKINGS in warehouse and not options.full_refresh
         self.relations: dict[str, DataFrame] = {}
         self.marts: list[Draft] = []
         self.quarantines: list[Future[Draft]] = []
@@ -115,7 +118,7 @@ class _Build:
         pending: dict[str, Future[Outcome]] = {}
         for step in _with_ancestors(self._steps(), self.options.only):
             pending[step.name] = self.pool.submit(self._make_and_check, step, [pending[p] for p in step.parents])
-        outcomes = {name: outcome.result() for name, outcome in pending.items()}
+        outcomes = {name: outcome.result() for name, outcome in pending.items() if name != _CHANGES}
         sound = [draft for draft in self.marts if outcomes[draft.table.name].status == "passed"]
         self.warehouse.publish(*sound, *(written.result() for written in self.quarantines))
         return BuildResult(self.warehouse.spark, outcomes)
@@ -142,7 +145,8 @@ class _Build:
             mart(catalog.DIM_CHANNEL, channel_dimension, "stg_channels", "channel_fee_rates"),
             mart(catalog.DIM_GUEST, guest_dimension, "stg_guests"),
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
-            _Step("fct_bookings", self._load_bookings, ["bookings_enriched", *DIMENSIONS]),
+            _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
+            _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
             mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
         ]
 
@@ -174,20 +178,20 @@ class _Build:
         """The history is published at once, and from the raw captures: a disputed id is not a delisting."""
         return PROPERTY_SNAPSHOT.catch_up(self.warehouse, self.sources.captures)
 
-    def _load_bookings(self, _checked_bookings: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    def _select_bookings(self, _checked_bookings: DataFrame) -> DataFrame:
         """Select on the raw rows, where the lookback reaches the scan and copies can be told from conflicts."""
-        warehouse, table = self.warehouse, catalog.FCT_BOOKINGS
-        is_incremental = table in warehouse and not self.options.full_refresh
         raw = self.relations["raw_bookings"]
-        if is_incremental:
-            raw = lookback(raw, warehouse.read(table), "updated_at", self.options.lookback)
+        if self.is_incremental:
+            raw = lookback(raw, self.warehouse.read(catalog.FCT_BOOKINGS), "updated_at", self.options.lookback)
         if self.options.policy is Policy.KEYED:
-            raw = self._accept(table.name, sift_by_key(raw, "booking_id"))
+            return self._accept(catalog.FCT_BOOKINGS.name, sift_by_key(raw, "booking_id"))
+        return measured(raw) if self.is_incremental else raw
+
+    def _load_bookings(self, raw: DataFrame, *dimensions: DataFrame) -> DataFrame:
         rows = booking_fact(enrich_bookings(stage_bookings(raw), self.sources.fee_rates), Dimensions(*dimensions))
-        if is_incremental:
-            changed_ids = measured(raw.select("booking_id"))
-            return self._hold(merge_into(warehouse, table, rows, ["booking_id"], replacing=changed_ids))
-        return self._hold(warehouse.write(table, rows))
+        if self.is_incremental:
+            return self._hold(merge_into(self.warehouse, catalog.FCT_BOOKINGS, rows, ["booking_id"], replacing=raw))
+        return self._hold(self.warehouse.write(catalog.FCT_BOOKINGS, rows))
 
     def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
         bookings = self.relations["stg_bookings"]

@@ -16,7 +16,7 @@ from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.compare import diff_by_key, differing_fields
 from lodgemart.operators.dedupe import DISPUTED, collapse_copies
 from lodgemart.operators.incremental import merge_into
-from lodgemart.plans.build import BuildOptions, build_from
+from lodgemart.plans.build import BuildOptions, Policy, build_from
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import Sources
 from lodgemart.sources.warehouse import Table, Warehouse
@@ -30,6 +30,8 @@ def refresh_booking_fact(sources: Sources, warehouse: Warehouse, options: BuildO
     A lookback misses backdated and unstamped changes and all deletions, and never re-keys old rows. The
     listed changes in net revenue add up to the change in the fact's total.
     """
+    if options.policy is Policy.AS_IS:
+        raise ValueError("drift is listed per booking id, which the as-is policy doesn't keep unique")
     before = warehouse.read(FCT_BOOKINGS)
     build_from(sources, warehouse, replace(options, full_refresh=True))
     differences = diff_by_key(before, warehouse.read(FCT_BOOKINGS), ["booking_id"])

@@ -27,7 +27,7 @@ class Inspection:
         return self.report.where("NOT passed").isEmpty()
 
 
-def inspect(sources: Sources) -> Inspection:
+def inspect_sources(sources: Sources) -> Inspection:
     """Derive every relation from the sources as they are and run every check. No warehouse is touched."""
     derived = Dimensions.derived_from(sources)
     dimensions = replace(derived, properties=materialize(derived.properties))

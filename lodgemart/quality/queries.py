@@ -16,7 +16,7 @@ from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_bookings
 from lodgemart.quality import suite
 from lodgemart.quality.diagnostics import freshness, missed_lookups, profile, repeated_keys
-from lodgemart.quality.inspection import inspect
+from lodgemart.quality.inspection import inspect_sources
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import Sources, read_source
 
@@ -37,7 +37,7 @@ def _stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of every declared check, on the sources as they are."""
-    return inspect(Sources.today(spark, folder)).report
+    return inspect_sources(Sources.today(spark, folder)).report
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,12 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
             raise FileExistsError(path)
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder with all it holds. Only for scratch folders that the caller has just made."""
-        self._fs.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name inside `parent`, and remove that folder when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

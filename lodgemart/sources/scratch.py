@@ -17,18 +17,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that the cluster names in `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/lodgemart/{purpose}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgemart-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgemart-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/lodgemart"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,11 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporarily_stored(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like `materialize`, but read in the session `spark`, and removed again when the block ends."""
-    folder = scratch_folder(spark, "rows")
-    try:
-        yield _store(rows, folder, spark)
-    finally:
-        FileSystem(spark, folder).remove(folder)
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        yield _store(rows, f"{folder}/rows", spark)
 
 
 def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:

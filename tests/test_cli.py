@@ -43,6 +43,19 @@ def test_seed_build_ask_and_stream(spark, tmp_path, sources, root, capsys):
     assert values(live_channel_revenue(Warehouse(spark, root))) == [("portal", 1, "150.00")]
 
 
+def test_repairs_list_what_they_changed(tmp_path, sources, root, capsys):
+    keyed_fact = ["--policy", "keyed", "--only", "fct_bookings"]
+    assert main(["build", sources, root, *keyed_fact]) == 0
+    assert main(["nights", sources, root]) == 0
+    assert main(["rekey", sources, root]) == 0
+
+    emptied = write_sources(tmp_path / "emptied")
+    assert main(["nights", emptied, root]) == 0
+    assert main(["drift", emptied, root, *keyed_fact]) == 0
+    shown = capsys.readouterr().out
+    assert (shown.count("freed"), shown.count("removed")) == (3, 1)
+
+
 def test_failed_checks_and_stale_sources_give_status_one(sources):
     assert main(["check", sources]) == 1
     assert main(["freshness", sources, "--as-of", "2026-02-01 13:00"]) == 0

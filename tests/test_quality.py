@@ -3,7 +3,7 @@ from datetime import datetime
 
 from lodgemart.quality.checks import AcceptedValues, Relationship, RowRule, Unique, audit, not_null
 from lodgemart.quality.diagnostics import freshness
-from lodgemart.quality.inspection import inspect
+from lodgemart.quality.inspection import inspect_sources
 from lodgemart.quality.suite import SUITE
 from lodgemart.sources.tables import Sources
 from tests.support import assert_rows, booking, frame, guest, listing, values, write_sources
@@ -35,8 +35,8 @@ def test_an_audit_counts_the_violations_of_each_kind_of_check():
 
 def test_an_inspection_says_whether_anything_failed(spark, tmp_path, odd_folder):
     clean = write_sources(tmp_path, raw_bookings=[booking()], raw_guests=[guest()], property_captures=[listing()])
-    assert inspect(Sources.today(spark, clean)).passed
-    assert not inspect(Sources.today(spark, odd_folder)).passed
+    assert inspect_sources(Sources.today(spark, clean)).passed
+    assert not inspect_sources(Sources.today(spark, odd_folder)).passed
 
 
 def test_freshness_limits_are_exceeded_only_beyond_them():
