@@ -64,7 +64,8 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _build_database(spark: SparkSession, args: Namespace) -> None:
     """Build from the raw schema of the database in LODGEMART_JDBC_URL, and deliver the marts to it."""
-    database, warehouse = Database.from_environment(), Warehouse(spark, args.warehouse)
+    database = Database.from_environment()
+    warehouse = Warehouse(spark, args.warehouse)
     result = build_from(extract_sources(database, warehouse, args.captured_at), warehouse, _build_options(args))
     deliver_marts(warehouse, database)
     _emit(result.report(), args)
@@ -164,6 +165,7 @@ def _build_options(args: Namespace) -> BuildOptions:
         occupancy_window=DayRange(*args.occupancy_window),
         calendar=DayRange(*args.calendar),
         only=args.only,
+        monthly_occupancy_files=args.monthly_occupancy_files,
     )
 
 
@@ -199,6 +201,7 @@ def _parser() -> ArgumentParser:
         building.add_argument("--lookback-days", type=float, default=LOOKBACK.days)
         building.add_argument("--occupancy-window", **window)
         building.add_argument("--calendar", default=astuple(CALENDAR), help="the days of dim_date", **days)
+        building.add_argument("--monthly-occupancy-files", action="store_true", help="for a very large daily fact")
         building.add_argument("--only", nargs="+", default=(), metavar="RELATION", help="just these and their parents")
 
     command("rekey", _rekey, "sources", "warehouse")

@@ -69,6 +69,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
     Whole-number arithmetic keeps ties exact: in doubles, 23 of 80 would round down to 28.7.
     """
-    part, whole = as_column(part).cast("bigint"), as_column(whole).cast("bigint")
+    part = as_column(part).cast("bigint")
+    whole = as_column(whole).cast("bigint")
     tenths = quotient(part * 2000 + whole, whole * 2)
     return (tenths * F.lit(Decimal("0.1"))).cast("decimal(4,1)")

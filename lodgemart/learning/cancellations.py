@@ -19,7 +19,8 @@ from lodgemart.sources.scratch import materialize
 # Channels are hashed into this many slots, so an unseen or junk code needs no vocabulary.
 CHANNEL_SLOTS = 1024
 # Longer lead times and stays tell nothing more, and are mostly mistyped years.
-LONGEST_LEAD_DAYS, LONGEST_STAY_NIGHTS = 365, 30
+LONGEST_LEAD_DAYS = 365
+LONGEST_STAY_NIGHTS = 30
 
 
 def labelled_bookings(bookings: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from lodgemart.sources.scratch import materialize
 
 # How many earlier months describe a property.
 MEMORY_MONTHS = 12
+# Booked nights can be lost to cancellations. The other three are guesses at how many free nights will sell:
+# by the property's past late sales, by its past occupancy, and by how full the month is already.
 _FEATURES = ["booked", "usual_pickup", "pickup_by_level", "pickup_by_books"]
 
 
@@ -31,7 +33,8 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     panel = assembler.transform(materialize(_panel(bookings, month, window)))
     is_target = F.col("month") == day_literal(month)
-    past, target = panel.where(~is_target & F.col("has_history")), panel.where(is_target)
+    past = panel.where(~is_target & F.col("has_history"))
+    target = panel.where(is_target)
     if past.isEmpty():
         predicted = target.withColumn("prediction", F.lit(0.0))
     else:
@@ -70,7 +73,8 @@ def _panel(bookings: DataFrame, month: date, window: DayRange) -> DataFrame:
     )
     months = split_by_month(lifetimes).join(books, LISTING_MONTH, "left").fillna(0)
 
-    booked, days = F.col("booked"), F.dayofmonth(F.last_day("month"))
+    booked = F.col("booked")
+    days = F.dayofmonth(F.last_day("month"))
     pickup, free = F.col("occupied") - booked, days - booked
     before = Window.partitionBy("property_id").orderBy("month").rowsBetween(-MEMORY_MONTHS, -1)
     fill_rate = shrunk_mean(F.sum(pickup).over(before), F.sum(free).over(before), 0.0, 1)

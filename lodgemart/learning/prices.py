@@ -24,7 +24,8 @@ PRIOR_STAYS = 20
 def rated_stays(bookings: DataFrame, dim_property: DataFrame) -> DataFrame:
     """Paid stays with one unambiguous row, their `list_rate` at check-in and their `actual_price` per night."""
     paid = paid_stays(occurring_once(bookings, "booking_id"))
-    versions, attributes = dim_property.where("nightly_rate > 0"), ["city", F.col("nightly_rate").alias("list_rate")]
+    versions = dim_property.where("nightly_rate > 0")
+    attributes = ["city", F.col("nightly_rate").alias("list_rate")]
     rated = point_in_time_join(paid, versions, "property_id", "check_in_date", attributes, "inner", keys_from=bookings)
     return rated.withColumn("actual_price", ratio("gross_amount", "nights"))
 

@@ -7,6 +7,7 @@ a fuller month bears a higher rate, so the advice follows the seasons.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,37 +27,90 @@ from lodgemart.sources.scratch import materialize
 # The changes to today's rate that are weighed, in percent. History says little about larger ones.
 RATE_STEPS = range(-20, 21, 2)
 LEARNING_PERIOD = timedelta(days=730)
-# Change in log odds per relative change in rate that is assumed without evidence, and its weight in nights.
-PRIOR_SENSITIVITY, PRIOR_INFORMATION = -1.5, 25
+# The sensitivity assumed without evidence, and how much evidence (in Fisher information) it is worth.
+PRIOR_SENSITIVITY = -1.5
+PRIOR_INFORMATION = 25
 # Nights that a listing, or a city's month, needs before its own occupancy outweighs the market's.
 PRIOR_NIGHTS = 90
 
 
+@dataclass(frozen=True)
+class DemandModel:
+    """The share of its nights that a listing sells in a month, at any rate.
+
+    `market_level` is the share over all listings. `listings` has each one's own `level` and its
+    `usual_rate`, and `seasons` a factor per city and month of the year. `sensitivity` is the change in
+    the log odds of a sale per relative change in the rate.
+    """
+
+    market_level: float
+    listings: DataFrame
+    seasons: DataFrame
+    sensitivity: float = 0.0
+
+    @classmethod
+    def fit(cls, bookings: DataFrame, history: DataFrame, past: DayRange) -> DemandModel:
+        """Learn from the days of `past` on which listings were active and had a rate."""
+        offers = materialize(_offers(bookings, history, past))
+        sold, offered = F.sum("sold"), F.sum("offered")
+        market_level = offers.agg(shrunk_mean(sold, offered, 0.5, 2)).first()[0]
+        listings = materialize(
+            offers.groupBy("property_id").agg(
+                shrunk_mean(sold, offered, market_level, PRIOR_NIGHTS).alias("level"),
+                ratio(F.sum(F.expr("nightly_rate * offered")), offered).alias("usual_rate"),
+            )
+        )
+        season = shrunk_mean(sold, F.sum(F.expr("level * offered")), 1.0, PRIOR_NIGHTS).alias("season")
+        seasons = materialize(offers.join(listings, "property_id").groupBy("city", "month_of_year").agg(season))
+        rate_blind = cls(market_level, listings, seasons)
+        return replace(rate_blind, sensitivity=_sensitivity(rate_blind.with_usual_share(offers)))
+
+    def with_usual_share(self, months: DataFrame) -> DataFrame:
+        """Add `usual_rate`, and the `usual_share` sold at it, to listing versions with a `month_of_year`."""
+        seasonal = lookup_join(months, self.seasons, ["city", "month_of_year"], nulls_match=True)
+        share = F.coalesce("level", F.lit(self.market_level)) * F.coalesce("season", F.lit(1.0))
+        return seasonal.join(self.listings, "property_id", "left").withColumns(
+            {
+                "usual_rate": F.coalesce("usual_rate", "nightly_rate"),
+                "usual_share": F.least(F.greatest(share, F.lit(0.01)), F.lit(0.99)),
+            }
+        )
+
+    def share_at(self, rate: Column) -> Column:
+        """The share that a row of `with_usual_share` would sell at another rate."""
+        odds = F.expr("usual_share / (1 - usual_share)") * F.exp(self.sensitivity * _premium(rate))
+        return odds / (1 + odds)
+
+
 def recommend_rates(priced: DataFrame, history: DataFrame, today: date, months: int = 3) -> DataFrame:
     """The best rate of each current listing with a rate, for the `months` that follow today's month.
 
     `expected_nights` and `expected_net_revenue` hold at that rate; `expected_gain` compares it with today's.
     """
-    past = DayRange(today - LEARNING_PERIOD, today - timedelta(days=1))
-    offers = materialize(_offers(priced, history, past))
-    market = offers.agg(shrunk_mean(F.sum("sold"), F.sum("offered"), 0.5, 2)).first()[0]
-    offers = _with_usual_terms(offers, market)
-    usual_sales = F.sum(F.col("offered") * F.col("level"))
-    season = shrunk_mean(F.sum("sold"), usual_sales, 1.0, PRIOR_NIGHTS).alias("season")
-    seasons = materialize(offers.groupBy("city", "month_of_year").agg(season))
-    sensitivity = _sensitivity(_with_usual_share(offers, seasons))
-
-    usual = offers.groupBy("property_id").agg(F.max("level").alias("level"), F.max("usual_rate").alias("usual_rate"))
-    listings = history.where(LISTINGS.is_open() & F.expr("NOT is_deleted AND nightly_rate > 0"))
-    month = F.add_months(day_literal(today.replace(day=1)), F.col("ahead"))
+    demand = DemandModel.fit(priced, history, DayRange(today - LEARNING_PERIOD, today - timedelta(days=1)))
+    kept_share = _kept_share(priced, history)
+
+    def outcome(step: Column) -> Column:
+        rate = F.round(F.col("nightly_rate") * (100 + step) / 100, 2).try_cast(MONEY)
+        nights = F.dayofmonth(F.last_day("month")) * demand.share_at(rate)
+        return F.struct((nights * rate * kept_share).alias("net"), rate.alias("rate"), nights.alias("nights"))
+
     coming = (
-        listings.join(usual, "property_id", "left")
-        .withColumn("level", F.coalesce("level", F.lit(market)))
-        .withColumn("usual_rate", F.coalesce("usual_rate", "nightly_rate"))
+        history.where(LISTINGS.is_open() & F.expr("NOT is_deleted AND nightly_rate > 0"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
-        .withColumns({"month": month, "month_of_year": F.month(month)})
+        .withColumn("month", F.add_months(day_literal(today.replace(day=1)), F.col("ahead")))
+        .withColumn("month_of_year", F.month("month"))
+    )
+    choices = {"best": F.array_max(F.transform(F.lit(list(RATE_STEPS)), outcome)), "unchanged": outcome(F.lit(0))}
+    return demand.with_usual_share(coming).withColumns(choices).selectExpr(
+        "property_id",
+        "date_format(month, 'yyyy-MM') AS month",
+        "nightly_rate AS current_rate",
+        "best.rate AS recommended_rate",
+        "best.nights AS expected_nights",
+        "best.net AS expected_net_revenue",
+        "best.net - unchanged.net AS expected_gain",
     )
-    return _best_rates(_with_usual_share(coming, seasons), sensitivity, _kept_share(priced, history))
 
 
 def _offers(bookings: DataFrame, history: DataFrame, past: DayRange) -> DataFrame:
@@ -74,30 +128,18 @@ def _offers(bookings: DataFrame, history: DataFrame, past: DayRange) -> DataFram
     )
 
 
-def _with_usual_terms(offers: DataFrame, market: float) -> DataFrame:
-    """Add each listing's mean rate and its `level`, the share of nights that it sells over the year."""
-    listing = Window.partitionBy("property_id")
-    nights = F.sum("offered").over(listing)
-    return offers.withColumns(
-        {
-            "usual_rate": ratio(F.sum(F.col("nightly_rate") * F.col("offered")).over(listing), nights),
-            "level": shrunk_mean(F.sum("sold").over(listing), nights, market, PRIOR_NIGHTS),
-        }
-    )
-
-
-def _with_usual_share(rows: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Add the `share` of nights that a listing sells in a month of the year at its usual rate."""
-    share = F.col("level") * F.coalesce("season", F.lit(1.0))
-    seasonal = lookup_join(rows, seasons, ["city", "month_of_year"], nulls_match=True)
-    return seasonal.withColumn("share", F.least(F.greatest(share, F.lit(0.01)), F.lit(0.99)))
+def _premium(rate: Column) -> Column:
+    return ratio(rate, "usual_rate") - 1
 
 
 def _sensitivity(offers: DataFrame) -> float:
-    """One Newton step of a logistic regression on the relative rate. A higher rate never sells more."""
-    premium, share, offered = ratio("nightly_rate", "usual_rate") - 1, F.col("share"), F.col("offered")
-    score = F.sum(premium * (F.col("sold") - offered * share))
-    information = F.sum(premium * premium * offered * share * (1 - share))
+    """One Newton step, from zero, of a logistic regression of sales on the premium over the usual rate.
+
+    The result is capped at zero, because a higher rate that seems to sell more only reflects unseen demand.
+    """
+    premium = _premium(F.col("nightly_rate"))
+    score = F.sum(premium * F.expr("sold - offered * usual_share"))
+    information = F.sum(premium * premium * F.expr("offered * usual_share * (1 - usual_share)"))
     return min(offers.agg(shrunk_mean(score, information, PRIOR_SENSITIVITY, PRIOR_INFORMATION)).first()[0], 0.0)
 
 
@@ -106,22 +148,3 @@ def _kept_share(priced: DataFrame, history: DataFrame) -> float:
     rated = point_in_time_join(paid_stays(priced), history, "property_id", "check_in_date", ["nightly_rate"], "inner")
     kept = F.percentile_approx(ratio("net_revenue", F.col("nights") * F.col("nightly_rate")), 0.5)
     return rated.agg(F.coalesce(kept, F.lit(1.0))).first()[0]
-
-
-def _best_rates(coming: DataFrame, sensitivity: float, kept_share: float) -> DataFrame:
-    def outcome(step: Column) -> Column:
-        rate = F.round(F.col("nightly_rate") * (100 + step) / 100, 2).try_cast(MONEY)
-        odds = F.col("share") / (1 - F.col("share")) * F.exp(sensitivity * (ratio(rate, "usual_rate") - 1))
-        nights = F.dayofmonth(F.last_day("month")) * odds / (1 + odds)
-        return F.struct((nights * rate * kept_share).alias("net"), rate.alias("rate"), nights.alias("nights"))
-
-    best = F.array_max(F.transform(F.lit(list(RATE_STEPS)), outcome))
-    return coming.withColumns({"best": best, "unchanged": outcome(F.lit(0))}).select(
-        "property_id",
-        month_label("month").alias("month"),
-        F.col("nightly_rate").alias("current_rate"),
-        F.col("best.rate").alias("recommended_rate"),
-        F.col("best.nights").alias("expected_nights"),
-        F.col("best.net").alias("expected_net_revenue"),
-        (F.col("best.net") - F.col("unchanged.net")).alias("expected_gain"),
-    )

@@ -20,6 +20,8 @@ FCT_BOOKINGS = Table(
     partition_by="concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)",
 )
 FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily")
+# The same table in another layout; readers needn't know which one a build chose.
+FCT_OCCUPANCY_BY_MONTH = Table(MARTS, "fct_occupancy_daily", partition_by="date_key div 100", rebalance=False)
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:

@@ -106,7 +106,8 @@ def occupancy_fact(
     Unlike the booking fact, every day points to the listing's present version.
     """
     listings = current_listings(dim_property).select("property_id", "property_key")
-    nights, days = find_occupied_nights(bookings, window), operating_days(bookings, window, calendar)
+    nights = find_occupied_nights(bookings, window)
+    days = operating_days(bookings, window, calendar)
     grid = fill_days(listings, nights, "property_id", "occupied_date", days)
     return grid.withColumn("date_key", date_key("occupied_date")).select(
         surrogate_key("property_key", "date_key").alias("occupancy_key"),

@@ -106,12 +106,15 @@ def count_overlaps(rows: DataFrame, key: str, start: str, end: str, keys_from: D
     by its start, and both are running counts. Equal intervals are merged first, so a key's rows in the
     window are bounded by the calendar however many rows the key has.
     """
-    interval, is_start, size = [key, start, end], F.col("_is_start"), F.col("count")
+    interval = [key, start, end]
+    is_start = F.col("_is_start")
+    size = F.col("count")
     edges = rows.groupBy(*interval).count().withColumn("_is_start", F.explode(F.lit([True, False])))
     dated = edges.withColumn("_day", F.when(is_start, F.col(start)).otherwise(F.col(end)))
     # On one day, ends sort before starts: back-to-back intervals don't overlap.
     so_far = Window.partitionBy(key).orderBy("_day", is_start)
-    started, ended = F.sum(F.when(is_start, size)).over(so_far), F.sum(F.when(~is_start, size)).over(so_far)
+    started = F.sum(F.when(is_start, size)).over(so_far)
+    ended = F.sum(F.when(~is_start, size)).over(so_far)
     terms = dated.withColumn("_term", F.when(is_start, -ended).otherwise(started - 1))
     overlapping = terms.groupBy(*interval).agg(F.sum("_term").alias("overlaps")).where("overlaps > 0")
     return lookup_join(rows, overlapping, interval, "inner", keys_from=keys_from)

@@ -56,7 +56,8 @@ class OrderedGroups:
             added["previous"] = F.lag(F.struct(*neighbours)).over(in_order)
             added["next"] = F.lead(F.struct(*neighbours)).over(in_order)
         if weight:
-            start, end = Window.unboundedPreceding, Window.unboundedFollowing
+            start = Window.unboundedPreceding
+            end = Window.unboundedFollowing
             added["running"] = F.sum(weight).over(in_order.rowsBetween(start, Window.currentRow))
             added["total"] = F.sum(weight).over(in_order.rowsBetween(start, end))
         return rows.withColumns(added)
@@ -85,7 +86,8 @@ class OrderedGroups:
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         summaries, carried = [], []
         if neighbours:
-            edge, place = F.struct(*neighbours), F.struct(*self.order)
+            edge = F.struct(*neighbours)
+            place = F.struct(*self.order)
             summaries += [F.min_by(edge, place).alias("_first"), F.max_by(edge, place).alias("_last")]
             carried += [F.lag("_last").over(across).alias("previous"), F.lead("_first").over(across).alias("next")]
         if weight:

@@ -65,6 +65,7 @@ class BuildOptions:
 
     A stored booking fact takes only the bookings stamped within `lookback` of its newest one, unless
     `full_refresh` reloads it. `only` narrows the build to some relations and all they are made from.
+    `monthly_occupancy_files` costs a sort and many more files, and lets queries on dates skip most of them.
     """
 
     policy: Policy = Policy.STRICT
@@ -73,6 +74,7 @@ class BuildOptions:
     occupancy_window: DayRange = OCCUPANCY_WINDOW
     calendar: DayRange = CALENDAR
     only: Collection[str] = ()
+    monthly_occupancy_files: bool = False
 
 
 def build(
@@ -108,7 +110,10 @@ class _Build:
     """The state of one run. Relations that don't depend on each other are built at the same time."""
 
     def __init__(self, sources: Sources, warehouse: Warehouse, options: BuildOptions, pool: JobPool) -> None:
-        self.sources, self.warehouse, self.options, self.pool = sources, warehouse, options, pool
+        self.sources = sources
+        self.warehouse = warehouse
+        self.options = options
+        self.pool = pool
         self.is_incremental = catalog.FCT_BOOKINGS in warehouse and not options.full_refresh
         self.relations: dict[str, DataFrame] = {}
         self.marts: list[Draft] = []
@@ -128,6 +133,7 @@ class _Build:
         sources, options = self.sources, self.options
         source, view, mart = self._source, self._view, self._mart
         nights_in_window = partial(find_occupied_nights, window=options.occupancy_window)
+        daily_fact = catalog.FCT_OCCUPANCY_BY_MONTH if options.monthly_occupancy_files else catalog.FCT_OCCUPANCY_DAILY
         return [
             source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
             source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
@@ -147,7 +153,7 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
+            mart(daily_fact, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
         ]
 
     def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
@@ -194,6 +200,7 @@ class _Build:
         return self._hold(self.warehouse.write(catalog.FCT_BOOKINGS, rows))
 
     def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
+        """Start from the stays, whose ends give the operating days without expanding the nights twice."""
         bookings = self.relations["stg_bookings"]
         return occupancy_fact(bookings, dim_property, self.options.occupancy_window, self.options.calendar)
 

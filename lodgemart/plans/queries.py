@@ -60,7 +60,8 @@ def booking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the next incremental load: today's staged bookings within the lookback of the prior ones."""
-    today, loaded = read_source(spark, folder, "raw_bookings"), read_source(spark, folder, "prior_bookings")
+    today = read_source(spark, folder, "raw_bookings")
+    loaded = read_source(spark, folder, "prior_bookings")
     return stage_bookings(lookback(today, loaded, "updated_at"))
 
 
@@ -71,7 +72,8 @@ def incremental_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_build_restart(spark: SparkSession, folder: str) -> DataFrame:
     """What readers see before, during and after an incremental build that is stopped and run again."""
-    first, second = Sources.previous(spark, folder), Sources.today(spark, folder)
+    first = Sources.previous(spark, folder)
+    second = Sources.today(spark, folder)
     return restart_drill(spark, scratch_folder(spark, "warehouse"), first, second, _KEYED)
 
 
@@ -88,7 +90,8 @@ def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def rekey_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the previous build's fact that today's listings and guests change."""
-    warehouse, previous = Warehouse.in_scratch(spark), Sources.previous(spark, folder)
+    warehouse = Warehouse.in_scratch(spark)
+    previous = Sources.previous(spark, folder)
     build_from(previous, warehouse, _KEYED_FACT)
     build_from(Sources.today(spark, folder), warehouse, BuildOptions(Policy.KEYED, only=("dim_property", "dim_guest")))
     return rekey_booking_fact(warehouse, previous.bookings)
@@ -103,7 +106,8 @@ def occupancy_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored listing history: first the earlier captures, then the latest on top of them."""
-    warehouse, captures = Warehouse.in_scratch(spark), read_source(spark, folder, "property_captures")
+    warehouse = Warehouse.in_scratch(spark)
+    captures = read_source(spark, folder, "property_captures")
     history = PROPERTY_SNAPSHOT.catch_up(warehouse, earlier_captures(captures))
     if latest_time := high_water_mark(captures, CAPTURED_AT):
         history = PROPERTY_SNAPSHOT.take(warehouse, latest_capture(captures), latest_time)

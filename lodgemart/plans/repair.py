@@ -43,7 +43,8 @@ def with_broken_rules(raw: DataFrame, fee_rates: DataFrame) -> DataFrame:
 def sift_bookings(raw: DataFrame, fee_rates: DataFrame) -> Sifted:
     """Sift bookings by id, and then reject those that break a booking rule."""
     by_key = sift_by_key(raw, "booking_id")
-    judged, is_sound = with_broken_rules(by_key.accepted, fee_rates), F.col(REASON) == ""
+    judged = with_broken_rules(by_key.accepted, fee_rates)
+    is_sound = F.col(REASON) == ""
     return Sifted(judged.where(is_sound).drop(REASON), by_key.rejected.unionByName(judged.where(~is_sound)))
 
 

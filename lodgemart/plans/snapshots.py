@@ -71,7 +71,8 @@ class Snapshot:
 
     def draft_catch_up(self, warehouse: Warehouse, captures: DataFrame) -> list[Draft]:
         """What `catch_up` would publish: the history and its quarantine, or nothing."""
-        last, newest = self.last_capture(warehouse), high_water_mark(captures, CAPTURED_AT)
+        last = self.last_capture(warehouse)
+        newest = high_water_mark(captures, CAPTURED_AT)
         if last is not None:
             if not self._is_news(warehouse, newest or last):
                 return []

@@ -125,7 +125,9 @@ def audit(relations: Relations, checks: Sequence[Check]) -> DataFrame:
         .groupBy("number", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
     )
-    number, rows, in_parent = F.col("number"), F.col("rows"), F.col("in_parent")
+    number = F.col("number")
+    rows = F.col("rows")
+    in_parent = F.col("in_parent")
     by_check = F.coalesce(*(F.when(number == n, check.failures(rows, in_parent)) for n, check in enumerate(checks)))
     # A row of zero for every check keeps those that found nothing in the report.
     none_yet = spark.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")

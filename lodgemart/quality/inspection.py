@@ -31,7 +31,8 @@ def inspect_sources(sources: Sources) -> Inspection:
     """Derive every relation from the sources as they are and run every check. No warehouse is touched."""
     derived = Dimensions.derived_from(sources)
     dimensions = replace(derived, properties=materialize(derived.properties))
-    bookings, listings = stage_bookings(sources.bookings), latest_capture(sources.captures)
+    bookings = stage_bookings(sources.bookings)
+    listings = latest_capture(sources.captures)
     enriched = enrich_bookings(bookings, sources.fee_rates)
     relations = {
         "raw_bookings": sources.bookings,

@@ -69,7 +69,8 @@ def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign keys of the previous build's fact that today's dimensions no longer hold."""
-    previous, today = Sources.previous(spark, folder), Dimensions.derived_from(Sources.today(spark, folder))
+    previous = Sources.previous(spark, folder)
+    today = Dimensions.derived_from(Sources.today(spark, folder))
     enriched = enrich_bookings(stage_bookings(previous.bookings), previous.fee_rates)
     fact = booking_fact(enriched, Dimensions.derived_from(previous))
     checks = {check.column: check for check in suite.BOOKING_FOREIGN_KEYS}

@@ -12,7 +12,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_TEXT, _DAY, _TIME, _AMOUNT = StringType(), DateType(), TimestampNTZType(), DecimalType(12, 2)
+_TEXT = StringType()
+_DAY = DateType()
+_TIME = TimestampNTZType()
+_AMOUNT = DecimalType(12, 2)
 
 
 def _fields(**columns: DataType) -> list[StructField]:

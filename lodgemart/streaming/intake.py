@@ -25,7 +25,8 @@ def validate_messages(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFram
     """Append each message once: to the accepted table, or to the quarantine with the rules it breaks."""
 
     def route(messages: DataFrame) -> list[Draft]:
-        judged, is_sound = with_broken_rules(messages, fee_rates), F.col(REASON) == ""
+        judged = with_broken_rules(messages, fee_rates)
+        is_sound = F.col(REASON) == ""
         appends = [
             partial(warehouse.append, ACCEPTED_MESSAGES, judged.where(is_sound).drop(REASON)),
             partial(warehouse.append, REJECTED_MESSAGES, judged.where(~is_sound)),

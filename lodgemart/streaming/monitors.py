@@ -122,7 +122,8 @@ def _is_overdue(now: datetime | None, patience: timedelta) -> Column:
 
 
 def _judge_requests(events: DataFrame, now: datetime | None, patience: timedelta) -> DataFrame:
-    is_request, asked = F.col("booking_status") == "pending", F.col("pending_at")
+    is_request = F.col("booking_status") == "pending"
+    asked = F.col("pending_at")
     requests = events.where(is_request).groupBy("booking_id").agg(F.min("updated_at").alias("pending_at"))
     is_answer = ~is_request & F.col("updated_at").between(asked, asked + duration(patience))
     first_answer = F.min(F.when(is_answer, F.struct("updated_at", "message_id", "booking_status")))

@@ -17,7 +17,7 @@ from tests.support import assert_rows, booking, guest, listing, run_sql, values,
 @pytest.fixture(scope="module")
 def marts(spark, odd_folder, tmp_path_factory):
     root = tmp_path_factory.mktemp("warehouse")
-    build(spark, odd_folder, root, BuildOptions(Policy.AS_IS))
+    build(spark, odd_folder, root, BuildOptions(Policy.AS_IS, monthly_occupancy_files=True))
     return Warehouse(spark, root)
 
 
