@@ -10,10 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.dates import DayRange, day_literal, first_day_from, month_label
+from lodgemart.functions.dates import DayRange, day_literal, first_day_from
 from lodgemart.functions.day_masks import count_days, mask_between
 from lodgemart.functions.money import MONEY, ratio
 from lodgemart.learning.shrinkage import shrunk_mean
