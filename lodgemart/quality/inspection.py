@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
 from lodgemart.quality.checks import audit
 from lodgemart.quality.suite import SUITE
+from lodgemart.session import run_together
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import Sources, latest_capture
 
@@ -48,4 +50,9 @@ def inspect_sources(sources: Sources) -> Inspection:
         "fct_bookings": booking_fact(enriched, dimensions),
         "fct_occupancy_daily": occupancy_fact(bookings, dimensions.properties),
     }
-    return Inspection(materialize(audit(relations, SUITE)))
+
+    def audit_one(name: str) -> DataFrame:
+        return materialize(audit(relations, [check for check in SUITE if check.relation == name]))
+
+    reports = run_together(bookings.sparkSession, [partial(audit_one, name) for name in relations])
+    return Inspection(reduce(DataFrame.union, reports))
