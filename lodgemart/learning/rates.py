@@ -38,12 +38,13 @@ PRIOR_NIGHTS = 90
 class DemandModel:
     """The share of its nights that a listing sells in a month, at any rate.
 
-    `market_level` is the share over all listings. `listings` has each one's own `level` and its
-    `usual_rate`, and `seasons` a factor per city and month of the year. `sensitivity` is the change in
-    the log odds of a sale per relative change in the rate.
+    `market_level` and `market_rate` are the share and the mean rate over all listings. `listings` has each
+    one's own `level` and `usual_rate`, and `seasons` a factor per city and month of the year. `sensitivity`
+    is the change in the log odds of a sale per relative change in the rate.
     """
 
     market_level: float
+    market_rate: float | None
     listings: DataFrame
     seasons: DataFrame
     sensitivity: float = 0.0
@@ -53,16 +54,17 @@ class DemandModel:
         """Learn from the days of `past` on which listings were active and had a rate."""
         offers = materialize(_offers(bookings, history, past))
         sold, offered = F.sum("sold"), F.sum("offered")
-        market_level = offers.agg(shrunk_mean(sold, offered, 0.5, 2)).first()[0]
+        mean_rate = ratio(F.sum(F.expr("nightly_rate * offered")), offered)
+        market_level, market_rate = offers.agg(shrunk_mean(sold, offered, 0.5, 2), mean_rate).first()
         listings = materialize(
             offers.groupBy("property_id").agg(
                 shrunk_mean(sold, offered, market_level, PRIOR_NIGHTS).alias("level"),
-                ratio(F.sum(F.expr("nightly_rate * offered")), offered).alias("usual_rate"),
+                mean_rate.alias("usual_rate"),
             )
         )
         season = shrunk_mean(sold, F.sum(F.expr("level * offered")), 1.0, PRIOR_NIGHTS).alias("season")
         seasons = materialize(offers.join(listings, "property_id").groupBy("city", "month_of_year").agg(season))
-        rate_blind = cls(market_level, listings, seasons)
+        rate_blind = cls(market_level, market_rate, listings, seasons)
         return replace(rate_blind, sensitivity=_sensitivity(rate_blind.with_usual_share(offers)))
 
     def with_usual_share(self, months: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ class DemandModel:
         share = F.coalesce("level", F.lit(self.market_level)) * F.coalesce("season", F.lit(1.0))
         return seasonal.join(self.listings, "property_id", "left").withColumns(
             {
-                "usual_rate": F.coalesce("usual_rate", "nightly_rate"),
+                "usual_rate": F.coalesce("usual_rate", _own_rate(), F.lit(self.market_rate)),
                 "usual_share": F.least(F.greatest(share, F.lit(0.01)), F.lit(0.99)),
             }
         )
@@ -83,20 +85,21 @@ class DemandModel:
 
 
 def recommend_rates(priced: DataFrame, history: DataFrame, today: date, months: int = 3) -> DataFrame:
-    """The best rate of each current listing with a rate, for the `months` that follow today's month.
+    """The best rate of each current listing, for the `months` that follow today's month.
 
     `expected_nights` and `expected_net_revenue` hold at that rate; `expected_gain` compares it with today's.
+    For a listing without a rate, the search starts from its usual one, or else from the market's.
     """
     demand = DemandModel.fit(priced, history, DayRange(today - LEARNING_PERIOD, today - timedelta(days=1)))
     kept_share = _kept_share(priced, history)
 
     def outcome(step: Column) -> Column:
-        rate = F.round(F.col("nightly_rate") * (100 + step) / 100, 2).try_cast(MONEY)
+        rate = F.round(F.coalesce(_own_rate(), "usual_rate") * (100 + step) / 100, 2).try_cast(MONEY)
         nights = F.dayofmonth(F.last_day("month")) * demand.share_at(rate)
         return F.struct((nights * rate * kept_share).alias("net"), rate.alias("rate"), nights.alias("nights"))
 
     coming = (
-        history.where(LISTINGS.is_open() & F.expr("NOT is_deleted AND nightly_rate > 0"))
+        history.where(LISTINGS.is_open() & ~F.col("is_deleted"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
         .withColumn("month", F.add_months(day_literal(today.replace(day=1)), F.col("ahead")))
         .withColumn("month_of_year", F.month("month"))
@@ -128,6 +131,10 @@ def _offers(bookings: DataFrame, history: DataFrame, past: DayRange) -> DataFram
     )
 
 
+def _own_rate() -> Column:
+    return F.expr("IF(nightly_rate > 0, nightly_rate, NULL)")
+
+
 def _premium(rate: Column) -> Column:
     return ratio(rate, "usual_rate") - 1
 

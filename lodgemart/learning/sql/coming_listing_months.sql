@@ -2,4 +2,3 @@ SELECT property_id, nightly_rate AS current_rate, strftime(today + to_months(ahe
 FROM $current_properties,
      (SELECT max(captured_at) AS today FROM property_captures),
      unnest([1, 2, 3]) AS coming(ahead)
-WHERE nightly_rate > 0

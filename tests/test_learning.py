@@ -134,6 +134,7 @@ def test_rates_follow_a_planted_demand_curve(spark, tmp_path):
 
 def test_rate_advice_on_odd_tables_is_complete_and_within_bounds(spark, odd_folder):
     advice = queries.rate_recommendations(spark, odd_folder)
-    in_bounds = "recommended_rate / current_rate BETWEEN 0.8 AND 1.2 AND expected_nights BETWEEN 0 AND 31"
-    sane = advice.dropna().where(in_bounds).select("property_id", "current_rate", "month")
-    assert_matches_sql(sane, statement("rated_listing_months"), odd_folder)
+    sane = advice.where("recommended_rate > 0 AND expected_nights BETWEEN 0 AND 31 AND expected_gain >= 0")
+    near = sane.where("coalesce(try_divide(recommended_rate, current_rate), 1) BETWEEN 0.8 AND 1.2")
+    listing_months = near.select("property_id", "current_rate", "month")
+    assert_matches_sql(listing_months, statement("coming_listing_months"), odd_folder)
