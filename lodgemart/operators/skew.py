@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is frequent if it holds more than this share of the rows, so there are at most 1,000 such keys.
-FREQUENT_SHARE = 0.001
+# A key is frequent if its rows would fill this much of an average task, so more tasks mean a finer sieve.
+FREQUENT_TASK_SHARE = 0.25
+# The smallest share of all rows that Spark can sieve for. It bounds the frequent keys at 10,000.
+SMALLEST_SHARE = 1e-4
 # A frequent key is hot from this many rows on. Below it, splitting the key costs more than it saves.
 HOT_ROWS_SETTING = "spark.lodgemart.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
@@ -40,7 +42,8 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     This is one scan of the key columns into a fixed-size summary per task, without shuffling rows.
     """
-    return rows.select(fingerprint(keys).alias("key")).freqItems(["key"], FREQUENT_SHARE).first()[0]
+    share = max(FREQUENT_TASK_SHARE / shuffle_partitions(rows), SMALLEST_SHARE)
+    return rows.select(fingerprint(keys).alias("key")).freqItems(["key"], share).first()[0]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
