@@ -1,5 +1,5 @@
 SELECT md5(coalesce(booking_id, '<null>')) AS booking_key,
-       CASE WHEN check_in_date IS NOT NULL THEN property_key END AS property_key,
+       CASE WHEN check_in_date < valid_to THEN property_key END AS property_key,
        CASE WHEN channel_code IN (SELECT lower(channel_code) FROM raw_channels) THEN md5(channel_code) END
            AS channel_key,
        CASE WHEN guest_id IN (SELECT guest_id FROM raw_guests) THEN md5(guest_id) END AS guest_key,

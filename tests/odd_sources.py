@@ -25,6 +25,13 @@ CAPTURES = [
 ]
 # Edges of the calendar and of the occupancy window, a leap day, and the days of captures.
 LANDMARKS = ["2020-01-01", "2024-01-01", "2024-02-29", "2026-12-31", "2029-12-31", *(time[:10] for time in CAPTURES)]
+# Ids whose order differs between UTF-8 and UTF-16, the text that stands for null in keys, and the ends of time.
+EXTREMES = [
+    {"booking_id": "\U0001f600", "check_in": "2025-09-01", "check_out": "2025-09-03", "guest_id": "<null>"},
+    {"booking_id": "\ufffd", "check_in": "2025-09-02", "check_out": "2025-09-04"},
+    {"booking_id": "<null>", "check_in": "0001-01-01", "check_out": "0001-01-05", "created_at": "0001-01-01"},
+    {"booking_id": "x" * 40_000, "check_in": "9999-12-31", "check_out": "0001-01-01"},
+]
 
 SOUND_LINE = "b1,p1,g1,portal,confirmed,2026-03-01,2026-03-04,300.00,USD,2026-02-01 00:00:00,2026-03-08 00:30:00"
 # Deliberately corrupted fields, beside some that only look so.
@@ -46,6 +53,8 @@ def odd_tables(seed: int) -> dict[str, list]:
     today = [_changed(random, row) for row in prior if random.random() < 0.9]
     today += [_booking(random, f"b{random.randrange(600)}", datetime(2026, 6, 2)) for _ in range(60)]
     guests = [_guest(random) for _ in range(30)]
+    today += [{**today[-1], "property_id": "p5", "status": "confirmed", **extreme} for extreme in EXTREMES]
+    guests += [{"guest_id": "<null>", "country": "se"}, {"guest_id": None, "country": "no"}]
     return {
         "prior_bookings": _with_copies(random, prior),
         "raw_bookings": _with_copies(random, today),
