@@ -185,7 +185,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for location in locations:
             added.add_argument(location, help=LOCATIONS[location])
-        added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+        if run not in (_stream, _unused):
+            added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         return added
 
     moment = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}

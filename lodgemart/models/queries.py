@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.functions.dates import DayRange
 from lodgemart.models import catalog
-from lodgemart.models.bookings import enrich_bookings, find_occupied_nights
+from lodgemart.models.bookings import OCCUPANCY_WINDOW, enrich_bookings, find_occupied_nights
 from lodgemart.models.catalog import as_view
 from lodgemart.models.dimensions import channel_dimension, current_listings, date_dimension, guest_dimension
 from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact, operating_days
@@ -45,9 +46,9 @@ def bookings_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return as_view(enrich_bookings(models.bookings, models.fee_rates), "bookings_enriched")
 
 
-def occupied_nights(spark: SparkSession, folder: str) -> DataFrame:
-    """The view of each property's occupied nights."""
-    return as_view(find_occupied_nights(Models(spark, folder).bookings), "occupied_nights")
+def occupied_nights(spark: SparkSession, folder: str, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
+    """The view of each property's occupied nights within a window of days."""
+    return as_view(find_occupied_nights(Models(spark, folder).bookings, window), "occupied_nights")
 
 
 def dim_property(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from lodgemart.sources.scratch import materialize
 
 # A lookup list of this size is broadcast even where the session has turned automatic broadcasts off.
 TINY_TABLE_BYTES = 64 * 1024
+# Salts are hashed to tasks, so with only a few of them one task would get several and others none.
+FEWEST_SALTS = 128
 
 _SALT = "_salt"
 
@@ -66,7 +68,7 @@ def _salt(
     facts: DataFrame, table: DataFrame, is_frequent: Column, spread_by: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a frequent key one of many salts, and the table a copy for each of them."""
-    salts = shuffle_partitions(facts)
+    salts = max(shuffle_partitions(facts), FEWEST_SALTS)
     # The input partition tells even identical rows apart and, unlike a random number, is the same in a retry.
     salt = F.pmod(F.spark_partition_id() + F.hash(*spread_by).cast("bigint"), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))
