@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.functions.dates import DayRange
 from lodgemart.models.bookings import OCCUPANCY_WINDOW
+from lodgemart.models.catalog import FactLayout
 from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.incremental import LOOKBACK
@@ -52,6 +53,10 @@ FEED_JOBS = {
     "requests": monitors.watch_requests,
 }
 
+_MOMENT = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}
+_DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_WINDOW = {**_DAYS, "default": astuple(OCCUPANCY_WINDOW), "help": "the days for which occupancy is kept"}
+
 
 class Unhealthy(RuntimeError):
     """A command ran to its end and found the data wanting."""
@@ -157,6 +162,17 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
     print(*Warehouse(spark, args.warehouse).unused_paths(), sep="\n")
 
 
+def _add_build_options(command: ArgumentParser) -> None:
+    command.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.STRICT, help="for dirty rows")
+    command.add_argument("--full-refresh", action="store_true", help="reload the booking fact")
+    command.add_argument("--lookback-days", type=float, default=LOOKBACK.days, metavar="DAYS")
+    command.add_argument("--occupancy-window", **_WINDOW)
+    command.add_argument("--calendar", default=astuple(CALENDAR), help="the days of dim_date", **_DAYS)
+    command.add_argument("--only", nargs="+", default=(), metavar="RELATION", help="just these and their parents")
+    command.add_argument("--booking-buckets", type=int, default=1, metavar="N", help="partitions per quarter")
+    command.add_argument("--occupancy-by-month", action="store_true", help="partition the daily fact")
+
+
 def _build_options(args: Namespace) -> BuildOptions:
     return BuildOptions(
         policy=args.policy,
@@ -165,7 +181,7 @@ def _build_options(args: Namespace) -> BuildOptions:
         occupancy_window=DayRange(*args.occupancy_window),
         calendar=DayRange(*args.calendar),
         only=args.only,
-        monthly_occupancy_files=args.monthly_occupancy_files,
+        layout=FactLayout(args.booking_buckets, args.occupancy_by_month),
     )
 
 
@@ -189,31 +205,20 @@ def _parser() -> ArgumentParser:
             added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         return added
 
-    moment = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}
-    days = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
-    window = {**days, "default": astuple(OCCUPANCY_WINDOW), "help": "the days for which occupancy is kept"}
-
     from_files = command("build", _build, "sources", "warehouse")
     from_database = command("build-database", _build_database, "warehouse")
-    from_database.add_argument("--captured-at", **moment)
+    from_database.add_argument("--captured-at", **_MOMENT)
     for building in (from_files, from_database, command("drift", _drift, "sources", "warehouse")):
-        building.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.STRICT)
-        building.add_argument("--full-refresh", action="store_true", help="reload the booking fact")
-        building.add_argument("--lookback-days", type=float, default=LOOKBACK.days)
-        building.add_argument("--occupancy-window", **window)
-        building.add_argument("--calendar", default=astuple(CALENDAR), help="the days of dim_date", **days)
-        building.add_argument("--monthly-occupancy-files", action="store_true", help="for a very large daily fact")
-        building.add_argument("--only", nargs="+", default=(), metavar="RELATION", help="just these and their parents")
-
+        _add_build_options(building)
     command("rekey", _rekey, "sources", "warehouse")
-    command("nights", _nights, "sources", "warehouse").add_argument("--occupancy-window", **window)
+    command("nights", _nights, "sources", "warehouse").add_argument("--occupancy-window", **_WINDOW)
     command("check", _check, "sources")
-    command("freshness", _freshness, "sources").add_argument("--as-of", **moment)
+    command("freshness", _freshness, "sources").add_argument("--as-of", **_MOMENT)
     command("seed", _seed, "path", "warehouse")
     command("land", _land, "sources", "warehouse")
     snapshot = command("snapshot", _snapshot, "path", "warehouse")
     snapshot.add_argument("--of", choices=SNAPSHOTS, default="properties")
-    snapshot.add_argument("--captured-at", **moment)
+    snapshot.add_argument("--captured-at", **_MOMENT)
     stream = command("stream", _stream, "sources", "warehouse")
     stream.add_argument("job", choices=["captures", *PRICED_FEED_JOBS, *FEED_JOBS])
     stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from lodgemart.models.facts import Dimensions
@@ -14,14 +16,34 @@ DIM_CHANNEL = Table(MARTS, "dim_channel")
 DIM_GUEST = Table(MARTS, "dim_guest")
 DIM_DATE = Table(MARTS, "dim_date")
 # By quarter of check-in: bookings rarely change long after the stay, so a small merge leaves the past alone.
-FCT_BOOKINGS = Table(
-    MARTS,
-    "fct_bookings",
-    partition_by="concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)",
-)
+_QUARTER = "concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)"
+FCT_BOOKINGS = Table(MARTS, "fct_bookings", partition_by=_QUARTER)
 FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily")
-# The same table in another layout; readers needn't know which one a build chose.
-FCT_OCCUPANCY_BY_MONTH = Table(MARTS, "fct_occupancy_daily", partition_by="date_key div 100", rebalance=False)
+
+
+@dataclass(frozen=True)
+class FactLayout:
+    """Finer partitions for very large facts. Readers and merges follow the stored layout by themselves.
+
+    `booking_buckets` splits each quarter by booking id, so that one late edit rewrites a bucket rather
+    than a quarter. `occupancy_by_month` costs a sort and many files, and lets queries on dates skip most.
+    """
+
+    booking_buckets: int = 1
+    occupancy_by_month: bool = False
+
+    @property
+    def bookings(self) -> Table:
+        if self.booking_buckets == 1:
+            return FCT_BOOKINGS
+        bucket = f"string(pmod(xxhash64(booking_id), {self.booking_buckets}))"
+        return replace(FCT_BOOKINGS, partition_by=f"concat_ws('-', {_QUARTER}, {bucket})")
+
+    @property
+    def occupancy(self) -> Table:
+        if not self.occupancy_by_month:
+            return FCT_OCCUPANCY_DAILY
+        return replace(FCT_OCCUPANCY_DAILY, partition_by="date_key div 100", rebalance=False)
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:

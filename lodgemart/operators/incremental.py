@@ -64,6 +64,7 @@ def merge_into(
     """
     if table not in warehouse:
         return warehouse.write(table, rows)
+    table = warehouse.as_stored(table)
     gone = (rows if replacing is None else replacing).select(*keys).distinct()
     replaced = lookup_join(warehouse.read(table), gone, keys, "left_semi", nulls_match=nulls_match)
     touched = table.partitions_of(replaced)

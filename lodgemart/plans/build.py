@@ -65,7 +65,7 @@ class BuildOptions:
 
     A stored booking fact takes only the bookings stamped within `lookback` of its newest one, unless
     `full_refresh` reloads it. `only` narrows the build to some relations and all they are made from.
-    `monthly_occupancy_files` costs a sort and many more files, and lets queries on dates skip most of them.
+    `layout` applies whenever a fact is written whole.
     """
 
     policy: Policy = Policy.STRICT
@@ -74,7 +74,7 @@ class BuildOptions:
     occupancy_window: DayRange = OCCUPANCY_WINDOW
     calendar: DayRange = CALENDAR
     only: Collection[str] = ()
-    monthly_occupancy_files: bool = False
+    layout: catalog.FactLayout = catalog.FactLayout()
 
 
 def build(
@@ -133,7 +133,6 @@ class _Build:
         sources, options = self.sources, self.options
         source, view, mart = self._source, self._view, self._mart
         nights_in_window = partial(find_occupied_nights, window=options.occupancy_window)
-        daily_fact = catalog.FCT_OCCUPANCY_BY_MONTH if options.monthly_occupancy_files else catalog.FCT_OCCUPANCY_DAILY
         return [
             source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
             source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
@@ -153,7 +152,7 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            mart(daily_fact, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
+            mart(options.layout.occupancy, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
         ]
 
     def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
@@ -197,7 +196,7 @@ class _Build:
         rows = booking_fact(enrich_bookings(stage_bookings(raw), self.sources.fee_rates), Dimensions(*dimensions))
         if self.is_incremental:
             return self._hold(merge_into(self.warehouse, catalog.FCT_BOOKINGS, rows, ["booking_id"], replacing=raw))
-        return self._hold(self.warehouse.write(catalog.FCT_BOOKINGS, rows))
+        return self._hold(self.warehouse.write(self.options.layout.bookings, rows))
 
     def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
         """Start from the stays, whose ends give the operating days without expanding the nights twice."""

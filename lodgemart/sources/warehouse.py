@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from threading import Lock
 from uuid import uuid4
@@ -137,6 +137,10 @@ class Warehouse:
         """A value published along with the tables, such as the last batch that a stream applied."""
         return self._release.notes.get(name)
 
+    def as_stored(self, table: Table) -> Table:
+        """A published table with the partitioning that it was last written whole with."""
+        return replace(table, partition_by=self._published(table).table.partition_by)
+
     def as_of(self, table: Table) -> datetime | None:
         """The `as_of` that a table was published with; None if there is none, or no such table."""
         return self._published(table).as_of if table in self else None

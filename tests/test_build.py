@@ -118,6 +118,19 @@ def test_an_incremental_load_takes_exactly_the_lookback_slice(warehouse, sources
     assert_rows(warehouse.read(quarantine_table("fct_bookings")), "booking_id", [("disputed",)] * 2)
 
 
+def test_a_late_edit_rewrites_one_bucket_of_its_quarter(warehouse, sources):
+    old = [booking(f"b{n}", updated_at="2026-01-01") for n in range(40)]
+    newest = booking("newest", "2026-09-01", "2026-09-02")
+    in_buckets = replace(KEYED_FACT, layout=catalog.FactLayout(booking_buckets=4))
+    build_from(sources(raw_bookings=[*old, newest]), warehouse, in_buckets)
+    files_before = set(warehouse.read(catalog.FCT_BOOKINGS).inputFiles())
+
+    build_from(sources(raw_bookings=[booking("b7", status="cancelled")]), warehouse, KEYED_FACT)
+    fact = warehouse.read(catalog.FCT_BOOKINGS)
+    assert_rows(fact.groupBy("booking_status").count(), "booking_status count", [("confirmed", 40), ("cancelled", 1)])
+    assert (len(files_before), len(files_before - set(fact.inputFiles()))) == (5, 1)
+
+
 def test_a_fact_without_stamps_takes_every_row(warehouse, sources):
     build_from(sources(raw_bookings=[]), warehouse, KEYED_FACT)
     build_from(sources(raw_bookings=[booking("b1", updated_at=None), booking("b2")]), warehouse, KEYED_FACT)
