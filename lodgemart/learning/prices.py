@@ -13,6 +13,7 @@ from lodgemart.learning.shrinkage import shrunk_mean
 from lodgemart.models.bookings import paid_stays
 from lodgemart.operators.dedupe import occurring_once
 from lodgemart.operators.joins import lookup_join, point_in_time_join
+from lodgemart.operators.skew import for_sketching
 from lodgemart.sources.scratch import materialize
 
 # A stay priced more than this factor off the median markup is a wrong amount, and teaches nothing.
@@ -45,7 +46,7 @@ class PriceModel:
     def fit(cls, stays: DataFrame) -> PriceModel:
         """Learn from `rated_stays`, which are read twice. With none, the model predicts the list rate."""
         log_markup = F.log(ratio("actual_price", "list_rate"))
-        overall = stays.agg(F.percentile_approx(log_markup, 0.5)).first()[0] or 0.0
+        overall = for_sketching(stays).agg(F.percentile_approx(log_markup, 0.5)).first()[0] or 0.0
         cells = materialize(
             stays.where(F.abs(log_markup - overall) <= math.log(PLAUSIBLE_FACTOR))
             .groupBy("city", F.month("check_in_date").alias("_month"))

@@ -22,6 +22,7 @@ from lodgemart.models.calendars import occupied_months, with_occupancy
 from lodgemart.models.listings import LISTINGS
 from lodgemart.operators.intervals import split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join, point_in_time_join
+from lodgemart.operators.skew import for_sketching
 from lodgemart.sources.scratch import materialize
 
 # The changes to today's rate that are weighed, in percent. History says little about larger ones.
@@ -154,4 +155,4 @@ def _kept_share(priced: DataFrame, history: DataFrame) -> float:
     """Net revenue per unit of list price, after markups and channel fees. A median ignores wrong amounts."""
     rated = point_in_time_join(paid_stays(priced), history, "property_id", "check_in_date", ["nightly_rate"], "inner")
     kept = F.percentile_approx(ratio("net_revenue", F.col("nights") * F.col("nightly_rate")), 0.5)
-    return rated.agg(F.coalesce(kept, F.lit(1.0))).first()[0]
+    return for_sketching(rated).agg(F.coalesce(kept, F.lit(1.0))).first()[0]

@@ -15,6 +15,8 @@ from lodgemart.sources.scratch import materialize
 TINY_TABLE_BYTES = 64 * 1024
 # Salts are hashed to tasks, so with only a few of them one task would get several and others none.
 FEWEST_SALTS = 128
+# Each salted key's table rows are copied once per salt. Lighter keys are left to Spark's adaptive skew join.
+MOST_SALTED_KEYS = 500
 
 _SALT = "_salt"
 
@@ -60,7 +62,8 @@ def lookup_join(
     fact_keys = (facts if keys_from is None else keys_from).select(*keys)
     if fits_broadcast(fact_keys):
         table = _join(table, F.broadcast(fact_keys.distinct()), keys, "left_semi", None, nulls_match)
-    salted, copies = _salt(facts, table, is_among(keys, frequent_keys(fact_keys, keys)), [*keys, *spread_by])
+    is_frequent = is_among(keys, frequent_keys(fact_keys, keys, MOST_SALTED_KEYS))
+    salted, copies = _salt(facts, table, is_frequent, [*keys, *spread_by])
     return _join(salted, copies, [*keys, _SALT], how, condition, nulls_match).drop(_SALT)
 
 

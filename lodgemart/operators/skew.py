@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # A key is frequent if its rows would fill this much of an average task, so more tasks mean a finer sieve.
 FREQUENT_TASK_SHARE = 0.25
-# The smallest share of all rows that Spark can sieve for. It bounds the frequent keys at 10,000.
-SMALLEST_SHARE = 1e-4
+# The most counters that Spark's frequent-items summary can hold.
+MOST_FREQUENT_KEYS = 10_000
 # A frequent key is hot from this many rows on. Below it, splitting the key costs more than it saves.
 HOT_ROWS_SETTING = "spark.lodgemart.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
@@ -29,6 +29,15 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Join input splits, without a shuffle, ahead of an aggregate whose state is a sketch.
+
+    A single task merges a group's sketches from all others. A huge scan has a million splits, and their
+    sketches would add up to more than it can take.
+    """
+    return rows.coalesce(shuffle_partitions(rows))
+
+
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number for a key of any type and width, null included.
 
@@ -37,13 +46,13 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.expr(_fingerprint_sql(keys))
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The fingerprints of all frequent keys, and perhaps of some others.
+def frequent_keys(rows: DataFrame, keys: Sequence[str], at_most: int = MOST_FREQUENT_KEYS) -> list[int]:
+    """The fingerprints of all frequent keys with more than one row in `at_most`, and perhaps of some others.
 
     This is one scan of the key columns into a fixed-size summary per task, without shuffling rows.
     """
-    share = max(FREQUENT_TASK_SHARE / shuffle_partitions(rows), SMALLEST_SHARE)
-    return rows.select(fingerprint(keys).alias("key")).freqItems(["key"], share).first()[0]
+    share = max(FREQUENT_TASK_SHARE / shuffle_partitions(rows), 1 / at_most)
+    return for_sketching(rows.select(fingerprint(keys).alias("key"))).freqItems(["key"], share).first()[0]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -42,9 +42,10 @@ class Snapshot:
 
     @property
     def table(self) -> Table:
-        """Closed versions never change, so they lie apart and a capture neither reads nor rewrites them."""
-        is_open = f"{self.tracking.valid_to} <=> {instant_sql(self.tracking.open_end)}"
-        return Table("history", self.name, partition_by=f"IF({is_open}, '{_OPEN}', 'closed')", rebalance=False)
+        """Closed versions never change, so they lie apart, by month, and a capture works on the open ones alone."""
+        end = self.tracking.valid_to
+        label = f"IF({end} <=> {instant_sql(self.tracking.open_end)}, '{_OPEN}', string(trunc(date({end}), 'month')))"
+        return Table("history", self.name, partition_by=label, rebalance=False)
 
     def last_capture(self, warehouse: Warehouse) -> datetime | None:
         """The time of the newest capture applied, even if it changed nothing."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.dates import month_label, month_of
 from lodgemart.functions.money import MONEY, from_cents, to_cents
 from lodgemart.models.bookings import paid_stays
+from lodgemart.operators.skew import for_sketching
 from lodgemart.reports.guests import guest_stays
 from lodgemart.sources.warehouse import Table
 
@@ -23,7 +24,7 @@ PRICE_PERCENTILES = (10, 50, 90, 99)
 
 def sketch_guests(bookings: DataFrame) -> DataFrame:
     """Per channel and month of check-in, the number of stays and a HyperLogLog sketch of their guests."""
-    known = guest_stays(bookings).where("channel_code IS NOT NULL")
+    known = for_sketching(guest_stays(bookings).where("channel_code IS NOT NULL"))
     cells = known.groupBy("channel_code", month_of("check_in_date").alias("month")).agg(
         F.count("*").alias("bookings"), F.hll_sketch_agg(F.xxhash64("guest_id"), SKETCH_BITS).alias("sketch")
     )
@@ -43,7 +44,7 @@ def roll_up_guests(sketches: DataFrame) -> DataFrame:
 def price_percentiles(bookings: DataFrame, percentiles: Sequence[int] = PRICE_PERCENTILES) -> DataFrame:
     """Approximate percentiles of the price paid per night, by channel and year. Each is a real price."""
     estimates = F.percentile_approx(to_cents("nightly_price"), [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
-    groups = paid_stays(bookings).groupBy("channel_code", F.year("check_in_date").alias("year"))
+    groups = for_sketching(paid_stays(bookings)).groupBy("channel_code", F.year("check_in_date").alias("year"))
     summaries = groups.agg(F.count("*").alias("stays"), estimates.alias("estimates"))
     return summaries.select("*", F.posexplode("estimates").alias("position", "cents")).select(
         "channel_code",
@@ -60,7 +61,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     A first scan keeps a fixed number of counters per column, which no such value can slip through. A
     second scan counts just those candidates, which clears the false alarms.
     """
-    summary = rows.freqItems(list(columns), share / 2).toDF(*columns).first()
+    summary = for_sketching(rows).freqItems(list(columns), share / 2).toDF(*columns).first()
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per channel and month make several hundred groups; above 128, Spark would sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One build generates several hundred classes; the default cache of 100 would compile many twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No message is ever too late, so stream state grows with the feed and belongs off the heap.

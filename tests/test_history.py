@@ -92,7 +92,7 @@ def test_an_empty_capture_delists_everything_and_closed_versions_are_not_rewritt
     warehouse = Warehouse(spark, tmp_path)
     take(warehouse, 1, listing("p1"))
     take(warehouse, 2)
-    closed_files = set(warehouse.read(PROPERTY_SNAPSHOT.table, ["closed"]).inputFiles())
+    closed_files = set(warehouse.read(PROPERTY_SNAPSHOT.table, ["2026-01-01"]).inputFiles())
     history = take(warehouse, 3, listing("p1"))
     assert_rows(history, "valid_from is_deleted", [("2026-01-01", False), ("2026-01-02", True), ("2026-01-03", False)])
     assert closed_files and closed_files < set(history.inputFiles())
