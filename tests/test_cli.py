@@ -74,6 +74,12 @@ def test_a_warehouse_that_was_never_built_is_reported_plainly(sources, root, cap
     assert capsys.readouterr().err.count("holds no") == 2
 
 
+def test_a_second_load_leaves_the_first_as_unused(sources, root, capsys):
+    assert main(["land", sources, root]) == main(["land", sources, root]) == 0
+    assert main(["unused", root]) == 0
+    assert capsys.readouterr().out.count(f"{root}/raw/exported_bookings/") == 1
+
+
 def test_a_query_is_shown(sources, capsys):
     assert main(["query", sources, "revenue_by_channel"]) == 0
     assert "510.00" in capsys.readouterr().out

@@ -119,6 +119,22 @@ def test_the_listing_history_and_a_capture_that_comes_again(spark, tmp_path, odd
     assert not warehouse.read(quarantine_table("property_snapshot_stale")).isEmpty()
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, monitors.count_channel_activity)
+    running = inbox.job(stream_source(spark, tmp_path, "booking_feed"), inbox.warehouse).start(every="1 second")
+    try:
+        for number in (1, 2):
+            arriving = tmp_path / f"{number}.parquet"
+            pq.write_table(arrow_table(schemas.BOOKING_FEED, [message(1), message(number)]), arriving)
+            arriving.rename(inbox.files / arriving.name)
+            # The first wait may end on a look at the folder that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert_rows(inbox.warehouse.read(monitors.CHANNEL_ACTIVITY), "messages", [(number,)])
+    finally:
+        running.stop()
+
+
 def test_revenue_is_taken_back_batch_by_batch(spark, tmp_path):
     job = partial(live_tables.track_channel_revenue, fee_rates=frame(schemas.FEE_RATES, FEE_RATES))
     inbox = Inbox(spark, tmp_path, job)
