@@ -43,8 +43,9 @@ def covered_range(spans: DataFrame) -> DayRange:
 
 
 def expand_days(spans: DataFrame, name: str) -> DataFrame:
-    """One row per span and day."""
-    return spans.withColumn(name, F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
+    """One row per span and day. An empty span gives none, where `sequence` alone would count backwards."""
+    days = F.explode(F.sequence("first_day", "last_day"))
+    return spans.where("first_day <= last_day").withColumn(name, days).drop("first_day", "last_day")
 
 
 def split_by_month(spans: DataFrame) -> DataFrame:

@@ -92,6 +92,11 @@ def test_the_daily_fact_is_dense(spark, tmp_path):
     assert_rows(monthly_occupancy(spark, folder), "property_id occupancy_pct", expected)
 
 
+def test_without_an_occupied_night_the_daily_fact_is_empty(spark, tmp_path):
+    folder = write_sources(tmp_path, raw_bookings=[booking(status="cancelled")], property_captures=[listing()])
+    assert queries.fct_occupancy_daily(spark, folder).isEmpty()
+
+
 def test_lookups_neither_drop_nor_double_a_booking(spark, tmp_path):
     lost = booking("lost", "2030-01-01", property_id="P1", guest_id=None, channel="portal ")
     folder = write_sources(
