@@ -119,9 +119,8 @@ def assert_same(left: DataFrame, right: DataFrame) -> None:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a source folder."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
