@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup_join
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, scratch_scope
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each `node` that is linked to a smaller one by any chain of edges, and the smallest such as `root`."""
     pointing_down = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialize(pointing_down.where("node <> root").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    with scratch_scope(edges.sparkSession) as keep:
+        links = materialize(pointing_down.where("node <> root").distinct())
+        while not _are_stars(links):
+            links = materialize(_small_star(materialize(_large_star(links))))
+        return keep(links)
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:

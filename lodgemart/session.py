@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,7 @@ def is_local(spark: SparkSession) -> bool:
 class JobPool(ThreadPoolExecutor):
     """Threads for independent Spark actions, so that one's last tasks don't leave the cluster idle.
 
-    Each action runs under the job group and tags of the thread that submitted it.
+    Each action runs under the job group, tags and context variables of the thread that submitted it.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -58,7 +59,7 @@ class JobPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, job: Callable[..., T], /, *args: object, **kwargs: object) -> Future[T]:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(job), *args, **kwargs)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from lodgemart.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that the cluster names in `spark.checkpoint.dir`."""
@@ -35,9 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return a scan of it.
 
     This cuts the lineage as `checkpoint()` does, and later steps also get column pruning and a true
-    size, from which joins decide whether to broadcast.
+    size, from which joins decide whether to broadcast. Inside a `scratch_scope` the table lasts as long as that.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    return _store(rows, _scope.get(), rows.sparkSession)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all that a block materializes when it ends. It gets a function to store a result that is to stay."""
+    outer, root = _scope.get(), _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        entered = _scope.set(folder)
+        try:
+            yield lambda result: _store(result, outer, spark)
+        finally:
+            _scope.reset(entered)
 
 
 @contextmanager
@@ -45,9 +60,10 @@ def temporarily_stored(rows: DataFrame, spark: SparkSession) -> Iterator[DataFra
     """Like `materialize`, but read in the session `spark`, and removed again when the block ends."""
     root = _scratch_root(spark)
     with FileSystem(spark, root).temporary_folder(root) as folder:
-        yield _store(rows, f"{folder}/rows", spark)
+        yield _store(rows, folder, spark)
 
 
-def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+def _store(rows: DataFrame, parent: str | None, spark: SparkSession) -> DataFrame:
+    folder = f"{parent or _scratch_root(spark)}/rows-{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

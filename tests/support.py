@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZTyp
 
 from lodgemart.operators.skew import HOT_ROWS_SETTING
 from lodgemart.sources import schemas
+from lodgemart.sources.scratch import scratch_folder
 
 FROM_TEXT = {DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat, DecimalType: Decimal}
 
@@ -141,6 +142,11 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
                 assert row[field.name] == expected_row[field.name], f"{row} != {expected_row}"
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the session's scratch folder."""
+    return set(Path(scratch_folder(spark, "unused").removeprefix("file:")).parent.glob("*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
