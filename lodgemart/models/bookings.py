@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.dates import DayRange
+from lodgemart.functions.dates import DayRange, within
 from lodgemart.functions.money import channel_fee, net_revenue, price_per_night, rate_or_zero
 from lodgemart.operators.intervals import expand_days, split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join
@@ -17,7 +17,7 @@ from lodgemart.operators.skew import spread
 BOOKING_STATUSES = ("confirmed", "cancelled", "pending", "completed")
 STAY_STATUSES = ("confirmed", "completed")
 
-# The days for which occupancy is kept by default. It stops a mistyped year from stretching the daily fact.
+# The days on which the standard queries report occupancy. Builds and streams take their window as an argument.
 OCCUPANCY_WINDOW = DayRange(date(2024, 1, 1), date(2026, 12, 31))
 
 
@@ -76,14 +76,24 @@ def stay_spans(bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> Data
     return to_spans(stays(bookings), "check_in_date", "check_out_date", window)
 
 
+def clipped_stays(bookings: DataFrame, window: DayRange) -> DataFrame:
+    """The stays with a night outside the window."""
+    is_inside = within("check_in_date", window) & within(F.date_sub("check_out_date", 1), window)
+    return stays(bookings).where("check_out_date > check_in_date").where(~is_inside)
+
+
 def find_occupied_nights(bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
-    """One row per property and occupied night. Where stays overlap, the smallest booking id gets the night.
+    """One row per property and occupied night. Where stays overlap, the smallest booking id gets the night."""
+    return nights_of(occupied_spans(bookings, window))
 
-    Stays are shuffled rather than their nights. Merging equal spans first leaves even the busiest property
-    at most 496 of them per month, so each property can then be expanded and collapsed within one task.
-    """
-    smallest_id = F.min("booking_id").alias("booking_id")
+
+def occupied_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
+    """Stays cut at the ends of months, and of equal ones the smallest id: at most 496 per property and month."""
     spans = split_by_month(stay_spans(bookings, window))
-    distinct_spans = spans.groupBy("property_id", "first_day", "last_day").agg(smallest_id)
-    nights = expand_days(spread(distinct_spans, "property_id"), "occupied_date")
-    return nights.groupBy("property_id", "occupied_date").agg(smallest_id)
+    return spans.groupBy("property_id", "first_day", "last_day").agg(F.min("booking_id").alias("booking_id"))
+
+
+def nights_of(spans: DataFrame) -> DataFrame:
+    """The nights of `occupied_spans`. The spans are shuffled, and each property is expanded within one task."""
+    nights = expand_days(spread(spans, "property_id"), "occupied_date")
+    return nights.groupBy("property_id", "occupied_date").agg(F.min("booking_id").alias("booking_id"))

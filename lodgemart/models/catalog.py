@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 
 from lodgemart.models.facts import Dimensions
+from lodgemart.operators.incremental import KeyedTable
 from lodgemart.sources.warehouse import Table, Warehouse
 
 MARTS = "marts"
@@ -15,40 +14,25 @@ DIM_PROPERTY = Table(MARTS, "dim_property")
 DIM_CHANNEL = Table(MARTS, "dim_channel")
 DIM_GUEST = Table(MARTS, "dim_guest")
 DIM_DATE = Table(MARTS, "dim_date")
-# By quarter of check-in: bookings rarely change long after the stay, so a small merge leaves the past alone.
+# Both facts lie by date, so that a filter on their date keys skips most files.
 _QUARTER = "concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)"
-FCT_BOOKINGS = Table(MARTS, "fct_bookings", partition_by=_QUARTER)
-FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily")
-
-
-@dataclass(frozen=True)
-class FactLayout:
-    """Finer partitions for very large facts. Readers and merges follow the stored layout by themselves.
-
-    `booking_buckets` splits each quarter by booking id, so that one late edit rewrites a bucket rather
-    than a quarter. `occupancy_by_month` costs a sort and many files, and lets queries on dates skip most.
-    """
+FCT_BOOKINGS = KeyedTable(Table(MARTS, "fct_bookings", _QUARTER, order_by="booking_id"), ("booking_id",))
+FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily", "date_key div 100", rebalance=False)
 
-    booking_buckets: int = 1
-    occupancy_by_month: bool = False
-
-    @property
-    def bookings(self) -> Table:
-        if self.booking_buckets == 1:
-            return FCT_BOOKINGS
-        bucket = f"string(pmod(xxhash64(booking_id), {self.booking_buckets}))"
-        return replace(FCT_BOOKINGS, partition_by=f"concat_ws('-', {_QUARTER}, {bucket})")
-
-    @property
-    def occupancy(self) -> Table:
-        if not self.occupancy_by_month:
-            return FCT_OCCUPANCY_DAILY
-        return replace(FCT_OCCUPANCY_DAILY, partition_by="date_key div 100", rebalance=False)
+_DIMENSIONS = (DIM_PROPERTY, DIM_CHANNEL, DIM_GUEST, DIM_DATE)
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:
     """The published dimensions."""
-    return Dimensions(*(warehouse.read(table) for table in (DIM_PROPERTY, DIM_CHANNEL, DIM_GUEST, DIM_DATE)))
+    return Dimensions(*map(warehouse.read, _DIMENSIONS))
+
+
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Those dimensions and facts that have been published, by name."""
+    marts = {table.name: warehouse.read(table) for table in (*_DIMENSIONS, FCT_OCCUPANCY_DAILY) if table in warehouse}
+    if FCT_BOOKINGS.base in warehouse:
+        marts[FCT_BOOKINGS.base.name] = FCT_BOOKINGS.read(warehouse)
+    return marts
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:

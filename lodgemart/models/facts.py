@@ -35,13 +35,13 @@ class Dimensions:
     dates: DataFrame
 
     @classmethod
-    def derived_from(cls, sources: Sources) -> Dimensions:
+    def derived_from(cls, sources: Sources, calendar: DayRange = CALENDAR) -> Dimensions:
         """The dimensions of the given sources, computed on demand rather than stored."""
         return cls(
             properties=property_dimension(listing_history(sources.captures)),
             channels=channel_dimension(stage_channels(sources.channels), sources.fee_rates),
             guests=guest_dimension(stage_guests(sources.guests)),
-            dates=date_dimension(sources.bookings.sparkSession),
+            dates=date_dimension(sources.bookings.sparkSession, calendar),
         )
 
     def by_name(self) -> dict[str, DataFrame]:
@@ -75,9 +75,13 @@ def _with_key(facts: DataFrame, dimension: DataFrame, natural: str, key: str, ke
     return joined.withColumn(key, F.when(F.col(key), surrogate_key(natural)))
 
 
-def booking_fact(enriched: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per enriched booking, whatever its status."""
-    return with_dimension_keys(enriched, dimensions).select(
+def booking_fact(enriched: DataFrame, dimensions: Dimensions, staged: DataFrame | None = None) -> DataFrame:
+    """One row per enriched booking, whatever its status.
+
+    For a small batch, pass the `staged` bookings too: Spark overestimates what has been through a join, and only
+    a batch that is known to be small can cut the dimensions down before they move.
+    """
+    return with_dimension_keys(enriched, dimensions, staged).select(
         surrogate_key("booking_id").alias("booking_key"),
         "property_key",
         "channel_key",

@@ -82,7 +82,7 @@ def dim_guest(spark: SparkSession, folder: str) -> DataFrame:
 def fct_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored booking fact after a full load of the sources as they are."""
     fact = booking_fact(Models(spark, folder).priced_bookings, Dimensions.derived_from(Sources.today(spark, folder)))
-    return Warehouse.in_scratch(spark).replace(catalog.FCT_BOOKINGS, fact)
+    return Warehouse.in_scratch(spark).replace(catalog.FCT_BOOKINGS.base, fact)
 
 
 def fct_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:

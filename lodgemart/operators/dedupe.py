@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import all_of
-from lodgemart.operators.joins import lookup_join, measured
-from lodgemart.sources.scratch import materialize
+from lodgemart.operators.joins import fits_broadcast, lookup_join, measured
+from lodgemart.sources.scratch import materialize, temporarily_stored
 
 DISPUTED = "is_disputed"
 REASON = "reason"
@@ -24,17 +24,27 @@ def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffle, so a flood of copies costs two rows per task.
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    keyed = rows.where(all_of(F.col(key).isNotNull() for key in keys))
+    keyed = rows.where(_has_key(keys))
     bounds = keyed.groupBy(*keys).agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
     collapsed = bounds.select(*keys, "_least.*", (F.col("_least") != F.col("_greatest")).alias(DISPUTED))
     return collapsed.select(*rows.columns, DISPUTED)
 
 
-def occurring_once(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null key no other row has, not even an identical one."""
-    keyed = rows.where(F.col(key).isNotNull())
-    repeated = measured(keyed.groupBy(key).count().where("count > 1").select(key))
-    return lookup_join(keyed, repeated, [key], "left_anti")
+def _has_key(keys: Sequence[str]) -> Column:
+    return all_of(F.col(key).isNotNull() for key in keys)
+
+
+def recurring_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys that several rows have, be they identical or not. Only the keys are shuffled."""
+    return rows.where(_has_key(keys)).groupBy(*keys).count().where("count > 1").select(*keys)
+
+
+def occurring_once(rows: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The rows whose key is neither null nor among the `recurring_keys` of their table.
+
+    Filter the rows beforehand: a later filter can't reach the scan through a salted join.
+    """
+    return lookup_join(rows.where(_has_key(recurring.columns)), recurring, recurring.columns, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -46,9 +56,20 @@ class KeyedRows:
     collapsed: DataFrame
 
     @classmethod
-    def of(cls, source: DataFrame, keys: Sequence[str]) -> KeyedRows:
-        """Collapse the source once, for both outcomes to share."""
-        return cls(source, keys, materialize(collapse_copies(source, keys)))
+    def of(
+        cls, source: DataFrame, keys: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
+    ) -> KeyedRows:
+        """Collapse the source once, for both outcomes to share. They read the source and one table from `store`.
+
+        Only the rows of recurring keys are shuffled and stored. If those keys are too many to broadcast, telling
+        the others apart would shuffle them anyway, and so all rows are.
+        """
+        with temporarily_stored(recurring_keys(source, keys), source.sparkSession) as recurring:
+            if not fits_broadcast(recurring):
+                return cls(source, keys, store(collapse_copies(source, keys)))
+            repeats = store(collapse_copies(lookup_join(source, recurring, keys, "left_semi"), keys))
+        singles = source.where(_has_key(keys)).join(F.broadcast(repeats.select(*keys)), list(keys), "left_anti")
+        return cls(source, keys, repeats.unionByName(singles.withColumn(DISPUTED, F.lit(False))))
 
     def accepted(self) -> DataFrame:
         """One row for each key whose rows are all equal."""
@@ -56,7 +77,7 @@ class KeyedRows:
 
     def rejected(self) -> DataFrame:
         """Each distinct row whose key is null or disputed, with a `reason`."""
-        has_key = all_of(F.col(key).isNotNull() for key in self.keys)
+        has_key = _has_key(self.keys)
         disputed = measured(self.collapsed.where(DISPUTED).select(*self.keys))
         repeated = lookup_join(self.source, disputed, self.keys, "left_semi").withColumn(REASON, F.lit(REPEATED_KEY))
         return repeated.unionByName(self.source.where(~has_key).withColumn(REASON, F.lit(NULL_KEY))).distinct()

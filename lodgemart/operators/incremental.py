@@ -1,19 +1,24 @@
-"""Changing a large table by key without rebuilding it."""
+"""Changing a large table by key without rebuilding or rewriting it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import duration, instant
-from lodgemart.operators.joins import fits_broadcast, lookup_join
+from lodgemart.operators.joins import estimated_bytes, lookup_join, may_match, measured
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 LOOKBACK = timedelta(days=3)
+# A merge folds the changes in once they exceed both of these, so rewriting stays in proportion to what changed.
+FOLD_FROM_BYTES = 256 * 1024**2
+FOLD_FROM_SHARE = 0.25
+
+_MERGE, _IS_REMOVAL = "merge_number", "is_removal"
 
 
 def high_water_mark(target: DataFrame, stamp: str) -> datetime | None:
@@ -48,27 +53,77 @@ def delete_insert(
     return lookup_join(target, gone, keys, "left_anti", nulls_match=nulls_match).unionByName(rows)
 
 
-def merge_into(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    replacing: DataFrame | None = None,
-    nulls_match: bool = False,
-) -> Draft:
-    """Draft `delete_insert` on a stored table, rewriting only the partitions that lose a row.
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows that change by key, kept as two ordinary tables: a `base`, and the `changes` merged since.
 
-    Finding them reads just the key and partition columns. The changes are read more than once, so they
-    should be cheap to compute or already stored.
+    A merge only appends to the changes, so it neither reads nor writes the base. Readers get the `delete_insert`
+    of the two, until `fold` makes that the new base.
     """
-    if table not in warehouse:
-        return warehouse.write(table, rows)
-    table = warehouse.as_stored(table)
-    gone = (rows if replacing is None else replacing).select(*keys).distinct()
-    replaced = lookup_join(warehouse.read(table), gone, keys, "left_semi", nulls_match=nulls_match)
-    touched = table.partitions_of(replaced)
-    merged = delete_insert(warehouse.read(table, touched), rows, keys, replacing=gone, nulls_match=nulls_match)
-    # A broadcast leaves the surviving rows grouped by partition, so they can be copied without any shuffle.
-    layout = replace(table, rebalance=False) if fits_broadcast(gone) else table
-    return warehouse.append(layout, merged, dropping=touched)
+
+    base: Table
+    keys: tuple[str, ...]
+    nulls_match: bool = False
+
+    @property
+    def changes(self) -> Table:
+        return replace(self.base, name=f"{self.base.name}_changes", partition_by=None)
+
+    def read(self, warehouse: Warehouse, *drafts: Draft, partitions: Collection[str] | None = None) -> DataFrame:
+        """The published rows, or the rows as `drafts` would leave them; all, or those of some partitions."""
+        return self._combined(warehouse, drafts, partitions, lambda rows: rows)
+
+    def rows_for(self, warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+        """The published rows whose key occurs in `wanted`, a stored frame. Only those are joined or shuffled."""
+        keys, leading = wanted.select(*self.keys).distinct(), self.keys[0]
+        is_near = may_match(wanted, leading) | (F.col(leading).isNull() & self.nulls_match)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            found = lookup_join(rows.where(is_near), keys, self.keys, "left_semi", nulls_match=self.nulls_match)
+            return measured(found)
+
+        return self._combined(warehouse, (), None, narrowed)
+
+    def _combined(
+        self,
+        warehouse: Warehouse,
+        drafts: Sequence[Draft],
+        partitions: Collection[str] | None,
+        narrowed: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        drafted = {draft.table: draft for draft in drafts}
+        base = narrowed(warehouse.read(drafted.get(self.base, self.base), partitions))
+        log = drafted.get(self.changes) or warehouse.published(self.changes)
+        if not log or not log.folders:
+            return base
+        changes = narrowed(warehouse.read(log))
+        last_merges = changes.groupBy(*self.keys).agg(F.max(_MERGE).alias("_last"))
+        added = lookup_join(changes.where(~F.col(_IS_REMOVAL)), last_merges, self.keys, nulls_match=self.nulls_match)
+        added = added.where(F.col(_MERGE) == F.coalesce("_last", _MERGE)).select(*base.columns)
+        if partitions is not None:
+            added = added.where(self.base.partition_label().isin(*partitions))
+        return delete_insert(base, added, self.keys, replacing=changes, nulls_match=self.nulls_match)
+
+    def write(self, warehouse: Warehouse, rows: DataFrame) -> list[Draft]:
+        """Draft a table that holds exactly `rows`."""
+        log = warehouse.published(self.changes)
+        return [warehouse.write(self.base, rows), *([replace(log, folders={})] if log else [])]
+
+    def merge(self, warehouse: Warehouse, rows: DataFrame, removing: DataFrame | None = None) -> list[Draft]:
+        """Draft the table without the keys that occur in `rows` or `removing`, and with all of `rows`."""
+        if self.base not in warehouse:
+            return self.write(warehouse, rows)
+        entries = rows.select(*warehouse.published(self.base).schema.names).withColumn(_IS_REMOVAL, F.lit(False))
+        if removing is not None:
+            removals = removing.select(*self.keys).distinct().withColumn(_IS_REMOVAL, F.lit(True))
+            entries = entries.unionByName(removals, allowMissingColumns=True)
+        log = warehouse.append(self.changes, entries.withColumn(_MERGE, F.lit(warehouse.release_number).cast("long")))
+        pending = estimated_bytes(warehouse.read(log))
+        if pending > FOLD_FROM_BYTES and pending > FOLD_FROM_SHARE * estimated_bytes(warehouse.read(self.base)):
+            return self.write(warehouse, self.read(warehouse, log))
+        return [log]
+
+    def fold(self, warehouse: Warehouse) -> None:
+        """Rewrite the base with the changes in it, which spares readers the join."""
+        if (log := warehouse.published(self.changes)) and log.folders:
+            warehouse.publish(*self.write(warehouse, self.read(warehouse)))

@@ -17,15 +17,21 @@ TINY_TABLE_BYTES = 64 * 1024
 FEWEST_SALTS = 128
 # Each salted key's table rows are copied once per salt. Lighter keys are left to Spark's adaptive skew join.
 MOST_SALTED_KEYS = 500
+# Up to this many wanted values are named in a scan's filter; of more, it gets only the least and the greatest.
+MOST_LISTED_VALUES = 200
 
 _SALT = "_salt"
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """A table's size, judged by the files it is made from."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast threshold, judged by the files it is made from."""
+    """Whether a table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= max(threshold, TINY_TABLE_BYTES)
+    return estimated_bytes(table) <= max(threshold, TINY_TABLE_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -33,6 +39,18 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def may_match(wanted: DataFrame, key: str) -> Column:
+    """A filter that passes at least the rows whose non-null `key` occurs in `wanted`, a small stored frame.
+
+    Unlike a join it reaches the scan, which can then skip most of a table that is ordered by that key.
+    """
+    values = wanted.select(key).dropna()
+    listed = [row[0] for row in values.distinct().orderBy(key).take(MOST_LISTED_VALUES + 1)]
+    if len(listed) <= MOST_LISTED_VALUES:
+        return F.col(key).isin(listed)
+    return F.col(key).between(listed[0], values.agg(F.max(key)).first()[0])
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,

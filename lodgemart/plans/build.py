@@ -16,22 +16,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.functions.dates import DayRange
+from lodgemart.functions.dates import ALL_DAYS, DayRange
 from lodgemart.models import catalog
-from lodgemart.models.bookings import OCCUPANCY_WINDOW, enrich_bookings, find_occupied_nights
+from lodgemart.models.bookings import clipped_stays, enrich_bookings, find_occupied_nights
 from lodgemart.models.dimensions import CALENDAR, channel_dimension, date_dimension, guest_dimension, property_dimension
 from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
-from lodgemart.operators.incremental import LOOKBACK, lookback, merge_into
+from lodgemart.operators.incremental import LOOKBACK, lookback
 from lodgemart.operators.joins import measured
 from lodgemart.plans.repair import Sifted, sift_bookings, sift_by_key, sift_channels
 from lodgemart.plans.results import BuildFailed, BuildResult, Outcome
 from lodgemart.plans.snapshots import PROPERTY_SNAPSHOT
-from lodgemart.quality.checks import audit
+from lodgemart.quality.checks import Auditor
 from lodgemart.quality.suite import BOOKING_FACT_KEY, SUITE
 from lodgemart.session import JobPool
 from lodgemart.sources.landing import loaded_fee_rates
 from lodgemart.sources.quarantine import quarantine
+from lodgemart.sources.scratch import scratch_scope
 from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
@@ -65,16 +66,20 @@ class BuildOptions:
 
     A stored booking fact takes only the bookings stamped within `lookback` of its newest one, unless
     `full_refresh` reloads it. `only` narrows the build to some relations and all they are made from.
-    `layout` applies whenever a fact is written whole.
+    Occupancy is kept for the whole `calendar`, unless an `occupancy_window` stops mistyped years from
+    stretching the daily fact.
     """
 
     policy: Policy = Policy.STRICT
     full_refresh: bool = False
     lookback: timedelta = LOOKBACK
-    occupancy_window: DayRange = OCCUPANCY_WINDOW
+    occupancy_window: DayRange = ALL_DAYS
     calendar: DayRange = CALENDAR
     only: Collection[str] = ()
-    layout: catalog.FactLayout = catalog.FactLayout()
+
+    @property
+    def occupancy_days(self) -> DayRange:
+        return self.occupancy_window & self.calendar
 
 
 def build(
@@ -90,7 +95,7 @@ def build(
 
 def build_from(sources: Sources, warehouse: Warehouse, options: BuildOptions = BuildOptions()) -> BuildResult:
     """Build or update a warehouse, and raise `BuildFailed` if any check fails."""
-    with JobPool(warehouse.spark) as pool:
+    with scratch_scope(warehouse.spark), JobPool(warehouse.spark) as pool:
         result = _Build(sources, warehouse, options, pool).run()
     if result.failed_checks:
         raise BuildFailed(result)
@@ -114,25 +119,28 @@ class _Build:
         self.warehouse = warehouse
         self.options = options
         self.pool = pool
-        self.is_incremental = catalog.FCT_BOOKINGS in warehouse and not options.full_refresh
+        self.is_incremental = catalog.FCT_BOOKINGS.base in warehouse and not options.full_refresh
         self.relations: dict[str, DataFrame] = {}
-        self.marts: list[Draft] = []
+        self.auditor = Auditor(self.relations)
+        self.marts: dict[str, list[Draft]] = {}
+        self.repairs: list[Draft] = []
         self.quarantines: list[Future[Draft]] = []
+        self.clipped: Future[int] | None = None
 
     def run(self) -> BuildResult:
         pending: dict[str, Future[Outcome]] = {}
         for step in _with_ancestors(self._steps(), self.options.only):
             pending[step.name] = self.pool.submit(self._make_and_check, step, [pending[p] for p in step.parents])
         outcomes = {name: outcome.result() for name, outcome in pending.items() if name != _CHANGES}
-        sound = [draft for draft in self.marts if outcomes[draft.table.name].status == "passed"]
-        self.warehouse.publish(*sound, *(written.result() for written in self.quarantines))
-        return BuildResult(self.warehouse.spark, outcomes)
+        sound = [draft for name, drafts in self.marts.items() if outcomes[name].status == "passed" for draft in drafts]
+        self.warehouse.publish(*sound, *self.repairs, *(written.result() for written in self.quarantines))
+        return BuildResult(self.warehouse.spark, outcomes, self.clipped and self.clipped.result())
 
     def _steps(self) -> list[_Step]:
         """Every relation, parents first."""
         sources, options = self.sources, self.options
         source, view, mart = self._source, self._view, self._mart
-        nights_in_window = partial(find_occupied_nights, window=options.occupancy_window)
+        nights_in_window = partial(find_occupied_nights, window=options.occupancy_days)
         return [
             source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
             source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
@@ -152,7 +160,7 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            mart(options.layout.occupancy, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
+            mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
         ]
 
     def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
@@ -160,10 +168,18 @@ class _Build:
             return Outcome()
         rows = self.relations[step.name] = step.make(*(parent.result().rows for parent in parents))
         checks = [check for check in CHECKS[self.options.policy] if check.relation == step.name]
-        return Outcome(rows, audit(self.relations.copy(), checks).where("NOT passed").collect() if checks else ())
+        return Outcome(rows, [finding for finding in self.auditor.run(checks) if not finding.passed])
+
+    def _source(self, name: str, raw: DataFrame, sift: Callable[..., Sifted]) -> _Step:
+        if self.options.policy is not Policy.REPAIR:
+            return _Step(name, lambda: raw)
+        return _Step(name, lambda: self._accept(name, sift(raw, store=partial(self._keep_repair, name))))
 
-    def _source(self, name: str, raw: DataFrame, sift: Callable[[DataFrame], Sifted]) -> _Step:
-        return _Step(name, lambda: self._accept(name, sift(raw)) if self.options.policy is Policy.REPAIR else raw)
+    def _keep_repair(self, name: str, collapsed: DataFrame) -> DataFrame:
+        """The views read the collapsed rows after the build too, so these belong in the warehouse."""
+        draft = self.warehouse.write(Table("repairs", name), collapsed)
+        self.repairs.append(draft)
+        return self.warehouse.read(draft)
 
     def _view(self, name: str, model: Callable[..., DataFrame], *parents: str) -> _Step:
         return _Step(name, lambda *inputs: catalog.as_view(model(*inputs), name), parents)
@@ -176,7 +192,7 @@ class _Build:
         return sifted.accepted
 
     def _hold(self, draft: Draft) -> DataFrame:
-        self.marts.append(draft)
+        self.marts[draft.table.name] = [draft]
         return self.warehouse.read(draft)
 
     def _snapshot_listings(self, _checked_latest: DataFrame) -> DataFrame:
@@ -187,21 +203,24 @@ class _Build:
         """Select on the raw rows, where the lookback reaches the scan and copies can be told from conflicts."""
         raw = self.relations["raw_bookings"]
         if self.is_incremental:
-            raw = lookback(raw, self.warehouse.read(catalog.FCT_BOOKINGS), "updated_at", self.options.lookback)
+            stored = catalog.FCT_BOOKINGS.read(self.warehouse)
+            raw = measured(lookback(raw, stored, "updated_at", self.options.lookback))
         if self.options.policy is Policy.KEYED:
-            return self._accept(catalog.FCT_BOOKINGS.name, sift_by_key(raw, "booking_id"))
-        return measured(raw) if self.is_incremental else raw
+            return self._accept("fct_bookings", sift_by_key(raw, "booking_id"))
+        return raw
 
     def _load_bookings(self, raw: DataFrame, *dimensions: DataFrame) -> DataFrame:
-        rows = booking_fact(enrich_bookings(stage_bookings(raw), self.sources.fee_rates), Dimensions(*dimensions))
-        if self.is_incremental:
-            return self._hold(merge_into(self.warehouse, catalog.FCT_BOOKINGS, rows, ["booking_id"], replacing=raw))
-        return self._hold(self.warehouse.write(self.options.layout.bookings, rows))
+        staged, fact = stage_bookings(raw), catalog.FCT_BOOKINGS
+        rows = booking_fact(enrich_bookings(staged, self.sources.fee_rates), Dimensions(*dimensions), staged)
+        load = fact.merge if self.is_incremental else fact.write
+        drafts = self.marts["fct_bookings"] = load(self.warehouse, rows)
+        return fact.read(self.warehouse, *drafts)
 
     def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
         """Start from the stays, whose ends give the operating days without expanding the nights twice."""
         bookings = self.relations["stg_bookings"]
-        return occupancy_fact(bookings, dim_property, self.options.occupancy_window, self.options.calendar)
+        self.clipped = self.pool.submit(clipped_stays(bookings, self.options.occupancy_days).count)
+        return occupancy_fact(bookings, dim_property, self.options.occupancy_days, self.options.calendar)
 
 
 def _with_ancestors(steps: Sequence[_Step], names: Collection[str]) -> list[_Step]:

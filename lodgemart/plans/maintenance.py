@@ -7,21 +7,28 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.dates import DayRange
+from lodgemart.functions.dates import DayRange, month_of
 from lodgemart.functions.money import MONEY_TOTAL, or_zero
-from lodgemart.models.bookings import OCCUPANCY_WINDOW, find_occupied_nights
+from lodgemart.models.bookings import nights_of, occupied_spans
 from lodgemart.models.catalog import FCT_BOOKINGS, stored_dimensions
+from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.facts import with_dimension_keys
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.compare import diff_by_key, differing_fields
-from lodgemart.operators.dedupe import DISPUTED, collapse_copies
-from lodgemart.operators.incremental import merge_into
+from lodgemart.operators.dedupe import KeyedRows
+from lodgemart.operators.incremental import KeyedTable, delete_insert
+from lodgemart.operators.joins import lookup_join
 from lodgemart.plans.build import BuildOptions, Policy, build_from
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, scratch_scope
 from lodgemart.sources.tables import Sources
 from lodgemart.sources.warehouse import Table, Warehouse
 
-STORED_NIGHTS = Table("calendar", "occupied_nights", partition_by="trunc(occupied_date, 'quarter')")
+STORED_SPANS = KeyedTable(Table("calendar", "stay_spans"), ("property_id", "first_day", "last_day"), nulls_match=True)
+STORED_NIGHTS = KeyedTable(
+    Table("calendar", "occupied_nights", partition_by="trunc(occupied_date, 'quarter')", rebalance=False),
+    ("property_id", "occupied_date"),
+    nulls_match=True,
+)
 
 
 def refresh_booking_fact(sources: Sources, warehouse: Warehouse, options: BuildOptions) -> DataFrame:
@@ -32,9 +39,9 @@ def refresh_booking_fact(sources: Sources, warehouse: Warehouse, options: BuildO
     """
     if options.policy is Policy.AS_IS:
         raise ValueError("drift is listed per booking id, which the as-is policy doesn't keep unique")
-    before = warehouse.read(FCT_BOOKINGS)
+    before = FCT_BOOKINGS.read(warehouse)
     build_from(sources, warehouse, replace(options, full_refresh=True))
-    differences = diff_by_key(before, warehouse.read(FCT_BOOKINGS), ["booking_id"])
+    differences = diff_by_key(before, FCT_BOOKINGS.read(warehouse), ["booking_id"])
     drift = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "removed").otherwise("changed")
     compared = sorted(set(before.columns) - {"booking_id"})
     return differences.select(
@@ -52,15 +59,15 @@ def rekey_booking_fact(warehouse: Warehouse, raw_bookings: DataFrame) -> DataFra
     before the stay. The fact has no natural keys, so they come from `raw_bookings`. A booking that has
     been stamped anew since it was loaded is left to the next merge.
     """
-    undisputed = collapse_copies(raw_bookings, ["booking_id"]).where(~F.col(DISPUTED))
-    keyed = with_dimension_keys(stage_bookings(undisputed), stored_dimensions(warehouse), stage_bookings(raw_bookings))
-    keys = F.struct("property_key", "guest_key")
-    fresh = keyed.select("booking_id", F.col("updated_at").alias("_stamp"), keys.alias("new"))
-    stored = warehouse.read(FCT_BOOKINGS)
-    paired = stored.withColumn("old", keys).join(fresh, "booking_id")
-    stale = materialize(paired.where("updated_at <=> _stamp AND NOT old <=> new"))
+    stored, keys = FCT_BOOKINGS.read(warehouse), F.struct("property_key", "guest_key")
+    with scratch_scope(warehouse.spark) as keep:
+        undisputed = stage_bookings(KeyedRows.of(raw_bookings, ["booking_id"]).accepted())
+        keyed = with_dimension_keys(undisputed, stored_dimensions(warehouse), stage_bookings(raw_bookings))
+        fresh = keyed.select("booking_id", F.col("updated_at").alias("_stamp"), keys.alias("new"))
+        paired = stored.withColumn("old", keys).join(fresh, "booking_id")
+        stale = keep(paired.where("updated_at <=> _stamp AND NOT old <=> new"))
     repaired = stale.withColumns({"property_key": F.col("new.property_key"), "guest_key": F.col("new.guest_key")})
-    warehouse.publish(merge_into(warehouse, FCT_BOOKINGS, repaired.select(*stored.columns), ["booking_id"]))
+    warehouse.publish(*FCT_BOOKINGS.merge(warehouse, repaired))
     return stale.selectExpr(
         "booking_id",
         "old.property_key AS old_property_key",
@@ -70,23 +77,41 @@ def rekey_booking_fact(warehouse: Warehouse, raw_bookings: DataFrame) -> DataFra
     )
 
 
-def store_nights(warehouse: Warehouse, bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> None:
-    """Store the occupied nights of staged bookings, for `refresh_nights` to keep current."""
-    warehouse.publish(warehouse.write(STORED_NIGHTS, find_occupied_nights(bookings, window)))
+def store_nights(warehouse: Warehouse, bookings: DataFrame, window: DayRange = CALENDAR) -> None:
+    """Store the occupied nights of staged bookings and the spans behind them, for `refresh_nights` to keep current."""
+    spans = STORED_SPANS.write(warehouse, _monthly_spans(bookings, window))
+    warehouse.publish(*spans, *STORED_NIGHTS.write(warehouse, nights_of(STORED_SPANS.read(warehouse, *spans))))
 
 
-def refresh_nights(warehouse: Warehouse, bookings: DataFrame, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
+def refresh_nights(warehouse: Warehouse, bookings: DataFrame, window: DayRange = CALENDAR) -> DataFrame:
     """Bring the stored nights in line with staged bookings, and list the nights taken, freed or reassigned.
 
-    Nights are compared rather than stamps, so silent edits and deletions count too.
+    Spans are compared rather than stamps, so silent edits and deletions count too. Only the property-months in
+    which they differ are expanded into nights, and only the nights that differ are written.
     """
-    night = ["property_id", "occupied_date"]
-    changes = materialize(diff_by_key(warehouse.read(STORED_NIGHTS), find_occupied_nights(bookings, window), night))
-    held = changes.where("new IS NOT NULL").select(*night, "new.*")
-    warehouse.publish(merge_into(warehouse, STORED_NIGHTS, held, night, replacing=changes, nulls_match=True))
+    span, night, cell = STORED_SPANS.keys, STORED_NIGHTS.keys, ["property_id", "month"]
+    with scratch_scope(warehouse.spark) as keep:
+        stored = STORED_SPANS.read(warehouse)
+        moved = materialize(diff_by_key(stored, _monthly_spans(bookings, window), span))
+        cells = moved.select("property_id", month_of("first_day").alias("month")).distinct()
+        before = materialize(lookup_join(stored, cells, cell, "left_semi", nulls_match=True))
+        after = delete_insert(before, _new_rows(moved), span, replacing=moved, nulls_match=True)
+        changes = keep(diff_by_key(nights_of(before), nights_of(after), night))
+        warehouse.publish(
+            *STORED_SPANS.merge(warehouse, _new_rows(moved), removing=moved.where("new IS NULL")),
+            *STORED_NIGHTS.merge(warehouse, _new_rows(changes), removing=changes.where("new IS NULL")),
+        )
     return changes.selectExpr(
         *night,
         "CASE WHEN old IS NULL THEN 'taken' WHEN new IS NULL THEN 'freed' ELSE 'reassigned' END AS change_kind",
         "old.booking_id AS old_booking_id",
         "new.booking_id AS new_booking_id",
     )
+
+
+def _monthly_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
+    return occupied_spans(bookings, window).withColumn("month", month_of("first_day"))
+
+
+def _new_rows(differences: DataFrame) -> DataFrame:
+    return differences.where("new IS NOT NULL").select("*", "new.*").drop("old", "new")

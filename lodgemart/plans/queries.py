@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.models.bookings import OCCUPANCY_WINDOW
 from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.listings import validity_as_text
 from lodgemart.models.staging import stage_bookings
@@ -27,7 +28,9 @@ TODAY_COPIED_AT = datetime(2026, 7, 1, 6)
 
 _FACTS = ("fct_bookings", "fct_occupancy_daily")
 _MODELS = ("property_snapshot", "bookings_enriched", "occupied_nights", *DIMENSIONS, *_FACTS)
-_KEYED = BuildOptions(Policy.KEYED)
+FULL_REPAIR = BuildOptions(Policy.REPAIR, full_refresh=True, occupancy_window=OCCUPANCY_WINDOW)
+_STRICT = BuildOptions(occupancy_window=OCCUPANCY_WINDOW)
+_KEYED = BuildOptions(Policy.KEYED, occupancy_window=OCCUPANCY_WINDOW)
 _KEYED_FACT = BuildOptions(Policy.KEYED, only=("fct_bookings",))
 
 
@@ -40,14 +43,13 @@ def _after_two_builds(spark: SparkSession, folder: str, options: BuildOptions) -
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of a full, checked build that quarantines its dirty rows."""
-    result = build(spark, folder, scratch_folder(spark, "warehouse"), BuildOptions(Policy.REPAIR, full_refresh=True))
-    return result.control_totals(_MODELS)
+    return build(spark, folder, scratch_folder(spark, "warehouse"), FULL_REPAIR).control_totals(_MODELS)
 
 
 def warehouse_build_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which relations pass, fail or are skipped when a strict build meets the sources as they are."""
     try:
-        return build(spark, folder, scratch_folder(spark, "warehouse")).report()
+        return build(spark, folder, scratch_folder(spark, "warehouse"), _STRICT).report()
     except BuildFailed as failure:
         return failure.result.report()
 
@@ -67,7 +69,7 @@ def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_build(spark: SparkSession, folder: str) -> DataFrame:
     """The booking fact after a first build on the prior sources and an incremental one on today's."""
-    return _after_two_builds(spark, folder, _KEYED).read(FCT_BOOKINGS)
+    return FCT_BOOKINGS.read(_after_two_builds(spark, folder, _KEYED))
 
 
 def incremental_build_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,7 @@ def incremental_build_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_delete_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The booking fact after two loads that reject nothing, the second a delete and insert of its slice."""
-    return _after_two_builds(spark, folder, BuildOptions(Policy.AS_IS, only=("fct_bookings",))).read(FCT_BOOKINGS)
+    return FCT_BOOKINGS.read(_after_two_builds(spark, folder, BuildOptions(Policy.AS_IS, only=("fct_bookings",))))
 
 
 def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +102,8 @@ def rekey_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
 def occupancy_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The nights that change when those of the prior bookings are brought up to today's."""
     warehouse = Warehouse.in_scratch(spark)
-    store_nights(warehouse, stage_bookings(read_source(spark, folder, "prior_bookings")))
-    return refresh_nights(warehouse, stage_bookings(read_source(spark, folder, "raw_bookings")))
+    store_nights(warehouse, stage_bookings(read_source(spark, folder, "prior_bookings")), OCCUPANCY_WINDOW)
+    return refresh_nights(warehouse, stage_bookings(read_source(spark, folder, "raw_bookings")), OCCUPANCY_WINDOW)
 
 
 def property_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ class FailingWarehouse(Warehouse):
 
     def append(self, table: Table, rows: DataFrame, dropping: Collection[str] = ()) -> Draft:
         draft = super().append(table, rows, dropping)
-        if table == FCT_BOOKINGS:
+        if table == FCT_BOOKINGS.changes:
             raise Interrupted(f"stopped while merging into {table.path}")
         return draft
 
@@ -47,7 +47,7 @@ def restart_drill(spark: SparkSession, root: str, first: Sources, second: Source
 
 
 def _as_readers_see_it(stage: str, warehouse: Warehouse) -> DataFrame:
-    fact = warehouse.read(FCT_BOOKINGS).select(
+    fact = FCT_BOOKINGS.read(warehouse).select(
         F.lit(stage).alias("stage"),
         F.count("*").alias("fact_rows"),
         total("net_revenue").alias("net_revenue"),

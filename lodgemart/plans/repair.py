@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from lodgemart.models.bookings import with_measures
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.dedupe import REASON, KeyedRows
 from lodgemart.quality.suite import broken_booking_rules
+from lodgemart.sources.scratch import materialize
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 class Sifted(NamedTuple):
@@ -22,15 +26,15 @@ class Sifted(NamedTuple):
     rejected: DataFrame
 
 
-def sift_by_key(raw: DataFrame, key: str) -> Sifted:
+def sift_by_key(raw: DataFrame, key: str, store: Store = materialize) -> Sifted:
     """Keep identical rows once, and reject rows whose key is null or still repeated."""
-    keyed = KeyedRows.of(raw, [key])
+    keyed = KeyedRows.of(raw, [key], store)
     return Sifted(keyed.accepted(), keyed.rejected())
 
 
-def sift_channels(raw: DataFrame) -> Sifted:
+def sift_channels(raw: DataFrame, store: Store = materialize) -> Sifted:
     """Sift channels by their code in lower case, which is what bookings refer to."""
-    sifted = sift_by_key(raw.withColumn("_code", lower_case("channel_code")), "_code")
+    sifted = sift_by_key(raw.withColumn("_code", lower_case("channel_code")), "_code", store)
     return Sifted(*(rows.drop("_code") for rows in sifted))
 
 
@@ -40,9 +44,9 @@ def with_broken_rules(raw: DataFrame, fee_rates: DataFrame) -> DataFrame:
     return measured.select("_raw.*", broken_booking_rules().alias(REASON))
 
 
-def sift_bookings(raw: DataFrame, fee_rates: DataFrame) -> Sifted:
+def sift_bookings(raw: DataFrame, fee_rates: DataFrame, store: Store = materialize) -> Sifted:
     """Sift bookings by id, and then reject those that break a booking rule."""
-    by_key = sift_by_key(raw, "booking_id")
+    by_key = sift_by_key(raw, "booking_id", store)
     judged = with_broken_rules(by_key.accepted, fee_rates)
     is_sound = F.col(REASON) == ""
     return Sifted(judged.where(is_sound).drop(REASON), by_key.rejected.unionByName(judged.where(~is_sound)))

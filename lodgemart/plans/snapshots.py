@@ -14,11 +14,14 @@ from lodgemart.functions.columns import lower_case
 from lodgemart.functions.dates import instant, instant_sql
 from lodgemart.models.listings import LISTINGS
 from lodgemart.models.staging import stage_properties
-from lodgemart.operators.dedupe import KeyedRows
-from lodgemart.operators.history import CAPTURED_AT, Tracking, capture_passes, replay_captures
+from lodgemart.operators.dedupe import DISPUTED, KeyedRows
+from lodgemart.operators.history import CAPTURED_AT, Tracking, apply_captures, capture_passes, replay_captures
 from lodgemart.operators.incremental import high_water_mark
+from lodgemart.operators.joins import lookup_join
 from lodgemart.session import run_together
-from lodgemart.sources.quarantine import quarantine
+from lodgemart.sources.quarantine import quarantine, quarantine_table
+from lodgemart.sources.scratch import materialize, scratch_scope
+from lodgemart.sources.tables import as_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 _OPEN = "open"
@@ -54,24 +57,27 @@ class Snapshot:
     def take(self, warehouse: Warehouse, source: DataFrame, captured_at: datetime) -> DataFrame:
         """Record the source as it was at `captured_at`, and return the history.
 
-        Taking the last capture again changes nothing; an older one raises `StaleCapture`.
+        Taking the last capture again only runs `complete`; an older one raises `StaleCapture`.
         """
+        capture = as_capture(source, captured_at)
         if self._is_news(warehouse, captured_at):
-            capture = source.withColumn(CAPTURED_AT, instant(captured_at))
             warehouse.publish(*self._drafts(warehouse, capture, [[captured_at]], captured_at))
+        else:
+            self.complete(warehouse, capture)
         return warehouse.read(self.table)
 
     def catch_up(self, warehouse: Warehouse, captures: DataFrame) -> DataFrame:
-        """Record those of several captures that are newer than the history, and return the history.
+        """Of several captures, `complete` the last one recorded and record the newer ones. Returns the history.
 
         It raises `StaleCapture` if even the newest is older than the history.
         """
+        self.complete(warehouse, captures)
         if drafts := self.draft_catch_up(warehouse, captures):
             warehouse.publish(*drafts)
         return warehouse.read(self.table)
 
     def draft_catch_up(self, warehouse: Warehouse, captures: DataFrame) -> list[Draft]:
-        """What `catch_up` would publish: the history and its quarantine, or nothing."""
+        """The history and its quarantine with the newer captures in them, or nothing if there are none."""
         last = self.last_capture(warehouse)
         newest = high_water_mark(captures, CAPTURED_AT)
         if last is not None:
@@ -80,6 +86,52 @@ class Snapshot:
             captures = captures.where(F.col(CAPTURED_AT) > instant(last))
         return self._drafts(warehouse, captures, capture_passes(captures), newest)
 
+    def complete(self, warehouse: Warehouse, captures: DataFrame) -> None:
+        """Take in the rows of the last recorded capture that weren't there when it was recorded.
+
+        A key that seemed to be missing from it gets the history that the whole capture would have given it,
+        without the false tombstone. Late rows that contradict what was recorded go to the quarantine
+        `<name>_late`. Rows that say nothing new change nothing, so this can be repeated.
+        """
+        last, key = self.last_capture(warehouse), [self.tracking.key]
+        if last is None:
+            return
+        with scratch_scope(warehouse.spark):
+            live = warehouse.read(self.table, [_OPEN]).where(~F.col(self.tracking.is_deleted))
+            late = materialize(self._unrecorded(warehouse, captures.where(F.col(CAPTURED_AT) == instant(last)), live))
+            if late.isEmpty():
+                return
+            seen = live.select(key).union(self._rejected_last(warehouse).select(key)).distinct()
+            missed = KeyedRows.of(lookup_join(late, seen, key, "left_anti"), key).accepted()
+            contradicting = lookup_join(late, missed.select(key), key, "left_anti").distinct()
+            warehouse.publish(
+                self._with_missed(warehouse, missed, last), quarantine(warehouse, f"{self.name}_late", contradicting)
+            )
+
+    def _rejected_last(self, warehouse: Warehouse) -> DataFrame:
+        rejected = warehouse.read(quarantine_table(self.name))
+        return rejected.where(F.col(CAPTURED_AT) == instant(self.last_capture(warehouse)))
+
+    def _unrecorded(self, warehouse: Warehouse, rows: DataFrame, live: DataFrame) -> DataFrame:
+        """The raw rows that neither agree with a live version nor have been rejected before."""
+        state = [self.tracking.key, *self.tracking.checked]
+        staged = self.stage(rows.withColumn("_raw", F.struct("*")))
+        differing = lookup_join(staged, live.select(state), state, "left_anti", nulls_match=True).select("_raw.*")
+        rejected = self._rejected_last(warehouse).select(rows.columns)
+        return lookup_join(differing, rejected, rows.columns, "left_anti", nulls_match=True, keys_from=rows)
+
+    def _with_missed(self, warehouse: Warehouse, missed: DataFrame, last: datetime) -> Draft:
+        """Take the last capture back for the missed keys, and apply it to them anew."""
+        tracking, key = self.tracking, [self.tracking.key]
+        touched = [_OPEN, last.date().replace(day=1).isoformat()]
+        recent = warehouse.read(self.table, touched)
+        theirs, others = (lookup_join(recent, missed.select(key), key, how) for how in ("left_semi", "left_anti"))
+        end = F.col(tracking.valid_to)
+        reopened = F.when(end == instant(last), instant(tracking.open_end)).otherwise(end)
+        before = theirs.where(F.col(tracking.valid_from) < instant(last)).withColumn(tracking.valid_to, reopened)
+        versions = apply_captures(before, self.stage(missed.withColumn(DISPUTED, F.lit(False))), [last], tracking)
+        return replace(warehouse.append(self.table, others.unionByName(versions), dropping=touched), as_of=last)
+
     def _is_news(self, warehouse: Warehouse, captured_at: datetime) -> bool:
         last = self.last_capture(warehouse)
         if last is not None and captured_at < last:
@@ -89,14 +141,15 @@ class Snapshot:
     def _drafts(
         self, warehouse: Warehouse, captures: DataFrame, passes: Iterable[list[datetime]], newest: datetime | None
     ) -> list[Draft]:
-        keyed = KeyedRows.of(captures, [self.tracking.key, CAPTURED_AT])
         open_versions = warehouse.read(self.table, [_OPEN]) if self.table in warehouse else None
-        versions = replay_captures(open_versions, self.stage(keyed.collapsed), passes, self.tracking)
-        writes = [
-            partial(warehouse.append, self.table, versions, dropping=[_OPEN]),
-            partial(quarantine, warehouse, self.name, keyed.rejected()),
-        ]
-        history, rejected = run_together(warehouse.spark, writes)
+        with scratch_scope(warehouse.spark):
+            keyed = KeyedRows.of(captures, [self.tracking.key, CAPTURED_AT])
+            versions = replay_captures(open_versions, self.stage(keyed.collapsed), passes, self.tracking)
+            writes = [
+                partial(warehouse.append, self.table, versions, dropping=[_OPEN]),
+                partial(quarantine, warehouse, self.name, keyed.rejected()),
+            ]
+            history, rejected = run_together(warehouse.spark, writes)
         return [replace(history, as_of=newest), rejected]
 
 

@@ -1,19 +1,28 @@
-"""Kinds of data check, and an audit that runs any number of them in one scan of each relation."""
+"""Kinds of data check, and an audit that runs any number of them side by side."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lodgemart.operators.dedupe import recurring_keys
 from lodgemart.operators.joins import lookup_join
+from lodgemart.session import JobPool, run_together
+from lodgemart.sources.scratch import temporarily_stored
 
 Relations = Mapping[str, DataFrame]
 
+_Finding = Row("relation", "column_name", "check_name", "failures", "passed")
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -27,9 +36,13 @@ class Check(ABC):
         """What breaks the rule; no rows means that it holds. An audit counts exactly these rows."""
 
     def suspect(self) -> Column:
-        """For an audit: the value by which to tally a row, or null if the row is surely fine."""
+        """A value for each row that may break the rule, and null for those that are surely fine."""
         return F.col(self.column)
 
+
+class Tallied(Check):
+    """A check that is decided for each distinct suspect value."""
+
     @abstractmethod
     def failures(self, rows: Column, in_parent: Column) -> Column:
         """For an audit: the failures of a suspect value, given its rows and whether a parent holds it."""
@@ -48,8 +61,9 @@ class RowRule(Check):
     def suspect(self) -> Column:
         return F.when(F.expr(self.broken_when), "")
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        return rows
+    def summary(self) -> Column:
+        """Aggregate: the number of failures."""
+        return F.count_if(F.expr(self.broken_when))
 
 
 def not_null(relation: str, column: str) -> RowRule:
@@ -59,20 +73,23 @@ def not_null(relation: str, column: str) -> RowRule:
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """No value may occur twice."""
+    """No value may occur twice. `is_long` marks a key whose hash is much cheaper to shuffle than itself."""
 
+    is_long: bool = False
     name = "unique"
 
     def violations(self, relations: Relations) -> DataFrame:
         filled = relations[self.relation].where(F.col(self.column).isNotNull())
         return _value_counts(filled, self.column).where("row_count > 1")
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        return F.when(rows > 1, 1)
+    def summary(self) -> Column:
+        """Aggregate: a checksum of all values, in any order, from two 64-bit hashes of each."""
+        text = F.col(self.column).cast("string")
+        return F.struct(F.count(text), *(F.sum(F.xxhash64(F.lit(n), text).cast("decimal(28,0)")) for n in (1, 2)))
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(Tallied):
     """Only the given values may occur."""
 
     values: Sequence[str]
@@ -90,7 +107,7 @@ class AcceptedValues(Check):
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(Tallied):
     """Every value must occur in a column of the parent relation that has the same type."""
 
     parent: str
@@ -110,49 +127,80 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def audit(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `relation`, `column_name`, `check_name`, `failures` and `passed`.
+class Auditor:
+    """Runs checks and shuffles as little as exact counts allow. It may be asked from several threads.
 
-    All checks share one aggregation by check and value. It combines before the shuffle, so a hot value
-    is harmless, and it meets foreign keys with their parents' keys without a join.
+    Row rules are counted in one scan. Values and foreign keys share one aggregation, which combines before the
+    shuffle and meets keys with their parents' without a join. A key that passes row for row through several
+    relations is tallied only once: the scan also takes its checksum, which shows that it is the same.
     """
-    spark = relations[checks[0].relation].sparkSession
-    entries = {name: _entries(name, checks) for name in relations}
-    scans = (relations[name].select(F.inline(F.array(*listed))) for name, listed in entries.items() if listed)
-    tallies = (
-        reduce(DataFrame.union, scans)
-        .where("value IS NOT NULL")
-        .groupBy("number", "value")
-        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
-    )
-    number = F.col("number")
-    rows = F.col("rows")
-    in_parent = F.col("in_parent")
-    by_check = F.coalesce(*(F.when(number == n, check.failures(rows, in_parent)) for n, check in enumerate(checks)))
-    # A row of zero for every check keeps those that found nothing in the report.
-    none_yet = spark.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
-    counted = tallies.select(number, by_check.alias("failures")).union(none_yet)
-    totals = counted.groupBy(number).agg(F.sum("failures").alias("failures"))
-    return totals.select(
-        F.lit([check.relation for check in checks])[number].alias("relation"),
-        F.lit([check.column for check in checks])[number].alias("column_name"),
-        F.lit([check.name for check in checks])[number].alias("check_name"),
-        "failures",
-        (F.col("failures") == 0).alias("passed"),
-    )
-
-
-def _entries(relation: str, checks: Sequence[Check]) -> list[Column]:
-    """What each row of a relation adds to the tallies: its suspect values, and its keys as a parent."""
-
-    def entry(number: int, value: Column, is_parent: bool) -> Column:
-        fields = {"number": F.lit(number), "value": value.cast("string"), "is_parent": F.lit(is_parent)}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-    entries = []
-    for number, check in enumerate(checks):
-        if check.relation == relation:
-            entries.append(entry(number, check.suspect(), is_parent=False))
-        if isinstance(check, Relationship) and check.parent == relation:
-            entries.append(entry(number, F.col(check.parent_column), is_parent=True))
-    return entries
+
+    def __init__(self, relations: Relations) -> None:
+        self._relations = relations
+        self._repeats: dict[Row, Future[int]] = {}
+        self._lock = Lock()
+
+    def run(self, checks: Sequence[Check]) -> list[Row]:
+        """One row per check: `relation`, `column_name`, `check_name`, `failures` and `passed`."""
+        jobs = []
+        for name in dict.fromkeys(check.relation for check in checks):
+            by_way = defaultdict(list)
+            for check in (check for check in checks if check.relation == name):
+                by_way[self._way_to_count(check)].append(check)
+            jobs += [partial(count, self._relations[name], alike) for count, alike in by_way.items()]
+        counts = run_together(self._relations[checks[0].relation].sparkSession, jobs) if checks else []
+        failures = ChainMap(*counts)
+        return [_Finding(c.relation, c.column, c.name, failures[c], not failures[c]) for c in checks]
+
+    def _way_to_count(self, check: Check) -> Callable[[DataFrame, list], dict[Check, int]]:
+        if isinstance(check, Tallied):
+            return self._tally
+        return self._confirm_hashes if isinstance(check, Unique) and check.is_long else self._scan
+
+    def _scan(self, rows: DataFrame, checks: list[RowRule | Unique]) -> dict[Check, int]:
+        summaries = dict(zip(checks, rows.agg(*(check.summary() for check in checks)).first()))
+        keys = [check for check in checks if isinstance(check, Unique)]
+        with JobPool(rows.sparkSession) as pool, self._lock:
+            for key in keys:
+                if summaries[key] not in self._repeats:
+                    self._repeats[summaries[key]] = pool.submit(key.violations(self._relations).count)
+        return summaries | {key: self._repeats[summaries[key]].result() for key in keys}
+
+    def _confirm_hashes(self, rows: DataFrame, checks: list[Unique]) -> dict[Check, int]:
+        """Shuffle eight bytes per key, and then compare only the keys whose hash recurs."""
+
+        def repeats(check: Unique) -> int:
+            hashed = rows.select(check.column, F.xxhash64(check.column).alias("_hash")).dropna()
+            with temporarily_stored(recurring_keys(hashed, ["_hash"]), rows.sparkSession) as recurring:
+                if recurring.isEmpty():
+                    return 0
+                suspects = lookup_join(hashed, recurring, ["_hash"], "left_semi")
+                return check.violations({check.relation: suspects}).count()
+
+        return {check: repeats(check) for check in checks}
+
+    def _tally(self, rows: DataFrame, checks: list[Tallied]) -> dict[Check, int]:
+        def entry(number: int, value: Column, is_parent: bool) -> Column:
+            fields = {"number": F.lit(number), "value": value.cast("string"), "is_parent": F.lit(is_parent)}
+            return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+        scans = [rows.select(F.inline(F.array(*(entry(n, check.suspect(), False) for n, check in enumerate(checks)))))]
+        for n, check in enumerate(checks):
+            if isinstance(check, Relationship):
+                keys = F.inline(F.array(entry(n, F.col(check.parent_column), True)))
+                scans.append(self._relations[check.parent].select(keys))
+        tallies = (
+            reduce(DataFrame.union, scans)
+            .where("value IS NOT NULL")
+            .groupBy("number", "value")
+            .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
+        )
+        failures = (check.failures(F.col("rows"), F.col("in_parent")) for check in checks)
+        totals = tallies.agg(*(F.sum(F.when(F.col("number") == n, count)) for n, count in enumerate(failures)))
+        return {check: total or 0 for check, total in zip(checks, totals.first())}
+
+
+def audit(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """The findings of an `Auditor` as a table."""
+    findings = pa.Table.from_pylist([finding.asDict() for finding in Auditor(relations).run(checks)])
+    return relations[checks[0].relation].sparkSession.createDataFrame(findings)

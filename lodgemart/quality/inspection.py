@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from lodgemart.functions.dates import DayRange
 from lodgemart.models.bookings import enrich_bookings
+from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
-from lodgemart.quality.checks import audit
+from lodgemart.quality.checks import Relations, audit
 from lodgemart.quality.suite import SUITE
-from lodgemart.session import run_together
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, scratch_scope
 from lodgemart.sources.tables import Sources, latest_capture
 
 
@@ -29,14 +29,22 @@ class Inspection:
         return self.report.where("NOT passed").isEmpty()
 
 
-def inspect_sources(sources: Sources) -> Inspection:
-    """Derive every relation from the sources as they are and run every check. No warehouse is touched."""
-    derived = Dimensions.derived_from(sources)
+def inspect_sources(sources: Sources, window: DayRange = CALENDAR, calendar: DayRange = CALENDAR) -> Inspection:
+    """Derive every relation from the sources as they are and run every check. No warehouse is touched.
+
+    `window` and `calendar` are the days of the daily fact and of the date dimension, as in a build.
+    """
+    with scratch_scope(sources.bookings.sparkSession):
+        return Inspection(audit(_relations(sources, window, calendar), SUITE))
+
+
+def _relations(sources: Sources, window: DayRange, calendar: DayRange) -> Relations:
+    derived = Dimensions.derived_from(sources, calendar)
     dimensions = replace(derived, properties=materialize(derived.properties))
     bookings = stage_bookings(sources.bookings)
     listings = latest_capture(sources.captures)
     enriched = enrich_bookings(bookings, sources.fee_rates)
-    relations = {
+    return {
         "raw_bookings": sources.bookings,
         "raw_guests": sources.guests,
         "raw_channels": sources.channels,
@@ -48,11 +56,5 @@ def inspect_sources(sources: Sources) -> Inspection:
         "bookings_enriched": enriched,
         **dimensions.by_name(),
         "fct_bookings": booking_fact(enriched, dimensions),
-        "fct_occupancy_daily": occupancy_fact(bookings, dimensions.properties),
+        "fct_occupancy_daily": occupancy_fact(bookings, dimensions.properties, window, calendar),
     }
-
-    def audit_one(name: str) -> DataFrame:
-        return materialize(audit(relations, [check for check in SUITE if check.relation == name]))
-
-    reports = run_together(bookings.sparkSession, [partial(audit_one, name) for name in relations])
-    return Inspection(reduce(DataFrame.union, reports))

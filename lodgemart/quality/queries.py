@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import lower_case
-from lodgemart.models.bookings import enrich_bookings
+from lodgemart.models.bookings import OCCUPANCY_WINDOW, enrich_bookings
 from lodgemart.models.facts import Dimensions, booking_fact
 from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_bookings
@@ -37,7 +37,7 @@ def _stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of every declared check, on the sources as they are."""
-    return inspect_sources(Sources.today(spark, folder)).report
+    return inspect_sources(Sources.today(spark, folder), OCCUPANCY_WINDOW).report
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

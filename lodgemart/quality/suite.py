@@ -9,9 +9,9 @@ from lodgemart.models.bookings import BOOKING_STATUSES
 from lodgemart.quality.checks import AcceptedValues, Check, Relationship, RowRule, Unique, not_null
 
 
-def key_checks(relation: str, column: str) -> tuple[Check, Check]:
+def key_checks(relation: str, column: str, is_long: bool = False) -> tuple[Check, Check]:
     """The two checks that make a column a key."""
-    return not_null(relation, column), Unique(relation, column)
+    return not_null(relation, column), Unique(relation, column, is_long)
 
 
 HAS_BOOKING_ID = not_null("stg_bookings", "booking_id")
@@ -54,12 +54,12 @@ SUITE = (
     *key_checks("dim_guest", "guest_key"),
     *key_checks("dim_date", "date_key"),
     # Facts
-    *key_checks("fct_bookings", "booking_key"),
+    *key_checks("fct_bookings", "booking_key", is_long=True),
     *BOOKING_FACT_KEY,
     *BOOKING_FOREIGN_KEYS,
     AcceptedValues("fct_bookings", "booking_status", BOOKING_STATUSES),
     NON_NEGATIVE_NET,
-    *key_checks("fct_occupancy_daily", "occupancy_key"),
+    *key_checks("fct_occupancy_daily", "occupancy_key", is_long=True),
     Relationship("fct_occupancy_daily", "property_key", "dim_property", "property_key"),
     Relationship("fct_occupancy_daily", "date_key", "dim_date", "date_key"),
 )

@@ -42,7 +42,7 @@ class FileSystem:
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"{path} could not be created")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgemart.functions.dates import instant
 from lodgemart.sources import schemas
 
 FEED_BATCH_BYTES = 16 * 1024**3
@@ -42,6 +44,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in drifted})
 
 
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan `raw_properties`, the listing source as it is now, for those who keep no captures of their own."""
+    return spark.read.schema(schemas.PROPERTIES).parquet(source_path(folder, "raw_properties"))
+
+
+def as_capture(source: DataFrame, captured_at: datetime) -> DataFrame:
+    """A source as the copy of it that was taken at the given time."""
+    return source.withColumn("captured_at", instant(captured_at))
+
+
 def latest_capture(captures: DataFrame) -> DataFrame:
     """The newest copy of the listing source, which is that source as it is today."""
     return captures.where(F.col("captured_at") == _latest_time(captures)).drop("captured_at")
@@ -67,13 +79,21 @@ class Sources:
     fee_rates: DataFrame
 
     @classmethod
-    def today(cls, spark: SparkSession, folder: str, fee_rates: DataFrame | None = None) -> Sources:
-        """The sources in a folder as they are now. The fee list may come from elsewhere."""
+    def today(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        fee_rates: DataFrame | None = None,
+        *,
+        bookings: DataFrame | None = None,
+        captures: DataFrame | None = None,
+    ) -> Sources:
+        """The sources in a folder as they are now, but for those that are passed, which it needn't hold."""
         return cls(
-            bookings=read_source(spark, folder, "raw_bookings"),
+            bookings=read_source(spark, folder, "raw_bookings") if bookings is None else bookings,
             guests=read_source(spark, folder, "raw_guests"),
             channels=read_source(spark, folder, "raw_channels"),
-            captures=read_source(spark, folder, "property_captures"),
+            captures=read_source(spark, folder, "property_captures") if captures is None else captures,
             fee_rates=read_source(spark, folder, "channel_fee_rates") if fee_rates is None else fee_rates,
         )
 

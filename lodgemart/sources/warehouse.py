@@ -4,13 +4,16 @@ Spark can't replace a Parquet table atomically, nor while reading it. So rows al
 which makes a `Draft` that only its writer can read. Publishing creates the next release: one small JSON
 file that names the folders of every table. Readers see all of a release or none of it, and a run that dies
 leaves nothing but unnamed folders behind. Nothing is overwritten or deleted.
+
+Each table must have one writer at a time. Jobs that write different tables may run side by side.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Lock
 from uuid import uuid4
@@ -42,15 +45,16 @@ class ConcurrentChange(RuntimeError):
 class Table:
     """A stored table.
 
-    `partition_by` is a SQL expression with few values, such as a month. Rows that change together
-    should share a value, because a merge rewrites only the partitions that lose a row. `rebalance`
-    shuffles the rows into well-sized files first; with just a partition or two it isn't worth that.
+    `partition_by` is a SQL expression with few values, such as a month, that rows which are read together
+    share. `rebalance` shuffles the rows into well-sized files first; with just a partition or two it isn't
+    worth that. `order_by` names a column by which each file is sorted, so that a lookup can skip most of it.
     """
 
     area: str
     name: str
     partition_by: str | None = None
     rebalance: bool = field(default=True, compare=False)
+    order_by: str | None = field(default=None, compare=False)
 
     @property
     def path(self) -> str:
@@ -137,17 +141,22 @@ class Warehouse:
         """A value published along with the tables, such as the last batch that a stream applied."""
         return self._release.notes.get(name)
 
-    def as_stored(self, table: Table) -> Table:
-        """A published table with the partitioning that it was last written whole with."""
-        return replace(table, partition_by=self._published(table).table.partition_by)
+    @property
+    def release_number(self) -> int:
+        """How many releases there have been."""
+        return self._release.number
+
+    def published(self, table: Table) -> Draft | None:
+        """The state in which a table was last published, if ever."""
+        return self._release.tables.get(table.path)
 
     def as_of(self, table: Table) -> datetime | None:
         """The `as_of` that a table was published with; None if there is none, or no such table."""
-        return self._published(table).as_of if table in self else None
+        return self._existing(table).as_of if table in self else None
 
     def read(self, table: Table | Draft, partitions: Collection[str] | None = None) -> DataFrame:
         """A published table or a draft, whole or in part. Later releases don't change the result."""
-        state = table if isinstance(table, Draft) else self._published(table)
+        state = table if isinstance(table, Draft) else self._existing(table)
         labels = state.folders if partitions is None else partitions
         paths = [f"{self.root}/{folder}" for label in labels for folder in state.folders.get(label, [])]
         if not paths:
@@ -159,11 +168,13 @@ class Warehouse:
         folder = f"{table.path}/{uuid4().hex}"
         location = f"{self.root}/{folder}"
         if table.partition_by is None:
-            rows.write.parquet(location)
+            (rows.sortWithinPartitions(table.order_by) if table.order_by else rows).write.parquet(location)
             return Draft(table, rows.schema, {WHOLE_TABLE: [folder]})
         labelled = rows.withColumn(PARTITION_COLUMN, table.partition_label())
         if table.rebalance:
             labelled = labelled.hint("rebalance", PARTITION_COLUMN)
+        if table.order_by:
+            labelled = labelled.sortWithinPartitions(PARTITION_COLUMN, table.order_by)
         labelled.write.partitionBy(PARTITION_COLUMN).parquet(location)
         names = [name for name in self._files.names_in(location) if name.startswith(f"{PARTITION_COLUMN}=")]
         return Draft(table, rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
@@ -172,7 +183,7 @@ class Warehouse:
         """Draft the published table without the partitions in `dropping`, and with `rows` added."""
         if table not in self:
             return self.write(table, rows)
-        stored = self._published(table)
+        stored = self._existing(table)
         if stored.table != table or stored.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"the columns or partitions of {table.path} have changed; write the whole table anew")
         folders = {label: paths for label, paths in stored.folders.items() if label not in dropping}
@@ -185,16 +196,18 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, notes: Mapping[str, str] | None = None) -> None:
         """Make drafts and notes visible in one step, unless another job has changed one of these tables."""
-        changed = {draft.table.path: draft for draft in drafts}
-        with _PUBLISHING:
-            seen = self._release
-            latest = self.refresh()._release
-            if clashes := [path for path in changed if seen.tables.get(path) != latest.tables.get(path)]:
-                raise ConcurrentChange(f"another job has changed {', '.join(clashes)}")
-            release = _Release(latest.number + 1, {**latest.tables, **changed}, {**latest.notes, **(notes or {})})
-            content = {"tables": [state.to_json() for state in release.tables.values()], "notes": release.notes}
-            self._files.create_text(self._release_path(release.number), json.dumps(content))
-            self.refresh()
+        changed, seen = {draft.table.path: draft for draft in drafts}, self._release
+        while True:
+            # Another process may take the next number first, for tables of its own.
+            with _PUBLISHING, suppress(FileExistsError):
+                latest = self.refresh()._release
+                if clashes := [path for path in changed if seen.tables.get(path) != latest.tables.get(path)]:
+                    raise ConcurrentChange(f"another job has changed {', '.join(clashes)}")
+                tables = [state.to_json() for state in {**latest.tables, **changed}.values()]
+                content = {"tables": tables, "notes": {**latest.notes, **(notes or {})}}
+                self._files.create_text(self._release_path(latest.number + 1), json.dumps(content))
+                self.refresh()
+                return
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write and publish a whole table, and return it as stored."""
@@ -217,7 +230,7 @@ class Warehouse:
         old_releases = [self._release_path(number) for number in self._release_numbers()[:-1]]
         return old_releases + [folder for state in states for folder in unused_in(state.table.path)]
 
-    def _published(self, table: Table) -> Draft:
+    def _existing(self, table: Table) -> Draft:
         if table not in self:
             raise MissingTable(f"{self.root} holds no table {table.path}")
         return self._release.tables[table.path]

@@ -33,7 +33,7 @@ def validate_messages(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFram
         ]
         return run_together(warehouse.spark, appends)
 
-    return StreamJob("validate_messages", warehouse, once_each(feed, ["message_id"]), route)
+    return StreamJob("validate_messages", warehouse, once_each(feed, ["message_id"]), route, "update")
 
 
 def message_verdicts(warehouse: Warehouse) -> DataFrame:
@@ -45,15 +45,17 @@ def message_verdicts(warehouse: Warehouse) -> DataFrame:
 
 
 def record_captures(captures: DataFrame, warehouse: Warehouse, snapshot: Snapshot = PROPERTY_SNAPSHOT) -> StreamJob:
-    """Extend a history by each copy of its source. A copy must arrive whole, as one file or in one rename.
+    """Extend a history by each copy of its source. A copy may come in parts, over several batches.
 
-    A copy older than the history goes to the quarantine, rather than stopping the stream for good.
+    Until its last part is in, the listings in that part look delisted. A copy or a part that is older than the
+    history goes to the quarantine, rather than stopping the stream for good.
     """
 
     def record(arrived: DataFrame) -> list[Draft]:
         last = snapshot.last_capture(warehouse)
         if last is None:
             return snapshot.draft_catch_up(warehouse, arrived)
+        snapshot.complete(warehouse, arrived)
         is_stale = F.col(CAPTURED_AT) < instant(last)
         stale = quarantine(warehouse, f"{snapshot.name}_stale", arrived.where(is_stale).distinct())
         return [stale, *snapshot.draft_catch_up(warehouse, arrived.where(~is_stale))]

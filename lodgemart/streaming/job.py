@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgemart.sources.scratch import temporarily_stored
+from lodgemart.sources.scratch import scratch_scope, temporarily_stored
 from lodgemart.sources.warehouse import Draft, Warehouse
 
 
 def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key in a stream, however late its copies come.
+    """In update mode, one row of each key in the batch that first brings it, however late its copies come.
 
-    Streaming deduplication doesn't combine before its shuffle, so a flood of redeliveries would all meet
-    in one task. A first, salted stage thins them to one per input partition.
+    Streaming deduplication doesn't combine before its shuffle, so a flood of redeliveries would all meet in one
+    task. An aggregation does. A key is new while all its rows bear one batch's timestamp, which Spark logs with
+    the batch and repeats in a replay.
     """
-    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(list(keys))
+    labelled = stream.select(*keys, F.struct("*").alias("_row"), F.current_timestamp().alias("_batch"))
+    seen = labelled.groupBy(*keys).agg(F.first("_row").alias("_row"), F.expr("min(_batch) = max(_batch) AS _is_new"))
+    return seen.where("_is_new").select("_row.*")
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,6 @@ class StreamJob:
         note = f"streams/{self.name}"
         # Storing the batch runs its stateful operators once and to the end, which a replayed batch needs
         # too. It also hands the rows to the main session, where adaptive execution is on.
-        with temporarily_stored(batch, self.warehouse.spark) as rows:
+        with scratch_scope(self.warehouse.spark), temporarily_stored(batch, self.warehouse.spark) as rows:
             if number > int(self.warehouse.refresh().note(note) or -1):
                 self.warehouse.publish(*self.apply(rows), notes={note: str(number)})

@@ -1,7 +1,8 @@
 """Tables that follow the latest state of every booking: the booking fact, revenue and the calendar.
 
 Spark's state store keeps each booking's winning message. Jobs that must take back an earlier state also
-keep a ledger of what they have counted, so a batch changes only what its bookings touch.
+keep a ledger of what they have counted, which is ordered by booking. A batch looks its bookings up there
+once, and appends its changes without rewriting anything.
 """
 
 from __future__ import annotations
@@ -13,24 +14,25 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange
 from lodgemart.functions.money import total
-from lodgemart.models.bookings import OCCUPANCY_WINDOW, stay_spans, stays, with_measures
+from lodgemart.models.bookings import stay_spans, stays, with_measures
 from lodgemart.models.catalog import FCT_BOOKINGS, stored_dimensions
+from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.facts import booking_fact
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.dedupe import NULL_KEY, REASON
-from lodgemart.operators.incremental import merge_into
+from lodgemart.operators.incremental import KeyedTable
 from lodgemart.operators.intervals import expand_days, split_by_month
 from lodgemart.operators.joins import lookup_join
 from lodgemart.session import run_together
 from lodgemart.sources.quarantine import quarantine
-from lodgemart.sources.scratch import temporarily_stored
+from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Draft, MissingTable, Table, Warehouse
 from lodgemart.streaming.job import StreamJob
 
-REVENUE_LEDGER = Table("live", "revenue_ledger", partition_by="trunc(received_on, 'week')")
+REVENUE_LEDGER = KeyedTable(Table("live", "revenue_ledger", order_by="booking_id"), ("booking_id",))
 CHANNEL_TOTALS = Table("live", "channel_totals")
-STAY_LEDGER = Table("live", "stay_ledger", partition_by="month")
-LIVE_NIGHTS = Table("live", "occupied_nights", partition_by="month")
+STAY_LEDGER = KeyedTable(Table("live", "stay_ledger", partition_by="month", order_by="booking_id"), ("booking_id",))
+LIVE_NIGHTS = KeyedTable(Table("live", "occupied_nights", partition_by="month"), ("property_id", "month"))
 UNKEYED_MESSAGES = "fct_bookings_feed"
 
 _BOOKING = ["booking_id"]
@@ -54,16 +56,15 @@ def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFr
 
     A message replaces the stored row unless that has a later stamp. Those without an id are quarantined.
     """
-    if FCT_BOOKINGS not in warehouse:
+    if FCT_BOOKINGS.base not in warehouse:
         raise MissingTable(f"{warehouse.root} holds no booking fact; build it first")
 
-    def merge(states: DataFrame) -> Draft:
-        stamps = states.select("booking_id", F.col("updated_at").alias("sent"))
-        is_newer = F.expr("updated_at > sent OR (sent IS NULL AND updated_at IS NOT NULL)")
-        newer_rows = lookup_join(warehouse.read(FCT_BOOKINGS), stamps, _BOOKING, "left_semi", condition=is_newer)
-        with temporarily_stored(states.join(newer_rows, _BOOKING, "left_anti"), warehouse.spark) as winners:
-            rows = booking_fact(with_measures(stage_bookings(winners), fee_rates), stored_dimensions(warehouse))
-            return merge_into(warehouse, FCT_BOOKINGS, rows, _BOOKING, replacing=winners)
+    def merge(states: DataFrame) -> list[Draft]:
+        stamps = FCT_BOOKINGS.rows_for(warehouse, states).groupBy(_BOOKING).agg(F.max("updated_at").alias("loaded"))
+        winners = states.join(stamps, _BOOKING, "left").where("loaded IS NULL OR updated_at >= loaded")
+        staged = stage_bookings(materialize(winners.drop("loaded")))
+        rows = booking_fact(with_measures(staged, fee_rates), stored_dimensions(warehouse), staged)
+        return FCT_BOOKINGS.merge(warehouse, rows)
 
     def apply(states: DataFrame) -> list[Draft]:
         unkeyed = states.where("booking_id IS NULL").withColumn(REASON, F.lit(NULL_KEY))
@@ -71,7 +72,8 @@ def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFr
             partial(merge, states.where("booking_id IS NOT NULL")),
             partial(quarantine, warehouse, UNKEYED_MESSAGES, unkeyed),
         ]
-        return run_together(warehouse.spark, jobs)
+        merged, rejected = run_together(warehouse.spark, jobs)
+        return [*merged, rejected]
 
     return StreamJob("booking_fact", warehouse, latest_states(feed), apply, "update")
 
@@ -86,19 +88,20 @@ def track_channel_revenue(feed: DataFrame, warehouse: Warehouse, fee_rates: Data
 
     def apply(states: DataFrame) -> list[Draft]:
         priced = with_measures(stays(stage_bookings(states)), fee_rates)
-        entries = priced.selectExpr("booking_id", "channel_code", "net_revenue", "date(received_at) AS received_on")
+        entries = priced.select("booking_id", "channel_code", "net_revenue")
         moves = signed(entries, 1)
         if CHANNEL_TOTALS in warehouse:
-            superseded = lookup_join(warehouse.read(REVENUE_LEDGER), states.select(_BOOKING), _BOOKING, "left_semi")
+            superseded = REVENUE_LEDGER.rows_for(warehouse, states)
             moves = moves.unionByName(signed(superseded, -1)).unionByName(warehouse.read(CHANNEL_TOTALS))
         totals = moves.groupBy("channel_code").agg(
             F.sum("bookings").alias("bookings"), F.sum("amounts").alias("amounts"), total("net").alias("net")
         )
         jobs = [
-            partial(merge_into, warehouse, REVENUE_LEDGER, entries, _BOOKING, replacing=states),
+            partial(REVENUE_LEDGER.merge, warehouse, entries, removing=states),
             partial(warehouse.write, CHANNEL_TOTALS, totals.where("bookings > 0")),
         ]
-        return run_together(warehouse.spark, jobs)
+        ledger, new_totals = run_together(warehouse.spark, jobs)
+        return [*ledger, new_totals]
 
     return StreamJob("channel_revenue", warehouse, latest_states(feed.dropna(subset=_BOOKING)), apply, "update")
 
@@ -109,28 +112,27 @@ def live_channel_revenue(warehouse: Warehouse) -> DataFrame:
     return totals.selectExpr("channel_code", "bookings", "IF(amounts > 0, net, NULL) AS net_revenue")
 
 
-def track_occupied_nights(feed: DataFrame, warehouse: Warehouse, window: DayRange = OCCUPANCY_WINDOW) -> StreamJob:
+def track_occupied_nights(feed: DataFrame, warehouse: Warehouse, window: DayRange = CALENDAR) -> StreamJob:
     """Keep the occupied nights: each batch redraws the property-months that its stays leave or enter."""
     cell = ["property_id", "month"]
 
     def apply(states: DataFrame) -> list[Draft]:
         spans = stay_spans(stage_bookings(states).where("property_id IS NOT NULL"), window)
         moved = pieces = split_by_month(spans).select("booking_id", *cell, "first_day", "last_day")
-        if STAY_LEDGER in warehouse:
-            left = lookup_join(warehouse.read(STAY_LEDGER), states.select(_BOOKING), _BOOKING, "left_semi")
-            moved = pieces.unionByName(left)
-        ledger = merge_into(warehouse, STAY_LEDGER, pieces, _BOOKING, replacing=states)
-        with temporarily_stored(moved.select(cell).distinct(), warehouse.spark) as cells:
-            those_months = warehouse.read(ledger, STAY_LEDGER.partitions_of(cells))
-            covered = expand_days(lookup_join(those_months, cells, cell, "left_semi"), "occupied_date")
-            nights = covered.groupBy(*cell, "occupied_date").agg(
-                F.min("booking_id").alias("booking_id"), F.count("*").alias("stays")
-            )
-            return [ledger, merge_into(warehouse, LIVE_NIGHTS, nights, cell, replacing=cells)]
+        if STAY_LEDGER.base in warehouse:
+            moved = pieces.unionByName(STAY_LEDGER.rows_for(warehouse, states))
+        cells = materialize(moved.select(cell).distinct())
+        ledger = STAY_LEDGER.merge(warehouse, pieces, removing=states)
+        those_months = STAY_LEDGER.read(warehouse, *ledger, partitions=STAY_LEDGER.base.partitions_of(cells))
+        covered = expand_days(lookup_join(those_months, cells, cell, "left_semi"), "occupied_date")
+        nights = covered.groupBy(*cell, "occupied_date").agg(
+            F.min("booking_id").alias("booking_id"), F.count("*").alias("stays")
+        )
+        return [*ledger, *LIVE_NIGHTS.merge(warehouse, nights, removing=cells)]
 
     return StreamJob("occupied_nights", warehouse, latest_states(feed.dropna(subset=_BOOKING)), apply, "update")
 
 
 def live_occupied_nights(warehouse: Warehouse) -> DataFrame:
     """Per property and night as of the last batch: the number of stays, and the smallest of their ids."""
-    return warehouse.read(LIVE_NIGHTS).drop("month")
+    return LIVE_NIGHTS.read(warehouse).drop("month")

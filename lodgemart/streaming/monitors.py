@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import day_of, duration, instant
 from lodgemart.models.staging import stage_bookings
-from lodgemart.operators.incremental import LOOKBACK, high_water_mark, merge_into
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.incremental import LOOKBACK, KeyedTable, high_water_mark
+from lodgemart.operators.joins import lookup_join, may_match
 from lodgemart.quality.diagnostics import ERROR_AFTER, WARN_AFTER, freshness_status
+from lodgemart.sources.scratch import materialize
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 from lodgemart.streaming.job import StreamJob, once_each
 
-CHANNEL_ACTIVITY = Table("monitors", "channel_activity", partition_by="trunc(event_date, 'month')")
-CANCELLATION_WINDOWS = Table("monitors", "cancellation_windows", partition_by="trunc(window_start, 'month')")
+CHANNEL_ACTIVITY = Table("monitors", "channel_activity")
+CANCELLATIONS = Table("monitors", "cancellations", "trunc(day, 'month')", rebalance=False, order_by="property_id")
+CANCELLATION_WINDOWS = KeyedTable(
+    Table("monitors", "cancellation_windows", "trunc(window_start, 'month')"), ("property_id", "window_start")
+)
 FEED_SILENCES = Table("monitors", "feed_silences")
-REQUEST_EVENTS = Table("monitors", "request_events", partition_by="trunc(date(updated_at), 'month')", rebalance=False)
+REQUEST_EVENTS = Table("monitors", "request_events", order_by="booking_id")
 # Waiting requests lie apart, because every batch must look for those that have run out of time.
-REQUESTS = Table(
-    "monitors", "requests", partition_by="IF(outcome = 'waiting', outcome, string(trunc(date(pending_at), 'month')))"
-)
+_WAITING_OR_MONTH = "IF(outcome = 'waiting', outcome, string(trunc(date(pending_at), 'month')))"
+REQUESTS = KeyedTable(Table("monitors", "requests", _WAITING_OR_MONTH), ("booking_id",))
 
 SURGE_DAYS = 7
 SURGE_CANCELLATIONS = 3
@@ -35,36 +38,48 @@ def count_channel_activity(feed: DataFrame, warehouse: Warehouse, late_after: ti
     key = ["event_date", "channel_code"]
     needed = stage_bookings(feed).select("message_id", "received_at", "updated_at", "channel_code", "booking_status")
     messages = once_each(needed.where("updated_at IS NOT NULL"), ["message_id"])
-    counts = messages.withColumn("event_date", day_of("updated_at")).groupBy(*key).agg(
-        F.count("*").alias("messages"),
-        F.count_if(F.col("booking_status") == "cancelled").alias("cancellations"),
-        F.count_if(F.col("received_at") > F.col("updated_at") + duration(late_after)).alias("late_messages"),
-    )
-    return _upserting(CHANNEL_ACTIVITY, key, counts, warehouse)
+
+    def apply(new: DataFrame) -> list[Draft]:
+        counts = new.withColumn("event_date", day_of("updated_at")).groupBy(*key).agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("booking_status") == "cancelled").alias("cancellations"),
+            F.count_if(F.col("received_at") > F.col("updated_at") + duration(late_after)).alias("late_messages"),
+        )
+        if CHANNEL_ACTIVITY in warehouse:
+            sums = (F.sum(name).alias(name) for name in counts.columns if name not in key)
+            counts = counts.unionByName(warehouse.read(CHANNEL_ACTIVITY)).groupBy(*key).agg(*sums)
+        return [warehouse.write(CHANNEL_ACTIVITY, counts)]
+
+    return StreamJob(CHANNEL_ACTIVITY.name, warehouse, messages, apply, "update")
 
 
 def watch_cancellations(
     feed: DataFrame, warehouse: Warehouse, days: int = SURGE_DAYS, surge_from: int = SURGE_CANCELLATIONS
 ) -> StreamJob:
-    """Count each property's cancelled bookings in windows of `days` that start at every midnight."""
-    key = ["property_id", "window_start"]
-    cancellations = (
-        stage_bookings(feed)
-        .where("booking_status = 'cancelled' AND booking_id IS NOT NULL AND property_id IS NOT NULL")
-        .select("property_id", "booking_id", F.window("updated_at", f"{days} days", "1 day"))
-        .select("property_id", "booking_id", day_of("window.start").alias("window_start"))
-    )
-    counts = once_each(cancellations, cancellations.columns).groupBy(*key).agg(
-        F.count("*").alias("cancelled_bookings"), (F.count("*") >= surge_from).alias("is_surge")
-    )
-    return _upserting(CANCELLATION_WINDOWS, key, counts, warehouse)
+    """Count each property's cancelled bookings in windows of `days` that start at every midnight.
 
+    One row per property, booking and day is logged. A batch recounts just the windows that its new rows fall in,
+    from the months of the log that these cover.
+    """
+    key = CANCELLATION_WINDOWS.keys
+    cancelled = stage_bookings(feed).where("booking_status = 'cancelled'")
+    cancellations = cancelled.select("property_id", "booking_id", day_of("updated_at").alias("day")).dropna()
 
-def _upserting(table: Table, key: list[str], counts: DataFrame, warehouse: Warehouse) -> StreamJob:
-    def apply(changed: DataFrame) -> list[Draft]:
-        return [merge_into(warehouse, table, changed, key, nulls_match=True)]
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", days - 1), "day")))
 
-    return StreamJob(table.name, warehouse, counts, apply, "update")
+    def apply(new: DataFrame) -> list[Draft]:
+        log = warehouse.append(CANCELLATIONS, new)
+        reach = F.explode(F.sequence(F.date_sub("day", days - 1), F.date_add("day", days - 1))).alias("day")
+        nearby = warehouse.read(log, CANCELLATIONS.partitions_of(new.select("day").distinct().select(reach)))
+        candidates = in_windows(nearby.where(may_match(new, "property_id")))
+        members = lookup_join(candidates, in_windows(new).select(*key).distinct(), key, "left_semi")
+        counts = members.groupBy(*key).agg(F.count_distinct("booking_id").alias("cancelled_bookings"))
+        judged = counts.withColumn("is_surge", F.col("cancelled_bookings") >= surge_from)
+        return [log, *CANCELLATION_WINDOWS.merge(warehouse, judged)]
+
+    new_cancellations = once_each(cancellations, cancellations.columns)
+    return StreamJob(CANCELLATION_WINDOWS.base.name, warehouse, new_cancellations, apply, "update")
 
 
 def watch_silences(
@@ -98,23 +113,25 @@ def watch_silences(
 def watch_requests(feed: DataFrame, warehouse: Warehouse, patience: timedelta = ANSWER_WITHIN) -> StreamJob:
     """Match each booking's first pending message with its first confirmation or cancellation in time.
 
-    A late message can move the request or the answer, so the events are logged, and each batch judges its
-    bookings anew from the log. The newest stamp seen is the clock by which requests time out.
+    A late message can move the request or the answer, so the events are logged, and each batch looks its
+    bookings up there and judges them anew. The newest stamp seen is the clock by which requests time out.
     """
     booking = ["booking_id"]
     events = stage_bookings(feed).select("booking_id", "updated_at", "message_id", "booking_status")
 
     def apply(batch: DataFrame) -> list[Draft]:
-        now = max(filter(None, [warehouse.as_of(REQUESTS), high_water_mark(batch, "updated_at")]), default=None)
+        now = max(filter(None, [warehouse.as_of(REQUEST_EVENTS), high_water_mark(batch, "updated_at")]), default=None)
         relevant = batch.where(F.col("booking_status").isin("pending", "confirmed", "cancelled"))
-        log = warehouse.append(REQUEST_EVENTS, relevant)
+        log = replace(warehouse.append(REQUEST_EVENTS, relevant), as_of=now)
         due = relevant.select(booking)
-        if REQUESTS in warehouse:
-            due = due.union(warehouse.read(REQUESTS, ["waiting"]).where(_is_overdue(now, patience)).select(booking))
-        judged = _judge_requests(lookup_join(warehouse.read(log), due.distinct(), booking, "left_semi"), now, patience)
-        return [log, replace(merge_into(warehouse, REQUESTS, judged, booking, replacing=due), as_of=now)]
-
-    return StreamJob(REQUESTS.name, warehouse, events.dropna(subset=["booking_id", "updated_at"]), apply)
+        if REQUESTS.base in warehouse:
+            waiting = REQUESTS.read(warehouse, partitions=["waiting"])
+            due = materialize(due.union(waiting.where(_is_overdue(now, patience)).select(booking)))
+        logged = warehouse.read(log).where(may_match(due, "booking_id"))
+        judged = _judge_requests(materialize(lookup_join(logged, due.distinct(), booking, "left_semi")), now, patience)
+        return [log, *REQUESTS.merge(warehouse, judged)]
+
+    return StreamJob(REQUESTS.base.name, warehouse, events.dropna(subset=["booking_id", "updated_at"]), apply)
 
 
 def _is_overdue(now: datetime | None, patience: timedelta) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.models.bookings import OCCUPANCY_WINDOW
 from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.listings import validity_as_text
 from lodgemart.plans.build import BuildOptions, Policy, build_from
@@ -19,7 +20,7 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.today(spark, folder)
     build_from(sources, warehouse, BuildOptions(Policy.KEYED, only=("fct_bookings",)))
     live_tables.upsert_booking_fact(stream_feed(spark, folder), warehouse, sources.fee_rates).catch_up()
-    return warehouse.read(FCT_BOOKINGS)
+    return FCT_BOOKINGS.read(warehouse)
 
 
 def stream_validate_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_occupied_nights(spark: SparkSession, folder: str) -> DataFrame:
     """Occupied nights, by the latest state of every booking in the feed."""
-    job = live_tables.track_occupied_nights(stream_feed(spark, folder), Warehouse.in_scratch(spark))
+    job = live_tables.track_occupied_nights(stream_feed(spark, folder), Warehouse.in_scratch(spark), OCCUPANCY_WINDOW)
     return live_tables.live_occupied_nights(job.catch_up())
 
 
@@ -57,7 +58,7 @@ def stream_channel_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cancellation_surges(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled bookings per property and sliding week."""
     job = monitors.watch_cancellations(stream_feed(spark, folder), Warehouse.in_scratch(spark))
-    return job.catch_up().read(monitors.CANCELLATION_WINDOWS)
+    return monitors.CANCELLATION_WINDOWS.read(job.catch_up())
 
 
 def stream_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,4 +70,4 @@ def stream_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pending_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every booking request."""
     job = monitors.watch_requests(stream_feed(spark, folder), Warehouse.in_scratch(spark))
-    return job.catch_up().read(monitors.REQUESTS)
+    return monitors.REQUESTS.read(job.catch_up())

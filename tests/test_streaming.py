@@ -1,12 +1,15 @@
 """Every stream, fed in several batches and crashed in between, must end where a single pass would."""
 
+import re
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lodgemart.models.bookings import OCCUPANCY_WINDOW
 from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.listings import validity_as_text
 from lodgemart.plain_sql import statement
@@ -17,7 +20,21 @@ from lodgemart.sources.quarantine import quarantine_table
 from lodgemart.sources.tables import read_source, source_path, stream_source
 from lodgemart.sources.warehouse import Warehouse
 from lodgemart.streaming import intake, live_tables, monitors
-from tests.support import FEE_RATES, arrow_table, assert_matches_sql, assert_rows, frame, message
+from tests.support import (
+    FEE_RATES,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    booking,
+    frame,
+    guest,
+    listing,
+    message,
+    settings,
+    write_sources,
+)
+
+TRACK_NIGHTS = partial(live_tables.track_occupied_nights, window=OCCUPANCY_WINDOW)
 
 
 class CrashesBeforePublishing(Warehouse):
@@ -72,11 +89,11 @@ def reading(table):
 @pytest.mark.parametrize(
     ("name", "job", "result"),
     [
-        ("stream_occupied_nights", live_tables.track_occupied_nights, live_tables.live_occupied_nights),
+        ("stream_occupied_nights", TRACK_NIGHTS, live_tables.live_occupied_nights),
         ("stream_channel_activity", monitors.count_channel_activity, reading(monitors.CHANNEL_ACTIVITY)),
-        ("stream_cancellation_surges", monitors.watch_cancellations, reading(monitors.CANCELLATION_WINDOWS)),
+        ("stream_cancellation_surges", monitors.watch_cancellations, monitors.CANCELLATION_WINDOWS.read),
         ("stream_feed_silences", monitors.watch_silences, reading(monitors.FEED_SILENCES)),
-        ("stream_pending_timeouts", monitors.watch_requests, reading(monitors.REQUESTS)),
+        ("stream_pending_timeouts", monitors.watch_requests, monitors.REQUESTS.read),
     ],
 )
 def test_jobs_on_the_feed_alone(spark, tmp_path, odd_folder, feed_parts, name, job, result):
@@ -102,7 +119,7 @@ def test_the_booking_fact(spark, tmp_path, odd_folder, feed_parts):
     inbox = Inbox(spark, tmp_path, job)
     build(spark, odd_folder, inbox.warehouse.root, BuildOptions(Policy.KEYED, only=["fct_bookings"]))
     warehouse = inbox.deliver_roughly(feed_parts)
-    assert_matches_sql(warehouse.read(FCT_BOOKINGS), statement("stream_fact_upsert"), odd_folder)
+    assert_matches_sql(FCT_BOOKINGS.read(warehouse), statement("stream_fact_upsert"), odd_folder)
     unkeyed = "SELECT DISTINCT *, 'null_key' AS reason FROM booking_feed WHERE booking_id IS NULL"
     assert_matches_sql(warehouse.read(quarantine_table(live_tables.UNKEYED_MESSAGES)), unkeyed, odd_folder)
 
@@ -119,6 +136,45 @@ def test_the_listing_history_and_a_capture_that_comes_again(spark, tmp_path, odd
     assert not warehouse.read(quarantine_table("property_snapshot_stale")).isEmpty()
 
 
+def test_a_capture_that_is_split_over_batches_is_completed(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, intake.record_captures, "property_captures")
+    january = [listing(name, "2026-01-01") for name in ("early", "same", "changed", "gone")]
+    late = [listing(name, "2026-02-01") for name in ("same", "new")]
+    late += [listing(name, "2026-02-01", bedrooms=3) for name in ("changed", "early")]
+    expected = [(name, 2, "2026-01-01", "9999-12-31", False) for name in ("early", "same")]
+    expected += [(name, 2, "2026-01-01", "2026-02-01", False) for name in ("changed", "gone")]
+    expected += [(name, 2 + (name == "changed"), "2026-02-01", "9999-12-31", False) for name in ("changed", "new")]
+    expected += [("gone", 2, "2026-02-01", "9999-12-31", True)]
+
+    inbox.deliver(arrow_table(schemas.PROPERTY_CAPTURES, [*january, listing("early", "2026-02-01")]))
+    for crash in (CrashesAfterPublishing, None):
+        warehouse = inbox.deliver(arrow_table(schemas.PROPERTY_CAPTURES, late), crash)
+        history = warehouse.read(PROPERTY_SNAPSHOT.table)
+        assert_rows(history, "property_id bedrooms valid_from valid_to is_deleted", expected)
+        assert_rows(warehouse.read(quarantine_table("property_snapshot_late")), "property_id bedrooms", [("early", 3)])
+
+
+def test_a_small_batch_writes_only_its_own_fact_rows_and_cuts_the_dimensions_down(spark, tmp_path):
+    job = partial(live_tables.upsert_booking_fact, fee_rates=frame(schemas.FEE_RATES, FEE_RATES))
+    inbox, plans = Inbox(spark, tmp_path, job), []
+    guests = [guest(f"g{number}") for number in range(60_000)]
+    folder = write_sources(tmp_path / "sources", raw_bookings=[booking()], raw_guests=guests)
+    build(spark, folder, inbox.warehouse.root, BuildOptions(Policy.KEYED, only=["fct_bookings"]))
+    base, merge = inbox.warehouse.refresh().published(FCT_BOOKINGS.base), type(FCT_BOOKINGS).merge
+
+    def recording(table, warehouse, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return merge(table, warehouse, rows)
+
+    only_the_batch_fits = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    with only_the_batch_fits, patch.object(type(FCT_BOOKINGS), "merge", recording):
+        warehouse = inbox.send(*(message(n, f"new{n}", guest_id=f"g{n}") for n in range(5000)))
+    assert warehouse.published(FCT_BOOKINGS.base) == base
+    assert warehouse.read(FCT_BOOKINGS.changes).count() == 5000
+    assert re.search(r"BroadcastHashJoin \[guest_id#\d+\].*LeftSemi", plans[0])
+    assert "marts/fct_bookings" not in plans[0]
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, monitors.count_channel_activity)
     running = inbox.job(stream_source(spark, tmp_path, "booking_feed"), inbox.warehouse).start(every="1 second")
@@ -157,4 +213,4 @@ def test_a_request_times_out_by_other_bookings_messages_and_a_late_answer_revive
         (message(4, "b1", status="pending", updated_at="2026-06-30"), "timed_out"),
     ]
     for sent, outcome in steps:
-        assert_rows(inbox.send(sent).read(monitors.REQUESTS), "booking_id outcome", [("b1", outcome)])
+        assert_rows(monitors.REQUESTS.read(inbox.send(sent)), "booking_id outcome", [("b1", outcome)])

@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,13 +7,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lodgemart.operators.incremental import merge_into
+from lodgemart.operators.incremental import KeyedTable
 from lodgemart.session import run_together
-from lodgemart.sources.scratch import scratch_folder, temporarily_stored
+from lodgemart.sources.filesystem import FileSystem
+from lodgemart.sources.scratch import materialize, scratch_folder, scratch_scope, temporarily_stored
 from lodgemart.sources.warehouse import ConcurrentChange, Table, Warehouse
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, scratch_entries
 
 PARCELS = Table("depot", "parcels", partition_by="shelf")
+BY_ID = KeyedTable(PARCELS, ("id",))
 
 
 def parcels(*rows):
@@ -50,21 +53,52 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
     assert Warehouse(spark, warehouse.root).read(PARCELS).count() == 4
 
 
-def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(warehouse):
-    untouched = set(warehouse.read(PARCELS, ["low_1", "none"]).inputFiles())
-    warehouse.publish(merge_into(warehouse, PARCELS, parcels(("a", "low/1"), ("d", "new"), (None, "new")), ["id"]))
-    merged = warehouse.read(PARCELS)
-    expected = [("a", "low/1"), ("b", "top"), ("c", "low/1"), ("d", "new"), (None, None), (None, "new")]
-    assert_rows(merged, "id shelf", expected)
-    assert len(untouched) == 2 and untouched < set(merged.inputFiles())
-    assert [Path(path).name for path in warehouse.unused_paths()] == ["000000000001.json", "part=top"]
+def test_merges_rewrite_nothing_until_they_are_folded(warehouse):
+    files = set(warehouse.read(PARCELS).inputFiles())
+    warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", "new"), ("d", "new"), ("e", "top"), (None, "new"))))
+    warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", "low/1"), ("a", "top")), removing=parcels(("e", None))))
+    expected = [("a", "low/1"), ("a", "top"), ("b", "top"), ("c", "low/1"), ("d", "new"), (None, None), (None, "new")]
+    assert_rows(BY_ID.read(warehouse), "id shelf", expected)
+    assert_rows(BY_ID.read(warehouse, partitions=["top"]), "id", [("a",), ("b",)])
+    wanted = parcels(("a", None), ("b", None), ("e", None), (None, None))
+    assert_rows(BY_ID.rows_for(warehouse, wanted), "id shelf", expected[:3])
+    assert set(warehouse.read(PARCELS).inputFiles()) == files
+
+    BY_ID.fold(warehouse)
+    assert_rows(warehouse.read(PARCELS), "id shelf", expected)
+    assert_rows(BY_ID.read(warehouse), "id shelf", expected)
+
+
+def test_changes_that_outgrow_their_table_are_folded_by_the_merge(warehouse, monkeypatch):
+    monkeypatch.setattr("lodgemart.operators.incremental.FOLD_FROM_BYTES", 0)
+    warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", "new"))))
+    assert_rows(warehouse.read(PARCELS, ["new", "top"]), "id shelf", [("a", "new"), ("b", "top")])
 
 
 def test_a_merge_can_delete_every_row_and_keeps_the_columns(warehouse):
-    everything = warehouse.read(PARCELS)
-    warehouse.publish(merge_into(warehouse, PARCELS, parcels(), ["id"], replacing=everything, nulls_match=True))
-    assert warehouse.read(PARCELS).dtypes == everything.dtypes
-    assert warehouse.read(PARCELS).count() == 0
+    everything, table = warehouse.read(PARCELS), KeyedTable(PARCELS, ("id",), nulls_match=True)
+    warehouse.publish(*table.merge(warehouse, parcels(), removing=everything))
+    assert table.read(warehouse).dtypes == everything.dtypes
+    assert table.read(warehouse).count() == 0
+
+
+def test_a_replaced_partition_is_listed_as_unused(warehouse):
+    warehouse.publish(warehouse.append(PARCELS, parcels(("a", "top")), dropping=["top"]))
+    assert [Path(path).name for path in warehouse.unused_paths()] == ["000000000001.json", "part=top"]
+
+
+def test_a_process_that_is_overtaken_while_publishing_publishes_next(spark, warehouse, monkeypatch):
+    letters, create = Table("depot", "letters"), FileSystem.create_text
+
+    def overtaken(files, path, text):
+        monkeypatch.setattr(FileSystem, "create_text", create)
+        Warehouse(spark, warehouse.root).replace(letters, parcels(("x", None)))
+        create(files, path, text)
+
+    monkeypatch.setattr("lodgemart.sources.warehouse._PUBLISHING", nullcontext())
+    monkeypatch.setattr(FileSystem, "create_text", overtaken)
+    assert_rows(warehouse.replace(PARCELS, parcels(("z", "top"))), "id", [("z",)])
+    assert_rows(warehouse.read(letters), "id", [("x",)])
 
 
 def test_many_appends_are_folded_into_few_folders(warehouse, monkeypatch):
@@ -110,3 +144,12 @@ def test_temporary_rows_are_removed_afterwards(spark):
         file = Path(stored.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
     assert not file.parent.exists()
+
+
+def test_a_scope_removes_what_its_threads_store_and_keeps_only_its_result(spark):
+    before = scratch_entries(spark)
+    with scratch_scope(spark) as keep:
+        (stored,) = run_together(spark, [partial(materialize, parcels(("a", "top")))])
+        result = keep(stored)
+    assert len(scratch_entries(spark) - before) == 1
+    assert_rows(result, "id", [("a",)])
