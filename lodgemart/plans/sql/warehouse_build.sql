@@ -1,21 +1,5 @@
-WITH raw_bookings AS (
-    SELECT booking.*
-    FROM (
-        FROM (SELECT DISTINCT * FROM main.raw_bookings WHERE booking_id IS NOT NULL)
-        QUALIFY count(*) OVER (PARTITION BY booking_id) = 1
-    ) AS booking
-    LEFT JOIN channel_fee_rates ON channel_code = lower(channel)
-    WHERE property_id IS NOT NULL AND channel IS NOT NULL
-      AND (lower(status) IN ('confirmed', 'cancelled', 'pending', 'completed')) IS NOT FALSE
-      AND (check_out > check_in) IS NOT FALSE
-      AND (round(gross_amount * (1 - coalesce(fee_rate, 0)), 2) >= 0) IS NOT FALSE
-), raw_guests AS (
-    FROM (SELECT DISTINCT * FROM main.raw_guests WHERE guest_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY guest_id) = 1
-), raw_channels AS (
-    FROM (SELECT DISTINCT * FROM main.raw_channels WHERE channel_code IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY lower(channel_code)) = 1
-)
+WITH repaired AS $repaired_bookings, raw_bookings AS (FROM repaired),
+     raw_guests AS $repaired_guests, raw_channels AS $repaired_channels
 SELECT 'fct_bookings' AS relation, count(*) AS row_count, count(booking_id) AS booked_rows,
        sum(net_revenue) AS net_revenue
 FROM $fct_bookings

@@ -18,6 +18,7 @@ from lodgemart.sources.warehouse import Table, Warehouse
 LANDED_BOOKINGS = Table("raw", "exported_bookings")
 FEE_SEED = Table("seeds", "channel_fee_rates")
 REJECTED_LINES = "booking_export_lines"
+REJECTED_FILE_LINES = "booking_export_files"
 
 # Standard CSV: a header, quotes doubled inside quotes, and white space that is part of the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,7 +30,7 @@ def land_raw(warehouse: Warehouse, name: str, rows: DataFrame, schema: StructTyp
 
 
 def parse_lines(lines: DataFrame, schema: StructType = schemas.BOOKINGS) -> DataFrame:
-    """Add the typed columns of `schema` to every export line but the headers, and a `reason` if it is broken.
+    """Add the typed columns of `schema` to every `line_text`, and a `reason` if it is broken.
 
     The reason is 'quoting', else 'field_count', else the leftmost column whose value is refused. Lines
     are independent, so one huge file parses in parallel like many small ones.
@@ -43,26 +44,49 @@ def parse_lines(lines: DataFrame, schema: StructType = schemas.BOOKINGS) -> Data
     for field in schema:
         if not isinstance(field.dataType, StringType):
             reason = reason.when((texts[field.name] != "") & F.col(field.name).isNull(), field.name)
-    records = lines.where("line_no > 1").withColumn("_fields", split)
-    return records.withColumns(values).withColumn("reason", reason).drop("_fields")
+    return lines.withColumn("_fields", split).withColumns(values).withColumn("reason", reason).drop("_fields")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The export lines that can't be loaded, each with its `reason`."""
+    """The numbered export lines that can't be loaded, each with its `reason`. Headers are none of them."""
+    return _broken(lines.where("line_no > 1"))
+
+
+def _broken(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
 
 
 def land_bookings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the raw booking table with the sound export lines, quarantine the rest, and return the table."""
-    sound = parse_lines(lines).where("reason IS NULL").select("line_id", *schemas.BOOKINGS.names)
+    """Replace the raw booking table with the sound numbered lines, quarantine the rest, and return the table."""
+    return _land(warehouse, lines.where("line_no > 1"), ["line_id"], REJECTED_LINES)
+
+
+def land_booking_files(warehouse: Warehouse, csv_folder: str) -> DataFrame:
+    """Like `land_bookings`, from all CSV files in and below a folder. Each line is one record.
+
+    A header is known by its column names, so files can be read in splits, and joined files load too.
+    """
+    files = warehouse.spark.read.text(str(csv_folder), recursiveFileLookup=True)
+    lines = files.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+    is_header = F.col("line_text").rlike("(?i)^" + ",".join(f'"?{name}"?' for name in schemas.BOOKINGS.names) + "$")
+    return _land(warehouse, lines.where(~is_header), [], REJECTED_FILE_LINES)
+
+
+def _land(warehouse: Warehouse, lines: DataFrame, lineage: list[str], quarantine_name: str) -> DataFrame:
+    sound = parse_lines(lines).where("reason IS NULL").select(*lineage, *schemas.BOOKINGS.names)
     writes = [
         partial(warehouse.write, LANDED_BOOKINGS, sound),
-        partial(quarantine, warehouse, REJECTED_LINES, rejected_lines(lines)),
+        partial(quarantine, warehouse, quarantine_name, _broken(lines)),
     ]
     warehouse.publish(*run_together(warehouse.spark, writes))
     return warehouse.read(LANDED_BOOKINGS)
 
 
+def landed_bookings(warehouse: Warehouse) -> DataFrame:
+    """The bookings that were landed last, as a source for a build."""
+    return warehouse.read(LANDED_BOOKINGS).select(*schemas.BOOKINGS.names)
+
+
 def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a hand-kept CSV file under declared types. A wrong header or a malformed line fails the read."""
     # With a null marker that no file holds, a quoted empty field stays empty text instead of turning null.

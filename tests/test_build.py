@@ -1,19 +1,35 @@
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from lodgemart.models import catalog
-from lodgemart.models.bookings import find_occupied_nights
+from lodgemart.models.bookings import OCCUPANCY_WINDOW, find_occupied_nights
+from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.staging import stage_bookings
+from lodgemart.operators.incremental import lookback
 from lodgemart.plans import maintenance
 from lodgemart.plans.build import BuildOptions, Policy, build, build_from
+from lodgemart.plans.exports import build_from_exports
 from lodgemart.plans.recovery import FailingWarehouse, Interrupted
 from lodgemart.plans.results import BuildFailed
 from lodgemart.plans.snapshots import PROPERTY_SNAPSHOT
+from lodgemart.sources import schemas
+from lodgemart.sources.landing import REJECTED_FILE_LINES
 from lodgemart.sources.quarantine import quarantine_table
 from lodgemart.sources.tables import Sources, read_source
 from lodgemart.sources.warehouse import Warehouse
-from tests.support import assert_rows, assert_same, booking, guest, listing, values, write_sources
+from tests.support import (
+    assert_rows,
+    assert_same,
+    booking,
+    frame,
+    guest,
+    listing,
+    scratch_entries,
+    values,
+    write_sources,
+)
 
 CLEAN = {"raw_bookings": [booking()], "raw_guests": [guest()], "property_captures": [listing()]}
 NEW_RATE = [listing(), listing("p1", "2026-02-15", nightly_rate="150.00")]
@@ -32,7 +48,10 @@ def sources(spark, tmp_path_factory):
 
 
 def contents(warehouse):
-    return {table.path: sorted(values(warehouse.read(table)), key=repr) for table in warehouse.refresh().tables()}
+    """Every table as its readers see it."""
+    tables = {table.path: warehouse.read(table) for table in warehouse.refresh().tables() if table.area != "marts"}
+    tables |= {f"marts/{name}": rows for name, rows in catalog.stored_marts(warehouse).items()}
+    return {path: sorted(values(rows), key=repr) for path, rows in tables.items()}
 
 
 def test_a_failed_check_stops_only_what_lies_downstream(spark, warehouse, sources):
@@ -47,7 +66,7 @@ def test_a_failed_check_stops_only_what_lies_downstream(spark, warehouse, source
     }
     assert_rows(spark.sql("SELECT * FROM stg_properties"), "property_id status", [("p1", "active")])
     assert_rows(warehouse.read(catalog.DIM_GUEST), "guest_id", [("g2",)])
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b1",)])
     assert not [folder for folder in warehouse.unused_paths() if "/fct_" in folder]
 
 
@@ -57,10 +76,10 @@ def test_a_mart_that_fails_its_own_check_is_not_published(warehouse, sources):
     guest_erased = sources(raw_bookings=[booking("b2", guest_id="g2")], raw_guests=[guest("g2")])
     with pytest.raises(BuildFailed, match="relationships of fct_bookings.guest_key"):
         build_from(guest_erased, warehouse, options)
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b1",)])
 
     build_from(guest_erased, warehouse, replace(options, full_refresh=True))
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b2",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b2",)])
     assert catalog.FCT_OCCUPANCY_DAILY not in warehouse
 
 
@@ -79,7 +98,7 @@ def test_a_repairing_build_quarantines_with_reasons_and_can_be_repeated(spark, w
     build(spark, folder, warehouse.root, BuildOptions(Policy.REPAIR))
 
     warehouse.refresh()
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("copied",), ("vague",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("copied",), ("vague",)])
     assert_rows(warehouse.read(catalog.DIM_CHANNEL), "channel_code", [("portal",)])
     assert_rows(warehouse.read(catalog.DIM_PROPERTY), "bedrooms is_deleted", [(2, False)])
     rejected = [
@@ -114,27 +133,59 @@ def test_an_incremental_load_takes_exactly_the_lookback_slice(warehouse, sources
 
     expected = [(name, "2.00") for name in ("newest", "on_threshold", "new")]
     expected += [(name, "1.00") for name in ("too_early", "deleted", "disputed")]
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id gross_amount", expected)
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id gross_amount", expected)
     assert_rows(warehouse.read(quarantine_table("fct_bookings")), "booking_id", [("disputed",)] * 2)
 
 
-def test_a_late_edit_rewrites_one_bucket_of_its_quarter(warehouse, sources):
-    old = [booking(f"b{n}", updated_at="2026-01-01") for n in range(40)]
-    newest = booking("newest", "2026-09-01", "2026-09-02")
-    in_buckets = replace(KEYED_FACT, layout=catalog.FactLayout(booking_buckets=4))
-    build_from(sources(raw_bookings=[*old, newest]), warehouse, in_buckets)
-    files_before = set(warehouse.read(catalog.FCT_BOOKINGS).inputFiles())
+def test_the_next_build_writes_only_the_fact_rows_of_its_slice(spark, warehouse, small_folder):
+    fact = catalog.FCT_BOOKINGS
+    build_from(Sources.previous(spark, small_folder), warehouse, KEYED_FACT)
+    base, today = warehouse.published(fact.base), Sources.today(spark, small_folder)
+    in_slice = lookback(today.bookings, fact.read(warehouse), "updated_at").count()
 
-    build_from(sources(raw_bookings=[booking("b7", status="cancelled")]), warehouse, KEYED_FACT)
-    fact = warehouse.read(catalog.FCT_BOOKINGS)
-    assert_rows(fact.groupBy("booking_status").count(), "booking_status count", [("confirmed", 40), ("cancelled", 1)])
-    assert (len(files_before), len(files_before - set(fact.inputFiles()))) == (5, 1)
+    build_from(today, warehouse, KEYED_FACT)
+    assert warehouse.published(fact.base) == base
+    assert 0.9 * in_slice <= warehouse.read(fact.changes).count() <= in_slice < 0.2 * fact.read(warehouse).count()
+
+
+def test_a_build_keeps_all_nights_of_its_calendar_and_counts_the_stays_it_clips(warehouse, sources):
+    stays = [booking("b1", "2026-12-30", "2027-01-01"), booking("b2", "2026-12-31", "2027-01-03")]
+    today, options = sources(raw_bookings=stays), BuildOptions(only=["fct_occupancy_daily"])
+    assert build_from(today, warehouse, options).clipped_stays == 0
+    assert sorted(warehouse.published(catalog.FCT_OCCUPANCY_DAILY).folders) == ["202612", "202701"]
+    assert build_from(today, warehouse, replace(options, occupancy_window=OCCUPANCY_WINDOW)).clipped_stays == 1
+    assert_rows(warehouse.read(catalog.FCT_OCCUPANCY_DAILY), "date_key", [(20261230,), (20261231,)])
+
+
+def test_a_build_leaves_nothing_in_scratch_and_its_result_stays_readable(spark, warehouse, odd_folder):
+    before = scratch_entries(spark)
+    result = build(spark, odd_folder, warehouse.root, BuildOptions(Policy.REPAIR))
+    assert scratch_entries(spark) == before
+    assert result.report().where("row_count > 0").count() == len(result.outcomes)
+
+
+def test_csv_files_and_a_plain_listing_table_reach_the_fact(spark, warehouse, tmp_path):
+    header, line = ",".join(schemas.BOOKINGS.names), "{},p1,g1,Portal,confirmed,2026-03-01,2026-03-04,{},usd,,"
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "monday.csv").write_text("\r\n".join([header, line.format("b1", "100"), line.format("b2", "1e3")]))
+    (exports / "tuesday.csv").write_text("\n".join([header, line.format("b1", "100.00"), line.format('"b,3"', "20")]))
+    folder, listings = write_sources(tmp_path / "sources", raw_guests=[guest()]), frame(schemas.PROPERTIES, [listing()])
+
+    build_from_exports(spark, exports, folder, datetime(2026, 7, 1), warehouse.root, listings=listings)
+    first = contents(warehouse)
+    fact = catalog.FCT_BOOKINGS.read(warehouse).dropna(subset=["property_key", "guest_key"])
+    assert_rows(fact, "booking_id net_revenue", [("b1", "85.00"), ("b,3", "17.00")])
+    assert_rows(warehouse.read(quarantine_table(REJECTED_FILE_LINES)), "reason", [("gross_amount",)])
+    assert_rows(warehouse.read(PROPERTY_SNAPSHOT.table), "valid_from", [("2026-07-01",)])
+    build_from_exports(spark, exports, folder, datetime(2026, 7, 1), warehouse.root, listings=listings)
+    assert contents(warehouse) == first
 
 
 def test_a_fact_without_stamps_takes_every_row(warehouse, sources):
     build_from(sources(raw_bookings=[]), warehouse, KEYED_FACT)
     build_from(sources(raw_bookings=[booking("b1", updated_at=None), booking("b2")]), warehouse, KEYED_FACT)
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",), ("b2",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b1",), ("b2",)])
 
 
 def test_a_stopped_build_changes_no_mart_and_its_restart_doubles_no_history(spark, warehouse, sources):
@@ -148,7 +199,7 @@ def test_a_stopped_build_changes_no_mart_and_its_restart_doubles_no_history(spar
 
     build_from(today, Warehouse(spark, warehouse.root), KEYED_FACT)
     assert warehouse.refresh().read(PROPERTY_SNAPSHOT.table).count() == 2
-    assert_rows(warehouse.read(catalog.FCT_BOOKINGS), "booking_id", [("b1",), ("b2",)])
+    assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b1",), ("b2",)])
 
 
 def test_unknown_relations_are_refused(warehouse, sources):
@@ -173,4 +224,6 @@ def test_refreshed_nights_equal_new_ones(spark, warehouse, odd_folder):
     old, new = (stage_bookings(read_source(spark, odd_folder, name)) for name in ("prior_bookings", "raw_bookings"))
     maintenance.store_nights(warehouse, old)
     maintenance.refresh_nights(warehouse, new)
-    assert_same(warehouse.read(maintenance.STORED_NIGHTS), find_occupied_nights(new))
+    assert_same(maintenance.STORED_NIGHTS.read(warehouse), find_occupied_nights(new, CALENDAR))
+    maintenance.refresh_nights(warehouse, old)
+    assert_same(maintenance.STORED_NIGHTS.read(warehouse), find_occupied_nights(old, CALENDAR))
