@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -20,6 +21,11 @@ class DayRange:
     first: date
     last: date
 
+    @classmethod
+    def month_of(cls, day: date) -> DayRange:
+        """All days of a day's month."""
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 

@@ -18,26 +18,23 @@ from lodgemart.sources.scratch import materialize
 
 # Channels are hashed into this many slots, so an unseen or junk code needs no vocabulary.
 CHANNEL_SLOTS = 1024
-# Longer lead times and stays tell nothing more, and are mostly mistyped years.
-LONGEST_LEAD_DAYS = 365
-LONGEST_STAY_NIGHTS = 30
 
 
-def labelled_bookings(bookings: DataFrame) -> DataFrame:
+def labelled_bookings(bookings: DataFrame, recurring_ids: DataFrame) -> DataFrame:
     """The bookings with one unambiguous row, both dates and a known outcome, which is `cancelled` or not."""
-    decided = occurring_once(bookings, "booking_id").where(F.col("booking_status").isin(*STAY_STATUSES, "cancelled"))
-    dated = decided.dropna(subset=["created_at", "check_in_date"])
+    decided = bookings.where(F.col("booking_status").isin(*STAY_STATUSES, "cancelled"))
+    dated = occurring_once(decided.where("created_at IS NOT NULL AND check_in_date IS NOT NULL"), recurring_ids)
     return dated.withColumn("cancelled", F.col("booking_status") == "cancelled")
 
 
 def _features() -> dict[str, Column]:
-    def log_days(days: Column, longest: int) -> Column:
-        return F.log1p(F.least(F.greatest(days, F.lit(0)), F.lit(longest)))
+    def log_days(days: Column) -> Column:
+        return F.coalesce(F.signum(days) * F.log1p(F.abs(days)), F.lit(0.0))
 
     return {
         "_channel": F.trim("channel_code"),
-        "_lead": log_days(F.datediff("check_in_date", day_of("created_at")), LONGEST_LEAD_DAYS),
-        "_length": log_days(F.datediff("check_out_date", "check_in_date"), LONGEST_STAY_NIGHTS),
+        "_lead": log_days(F.datediff("check_in_date", day_of("created_at"))),
+        "_length": log_days(F.datediff("check_out_date", "check_in_date")),
     }
 
 

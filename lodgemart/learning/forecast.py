@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange, day_literal, midnight
@@ -17,11 +17,11 @@ from lodgemart.models.calendars import LISTING_MONTH, covered_days, nights_per_m
 from lodgemart.operators.intervals import split_by_month, to_spans
 from lodgemart.sources.scratch import materialize
 
-# How many earlier months describe a property.
-MEMORY_MONTHS = 12
-# Booked nights can be lost to cancellations. The other three are guesses at how many free nights will sell:
-# by the property's past late sales, by its past occupancy, and by how full the month is already.
-_FEATURES = ["booked", "usual_pickup", "pickup_by_level", "pickup_by_books"]
+# A property is described by all its earlier months and by the recent ones; the regression weighs the two.
+MONTHS_BACK = {"lifetime": Window.unboundedPreceding, "recent": -12}
+# Booked nights can be lost to cancellations. The others are guesses at how many free nights will sell: by how
+# full the month is already, by the property's past late sales, and by its past occupancy.
+_FEATURES = ["booked", "pickup_by_books", *(f"{span}_{guess}" for span in MONTHS_BACK for guess in ("pickup", "level"))]
 
 
 def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
@@ -29,7 +29,9 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
 
     `bookings` is the source as the month begins. Its stamps tell what was on the books when each earlier
     month began, and a regression over those months learns how many nights were still gained or lost.
+    Stays count within `window`, which is stretched to hold the month.
     """
+    window = DayRange(min(window.first, month), max(window.last, DayRange.month_of(month).last))
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     panel = assembler.transform(materialize(_panel(bookings, month, window)))
     is_target = F.col("month") == day_literal(month)
@@ -46,7 +48,7 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
 
 def with_actual_nights(forecast: DataFrame, later_bookings: DataFrame, month: date) -> DataFrame:
     """Put a forecast beside the nights that a later copy of the source shows for its month."""
-    actual = nights_per_month(later_bookings).where(F.col("month") == day_literal(month))
+    actual = nights_per_month(later_bookings, DayRange.month_of(month))
     return forecast.join(actual, "property_id", "left").selectExpr(
         "property_id", "booked_nights", "coalesce(nights, 0) AS actual_nights", "forecast_nights"
     )
@@ -76,16 +78,19 @@ def _panel(bookings: DataFrame, month: date, window: DayRange) -> DataFrame:
     booked = F.col("booked")
     days = F.dayofmonth(F.last_day("month"))
     pickup, free = F.col("occupied") - booked, days - booked
-    before = Window.partitionBy("property_id").orderBy("month").rowsBetween(-MEMORY_MONTHS, -1)
-    fill_rate = shrunk_mean(F.sum(pickup).over(before), F.sum(free).over(before), 0.0, 1)
-    level = shrunk_mean(F.sum("occupied").over(before), F.sum(days).over(before), 0.0, 1)
+    in_time = Window.partitionBy("property_id").orderBy("month")
+
+    def share(part: Column | str, whole: Column, back: int) -> Column:
+        before = in_time.rowsBetween(back, -1)
+        return shrunk_mean(F.sum(part).over(before), F.sum(whole).over(before), 0.0, 1)
+
     return months.withColumns(
         {
             "days": days,
             "pickup": pickup,
-            "has_history": F.count("*").over(before) > 0,
-            "usual_pickup": free * fill_rate,
-            "pickup_by_level": free * level,
+            "has_history": F.row_number().over(in_time) > 1,
             "pickup_by_books": free * booked / days,
+            **{f"{span}_pickup": free * share(pickup, free, back) for span, back in MONTHS_BACK.items()},
+            **{f"{span}_level": free * share("occupied", days, back) for span, back in MONTHS_BACK.items()},
         }
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,15 +15,13 @@ from lodgemart.operators.joins import lookup_join, point_in_time_join
 from lodgemart.operators.skew import for_sketching
 from lodgemart.sources.scratch import materialize
 
-# A stay priced more than this factor off the median markup is a wrong amount, and teaches nothing.
-PLAUSIBLE_FACTOR = 2
-# A month, or a city's month, needs this many stays before its own mean outweighs the wider one.
+# A month, or a city's month, needs this many stays before its own median outweighs the wider one.
 PRIOR_STAYS = 20
 
 
-def rated_stays(bookings: DataFrame, dim_property: DataFrame) -> DataFrame:
+def rated_stays(bookings: DataFrame, dim_property: DataFrame, recurring_ids: DataFrame) -> DataFrame:
     """Paid stays with one unambiguous row, their `list_rate` at check-in and their `actual_price` per night."""
-    paid = paid_stays(occurring_once(bookings, "booking_id"))
+    paid = occurring_once(paid_stays(bookings), recurring_ids)
     versions = dim_property.where("nightly_rate > 0")
     attributes = ["city", F.col("nightly_rate").alias("list_rate")]
     rated = point_in_time_join(paid, versions, "property_id", "check_in_date", attributes, "inner", keys_from=bookings)
@@ -35,7 +32,8 @@ def rated_stays(bookings: DataFrame, dim_property: DataFrame) -> DataFrame:
 class PriceModel:
     """Log markups at three levels: overall, per month of the year, and per city and month.
 
-    Each level is pulled toward the one above, so thin and unseen groups fall back gracefully.
+    Each is a median over all stays, so wrong amounts needn't be told from real peaks. Each level is pulled
+    toward the one above, so thin and unseen groups fall back gracefully.
     """
 
     overall: float
@@ -44,17 +42,15 @@ class PriceModel:
 
     @classmethod
     def fit(cls, stays: DataFrame) -> PriceModel:
-        """Learn from `rated_stays`, which are read twice. With none, the model predicts the list rate."""
-        log_markup = F.log(ratio("actual_price", "list_rate"))
-        overall = for_sketching(stays).agg(F.percentile_approx(log_markup, 0.5)).first()[0] or 0.0
-        cells = materialize(
-            stays.where(F.abs(log_markup - overall) <= math.log(PLAUSIBLE_FACTOR))
-            .groupBy("city", F.month("check_in_date").alias("_month"))
-            .agg(F.sum(log_markup).alias("sum"), F.count("*").alias("n"))
-        )
-        in_month = shrunk_mean(F.sum("sum"), F.sum("n"), overall, PRIOR_STAYS)
-        by_month = cells.groupBy("_month").agg(in_month.alias("_in_month"))
-        in_city = shrunk_mean("sum", "n", F.col("_in_month"), PRIOR_STAYS).alias("_in_city")
+        """Learn from `rated_stays`, which are read once. With none, the model predicts the list rate."""
+        median = F.percentile_approx(F.log(ratio("actual_price", "list_rate")), 0.5).alias("median")
+        groups = for_sketching(stays.withColumn("_month", F.month("check_in_date"))).rollup("_month", "city")
+        levels = materialize(groups.agg(F.grouping_id().alias("level"), median, F.count("*").alias("n")))
+        cells, months, whole = (levels.where(F.col("level") == level) for level in (0, 1, 3))
+        overall = whole.agg(F.max("median")).first()[0] or 0.0
+        evidence = F.col("median") * F.col("n")
+        by_month = months.select("_month", shrunk_mean(evidence, "n", overall, PRIOR_STAYS).alias("_in_month"))
+        in_city = shrunk_mean(evidence, "n", F.col("_in_month"), PRIOR_STAYS).alias("_in_city")
         return cls(overall, by_month, lookup_join(cells, by_month, ["_month"]).select("city", "_month", in_city))
 
     def predict(self, stays: DataFrame) -> DataFrame:

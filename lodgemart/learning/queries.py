@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.functions.dates import instant, midnight
+from lodgemart.functions.dates import day_literal, instant
 from lodgemart.learning.cancellations import CancellationModel, labelled_bookings
 from lodgemart.learning.forecast import forecast_month, with_actual_nights
 from lodgemart.learning.prices import PriceModel, rated_stays
@@ -16,6 +16,7 @@ from lodgemart.learning.recommendations import recommend_listings
 from lodgemart.learning.segments import segment_listings
 from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_bookings
+from lodgemart.operators.dedupe import recurring_keys
 from lodgemart.operators.history import CAPTURED_AT, START_OF_TIME
 from lodgemart.operators.incremental import high_water_mark
 from lodgemart.sources.scratch import materialize
@@ -29,19 +30,21 @@ LAST_FULL_YEAR = 2025
 
 def cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of cancellation of every held-out booking, beside what really happened."""
-    examples = labelled_bookings(Models(spark, folder).bookings)
+    bookings = Models(spark, folder).bookings
+    recurring = materialize(recurring_keys(bookings, ["booking_id"]))
     is_held_out = F.col("created_at") >= instant(HELD_OUT_FROM)
-    model = CancellationModel.fit(examples.where(~is_held_out))
-    return model.score(examples.where(is_held_out)).select("booking_id", "cancelled", "risk")
+    model = CancellationModel.fit(labelled_bookings(bookings.where(~is_held_out), recurring))
+    scored = model.score(labelled_bookings(bookings.where(is_held_out), recurring))
+    return scored.select("booking_id", "cancelled", "risk")
 
 
 def stay_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted nightly price of every held-out stay, beside its list rate and the price paid."""
     models = Models(spark, folder)
-    stays = rated_stays(models.bookings, models.dim_property)
-    stays = materialize(stays.select("booking_id", "list_rate", "actual_price", "city", "check_in_date"))
-    is_held_out = midnight("check_in_date") >= instant(HELD_OUT_FROM)
-    return PriceModel.fit(stays.where(~is_held_out)).predict(stays.where(is_held_out)).drop("city", "check_in_date")
+    shared = [materialize(models.dim_property), materialize(recurring_keys(models.bookings, ["booking_id"]))]
+    is_held_out = F.col("check_in_date") >= day_literal(HELD_OUT_FROM.date())
+    earlier, later = (rated_stays(models.bookings.where(side), *shared) for side in (~is_held_out, is_held_out))
+    return PriceModel.fit(earlier).predict(later).select("booking_id", "list_rate", "actual_price", "predicted_price")
 
 
 def occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:

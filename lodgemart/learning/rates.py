@@ -7,6 +7,7 @@ a fuller month bears a higher rate, so the advice follows the seasons.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -23,14 +24,14 @@ from lodgemart.models.listings import LISTINGS
 from lodgemart.operators.intervals import split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join, point_in_time_join
 from lodgemart.operators.skew import for_sketching
-from lodgemart.sources.scratch import materialize
-
-# The changes to today's rate that are weighed, in percent. History says little about larger ones.
-RATE_STEPS = range(-20, 21, 2)
-LEARNING_PERIOD = timedelta(days=730)
-# The sensitivity assumed without evidence, and how much evidence (in Fisher information) it is worth.
-PRIOR_SENSITIVITY = -1.5
-PRIOR_INFORMATION = 25
+from lodgemart.sources.scratch import materialize, scratch_scope
+
+# Demand counts as flat unless its sensitivity lies this many standard errors below a trifle, at which a doubled
+# rate would cost a fifth of the odds of a sale. With flat demand, revenue has no highest point.
+STANDARD_ERRORS = 2
+TRIFLING_SENSITIVITY = -0.25
+LEAST_INFORMATION = 1e-6
+MOST_NEWTON_STEPS = 25
 # Nights that a listing, or a city's month, needs before its own occupancy outweighs the market's.
 PRIOR_NIGHTS = 90
 
@@ -41,7 +42,7 @@ class DemandModel:
 
     `market_level` and `market_rate` are the share and the mean rate over all listings. `listings` has each
     one's own `level` and `usual_rate`, and `seasons` a factor per city and month of the year. `sensitivity`
-    is the change in the log odds of a sale per relative change in the rate.
+    is the change in the log odds of a sale per relative change in the rate, and `error` its standard error.
     """
 
     market_level: float
@@ -49,24 +50,28 @@ class DemandModel:
     listings: DataFrame
     seasons: DataFrame
     sensitivity: float = 0.0
+    error: float = math.inf
 
     @classmethod
     def fit(cls, bookings: DataFrame, history: DataFrame, past: DayRange) -> DemandModel:
         """Learn from the days of `past` on which listings were active and had a rate."""
-        offers = materialize(_offers(bookings, history, past))
         sold, offered = F.sum("sold"), F.sum("offered")
         mean_rate = ratio(F.sum(F.expr("nightly_rate * offered")), offered)
-        market_level, market_rate = offers.agg(shrunk_mean(sold, offered, 0.5, 2), mean_rate).first()
-        listings = materialize(
-            offers.groupBy("property_id").agg(
-                shrunk_mean(sold, offered, market_level, PRIOR_NIGHTS).alias("level"),
-                mean_rate.alias("usual_rate"),
-            )
-        )
         season = shrunk_mean(sold, F.sum(F.expr("level * offered")), 1.0, PRIOR_NIGHTS).alias("season")
-        seasons = materialize(offers.join(listings, "property_id").groupBy("city", "month_of_year").agg(season))
-        rate_blind = cls(market_level, market_rate, listings, seasons)
-        return replace(rate_blind, sensitivity=_sensitivity(rate_blind.with_usual_share(offers)))
+        with scratch_scope(bookings.sparkSession) as keep:
+            offers = materialize(_offers(bookings, history, past))
+            market_level, market_rate = offers.agg(shrunk_mean(sold, offered, 0.5, 2), mean_rate).first()
+            level = shrunk_mean(sold, offered, market_level, PRIOR_NIGHTS).alias("level")
+            listings = keep(offers.groupBy("property_id").agg(level, mean_rate.alias("usual_rate")))
+            seasons = keep(offers.join(listings, "property_id").groupBy("city", "month_of_year").agg(season))
+            rate_blind = cls(market_level, market_rate, listings, seasons)
+            fitted = _fit_sensitivity(rate_blind, materialize(rate_blind.with_usual_share(offers)))
+        return fitted if fitted.has_optimum else rate_blind
+
+    @property
+    def has_optimum(self) -> bool:
+        """Whether sales clearly fall as the rate rises."""
+        return self.sensitivity + STANDARD_ERRORS * self.error < TRIFLING_SENSITIVITY
 
     def with_usual_share(self, months: DataFrame) -> DataFrame:
         """Add `usual_rate`, and the `usual_share` sold at it, to listing versions with a `month_of_year`."""
@@ -81,21 +86,33 @@ class DemandModel:
 
     def share_at(self, rate: Column) -> Column:
         """The share that a row of `with_usual_share` would sell at another rate."""
-        odds = F.expr("usual_share / (1 - usual_share)") * F.exp(self.sensitivity * _premium(rate))
-        return odds / (1 + odds)
+        return 1 / (1 + F.exp(-_usual_log_odds() - self.sensitivity * _premium(rate)))
+
+    def with_best_rate(self, months: DataFrame) -> DataFrame:
+        """Add `best_rate`, at which rate times share peaks, to rows of `with_usual_share`.
+
+        There the odds w of a sale satisfy w + ln w = the usual log odds - sensitivity - 1, and the rate is the usual
+        one times (1 + w) / -sensitivity. Six of Newton's steps from a close guess solve that to the last digit.
+        """
+        target = _usual_log_odds() - self.sensitivity - 1
+        guess = F.greatest(target, F.lit(0)) + F.log1p(F.exp(-F.abs(target)))
+        odds = F.aggregate(F.sequence(F.lit(1), F.lit(6)), guess, lambda w, _: w * (1 + target - F.log(w)) / (1 + w))
+        return months.withColumn("best_rate", F.col("usual_rate") * (1 + odds) / -self.sensitivity)
 
 
 def recommend_rates(priced: DataFrame, history: DataFrame, today: date, months: int = 3) -> DataFrame:
     """The best rate of each current listing, for the `months` that follow today's month.
 
     `expected_nights` and `expected_net_revenue` hold at that rate; `expected_gain` compares it with today's.
-    For a listing without a rate, the search starts from its usual one, or else from the market's.
+    The model learns from the whole history. If that doesn't show sales falling as rates rise, `has_optimum` is
+    false and today's rate stays. A listing without a rate starts from its usual one, or else from the market's.
     """
-    demand = DemandModel.fit(priced, history, DayRange(today - LEARNING_PERIOD, today - timedelta(days=1)))
+    began = history.agg(F.min("valid_from").cast("date")).first()[0] or today
+    demand = DemandModel.fit(priced, history, DayRange(began, today - timedelta(days=1)))
     kept_share = _kept_share(priced, history)
 
-    def outcome(step: Column) -> Column:
-        rate = F.round(F.coalesce(_own_rate(), "usual_rate") * (100 + step) / 100, 2).try_cast(MONEY)
+    def outcome(exact_rate: Column) -> Column:
+        rate = F.round(exact_rate, 2).try_cast(MONEY)
         nights = F.dayofmonth(F.last_day("month")) * demand.share_at(rate)
         return F.struct((nights * rate * kept_share).alias("net"), rate.alias("rate"), nights.alias("nights"))
 
@@ -105,12 +122,17 @@ def recommend_rates(priced: DataFrame, history: DataFrame, today: date, months:
         .withColumn("month", F.add_months(day_literal(today.replace(day=1)), F.col("ahead")))
         .withColumn("month_of_year", F.month("month"))
     )
-    choices = {"best": F.array_max(F.transform(F.lit(list(RATE_STEPS)), outcome)), "unchanged": outcome(F.lit(0))}
-    return demand.with_usual_share(coming).withColumns(choices).selectExpr(
+    coming = demand.with_usual_share(coming).withColumn("unchanged", outcome(F.coalesce(_own_rate(), "usual_rate")))
+    if demand.has_optimum:
+        coming = demand.with_best_rate(coming).withColumn("best", F.greatest(outcome(F.col("best_rate")), "unchanged"))
+    else:
+        coming = coming.withColumn("best", F.col("unchanged"))
+    return coming.selectExpr(
         "property_id",
         "date_format(month, 'yyyy-MM') AS month",
         "nightly_rate AS current_rate",
         "best.rate AS recommended_rate",
+        f"{demand.has_optimum} AS has_optimum",
         "best.nights AS expected_nights",
         "best.net AS expected_net_revenue",
         "best.net - unchanged.net AS expected_gain",
@@ -136,19 +158,35 @@ def _own_rate() -> Column:
     return F.expr("IF(nightly_rate > 0, nightly_rate, NULL)")
 
 
+def _usual_log_odds() -> Column:
+    return F.expr("ln(usual_share / (1 - usual_share))")
+
+
 def _premium(rate: Column) -> Column:
     return ratio(rate, "usual_rate") - 1
 
 
-def _sensitivity(offers: DataFrame) -> float:
-    """One Newton step, from zero, of a logistic regression of sales on the premium over the usual rate.
+def _fit_sensitivity(model: DemandModel, offers: DataFrame) -> DemandModel:
+    """Newton's method for a logistic regression of sales on the premium over the usual rate.
 
-    The result is capped at zero, because a higher rate that seems to sell more only reflects unseen demand.
+    Nights sell in stays and seasons, not one by one, so the error is judged by how the listings' scores differ.
     """
     premium = _premium(F.col("nightly_rate"))
-    score = F.sum(premium * F.expr("sold - offered * usual_share"))
-    information = F.sum(premium * premium * F.expr("offered * usual_share * (1 - usual_share)"))
-    return min(offers.agg(shrunk_mean(score, information, PRIOR_SENSITIVITY, PRIOR_INFORMATION)).first()[0], 0.0)
+    for _ in range(MOST_NEWTON_STEPS):
+        share = model.share_at(F.col("nightly_rate"))
+        per_listing = offers.groupBy("property_id").agg(
+            F.sum(premium * (F.col("sold") - F.col("offered") * share)).alias("score"),
+            F.sum(premium * premium * F.col("offered") * share * (1 - share)).alias("information"),
+        )
+        sums = per_listing.selectExpr("sum(score)", "sum(information)", "sum(score * score)")
+        score, information, scatter = sums.first()
+        if (information or 0) < LEAST_INFORMATION:
+            return replace(model, sensitivity=0.0, error=math.inf)
+        step, error = score / information, math.sqrt(max(scatter, information)) / information
+        model = replace(model, sensitivity=model.sensitivity + step, error=error)
+        if abs(step) < error / 10:
+            break
+    return model
 
 
 def _kept_share(priced: DataFrame, history: DataFrame) -> float:

@@ -1,11 +1,13 @@
-"""Listings to suggest to each guest, from where guests like them have stayed.
+"""Listings to suggest to each guest, from where the guests who share their listings have stayed.
 
-Guests are peers if they favour the same city. Each peer group ranks the listings by how many of its guests
-stayed there. Where that list runs out, or a guest has never stayed, the ranking by all guests takes over.
+Two listings are linked each time a guest goes from one to the other. Every listing of a guest spreads one vote
+over its links, and a part of it over the listings that the guest's peers like: those who favour the same city.
+That part shrinks as a listing's links grow, at a pace that is fitted to the links themselves, so chance
+coincidences don't outvote the peers. Where both run out, the ranking by all guests takes over.
 
-Guests are never paired with each other or with all listings. A guest who has been to n listings finds
-their best k new ones within the first n + k places of a ranking, so the exact answer takes work in
-proportion to the visits.
+Guests are never paired with each other or with all listings, and a guest's listings only with their neighbours in
+time. A guest who has been to n listings finds the best k others of a ranking within its first n + k places, so
+all work is in proportion to the visits.
 """
 
 from __future__ import annotations
@@ -14,41 +16,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import lower_case
+from lodgemart.functions.money import ratio
+from lodgemart.learning.shrinkage import shrunk_mean
 from lodgemart.models.bookings import stays
 from lodgemart.operators.joins import lookup_join
-from lodgemart.operators.ordered import numbered
-from lodgemart.sources.scratch import materialize
+from lodgemart.operators.ordered import OrderedGroups, numbered
+from lodgemart.operators.skew import hot_keys
+from lodgemart.sources.scratch import materialize, scratch_scope
+
+LINKS_PER_LISTING = 20
+# How many links the peers' taste may be worth. The one that best foresees each link from all others is used.
+PEER_STRENGTHS = tuple(4**power for power in range(9))
 
 _VISIT = ["guest_id", "property_id"]
+_LINK = ["source", "property_id"]
 
 
-def recommend_listings(bookings: DataFrame, dim_property: DataFrame, count: int = 5) -> DataFrame:
+def recommend_listings(
+    bookings: DataFrame, dim_property: DataFrame, count: int = 5, links_per_listing: int = LINKS_PER_LISTING
+) -> DataFrame:
     """For every guest with a booking, `count` bookable listings that are new to them, best `place` first.
 
-    `peer_city` names the group that a suggestion comes from, null for all guests, and `peer_guests` is
-    how many of that group have stayed at the listing.
+    `shared_stays` counts the links that lead to a suggestion from the guest's own listings, each of which votes
+    along its `links_per_listing` most frequent ones. `peer_guests` is how many guests who favour the same city,
+    `peer_city`, have stayed there.
     """
     listings = dim_property.where("is_current").select(
         "property_id",
         lower_case("city").alias("city"),
         F.expr("NOT is_deleted AND NOT status <=> 'inactive'").alias("is_bookable"),
     )
-    listings = materialize(listings)
-    visits = materialize(_visits(bookings, listings))
-    homes = materialize(_favourite_cities(visits))
-    rankings = materialize(_rankings(visits, homes, listings))
-
-    guests = bookings.select("guest_id").dropna().distinct()
-    first_ranks = guests.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    further_ranks = numbered(visits, ["guest_id"], ["property_id"], "n").select("guest_id", F.col("n") + count)
-    ranks = _with_peer_groups(first_ranks.union(further_ranks), homes)
-    candidates = lookup_join(ranks, rankings, ["peer_city", "rank"], "inner", nulls_match=True)
-
-    merit = F.min(F.struct(F.col("peer_city").isNull(), "rank", "peer_city", "peer_guests")).alias("merit")
-    unseen = candidates.groupBy(*_VISIT).agg(merit).join(visits, _VISIT, "left_anti")
-    place = F.row_number().over(Window.partitionBy("guest_id").orderBy("merit")).alias("place")
-    placed = unseen.select("guest_id", place, "property_id", "merit.peer_city", "merit.peer_guests")
-    return placed.where(F.col("place") <= count)
+    with scratch_scope(bookings.sparkSession) as keep:
+        listings = materialize(listings)
+        visits = materialize(_visits(bookings, listings))
+        homes = materialize(_favourite_cities(visits))
+        trips = materialize(lookup_join(_in_order(visits), homes, ["guest_id"], keys_from=visits))
+        rankings = materialize(_rankings(trips, listings))
+        guests = lookup_join(bookings.select("guest_id").dropna().distinct(), homes, ["guest_id"], keys_from=bookings)
+
+        votes = materialize(_votes_along_links(trips, rankings, links_per_listing))
+        candidates = _leaders(guests, trips, rankings, count).unionByName(votes, allowMissingColumns=True)
+        summed = candidates.groupBy(*_VISIT, "home").agg(F.sum("vote").alias("vote"), F.sum("links").alias("links"))
+        unseen = summed.join(visits, _VISIT, "left_anti").withColumnRenamed("home", "peer_city").fillna(0)
+        overall = rankings.where("peer_city IS NULL").select("property_id", F.col("rank").alias("overall_rank"))
+        rated = lookup_join(materialize(unseen), overall, ["property_id"], "inner")
+        rated = lookup_join(rated, rankings, ["peer_city", "property_id"], nulls_match=True).fillna(0)
+
+        # Rounding keeps the order in which votes were added from deciding a tie.
+        merit = [F.expr("-round(vote + share, 12)"), F.expr("IF(peer_guests > 0, 0, overall_rank)"), "property_id"]
+        place = F.row_number().over(Window.partitionBy("guest_id").orderBy(*merit)).alias("place")
+        reasons = [F.col("links").alias("shared_stays"), "peer_city", "peer_guests"]
+        return keep(rated.select("guest_id", place, "property_id", *reasons).where(F.col("place") <= count))
 
 
 def _visits(bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -57,6 +75,12 @@ def _visits(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup_join(visits, listings, ["property_id"], "inner", keys_from=bookings)
 
 
+def _in_order(visits: DataFrame) -> DataFrame:
+    """Add each visit's number as `running`, and the guest's `previous` and `next` listing."""
+    by_guest = OrderedGroups(["guest_id"], ["last_stay", "property_id"], hot_keys(visits, ["guest_id"]))
+    return by_guest.scan(visits.withColumn("one", F.lit(1)), neighbours=["property_id"], weight="one")
+
+
 def _favourite_cities(visits: DataFrame) -> DataFrame:
     """The city in which each guest has tried most listings; of several, the one visited last."""
     fondness = F.struct(F.count("*"), F.max("last_stay"), "city").alias("fondness")
@@ -64,16 +88,54 @@ def _favourite_cities(visits: DataFrame) -> DataFrame:
     return cities.groupBy("guest_id").agg(F.max("fondness")["city"].alias("home"))
 
 
-def _rankings(visits: DataFrame, homes: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each group's `rank` of the bookable listings. That of all guests includes the ones never visited."""
-    votes = _with_peer_groups(visits.where("is_bookable"), homes).selectExpr("peer_city", "property_id", "1 AS vote")
+def _rankings(trips: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each group's `rank` and `share` of the bookable listings. That of all guests includes the never visited."""
+    votes = _with_peer_groups(trips.where("is_bookable")).selectExpr("peer_city", "property_id", "1 AS vote")
     nominations = listings.where("is_bookable").selectExpr("NULL", "property_id", "0")
     tallies = votes.union(nominations).groupBy("peer_city", "property_id").agg(F.sum("vote").alias("peer_guests"))
-    most_first = materialize(tallies).withColumn("shortfall", -F.col("peer_guests"))
-    return numbered(most_first, ["peer_city"], ["shortfall", "property_id"], "rank")
-
-
-def _with_peer_groups(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    tallies = materialize(tallies).withColumn("shortfall", -F.col("peer_guests"))
+    totals = tallies.groupBy("peer_city").agg(F.sum("peer_guests").alias("peer_visits"))
+    ranked = numbered(tallies, ["peer_city"], ["shortfall", "property_id"], "rank")
+    ranked = lookup_join(ranked, totals, ["peer_city"], nulls_match=True, spread_by=["rank"], keys_from=tallies)
+    return ranked.withColumn("share", ratio("peer_guests", "peer_visits"))
+
+
+def _leaders(guests: DataFrame, trips: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """For each guest, enough of the top of both their rankings to hold `count` listings that are new to them."""
+    first_ranks = guests.select("guest_id", "home", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("rank"))
+    ranks = _with_peer_groups(first_ranks.union(trips.select("guest_id", "home", F.col("running") + count)))
+    return lookup_join(ranks, rankings, ["peer_city", "rank"], "inner", nulls_match=True).select(*_VISIT, "home")
+
+
+def _votes_along_links(trips: DataFrame, rankings: DataFrame, links_per_listing: int) -> DataFrame:
+    """Per guest and linked listing the `links` to it, and their `vote` on the scale of the peers' shares."""
+    neighbour = F.explode(F.array("previous.property_id", "next.property_id")).alias("property_id")
+    steps = trips.select(F.col("home").alias("peer_city"), F.col("property_id").alias("source"), neighbour)
+    steps = materialize(steps.dropna(subset="property_id").groupBy("peer_city", *_LINK).count())
+    links = materialize(steps.groupBy(*_LINK).agg(F.sum("count").alias("links")))
+    degrees = materialize(links.groupBy("source").agg(F.sum("links").alias("degree")))
+    counted_steps = lookup_join(lookup_join(steps, links, _LINK), degrees, ["source"], keys_from=steps)
+    strength = _peer_strength(counted_steps, rankings)
+
+    starts = lookup_join(trips.selectExpr("guest_id", "home", "property_id AS source"), degrees, ["source"])
+    starts = materialize(starts.withColumn("weight", 1 / (F.coalesce("degree", F.lit(0)) + strength)))
+    to_peers = starts.groupBy("guest_id").agg((F.sum("weight") * strength).alias("to_peers"))
+    strongest = numbered(links.withColumn("shortfall", -F.col("links")), ["source"], ["shortfall", "property_id"], "n")
+    strongest = materialize(strongest.where(F.col("n") <= links_per_listing).select(*_LINK, "links"))
+    voting = lookup_join(starts, to_peers, ["guest_id"])
+    voting = lookup_join(voting, strongest, ["source"], "inner", spread_by=["guest_id"], keys_from=starts)
+    return voting.selectExpr(*_VISIT, "home", "links", "links * weight / to_peers AS vote")
+
+
+def _peer_strength(steps: DataFrame, rankings: DataFrame) -> int:
+    """The strength under which the steps are most likely, each judged as if it hadn't been seen."""
+    judged = lookup_join(materialize(steps), rankings, ["peer_city", "property_id"], "inner", nulls_match=True)
+    by_peers = (F.col("peer_guests") - 0.5) / F.col("peer_visits")
+    chances = (shrunk_mean(F.col("links") - 1, F.col("degree") - 1, by_peers, each) for each in PEER_STRENGTHS)
+    likelihoods = judged.agg(*(F.sum(F.col("count") * F.log(chance)) for chance in chances)).first()
+    return max(zip((likelihood or 0 for likelihood in likelihoods), PEER_STRENGTHS))[1]
+
+
+def _with_peer_groups(rows: DataFrame) -> DataFrame:
     """Each row once under a null `peer_city`, for all guests, and once under its guest's favourite city."""
-    groups = F.array_distinct(F.array("home", F.lit(None)))
-    return lookup_join(rows, homes, ["guest_id"]).withColumn("peer_city", F.explode(groups))
+    return rows.withColumn("peer_city", F.explode(F.array_distinct(F.array("home", F.lit(None)))))

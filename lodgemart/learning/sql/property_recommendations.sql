@@ -14,14 +14,54 @@ WITH listings AS (
     WHERE city IS NOT NULL
     GROUP BY guest_id, city
     ORDER BY count(*) DESC, max(last_stay) DESC NULLS LAST, city DESC
+), trips AS MATERIALIZED (
+    SELECT *, lead(property_id) OVER (PARTITION BY guest_id ORDER BY last_stay NULLS FIRST, property_id) AS next
+    FROM visits LEFT JOIN homes USING (guest_id)
+), steps AS MATERIALIZED (
+    SELECT home, unnest([property_id, next]) AS source, unnest([next, property_id]) AS target
+    FROM trips WHERE next IS NOT NULL
+), links AS MATERIALIZED (
+    SELECT source, target, count(*) AS links, sum(count(*)) OVER (PARTITION BY source) AS degree,
+           row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, target) <= 20 AS is_strong
+    FROM steps GROUP BY source, target
+), tastes AS MATERIALIZED (
+    SELECT peer_city, property_id, count(*) AS peers, sum(count(*)) OVER (PARTITION BY peer_city) AS peer_visits
+    FROM (SELECT home AS peer_city, property_id FROM trips WHERE home IS NOT NULL
+          UNION ALL SELECT NULL, property_id FROM trips)
+    SEMI JOIN (FROM listings WHERE is_bookable) USING (property_id)
+    GROUP BY peer_city, property_id
+), fitted AS MATERIALIZED (
+    SELECT strength
+    FROM (SELECT 4 ** unnest(range(9)) AS strength)
+    LEFT JOIN (
+        FROM steps JOIN links USING (source, target)
+        JOIN tastes ON property_id = target AND peer_city IS NOT DISTINCT FROM home
+    ) ON true
+    GROUP BY strength
+    ORDER BY sum(ln((links - 1 + strength * (peers - 0.5) / peer_visits) / (degree - 1 + strength))) DESC, strength DESC
+    LIMIT 1
+), starts AS (
+    SELECT guest_id, property_id AS source, 1 / (coalesce(degree, 0) + strength) AS weight,
+           sum(strength / (coalesce(degree, 0) + strength)) OVER (PARTITION BY guest_id) AS to_peers
+    FROM trips LEFT JOIN (SELECT DISTINCT source AS property_id, degree FROM links) USING (property_id), fitted
+), votes AS (
+    SELECT guest_id, target AS property_id, sum(links) AS shared, sum(links * weight / to_peers) AS vote
+    FROM starts JOIN links USING (source) WHERE is_strong GROUP BY ALL
+), choices AS (
+    FROM (SELECT DISTINCT guest_id FROM raw_bookings WHERE guest_id IS NOT NULL)
+    LEFT JOIN homes USING (guest_id)
+    CROSS JOIN (FROM listings WHERE is_bookable)
+    ANTI JOIN visits USING (guest_id, property_id)
+    LEFT JOIN votes USING (guest_id, property_id)
+    LEFT JOIN (SELECT property_id, peers AS fans FROM tastes WHERE peer_city IS NULL) USING (property_id)
 )
-SELECT guest_id, property_id, if(peers > 0, home, NULL) AS peer_city, coalesce(peers, fans, 0) AS peer_guests,
-       row_number() OVER (PARTITION BY guest_id ORDER BY peers IS NULL, peer_guests DESC, property_id)::INTEGER AS place
-FROM (SELECT DISTINCT guest_id FROM raw_bookings WHERE guest_id IS NOT NULL)
-CROSS JOIN (FROM listings WHERE is_bookable)
-ANTI JOIN visits USING (guest_id, property_id)
-LEFT JOIN homes USING (guest_id)
-LEFT JOIN (SELECT property_id, count(*) AS fans FROM visits GROUP BY ALL) USING (property_id)
-LEFT JOIN (SELECT home, property_id, count(*) AS peers FROM visits JOIN homes USING (guest_id) GROUP BY ALL)
-    USING (home, property_id)
+SELECT guest_id, choices.property_id, coalesce(shared, 0) AS shared_stays, home AS peer_city,
+       coalesce(peers, 0) AS peer_guests,
+       row_number() OVER (
+           PARTITION BY guest_id
+           ORDER BY round(coalesce(vote, 0) + coalesce(peers / peer_visits, 0), 12) DESC, peers IS NULL,
+                    if(peers IS NULL, coalesce(fans, 0), 0) DESC, choices.property_id
+       )::INTEGER AS place
+FROM choices
+LEFT JOIN tastes ON tastes.property_id = choices.property_id AND tastes.peer_city IS NOT DISTINCT FROM home
 QUALIFY place <= 5

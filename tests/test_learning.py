@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.learning import queries
+from lodgemart.learning.forecast import forecast_month, with_actual_nights
 from lodgemart.learning.recommendations import recommend_listings
 from lodgemart.models.bookings import stays
 from lodgemart.models.on_demand import Models
+from lodgemart.models.staging import stage_bookings
 from lodgemart.plain_sql import statement
-from tests.support import assert_matches_sql, assert_rows, booking, listing, run_sql, values, write_sources
+from lodgemart.sources import schemas
+from tests.support import assert_matches_sql, assert_rows, booking, frame, listing, run_sql, values, write_sources
 
 
 @pytest.mark.parametrize(
@@ -55,7 +58,7 @@ def test_predicted_prices_beat_the_list_rate(spark, medium_folder):
 
 
 @pytest.mark.parametrize(("amounts", "price"), [([], 100), (["110.00", "110.00", "110.00", "11000.00"], 110)])
-def test_prices_are_learned_from_plausible_earlier_stays_only(spark, tmp_path, amounts, price):
+def test_prices_are_learned_from_earlier_stays_only_and_ignore_a_wild_one(spark, tmp_path, amounts, price):
     earlier = [booking(f"old{n}", "2025-03-01", "2025-03-02", gross_amount=amount) for n, amount in enumerate(amounts)]
     held_out = booking(gross_amount="450.00")
     folder = write_sources(tmp_path, raw_bookings=[*earlier, held_out], property_captures=[listing()])
@@ -105,36 +108,82 @@ def test_peers_foresee_later_stays_better_than_popularity_alone(spark, medium_fo
     assert hits(models.dim_property) > 1.2 * hits(without_cities)
 
 
-def test_rates_follow_a_planted_demand_curve(spark, tmp_path):
-    """Rates swing between 90 and 110 each month, and a rate 10% higher lowers the log odds of a sale by 0.3."""
+def test_groups_with_different_tastes_in_one_city_get_different_lists(spark, tmp_path):
+    random, bookings = Random(2), []
+    for taste, guests in (("loft", 300), ("farm", 100)):
+        for number in range(guests):
+            for day, place in enumerate(random.sample(range(9), 3), 1):
+                ids = {"guest_id": f"{taste}-fan{number}", "property_id": f"{taste}{place}"}
+                bookings.append(booking("b", date(2026, 3, day), **ids))
+    captures = [listing(f"{taste}{place}") for taste in ("loft", "farm") for place in range(9)]
+    folder = write_sources(tmp_path, raw_bookings=bookings, property_captures=captures)
+    suggested = values(queries.property_recommendations(spark, folder), "guest_id", "property_id")
+    assert len(suggested) == 5 * 400
+    assert not set(suggested) & {(row["guest_id"], row["property_id"]) for row in bookings}
+    assert all(guest[:4] == place[:4] for guest, place in suggested)
+
+
+def planted_market(folder, usual_log_odds, sensitivity, swinging_until=date(2026, 7, 1)):
+    """Four years in which rates swing between 90 and 110 each month, and then stay at 100."""
     random, bookings, captures = Random(6), [], []
-    usual_log_odds = {**{f"busy{n}": 1.5 for n in range(10)}, **{f"quiet{n}": -1.5 for n in range(10)}}
     for number, (name, log_odds) in enumerate(usual_log_odds.items()):
-        for day in (date(2024, 7, 1) + timedelta(days=n) for n in range(731)):
-            premium = 0.1 if (day.month + number) % 2 else -0.1
+        for day in (date(2022, 7, 1) + timedelta(days=n) for n in range(1462)):
+            premium = (0.1 if (day.month + number) % 2 else -0.1) * (day < swinging_until)
             if day.day == 1:
-                rate = 100 if day == date(2026, 7, 1) else 100 * (1 + premium)
-                captures.append(listing(name, str(day), nightly_rate=f"{rate:.2f}"))
-            if random.random() < 1 / (1 + math.exp(3 * premium - log_odds)):
+                captures.append(listing(name, str(day), nightly_rate=f"{100 * (1 + premium):.2f}"))
+            if random.random() < 1 / (1 + math.exp(-sensitivity * premium - log_odds)):
                 bookings.append(booking("b", day, day + timedelta(days=1), property_id=name, gross_amount="100.00"))
-    folder = write_sources(tmp_path, raw_bookings=bookings, property_captures=captures)
+    return write_sources(folder, raw_bookings=bookings, property_captures=captures)
+
+
+@pytest.mark.parametrize(
+    ("sensitivity", "swinging_until", "busy_rates_above"), [(-3, date(2026, 7, 1), 105), (-1.2, date(2024, 6, 1), 150)]
+)
+def test_rates_follow_a_planted_demand_curve_however_far_and_old(
+    spark, tmp_path, sensitivity, swinging_until, busy_rates_above
+):
+    usual_log_odds = {**{f"busy{n}": 1.5 for n in range(30)}, **{f"quiet{n}": -1.5 for n in range(30)}}
+    folder = planted_market(tmp_path, usual_log_odds, sensitivity, swinging_until)
 
     def true_revenue(name, rate):
-        return rate / (1 + math.exp(3 * (rate / 100 - 1) - usual_log_odds[name]))
+        return rate / (1 + math.exp(-sensitivity * (rate / 100 - 1) - usual_log_odds[name]))
 
     advice = queries.rate_recommendations(spark, folder).collect()
     assert {(row.property_id, row.month) for row in advice} == {
         (name, month) for name in usual_log_odds for month in ("2026-08", "2026-09", "2026-10")
     }
     for row in advice:
-        best = max(true_revenue(row.property_id, rate) for rate in range(80, 121))
+        best = max(true_revenue(row.property_id, rate) for rate in range(1, 1000))
         assert true_revenue(row.property_id, float(row.recommended_rate)) > 0.99 * best
-        assert row.expected_gain >= 0
+        assert row.has_optimum and row.expected_gain >= 0
+        assert row.recommended_rate > busy_rates_above or row.property_id.startswith("quiet")
 
 
-def test_rate_advice_on_odd_tables_is_complete_and_within_bounds(spark, odd_folder):
+def test_flat_demand_is_flagged_and_keeps_todays_rate(spark, tmp_path):
+    advice = queries.rate_recommendations(spark, planted_market(tmp_path, {f"p{n}": 0 for n in range(10)}, 0))
+    assert_rows(advice, "has_optimum recommended_rate expected_gain", [(False, "100.00", 0)] * 30)
+
+
+def test_rate_advice_on_odd_tables_is_complete_and_sane(spark, odd_folder):
     advice = queries.rate_recommendations(spark, odd_folder)
     sane = advice.where("recommended_rate > 0 AND expected_nights BETWEEN 0 AND 31 AND expected_gain >= 0")
-    near = sane.where("coalesce(try_divide(recommended_rate, current_rate), 1) BETWEEN 0.8 AND 1.2")
-    listing_months = near.select("property_id", "current_rate", "month")
+    listing_months = sane.select("property_id", "current_rate", "month")
     assert_matches_sql(listing_months, statement("coming_listing_months"), odd_folder)
+
+
+def test_a_peak_season_at_three_times_the_list_rate_is_learned(spark, tmp_path):
+    seasons = [(3, "100.00")] * 900 + [(8, "300.00")] * 600
+    earlier = [
+        booking(f"old{n}", date(2025, month, 1), date(2025, month, 2), gross_amount=amount)
+        for n, (month, amount) in enumerate(seasons)
+    ]
+    held_out = booking("b1", "2026-08-01", "2026-08-02")
+    folder = write_sources(tmp_path, raw_bookings=[*earlier, held_out], property_captures=[listing()])
+    assert values(queries.stay_price_model(spark, folder), "predicted_price") == [(pytest.approx(300, rel=0.01),)]
+
+
+def test_a_month_beyond_the_usual_window_has_its_booked_and_actual_nights():
+    month, early = date(2027, 1, 1), booking("b1", "2026-12-30", "2027-01-04")
+    known = stage_bookings(frame(schemas.BOOKINGS, [early]))
+    later = stage_bookings(frame(schemas.BOOKINGS, [early, booking("b2", "2027-01-30", "2027-02-05")]))
+    assert_rows(with_actual_nights(forecast_month(known, month), later, month), "booked_nights actual_nights", [(3, 5)])
