@@ -7,11 +7,14 @@ millions of stays still sends one integer per month from each task.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import ColumnOrName, as_column
-from lodgemart.functions.dates import day_of_week
+from lodgemart.functions.dates import day_of_week, month_of
 
 EVERY_SEVENTH_DAY = sum(1 << offset for offset in range(0, 31, 7))
 
@@ -36,12 +39,19 @@ def count_days(mask: ColumnOrName, among: ColumnOrName | None = None) -> Column:
     return F.coalesce(F.bit_count(days), F.lit(0)).cast("bigint")
 
 
-def count_trailing_days(mask: ColumnOrName, previous_mask: ColumnOrName, day: ColumnOrName, length: int) -> Column:
-    """How many of the `length` days that end on `day` are set in its month's mask or the one before."""
-    if not 1 <= length <= 29:
-        raise ValueError("only windows of 1 to 29 days are sure to fit into two months")
-    day_of_month = F.dayofmonth(day)
-    previous_length = F.dayofmonth(F.date_sub(day, day_of_month))
-    both_months = _shifted(as_column(mask), previous_length).bitwiseOR(as_column(previous_mask))
-    window = _shifted(F.lit((1 << length) - 1), previous_length + day_of_month - length)
-    return count_days(both_months, among=window)
+def months_spanned(length: int) -> int:
+    """The most months that so many consecutive days can touch."""
+    return 1 + math.ceil((length - 1) / 28)
+
+
+def count_trailing_days(masks: Sequence[ColumnOrName], day: ColumnOrName, length: int) -> Column:
+    """How many of the `length` days that end on `day` are set, given its month's mask and then the earlier ones."""
+    if length < 1 or len(masks) < months_spanned(length):
+        raise ValueError(f"a window of {length} days doesn't always fit into {len(masks)} months")
+    first = F.date_sub(day, length - 1)
+    counts = []
+    for back, mask in enumerate(masks[: months_spanned(length)]):
+        too_early = F.least(F.greatest(F.datediff(first, F.add_months(month_of(day), -back)), F.lit(0)), F.lit(31))
+        through = F.lit(31) if back else F.dayofmonth(day)
+        counts.append(count_days(mask, among=_shifted(F.lit(1), through) - _shifted(F.lit(1), too_early)))
+    return sum(counts[1:], counts[0])

@@ -6,7 +6,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,13 +15,12 @@ def allocate_intervals(rows: DataFrame, key: str, start: str, end: str, rank: Se
 
     An interval is granted unless it shares a day with one granted before it. Only equal rows may tie in rank.
 
-    Each decision can depend on all earlier ones, so a key is walked in order by one task. That stays
-    small for any number of rows: of equal intervals only the best ranked can win, and an aggregation
-    finds it beforehand, so the candidates are bounded by the calendar. They stream through the task,
-    which remembers only the current key's granted intervals.
+    A decision can depend on all earlier ones in a run of overlapping intervals, so one task walks each run in
+    order. An interval that is alone in its run is granted without that.
     """
-    best = rows.groupBy(key, start, end).agg(F.min(F.struct(*rank, F.struct("*").alias("row"))).alias("_best"))
-    candidates = best.repartition(key).sortWithinPartitions(key, "_best").select("_best.row.*")
+    runs = overlapping_runs(rows, key, start, end, rank)
+    contested = runs.where("NOT is_alone").repartition(key, "run").sortWithinPartitions(key, "run", "best")
+    candidates = contested.select("best.row.*")
 
     def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key, starts, ends = None, [], []
@@ -39,4 +38,22 @@ def allocate_intervals(rows: DataFrame, key: str, start: str, end: str, rank: Se
                 granted.append(is_free)
             yield batch.filter(pa.array(granted, pa.bool_()))
 
-    return candidates.mapInArrow(grant, candidates.schema)
+    return runs.where("is_alone").select("best.row.*").unionByName(candidates.mapInArrow(grant, candidates.schema))
+
+
+def overlapping_runs(rows: DataFrame, key: str, start: str, end: str, rank: Sequence[Column | str]) -> DataFrame:
+    """The intervals that could be granted, as `best.row`, with the number of their `run` and whether it `is_alone`.
+
+    One that contains a better ranked interval can't win, since whatever blocks the smaller blocks it too, and a
+    loser blocks nobody. Dropping those among the intervals of each start day leaves a key about two per day
+    however many rows it has, and that work is spread by key and day.
+    """
+    best = rows.groupBy(key, start, end).agg(F.min(F.struct(*rank, F.struct("*").alias("row"))).alias("best"))
+    best_so_far = F.min("best").over(Window.partitionBy(key, start).orderBy(end))
+    viable = best.withColumn("is_viable", F.col("best") == best_so_far).where("is_viable")
+
+    in_time = Window.partitionBy(key).orderBy(start, end)
+    taken_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = viable.withColumn("opens", F.coalesce(taken_until <= F.col(start), F.lit(True)))
+    is_alone = F.col("opens") & F.lead("opens", 1, True).over(in_time)
+    return marked.select(key, "best", F.count_if("opens").over(in_time).alias("run"), is_alone.alias("is_alone"))

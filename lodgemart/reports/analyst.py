@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
 
-from lodgemart.models.catalog import MARTS, as_view
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgemart.models.catalog import as_view, stored_marts
 from lodgemart.sources.warehouse import MissingTable, Warehouse
 
 CHANNEL_REVENUE = """
@@ -20,7 +23,7 @@ CHANNEL_REVENUE = """
     ORDER BY net_revenue DESC NULLS FIRST
 """
 
-FULLEST_MONTHS = """
+MONTHLY_OCCUPANCY = """
     SELECT property_id, format_string('%04d-%02d', year, month) AS month,
            CAST(100.0 * occupied / days AS DECIMAL(4, 1)) AS occupancy_pct
     FROM (
@@ -29,40 +32,52 @@ FULLEST_MONTHS = """
         GROUP BY ALL
     )
     JOIN dim_property USING (property_key)
-    ORDER BY occupancy_pct DESC, property_id, month
-    LIMIT CAST(:places AS INT)
 """
 
-LISTING_RATE_HISTORY = """
+FULLEST_MONTHS = f"{MONTHLY_OCCUPANCY} ORDER BY occupancy_pct DESC, property_id, month LIMIT CAST(:places AS INT)"
+
+_VERSION_REVENUE = """
     SELECT property_key, property_id, nightly_rate, date(version.valid_from) AS valid_from,
            date(valid_to) AS valid_to, coalesce(bookings, 0) AS bookings, net_revenue
     FROM dim_property AS version
     LEFT JOIN (
         SELECT property_key, count(*) AS bookings, sum(net_revenue) AS net_revenue
         FROM fct_bookings
-        WHERE property_key IN (SELECT property_key FROM dim_property WHERE property_id = :property_id)
+        WHERE {facts}
         GROUP BY property_key
     ) USING (property_key)
+"""
+
+RATE_VERSION_REVENUE = _VERSION_REVENUE.format(facts="property_key IS NOT NULL")
+
+_OF_LISTING = "property_key IN (SELECT property_key FROM dim_property WHERE property_id = :property_id)"
+LISTING_RATE_HISTORY = f"""{_VERSION_REVENUE.format(facts=_OF_LISTING)}
     WHERE property_id = :property_id
     ORDER BY version.valid_from
 """
 
-# A guest can have several rows in a warehouse built from unrepaired sources, and must count once. Grouping
-# them by id rather than by key gives that join a shuffle of its own, which lets Spark split its hot keys.
+# The fact is summed before each join. That leaves the busiest guest a few rows per listing, and then the busiest
+# listing a few per country. A guest can have several rows in an unrepaired warehouse, and must count once.
 REVENUE_BY_ORIGIN = """
+    WITH per_guest AS (
+        SELECT guest_key, property_key, year, is_weekend,
+               count(*) AS bookings, sum(nights) AS nights, sum(net_revenue) AS net
+        FROM fct_bookings JOIN dim_date ON date_key = check_in_date_key
+        WHERE booking_status IN ('confirmed', 'completed')
+        GROUP BY ALL
+    ), per_country AS (
+        SELECT country, property_key, year, is_weekend,
+               sum(bookings) AS bookings, sum(nights) AS nights, sum(net) AS net
+        FROM per_guest
+        JOIN (
+            SELECT guest_key, min(country) AS country FROM dim_guest WHERE guest_id IS NOT NULL GROUP BY guest_key
+        ) USING (guest_key)
+        GROUP BY ALL
+    )
     SELECT country, city, year, is_weekend,
-           count(*) AS bookings, sum(nights) AS nights, sum(net_revenue) AS net_revenue
-    FROM fct_bookings
-    JOIN dim_date ON date_key = check_in_date_key
-    JOIN dim_property USING (property_key)
-    JOIN (
-        SELECT min(guest_key) AS guest_key, min(country) AS country
-        FROM dim_guest
-        WHERE guest_id IS NOT NULL
-        GROUP BY guest_id
-    ) USING (guest_key)
-    WHERE booking_status IN ('confirmed', 'completed')
-    GROUP BY country, city, year, is_weekend
+           sum(bookings) AS bookings, sum(nights) AS nights, CAST(sum(net) AS DECIMAL(22, 2)) AS net_revenue
+    FROM per_country JOIN dim_property USING (property_key)
+    GROUP BY ALL
 """
 
 QUESTIONS = {
@@ -71,12 +86,32 @@ QUESTIONS = {
     "listing_rate_history": LISTING_RATE_HISTORY,
     "revenue_by_origin": REVENUE_BY_ORIGIN,
 }
+STANDARD_REPORTS = {
+    "revenue_by_channel": CHANNEL_REVENUE,
+    "monthly_occupancy": MONTHLY_OCCUPANCY,
+    "revenue_by_rate_version": RATE_VERSION_REVENUE,
+}
 
 
 def ask(warehouse: Warehouse, sql: str, **parameters: object) -> DataFrame:
     """Answer SQL that names the marts as tables. `parameters` fill its `:name` markers."""
-    if not warehouse.tables(MARTS):
-        raise MissingTable(f"{warehouse.root} holds no marts; build them first")
-    for table in warehouse.tables(MARTS):
-        as_view(warehouse.read(table), table.name)
+    _name_marts(warehouse)
     return warehouse.spark.sql(sql, args=parameters)
+
+
+def standard_reports(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The three standard reports from one release of the marts, as one table with each one's name in `report`."""
+    _name_marts(Warehouse(spark, warehouse_root))
+    reports = (spark.sql(sql).withColumn("report", F.lit(name)) for name, sql in STANDARD_REPORTS.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports).select(
+        *("report", "channel_name", "property_id", "month", "property_key", "nightly_rate", "valid_from", "valid_to"),
+        *("bookings", "net_revenue", "occupancy_pct"),
+    )
+
+
+def _name_marts(warehouse: Warehouse) -> None:
+    marts = stored_marts(warehouse)
+    if not marts:
+        raise MissingTable(f"{warehouse.root} holds no marts; build them first")
+    for name, rows in marts.items():
+        as_view(rows, name)

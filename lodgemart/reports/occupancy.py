@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import DayRange, day_literal, day_of, first_day_from, is_weekend, month_label
-from lodgemart.functions.day_masks import count_days, count_trailing_days, mask_between, weekday_mask
+from lodgemart.functions.day_masks import count_days, count_trailing_days, mask_between, months_spanned, weekday_mask
 from lodgemart.functions.money import from_cents, or_zero, percent, ratio
 from lodgemart.models.bookings import OCCUPANCY_WINDOW, stay_spans
 from lodgemart.models.calendars import LISTING_MONTH, covered_days, listing_months, occupied_months, with_occupancy
@@ -87,11 +87,12 @@ def trailing(
     Early windows are shorter, as there are no days before the first operating day.
     """
     days = operating_days(bookings, window)
-    month_before = F.lag("occupied", 1, 0).over(Window.partitionBy("property_id").orderBy("month"))
+    in_time = Window.partitionBy("property_id").orderBy("month")
+    masks = {f"mask_{back}": F.lag("occupied", back, 0).over(in_time) for back in range(months_spanned(max(lengths)))}
     months = listing_months(dim_property, occupied_months(bookings, window), days)
-    months = spread(months, "property_id").withColumn("before", month_before)
+    months = spread(months, "property_id").withColumns(masks)
     day = "calendar_date"
-    counts = {f"occupied_{n}": count_trailing_days("occupied", "before", day, n) for n in lengths}
+    counts = {f"occupied_{n}": count_trailing_days(list(masks), day, n) for n in lengths}
     days_so_far = F.datediff(day, day_literal(days.first)) + 1
     rates = {f"rate_{n}": ratio(f"occupied_{n}", F.least(days_so_far, F.lit(n))) for n in lengths}
     return expand_days(months, day).withColumns(counts).select("property_id", day, *counts).withColumns(rates)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart.functions.dates import DayRange
+from lodgemart.models.bookings import OCCUPANCY_WINDOW
+from lodgemart.models.catalog import DIM_PROPERTY, FCT_OCCUPANCY_DAILY
 from lodgemart.models.on_demand import Models
-from lodgemart.plans.build import BuildOptions, Policy, build_from
+from lodgemart.plans.build import BuildOptions, Policy, build, build_from
+from lodgemart.plans.queries import FULL_REPAIR
 from lodgemart.reports import analyst, anomalies, channels, estimates, feed, guests, listings, occupancy, revenue
+from lodgemart.reports.reconciliation import account_for_nights, revenue_movements
+from lodgemart.sources.scratch import scratch_folder
 from lodgemart.sources.tables import Sources, read_source
 from lodgemart.sources.warehouse import Warehouse
 
@@ -78,6 +85,27 @@ def analyst_star_query(spark: SparkSession, folder: str) -> DataFrame:
     return analyst.ask(warehouse, analyst.REVENUE_BY_ORIGIN)
 
 
+def stored_mart_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel revenue, monthly occupancy and revenue by rate version, from the marts of one repairing build."""
+    root = scratch_folder(spark, "warehouse")
+    build(spark, folder, root, FULL_REPAIR)
+    return analyst.standard_reports(spark, root)
+
+
+def night_reconciliation(spark: SparkSession, folder: str, window: DayRange = OCCUPANCY_WINDOW) -> DataFrame:
+    """Why a newly stored daily fact shows each listing with fewer nights than were booked."""
+    warehouse, options = Warehouse.in_scratch(spark), BuildOptions(Policy.AS_IS, only=("fct_occupancy_daily",))
+    build_from(Sources.today(spark, folder), warehouse, replace(options, calendar=window))
+    marts = map(warehouse.read, (DIM_PROPERTY, FCT_OCCUPANCY_DAILY))
+    return account_for_nights(Models(spark, folder).bookings, *marts, window)
+
+
+def daily_revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's messages move the net revenue on the books for each month of check-in."""
+    models = Models(spark, folder)
+    return revenue_movements(models.source("raw_bookings"), models.messages, models.fee_rates)
+
+
 def monthly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The occupancy of every current listing in every month."""
     models = Models(spark, folder)

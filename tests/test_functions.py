@@ -73,9 +73,9 @@ def test_trailing_counts_reach_back_over_a_short_february(length):
     days = [date(2026, 3, n) for n in range(1, 32)]
     rows = frame("day date, mask bigint, before bigint", [(day, march, february) for day in days])
     expected = [(sum(day - timedelta(days=back) in occupied for back in range(length)),) for day in days]
-    assert values(rows.select(day_masks.count_trailing_days("mask", "before", "day", length))) == expected
+    assert values(rows.select(day_masks.count_trailing_days(["mask", "before"], "day", length))) == expected
 
 
-def test_trailing_counts_refuse_windows_that_could_span_three_months():
+def test_trailing_counts_refuse_windows_that_could_span_more_months_than_they_get():
     with pytest.raises(ValueError):
-        day_masks.count_trailing_days("mask", "before", "day", 30)
+        day_masks.count_trailing_days(["mask", "before"], "day", 30)

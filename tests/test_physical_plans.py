@@ -6,10 +6,11 @@ import pytest
 
 from lodgemart.models.facts import occupancy_fact
 from lodgemart.models.on_demand import Models
+from lodgemart.operators.allocation import overlapping_runs
 from lodgemart.queries import QUERIES
 from lodgemart.reports.analyst import REVENUE_BY_ORIGIN
 from lodgemart.sources.scratch import materialize
-from tests.support import settings
+from tests.support import assert_rows, frame
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == "lodgemart.reports.queries"]
 
@@ -52,27 +53,37 @@ def test_neither_nights_nor_the_daily_grid_are_shuffled(spark, odd_folder, plan_
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_spark_can_split_the_hot_keys_of_both_large_joins_in_the_star_query(spark, plan_of):
-    key = "md5(string(IF(id % 3 = {0}, 0, id % 500)))"
-    spark.range(30_000, numPartitions=8).selectExpr(
-        f"{key.format(0)} AS property_key",
-        f"{key.format(1)} AS guest_key",
-        "int(id % 500) AS check_in_date_key",
+def test_the_star_query_sums_the_fact_below_each_large_join(spark, plan_of):
+    members = spark.range(500).selectExpr("id", "md5(string(id)) AS key")
+    members.selectExpr(
+        "key AS property_key",
+        "reverse(key) AS guest_key",
+        "int(id) AS check_in_date_key",
         "'confirmed' AS booking_status",
         "id AS nights",
         "id AS net_revenue",
     ).createOrReplaceTempView("fct_bookings")
-    members = spark.range(500).selectExpr("id", "md5(string(id)) AS key")
     members.selectExpr("key AS property_key", "id AS city").createOrReplaceTempView("dim_property")
     members.selectExpr("key AS guest_key", "id AS guest_id", "id AS country").createOrReplaceTempView("dim_guest")
     members.selectExpr("int(id) AS date_key", "2026 AS year", "true AS is_weekend").createOrReplaceTempView("dim_date")
-    small_is_skewed = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, small_is_skewed):
-        answer = spark.sql(REVENUE_BY_ORIGIN)
-        answer.collect()
-    assert {"guest_key", "property_key"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(answer)))
+    plan = plan_of(spark.sql(REVENUE_BY_ORIGIN))
+    down_to_the_fact = re.findall(r"(?<=Join \[)[a-z_]+|(?<=functions=\[)partial", plan[: plan.index("Range")])
+    assert down_to_the_fact == ["partial", "property_key", "partial", "guest_key", "partial", "check_in_date_key"]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("name", "column"), [("cancellation_risk", "created_at"), ("stay_price_model", "check_in")])
+def test_the_held_out_filter_reaches_the_scan_below_salted_joins(spark, odd_folder, plan_of, name, column):
+    plan = plan_of(QUERIES[name](spark, odd_folder), "formatted")
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},2026-01-01", plan)
+
+
+def test_only_stays_that_overlap_and_could_win_are_walked_one_by_one():
+    stays = [("alone", 1, 3), ("first", 3, 6), ("longer", 3, 9), ("second", 5, 7), ("free", 8, 9)]
+    rows = frame(
+        "place string, name string, rank int, start date, end date",
+        [("p", name, rank, f"2026-03-0{start}", f"2026-03-0{end}") for rank, (name, start, end) in enumerate(stays)],
+    )
+    runs = overlapping_runs(rows, "place", "start", "end", ["rank"])
+    expected = [("alone", 1, True), ("first", 2, False), ("second", 2, False), ("free", 3, True)]
+    assert_rows(runs, "best.row.name run is_alone", expected)

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from lodgemart.models.catalog import FactLayout
+from lodgemart.models.bookings import OCCUPANCY_WINDOW
 from lodgemart.plain_sql import statement
 from lodgemart.plans.build import BuildOptions, Policy, build
 from lodgemart.reports import analyst, queries
@@ -18,7 +18,7 @@ from tests.support import assert_rows, booking, guest, listing, run_sql, values,
 @pytest.fixture(scope="module")
 def marts(spark, odd_folder, tmp_path_factory):
     root = tmp_path_factory.mktemp("warehouse")
-    build(spark, odd_folder, root, BuildOptions(Policy.AS_IS, layout=FactLayout(occupancy_by_month=True)))
+    build(spark, odd_folder, root, BuildOptions(Policy.AS_IS, occupancy_window=OCCUPANCY_WINDOW))
     return Warehouse(spark, root)
 
 
