@@ -10,26 +10,24 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.functions.dates import DayRange
-from lodgemart.models.bookings import OCCUPANCY_WINDOW
-from lodgemart.models.catalog import FactLayout
+from lodgemart.functions.dates import ALL_DAYS, DayRange
+from lodgemart.models.catalog import FCT_BOOKINGS
 from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.incremental import LOOKBACK
 from lodgemart.plans import maintenance
-from lodgemart.plans.build import BuildOptions, Policy, build, build_from
-from lodgemart.plans.delivery import deliver_marts, extract_sources
-from lodgemart.plans.results import BuildFailed
+from lodgemart.plans.build import BuildOptions, Policy, build_from
+from lodgemart.plans.delivery import deliver_marts, extract_sources, merge_fact_in_database
+from lodgemart.plans.results import BuildFailed, BuildResult
 from lodgemart.plans.snapshots import BOOKING_SNAPSHOT, PROPERTY_SNAPSHOT, StaleCapture
 from lodgemart.quality.diagnostics import freshness
 from lodgemart.quality.inspection import inspect_sources
 from lodgemart.queries import QUERIES
-from lodgemart.reports.analyst import QUESTIONS, ask
+from lodgemart.reports.analyst import QUESTIONS, ask, standard_reports
 from lodgemart.session import start_session
-from lodgemart.sources import schemas
-from lodgemart.sources.database import Database
-from lodgemart.sources.landing import land_bookings, load_fee_rates, loaded_fee_rates
-from lodgemart.sources.tables import Sources, read_source, stream_feed, stream_source
+from lodgemart.sources import landing, schemas
+from lodgemart.sources.database import BrokenKey, Database, IncompleteLoad
+from lodgemart.sources.tables import Sources, as_capture, read_listings, read_source, stream_feed, stream_source
 from lodgemart.sources.warehouse import ConcurrentChange, MissingTable, Warehouse
 from lodgemart.streaming import intake, live_tables, monitors
 
@@ -46,16 +44,25 @@ PRICED_FEED_JOBS = {
     "revenue": live_tables.track_channel_revenue,
 }
 FEED_JOBS = {
-    "nights": live_tables.track_occupied_nights,
     "activity": monitors.count_channel_activity,
     "cancellations": monitors.watch_cancellations,
     "silences": monitors.watch_silences,
     "requests": monitors.watch_requests,
 }
+KEYED_TABLES = (
+    FCT_BOOKINGS,
+    maintenance.STORED_SPANS,
+    maintenance.STORED_NIGHTS,
+    live_tables.REVENUE_LEDGER,
+    live_tables.STAY_LEDGER,
+    live_tables.LIVE_NIGHTS,
+    monitors.CANCELLATION_WINDOWS,
+    monitors.REQUESTS,
+)
 
 _MOMENT = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}
 _DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
-_WINDOW = {**_DAYS, "default": astuple(OCCUPANCY_WINDOW), "help": "the days for which occupancy is kept"}
+_WINDOW = {**_DAYS, "default": astuple(ALL_DAYS), "help": "the days of the calendar for which occupancy is kept"}
 
 
 class Unhealthy(RuntimeError):
@@ -64,7 +71,21 @@ class Unhealthy(RuntimeError):
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build or update the star schema from a folder of sources."""
-    _emit(build(spark, args.sources, args.warehouse, _build_options(args)).report(), args)
+    warehouse = Warehouse(spark, args.warehouse)
+    _report(build_from(_sources(warehouse, args), warehouse, _build_options(args)), args)
+
+
+def _sources(warehouse: Warehouse, args: Namespace) -> Sources:
+    spark, folder = warehouse.spark, args.sources
+    bookings = landing.landed_bookings(warehouse) if args.landed else None
+    capture = as_capture(read_listings(spark, folder), args.captured_at) if args.captured_at else None
+    return Sources.today(spark, folder, landing.loaded_fee_rates(warehouse), bookings=bookings, captures=capture)
+
+
+def _report(result: BuildResult, args: Namespace) -> None:
+    _emit(result.report(), args)
+    if result.clipped_stays:
+        print(f"the daily fact leaves out nights of {result.clipped_stays} stays", file=sys.stderr)
 
 
 def _build_database(spark: SparkSession, args: Namespace) -> None:
@@ -73,14 +94,29 @@ def _build_database(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     result = build_from(extract_sources(database, warehouse, args.captured_at), warehouse, _build_options(args))
     deliver_marts(warehouse, database)
-    _emit(result.report(), args)
+    _report(result, args)
+
+
+def _merge_database(spark: SparkSession, args: Namespace) -> None:
+    """Merge recently changed bookings into the fact inside the database, and replace its dimensions."""
+    database = Database.from_environment()
+    warehouse = Warehouse(spark, args.warehouse)
+    sources = extract_sources(database, warehouse, args.captured_at, copy_bookings=False)
+    lookback = timedelta(days=args.lookback_days)
+    merge_fact_in_database(database, sources, warehouse, lookback=lookback, full_refresh=args.full_refresh)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes that merges have appended into their tables, which makes those faster to read."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in KEYED_TABLES:
+        table.fold(warehouse)
 
 
 def _drift(spark: SparkSession, args: Namespace) -> None:
     """Build with a full refresh, and list the bookings that it corrects."""
     warehouse = Warehouse(spark, args.warehouse)
-    sources = Sources.today(spark, args.sources, loaded_fee_rates(warehouse))
-    _emit(maintenance.refresh_booking_fact(sources, warehouse, _build_options(args)), args)
+    _emit(maintenance.refresh_booking_fact(_sources(warehouse, args), warehouse, _build_options(args)), args)
 
 
 def _rekey(spark: SparkSession, args: Namespace) -> None:
@@ -93,15 +129,15 @@ def _nights(spark: SparkSession, args: Namespace) -> None:
     """Store the occupied nights; on later runs, update them and list what changed."""
     warehouse = Warehouse(spark, args.warehouse)
     bookings = stage_bookings(read_source(spark, args.sources, "raw_bookings"))
-    if maintenance.STORED_NIGHTS in warehouse:
-        _emit(maintenance.refresh_nights(warehouse, bookings, DayRange(*args.occupancy_window)), args)
+    if maintenance.STORED_NIGHTS.base in warehouse:
+        _emit(maintenance.refresh_nights(warehouse, bookings, _occupancy_days(args)), args)
     else:
-        maintenance.store_nights(warehouse, bookings, DayRange(*args.occupancy_window))
+        maintenance.store_nights(warehouse, bookings, _occupancy_days(args))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run every data check on the sources, without changing a warehouse."""
-    inspection = inspect_sources(Sources.today(spark, args.sources))
+    inspection = inspect_sources(Sources.today(spark, args.sources), _occupancy_days(args), DayRange(*args.calendar))
     _emit(inspection.report.orderBy("passed", "relation", "column_name"), args)
     if not inspection.passed:
         raise Unhealthy("some checks failed")
@@ -117,13 +153,18 @@ def _freshness(spark: SparkSession, args: Namespace) -> None:
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV fee list, which later builds and streams then use."""
-    _emit(load_fee_rates(Warehouse(spark, args.warehouse), args.path), args)
+    _emit(landing.load_fee_rates(Warehouse(spark, args.warehouse), args.path), args)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Load the CSV booking exports into a typed raw table."""
+    """Load the numbered lines of booking exports into the typed raw table that `build --landed` reads."""
     lines = read_source(spark, args.sources, "booking_export_lines")
-    _emit(land_bookings(Warehouse(spark, args.warehouse), lines), args)
+    _emit(landing.land_bookings(Warehouse(spark, args.warehouse), lines), args)
+
+
+def _land_files(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of CSV booking files into the typed raw table that `build --landed` reads."""
+    _emit(landing.land_booking_files(Warehouse(spark, args.warehouse), args.path), args)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -138,10 +179,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     if args.job == "captures":
         job = intake.record_captures(stream_source(spark, args.sources, "property_captures"), warehouse)
+    elif args.job == "nights":
+        job = live_tables.track_occupied_nights(stream_feed(spark, args.sources), warehouse, _occupancy_days(args))
     elif args.job in FEED_JOBS:
         job = FEED_JOBS[args.job](stream_feed(spark, args.sources), warehouse)
     else:
-        fee_rates = loaded_fee_rates(warehouse) or read_source(spark, args.sources, "channel_fee_rates")
+        fee_rates = landing.loaded_fee_rates(warehouse) or read_source(spark, args.sources, "channel_fee_rates")
         job = PRICED_FEED_JOBS[args.job](stream_feed(spark, args.sources), warehouse, fee_rates)
     job.start(args.every).awaitTermination()
 
@@ -152,6 +195,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _emit(ask(Warehouse(spark, args.warehouse), QUESTIONS.get(args.text, args.text), **parameters), args)
 
 
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Answer the three standard questions from the published marts."""
+    _emit(standard_reports(spark, args.warehouse), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Compute one model, check or report straight from the sources."""
     _emit(QUERIES[args.name](spark, args.sources), args)
@@ -162,15 +210,25 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
     print(*Warehouse(spark, args.warehouse).unused_paths(), sep="\n")
 
 
-def _add_build_options(command: ArgumentParser) -> None:
-    command.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.STRICT, help="for dirty rows")
+def _add_merge_options(command: ArgumentParser) -> None:
     command.add_argument("--full-refresh", action="store_true", help="reload the booking fact")
     command.add_argument("--lookback-days", type=float, default=LOOKBACK.days, metavar="DAYS")
+
+
+def _add_day_options(command: ArgumentParser) -> None:
     command.add_argument("--occupancy-window", **_WINDOW)
     command.add_argument("--calendar", default=astuple(CALENDAR), help="the days of dim_date", **_DAYS)
+
+
+def _occupancy_days(args: Namespace) -> DayRange:
+    return DayRange(*args.occupancy_window) & DayRange(*args.calendar)
+
+
+def _add_build_options(command: ArgumentParser) -> None:
+    _add_merge_options(command)
+    _add_day_options(command)
+    command.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.STRICT, help="for dirty rows")
     command.add_argument("--only", nargs="+", default=(), metavar="RELATION", help="just these and their parents")
-    command.add_argument("--booking-buckets", type=int, default=1, metavar="N", help="partitions per quarter")
-    command.add_argument("--occupancy-by-month", action="store_true", help="partition the daily fact")
 
 
 def _build_options(args: Namespace) -> BuildOptions:
@@ -181,7 +239,6 @@ def _build_options(args: Namespace) -> BuildOptions:
         occupancy_window=DayRange(*args.occupancy_window),
         calendar=DayRange(*args.calendar),
         only=args.only,
-        layout=FactLayout(args.booking_buckets, args.occupancy_by_month),
     )
 
 
@@ -201,27 +258,37 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for location in locations:
             added.add_argument(location, help=LOCATIONS[location])
-        if run not in (_stream, _unused):
+        if run not in (_merge_database, _fold, _stream, _unused):
             added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         return added
 
-    from_files = command("build", _build, "sources", "warehouse")
+    for name, run in (("build", _build), ("drift", _drift)):
+        from_files = command(name, run, "sources", "warehouse")
+        from_files.add_argument("--landed", action="store_true", help="take the landed bookings as the source")
+        from_files.add_argument("--captured-at", help="capture raw_properties", **_MOMENT | {"required": False})
+        _add_build_options(from_files)
     from_database = command("build-database", _build_database, "warehouse")
-    from_database.add_argument("--captured-at", **_MOMENT)
-    for building in (from_files, from_database, command("drift", _drift, "sources", "warehouse")):
-        _add_build_options(building)
+    in_database = command("merge-database", _merge_database, "warehouse")
+    for building in (from_database, in_database):
+        building.add_argument("--captured-at", **_MOMENT)
+    _add_build_options(from_database)
+    _add_merge_options(in_database)
+    command("fold", _fold, "warehouse")
     command("rekey", _rekey, "sources", "warehouse")
-    command("nights", _nights, "sources", "warehouse").add_argument("--occupancy-window", **_WINDOW)
-    command("check", _check, "sources")
+    _add_day_options(command("nights", _nights, "sources", "warehouse"))
+    _add_day_options(command("check", _check, "sources"))
     command("freshness", _freshness, "sources").add_argument("--as-of", **_MOMENT)
     command("seed", _seed, "path", "warehouse")
     command("land", _land, "sources", "warehouse")
+    command("land-files", _land_files, "path", "warehouse")
     snapshot = command("snapshot", _snapshot, "path", "warehouse")
     snapshot.add_argument("--of", choices=SNAPSHOTS, default="properties")
     snapshot.add_argument("--captured-at", **_MOMENT)
     stream = command("stream", _stream, "sources", "warehouse")
-    stream.add_argument("job", choices=["captures", *PRICED_FEED_JOBS, *FEED_JOBS])
+    stream.add_argument("job", choices=["captures", "nights", *PRICED_FEED_JOBS, *FEED_JOBS])
     stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
+    _add_day_options(stream)
+    command("reports", _reports, "warehouse")
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("text", help=f"SQL, or one of: {', '.join(QUESTIONS)}")
     sql.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fill a :NAME marker")
@@ -236,7 +303,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.run(SparkSession.getActiveSession() or start_session(), args)
-    except (BuildFailed, ConcurrentChange, MissingTable, StaleCapture, Unhealthy) as problem:
+    except (BrokenKey, BuildFailed, ConcurrentChange, IncompleteLoad, MissingTable, StaleCapture, Unhealthy) as problem:
         if isinstance(problem, BuildFailed):
             _emit(problem.result.report(), args)
         print(problem, file=sys.stderr)

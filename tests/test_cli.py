@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.cli import main
+from lodgemart.sources import schemas
 from lodgemart.sources.warehouse import Warehouse
-from lodgemart.streaming.live_tables import live_channel_revenue
-from tests.support import booking, guest, listing, message, values, write_sources
+from lodgemart.streaming.live_tables import live_channel_revenue, live_occupied_nights
+from tests.support import arrow_table, booking, guest, listing, message, values, write_sources
 
 
 @pytest.fixture
@@ -30,6 +32,7 @@ def test_seed_build_ask_and_stream(spark, tmp_path, sources, root, capsys):
     assert main(["build", sources, root]) == 1
     assert "not_null of raw_bookings.booking_id" in capsys.readouterr().err
     assert main(["build", sources, root, "--policy", "repair", "--occupancy-window", "2026-03-02", "2026-03-31"]) == 0
+    assert "leaves out nights of 1 stays" in capsys.readouterr().err
 
     answer = str(tmp_path / "answer")
     assert main(["sql", root, "channel_revenue", "--output", answer]) == 0
@@ -43,11 +46,28 @@ def test_seed_build_ask_and_stream(spark, tmp_path, sources, root, capsys):
     assert values(live_channel_revenue(Warehouse(spark, root))) == [("portal", 1, "150.00")]
 
 
+def test_landed_files_and_a_listing_table_are_built_and_reported(tmp_path, sources, root, capsys):
+    export = tmp_path / "bookings.csv"
+    export.write_text(f"{','.join(schemas.BOOKINGS.names)}\nx1,p1,g1,direct,completed,2027-03-01,2027-03-02,77.70,,,\n")
+    pq.write_table(arrow_table(schemas.PROPERTIES, [listing()]), f"{sources}/raw_properties.parquet")
+    assert main(["land-files", str(export), root]) == 0
+    assert main(["build", sources, root, "--landed", "--captured-at", "2027-01-05"]) == 0
+    capsys.readouterr()
+    assert main(["reports", root]) == 0
+    shown = capsys.readouterr().out
+    assert (shown.count("77.70"), shown.count("2027-03")) == (2, 1)
+
+
+def test_the_nights_stream_takes_its_window(spark, sources, root):
+    assert main(["stream", sources, root, "nights", "--occupancy-window", "2026-03-03", "2028-01-01"]) == 0
+    assert values(live_occupied_nights(Warehouse(spark, root)), "occupied_date") == [("2026-03-03",)]
+
+
 def test_repairs_list_what_they_changed(tmp_path, sources, root, capsys):
     keyed_fact = ["--policy", "keyed", "--only", "fct_bookings"]
     assert main(["build", sources, root, *keyed_fact]) == 0
     assert main(["nights", sources, root]) == 0
-    assert main(["rekey", sources, root]) == 0
+    assert main(["rekey", sources, root]) == main(["fold", root]) == 0
 
     emptied = write_sources(tmp_path / "emptied")
     assert main(["nights", emptied, root]) == 0
