@@ -11,11 +11,22 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from lodgemart.sources.filesystem import FileSystem
 
 # Hadoop's names for file systems that Arrow knows under another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full location of a folder that tasks are to fill. It mustn't exist, so nothing is ever overwritten."""
+    files = FileSystem(spark, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    return files.qualified(folder)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     uri = re.fullmatch(r"(\w+):(/.*)", location)
     if not uri:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lodgemart.llm import ragged, storage
+from lodgemart.llm import ragged
+from lodgemart.sources.filesystem import FileSystem
 from lodgemart.sources.scratch import scratch_folder
 
 SLICE_SIZE = 2 * 1024**2
@@ -31,11 +33,13 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     if spark.sparkContext in _contexts_with_package or not package.is_dir():
         return
-    location = f"{scratch_folder(spark, 'code')}.zip"
-    with storage.new_file(location) as file, zipfile.ZipFile(file, "w") as archive:
+    location, content = f"{scratch_folder(spark, 'code')}.zip", io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(location)
+    files = FileSystem(spark, location)
+    files.create(location, content.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(location))
     _contexts_with_package.add(spark.sparkContext)
 
 

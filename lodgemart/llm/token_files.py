@@ -100,8 +100,7 @@ def write_token_files(
     The texts are range-partitioned once, and each task encodes and writes its range as it streams by.
     """
     spark = docs.sparkSession
-    if FileSystem(spark, folder).exists(folder):
-        raise FileExistsError(folder)
+    folder = storage.new_folder(spark, folder)
     encoder = shared_tokenizer(spark, WordEncoder, tokenizer_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Documents]:
@@ -129,6 +128,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """Each document's `key`, its `start` in the whole stream, and its `token_ids`, the end id included."""
+    folder = FileSystem(spark, folder).qualified(folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -87,9 +87,8 @@ def write_warc(
     repeated rows give repeated records. A null payload is empty, a null or empty URL is `about:blank`, and line
     breaks in a URL are percent-encoded. `captured_at` is in UTC. The file `_SUCCESS` marks a complete folder.
     """
-    spark, files = pages.sparkSession, FileSystem(pages.sparkSession, folder)
-    if files.exists(folder):
-        raise FileExistsError(folder)
+    spark = pages.sparkSession
+    folder = storage.new_folder(spark, folder)
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for first in batches:
@@ -107,4 +106,4 @@ def write_warc(
     with temporarily_stored(groups.where("pages > 1").drop("pages"), spark) as repeated:
         records = _records(lookup_join(digested, repeated, ["digest"], spread_by=["page"]), captured_at)
         map_batches(records, write_archive, "archive string").write.format("noop").mode("append").save()
-    files.create_text(f"{folder}/_SUCCESS", "")
+    FileSystem(spark, folder).create_text(f"{folder}/_SUCCESS", "")
