@@ -28,11 +28,12 @@ from lodgemart.operators.skew import shuffle_partitions
 from lodgemart.sources.scratch import materialize, temporarily_stored
 
 SPLIT_BYTES = 4 * 1024**2
-LONGEST_HEADER = 16 * 1024**2
 
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+# Real headers have a dozen lines. A limit keeps a payload that is one endless header from taking quadratic time.
+_HEADER_LINES = re.compile(rb"WARC/1\.\d\r\n(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n){0,500}+")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _STEP_BYTES = 8192
@@ -65,18 +66,24 @@ class _Split:
         return self._file.read_at(length, offset) if length > 0 else b""
 
     def _record_end(self, offset: int) -> int | None:
-        length = _STEP_BYTES // 8
-        while (blank := (head := self._read(offset, length)).find(_BLANK_LINE)) < 0:
-            # A header has no second line with the magic, so a payload full of it is given up at once.
-            if len(head) < length or length > LONGEST_HEADER or head[8:10] != b"\r\n" or b"\n" + _PLAIN_MAGIC in head:
-                return None
-            length *= 8
-        declared = _CONTENT_LENGTH.search(head, 0, blank + 2)
+        header = self._header(offset)
+        declared = _CONTENT_LENGTH.search(header)
         if not declared:
             return None
-        block_end = offset + blank + len(_BLANK_LINE) + int(declared[1])
+        block_end = offset + len(header) + int(declared[1])
         return block_end + len(_BLANK_LINE) if self._read(block_end, len(_BLANK_LINE)) == _BLANK_LINE else None
 
+    def _header(self, offset: int, length: int = 1024) -> bytes:
+        """A well-formed header with its empty line, or else nothing."""
+        head = self._read(offset, length)
+        lines = _HEADER_LINES.match(head)
+        if not lines:
+            return b""
+        line_end = head.find(b"\r\n", lines.end())
+        if line_end < 0 and len(head) == length:
+            return self._header(offset, 8 * length)
+        return head[: line_end + 2] if line_end == lines.end() else b""
+
     def _member_end(self, offset: int) -> int | None:
         member = zlib.decompressobj(_GZIP_FORMAT)
         try:

@@ -38,6 +38,12 @@ def test_records_quoted_in_payloads_are_not_records(spark, as_if_huge, tmp_path,
     assert payloads(spark, tmp_path, split_bytes=split_bytes) == blocks + nested
 
 
+def test_a_huge_header_is_read_and_a_payload_that_is_one_endless_header_is_passed_over(spark, tmp_path):
+    url, endless = "http://a.example/" + "x" * 3_000_000, "Field: WARC/1.0\r\n" * 20_000
+    write_warc(frame(PAGES, [(1, url, endless)]), f"{tmp_path}/archives", NOON, compress=False)
+    assert values(read_warc(spark, f"{tmp_path}/archives"), "url", "payload") == [(url, endless.encode())]
+
+
 def test_a_broken_chain_is_reported_or_salvaged(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(b"cut short")[:-9] + record(b"unreachable"))
     with pytest.raises(DamagedArchive, match="cut.warc"):
