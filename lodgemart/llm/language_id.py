@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm import ragged
 from lodgemart.llm.crf import forward_backward
-from lodgemart.llm.tasks import Columns, text_or_empty, with_computed
+from lodgemart.llm.tasks import SLICE_SIZE, Columns, text_or_empty, with_computed
 from lodgemart.llm.words import WHITESPACE, Words
 
 UNDETERMINED = "und"
@@ -253,4 +253,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     points. A null text or one without a letter is `und`, with score 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_computed(docs, text_or_empty(text), lambda texts: shared.value.label(texts), _FIELDS)
+    # Every letter and word of a slice takes a number per language.
+    size = 4 * SLICE_SIZE // max(4, len(model.languages))
+    return with_computed(docs, text_or_empty(text), lambda texts: shared.value.label(texts), _FIELDS, size)
