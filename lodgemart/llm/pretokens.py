@@ -73,15 +73,18 @@ class Memo(Generic[T]):
         self._known: dict[str, T] = {}
 
     def __call__(self, pieces: Sequence[str]) -> list[T]:
-        unknown = list(set(pieces).difference(self._known))
-        if len(self._known) + len(unknown) > self._entries:
+        results = list(map(self._known.get, pieces))
+        gaps = [place for place, result in enumerate(results) if result is None]
+        if gaps:
+            unknown = list({pieces[place] for place in gaps})
+            fresh = dict(zip(unknown, self._compute(unknown), strict=True))
+            for place in gaps:
+                results[place] = fresh[pieces[place]]
+            self._remember(fresh)
+        return results
+
+    def _remember(self, fresh: dict[str, T]) -> None:
+        if len(self._known) + len(fresh) > self._entries:
             # Frequent pieces turn up early, so the older half is the one to keep.
             self._known = dict(islice(self._known.items(), self._entries // 2))
-            unknown = list(set(pieces).difference(self._known))
-        if unknown:
-            self._known.update(zip(unknown, self._compute(unknown), strict=True))
-        results = list(map(self._known.__getitem__, pieces))
-        for piece in unknown:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self._known[piece]
-        return results
+        self._known.update(entry for entry in fresh.items() if len(entry[0]) <= LONGEST_REMEMBERED)

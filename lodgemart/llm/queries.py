@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import zlib
 from datetime import datetime
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.llm import byte_bpe, ragged
+from lodgemart.llm import byte_bpe
 from lodgemart.llm.decontamination import find_contamination
 from lodgemart.llm.language_id import fit_language_model, identify_languages
 from lodgemart.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from lodgemart.llm.pretokens import vocabulary_path
 from lodgemart.llm.simhash import near_duplicate_groups
-from lodgemart.llm.tasks import Columns, text_or_empty, with_computed
+from lodgemart.llm.tasks import text_or_empty
 from lodgemart.llm.token_counts import count_tokens
 from lodgemart.llm.token_files import read_token_files, write_token_files
 from lodgemart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -125,8 +122,8 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = scratch_folder(spark, "tokens")
     docs = read_table(spark, folder, "documents")
     write_token_files(docs, stream, vocabulary_path(STREAM_VOCABULARY), END_OF_DOCUMENT)
-    stored = read_token_files(spark, stream)
-    return with_computed(stored, F.col("token_ids"), _checksums, "n_tokens long, ids_crc32 long").drop("token_ids")
+    stored = read_token_files(spark, stream, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +135,3 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _list_digest(name: str) -> Column:
     return F.sha2(F.array_join(F.col(name).cast("array<string>"), ","), 256)
-
-
-def _checksums(id_lists: pa.Array) -> Columns:
-    ids, offsets = ragged.from_lists(id_lists)
-    words = ids.astype("<u4")
-    return id_lists.value_lengths(), [zlib.crc32(words[start:stop]) for start, stop in pairwise(offsets)]

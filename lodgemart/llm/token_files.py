@@ -126,19 +126,27 @@ def write_token_files(
     files.select("file", start.alias("start"), "n_ids", "n_docs").write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """Each document's `key`, its `start` in the whole stream, and its `token_ids`, the end id included."""
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id", packed: bool = False) -> DataFrame:
+    """Each document's `key`, its `start` in the whole stream, and its `token_ids`, the end id included.
+
+    The ids are a list, or if `packed`, the bytes of little-endian unsigned 32-bit integers.
+    """
     folder = FileSystem(spark, folder).qualified(folder)
 
+    def as_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if packed:
+            return ragged.to_strings(ids.astype("<u4"), 4 * offsets, pa.large_binary())
+        return ragged.to_lists(pa.array(ids, pa.int32()), offsets)
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with storage.open_file(f"{folder}/{entry['file']}") as file:
                 tokens = TokenFile(file)
                 for part in ragged.portions(tokens.doc_offsets, IDS_AT_ONCE):
                     offsets = tokens.doc_offsets[part.start : part.stop + 1]
-                    ids = pa.array(tokens.ids(offsets[0], offsets[-1]), pa.int32())
-                    yield tokens.keys[part], entry["start"] + offsets[:-1], ragged.to_lists(ids, offsets - offsets[0])
+                    ids = as_column(tokens.ids(offsets[0], offsets[-1]), offsets - offsets[0])
+                    yield tokens.keys[part], entry["start"] + offsets[:-1], ids
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     dealt = manifest.select("file", "start").repartition(shuffle_partitions(manifest))
-    return map_batches(dealt, read_files, f"`{key}` long, start long, token_ids array<int>")
+    return map_batches(dealt, read_files, f"`{key}` long, start long, token_ids {'binary' if packed else 'array<int>'}")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,11 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_END = "</w>"
 _PUNCTUATION = ".,;:!?"
 REMEMBERED_WORDS = 690_000
 ENCODINGS_AT_ONCE = 4096
+WORDS_PER_LINE = 1024
 
 
 def _is_wordwise(config: dict) -> bool:
@@ -40,6 +44,7 @@ def _is_wordwise(config: dict) -> bool:
         (config["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and steps[:1] == [_WORDWISE_SPLIT]
         and all(step["type"] == "ByteLevel" for step in steps[1:])
+        and config["model"].get("end_of_word_suffix") == _END
         and not config["model"].get("dropout")
         and all(re.fullmatch(rf"<[^\s{_PUNCTUATION}]*", token["content"]) for token in config["added_tokens"])
     )
@@ -49,11 +54,14 @@ class WordEncoder:
     """Encodes whole texts with a tokenizer file, without added special tokens, truncation or padding."""
 
     def __init__(self, tokenizer_file: bytes) -> None:
+        # Spark runs a task per core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._is_wordwise = _is_wordwise(json.loads(tokenizer_file))
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = Memo(self._packed_ids, REMEMBERED_WORDS)
+        self._word_ends = np.array([n for token, n in self._tokenizer.get_vocab().items() if token.endswith(_END)])
+        self._remembered = Memo(self._packed_words, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text among them."""
@@ -70,6 +78,23 @@ class WordEncoder:
             for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        plain, others = list(filter(str.isalpha, words)), list(filterfalse(str.isalpha, words))
+        packed = dict(zip(others, self._packed_ids(others)))
+        for first in range(0, len(plain), WORDS_PER_LINE):
+            line = plain[first : first + WORDS_PER_LINE]
+            packed.update(zip(line, self._packed_line(line)))
+        return list(map(packed.__getitem__, words))
+
+    def _packed_line(self, words: list[str]) -> Iterable[bytes]:
+        """Encode words of letters in one call, and cut the ids at the word ends, of which each has at least one."""
+        (packed,) = self._packed_ids([" ".join(words)])
+        ids = np.frombuffer(packed, np.uint32)
+        ends = (np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return self._packed_ids(words)
+        return [packed[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
+
     def _word_by_word(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
         words = Words.of(_with_punctuation_detached(texts), WHITESPACE)
         encoded = words.verbatim.dictionary_encode()
