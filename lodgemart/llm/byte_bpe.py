@@ -121,6 +121,18 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = BYTE_LEVEL_PATTERN, t
     return with_computed(docs, source, lambda texts: codec().encode(texts), "token_ids array<int>", TEXT_BYTES_AT_ONCE)
 
 
+def round_trip(docs: DataFrame, rank_file: str, pattern: str = BYTE_LEVEL_PATTERN, text: str = "text") -> DataFrame:
+    """`decode` after `encode`, in one Python worker per task rather than two."""
+    codec = shared_tokenizer(docs.sparkSession, _Codec, rank_file, pattern)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        (id_lists,) = codec().encode(texts)
+        return id_lists, *codec().decode(id_lists)
+
+    fields = "token_ids array<int>, decoded binary"
+    return with_computed(docs, text_or_empty(text), there_and_back, fields, TEXT_BYTES_AT_ONCE)
+
+
 def decode(docs: DataFrame, rank_file: str, token_ids: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for, which needn't be whole characters.
 

@@ -83,13 +83,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """Add the text's `token_ids`, their number, and digests of them and of the bytes that they decode to."""
-    ranks = vocabulary_path(ENCODING_VOCABULARY)
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": _list_digest("token_ids"),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumns(digests).drop("decoded")
+    return byte_bpe.round_trip(docs, vocabulary_path(ENCODING_VOCABULARY)).withColumns(digests).drop("decoded")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
