@@ -14,9 +14,8 @@ DIM_PROPERTY = Table(MARTS, "dim_property")
 DIM_CHANNEL = Table(MARTS, "dim_channel")
 DIM_GUEST = Table(MARTS, "dim_guest")
 DIM_DATE = Table(MARTS, "dim_date")
-# Both facts lie by date, so that a filter on their date keys skips most files.
-_QUARTER = "concat(check_in_date_key div 10000, 'Q', (check_in_date_key div 100 % 100 + 2) div 3)"
-FCT_BOOKINGS = KeyedTable(Table(MARTS, "fct_bookings", _QUARTER, order_by="booking_id"), ("booking_id",))
+# Bookings are looked up by id and the daily fact is asked for dates. Neither layout costs a shuffle.
+FCT_BOOKINGS = KeyedTable(Table(MARTS, "fct_bookings", order_by="booking_id"), ("booking_id",))
 FCT_OCCUPANCY_DAILY = Table(MARTS, "fct_occupancy_daily", "date_key div 100", rebalance=False)
 
 _DIMENSIONS = (DIM_PROPERTY, DIM_CHANNEL, DIM_GUEST, DIM_DATE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import surrogate_key
 from lodgemart.functions.dates import DayRange, date_key
-from lodgemart.models.bookings import OCCUPANCY_WINDOW, find_occupied_nights, stay_spans
+from lodgemart.models.bookings import OCCUPANCY_WINDOW, nights_of, occupied_spans, stay_spans
 from lodgemart.models.dimensions import (
     CALENDAR,
     channel_dimension,
@@ -109,9 +109,14 @@ def occupancy_fact(
 
     Unlike the booking fact, every day points to the listing's present version.
     """
+    spans, days = occupied_spans(bookings, window & calendar), operating_days(bookings, window, calendar)
+    return daily_grid(spans, dim_property, days)
+
+
+def daily_grid(spans: DataFrame, dim_property: DataFrame, days: DayRange | None = None) -> DataFrame:
+    """The `occupancy_fact` of given `occupied_spans`. If they are stored, their ends can give the `days`."""
+    nights, days = nights_of(spans), covered_range(spans) if days is None else days
     listings = current_listings(dim_property).select("property_id", "property_key")
-    nights = find_occupied_nights(bookings, window)
-    days = operating_days(bookings, window, calendar)
     grid = fill_days(listings, nights, "property_id", "occupied_date", days)
     return grid.withColumn("date_key", date_key("occupied_date")).select(
         surrogate_key("property_key", "date_key").alias("occupancy_key"),

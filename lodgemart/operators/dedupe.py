@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import all_of
 from lodgemart.operators.joins import fits_broadcast, lookup_join, measured
-from lodgemart.sources.scratch import materialize, temporarily_stored
+from lodgemart.sources.scratch import materialize
 
 DISPUTED = "is_disputed"
 REASON = "reason"
 NULL_KEY, REPEATED_KEY = "null_key", "repeated_key"
+# A small source is a single split. Stored in several files, it gives the later steps several tasks without a shuffle.
+SMALL_SOURCE_FILE_ROWS = 20_000
 
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,20 +58,18 @@ class KeyedRows:
     collapsed: DataFrame
 
     @classmethod
-    def of(
-        cls, source: DataFrame, keys: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
-    ) -> KeyedRows:
-        """Collapse the source once, for both outcomes to share. They read the source and one table from `store`.
+    def of(cls, source: DataFrame, keys: Sequence[str]) -> KeyedRows:
+        """Collapse the source once, for both outcomes to share.
 
-        Only the rows of recurring keys are shuffled and stored. If those keys are too many to broadcast, telling
-        the others apart would shuffle them anyway, and so all rows are.
+        The keys are counted first, and only the rows of those that recur are shuffled. If they are too many to
+        broadcast, telling the other rows apart would shuffle those anyway, and so all are.
         """
-        with temporarily_stored(recurring_keys(source, keys), source.sparkSession) as recurring:
-            if not fits_broadcast(recurring):
-                return cls(source, keys, store(collapse_copies(source, keys)))
-            repeats = store(collapse_copies(lookup_join(source, recurring, keys, "left_semi"), keys))
-        singles = source.where(_has_key(keys)).join(F.broadcast(repeats.select(*keys)), list(keys), "left_anti")
-        return cls(source, keys, repeats.unionByName(singles.withColumn(DISPUTED, F.lit(False))))
+        recurring = measured(recurring_keys(source, keys))
+        if not fits_broadcast(recurring):
+            return cls(source, keys, materialize(collapse_copies(source, keys)))
+        repeats = collapse_copies(lookup_join(source, recurring, keys, "left_semi"), keys)
+        collapsed = repeats.unionByName(occurring_once(source, recurring).withColumn(DISPUTED, F.lit(False)))
+        return cls(source, keys, materialize(collapsed, SMALL_SOURCE_FILE_ROWS if fits_broadcast(source) else 0))
 
     def accepted(self) -> DataFrame:
         """One row for each key whose rows are all equal."""

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.functions.dates import ALL_DAYS, DayRange
 from lodgemart.models import catalog
-from lodgemart.models.bookings import clipped_stays, enrich_bookings, find_occupied_nights
+from lodgemart.models.bookings import clipped_stays, enrich_bookings, find_occupied_nights, occupied_spans
 from lodgemart.models.dimensions import CALENDAR, channel_dimension, date_dimension, guest_dimension, property_dimension
-from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
+from lodgemart.models.facts import Dimensions, booking_fact, daily_grid
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
 from lodgemart.operators.incremental import LOOKBACK, lookback
 from lodgemart.operators.joins import measured
@@ -32,13 +32,13 @@ from lodgemart.quality.suite import BOOKING_FACT_KEY, SUITE
 from lodgemart.session import JobPool
 from lodgemart.sources.landing import loaded_fee_rates
 from lodgemart.sources.quarantine import quarantine
-from lodgemart.sources.scratch import scratch_scope
+from lodgemart.sources.scratch import materialize, scratch_scope
 from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 DIMENSIONS = ("dim_property", "dim_channel", "dim_guest", "dim_date")
-# The part of the fact load that needn't wait for the dimensions. It is no relation, so it isn't reported.
-_CHANGES = "booking_changes"
+# The parts of the two fact loads that needn't wait for the dimensions. They are no relations, so aren't reported.
+_CHANGES, _SPANS = "booking_changes", "stay_spans"
 
 
 class Policy(StrEnum):
@@ -131,7 +131,7 @@ class _Build:
         pending: dict[str, Future[Outcome]] = {}
         for step in _with_ancestors(self._steps(), self.options.only):
             pending[step.name] = self.pool.submit(self._make_and_check, step, [pending[p] for p in step.parents])
-        outcomes = {name: outcome.result() for name, outcome in pending.items() if name != _CHANGES}
+        outcomes = {name: outcome.result() for name, outcome in pending.items() if name not in (_CHANGES, _SPANS)}
         sound = [draft for name, drafts in self.marts.items() if outcomes[name].status == "passed" for draft in drafts]
         self.warehouse.publish(*sound, *self.repairs, *(written.result() for written in self.quarantines))
         return BuildResult(self.warehouse.spark, outcomes, self.clipped and self.clipped.result())
@@ -160,7 +160,8 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            mart(catalog.FCT_OCCUPANCY_DAILY, self._daily_occupancy, "dim_property", "occupied_nights", "dim_date"),
+            _Step(_SPANS, self._store_spans, ["occupied_nights"]),
+            mart(catalog.FCT_OCCUPANCY_DAILY, _daily_occupancy, _SPANS, "dim_property", "dim_date"),
         ]
 
     def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
@@ -170,14 +171,12 @@ class _Build:
         checks = [check for check in CHECKS[self.options.policy] if check.relation == step.name]
         return Outcome(rows, [finding for finding in self.auditor.run(checks) if not finding.passed])
 
-    def _source(self, name: str, raw: DataFrame, sift: Callable[..., Sifted]) -> _Step:
-        if self.options.policy is not Policy.REPAIR:
-            return _Step(name, lambda: raw)
-        return _Step(name, lambda: self._accept(name, sift(raw, store=partial(self._keep_repair, name))))
+    def _source(self, name: str, raw: DataFrame, sift: Callable[[DataFrame], Sifted]) -> _Step:
+        return _Step(name, lambda: self._repair(name, sift(raw)) if self.options.policy is Policy.REPAIR else raw)
 
-    def _keep_repair(self, name: str, collapsed: DataFrame) -> DataFrame:
-        """The views read the collapsed rows after the build too, so these belong in the warehouse."""
-        draft = self.warehouse.write(Table("repairs", name), collapsed)
+    def _repair(self, name: str, sifted: Sifted) -> DataFrame:
+        """The views read a repaired source after the build too, so it belongs in the warehouse."""
+        draft = self.warehouse.write(Table("repaired", name), self._accept(name, sifted))
         self.repairs.append(draft)
         return self.warehouse.read(draft)
 
@@ -216,11 +215,15 @@ class _Build:
         drafts = self.marts["fct_bookings"] = load(self.warehouse, rows)
         return fact.read(self.warehouse, *drafts)
 
-    def _daily_occupancy(self, dim_property: DataFrame, *_checked: DataFrame) -> DataFrame:
+    def _store_spans(self, _checked_nights: DataFrame) -> DataFrame:
         """Start from the stays, whose ends give the operating days without expanding the nights twice."""
-        bookings = self.relations["stg_bookings"]
-        self.clipped = self.pool.submit(clipped_stays(bookings, self.options.occupancy_days).count)
-        return occupancy_fact(bookings, dim_property, self.options.occupancy_days, self.options.calendar)
+        bookings, days = self.relations["stg_bookings"], self.options.occupancy_days
+        self.clipped = self.pool.submit(clipped_stays(bookings, days).count)
+        return materialize(occupied_spans(bookings, days))
+
+
+def _daily_occupancy(spans: DataFrame, dim_property: DataFrame, _checked_dates: DataFrame) -> DataFrame:
+    return daily_grid(spans, dim_property)
 
 
 def _with_ancestors(steps: Sequence[_Step], names: Collection[str]) -> list[_Step]:

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators.dedupe import recurring_keys
@@ -137,7 +137,7 @@ class Auditor:
 
     def __init__(self, relations: Relations) -> None:
         self._relations = relations
-        self._repeats: dict[Row, Future[int]] = {}
+        self._first_tallies: dict[str, tuple[Unique, Future[dict], Future[int]]] = {}
         self._lock = Lock()
 
     def run(self, checks: Sequence[Check]) -> list[Row]:
@@ -158,13 +158,22 @@ class Auditor:
         return self._confirm_hashes if isinstance(check, Unique) and check.is_long else self._scan
 
     def _scan(self, rows: DataFrame, checks: list[RowRule | Unique]) -> dict[Check, int]:
-        summaries = dict(zip(checks, rows.agg(*(check.summary() for check in checks)).first()))
+        def summarise() -> dict[Check, Row | int]:
+            return dict(zip(checks, rows.agg(*(check.summary() for check in checks)).first()))
+
         keys = [check for check in checks if isinstance(check, Unique)]
-        with JobPool(rows.sparkSession) as pool, self._lock:
+        with JobPool(rows.sparkSession) as pool:
+            summaries = pool.submit(summarise)
             for key in keys:
-                if summaries[key] not in self._repeats:
-                    self._repeats[summaries[key]] = pool.submit(key.violations(self._relations).count)
-        return summaries | {key: self._repeats[summaries[key]].result() for key in keys}
+                with self._lock:
+                    if key.column not in self._first_tallies:
+                        tally = pool.submit(lambda check: check.violations(self._relations).count(), key)
+                        self._first_tallies[key.column] = key, summaries, tally
+        return summaries.result() | {key: self._repeats(key, summaries.result()[key]) for key in keys}
+
+    def _repeats(self, key: Unique, checksum: Row) -> int:
+        first, its_summaries, tally = self._first_tallies[key.column]
+        return tally.result() if its_summaries.result()[first] == checksum else key.violations(self._relations).count()
 
     def _confirm_hashes(self, rows: DataFrame, checks: list[Unique]) -> dict[Check, int]:
         """Shuffle eight bytes per key, and then compare only the keys whose hash recurs."""
@@ -200,7 +209,11 @@ class Auditor:
         return {check: total or 0 for check, total in zip(checks, totals.first())}
 
 
-def audit(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+def as_report(spark: SparkSession, findings: Sequence[Row]) -> DataFrame:
     """The findings of an `Auditor` as a table."""
-    findings = pa.Table.from_pylist([finding.asDict() for finding in Auditor(relations).run(checks)])
-    return relations[checks[0].relation].sparkSession.createDataFrame(findings)
+    return spark.createDataFrame(pa.Table.from_pylist([finding.asDict() for finding in findings]))
+
+
+def audit(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """Run one or more checks and report on each."""
+    return as_report(relations[checks[0].relation].sparkSession, Auditor(relations).run(checks))

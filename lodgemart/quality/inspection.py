@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from lodgemart.functions.dates import DayRange
-from lodgemart.models.bookings import enrich_bookings
+from lodgemart.models.bookings import enrich_bookings, occupied_spans
 from lodgemart.models.dimensions import CALENDAR
-from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact
+from lodgemart.models.facts import Dimensions, booking_fact, daily_grid
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
-from lodgemart.quality.checks import Relations, audit
+from lodgemart.quality.checks import Auditor, as_report
 from lodgemart.quality.suite import SUITE
+from lodgemart.session import JobPool
 from lodgemart.sources.scratch import materialize, scratch_scope
 from lodgemart.sources.tables import Sources, latest_capture
 
@@ -34,17 +35,9 @@ def inspect_sources(sources: Sources, window: DayRange = CALENDAR, calendar: Day
 
     `window` and `calendar` are the days of the daily fact and of the date dimension, as in a build.
     """
-    with scratch_scope(sources.bookings.sparkSession):
-        return Inspection(audit(_relations(sources, window, calendar), SUITE))
-
-
-def _relations(sources: Sources, window: DayRange, calendar: DayRange) -> Relations:
-    derived = Dimensions.derived_from(sources, calendar)
-    dimensions = replace(derived, properties=materialize(derived.properties))
-    bookings = stage_bookings(sources.bookings)
-    listings = latest_capture(sources.captures)
-    enriched = enrich_bookings(bookings, sources.fee_rates)
-    return {
+    spark, bookings = sources.bookings.sparkSession, stage_bookings(sources.bookings)
+    listings, enriched = latest_capture(sources.captures), enrich_bookings(bookings, sources.fee_rates)
+    relations = {
         "raw_bookings": sources.bookings,
         "raw_guests": sources.guests,
         "raw_channels": sources.channels,
@@ -54,7 +47,22 @@ def _relations(sources: Sources, window: DayRange, calendar: DayRange) -> Relati
         "stg_channels": stage_channels(sources.channels),
         "stg_properties": stage_properties(listings),
         "bookings_enriched": enriched,
-        **dimensions.by_name(),
-        "fct_bookings": booking_fact(enriched, dimensions),
-        "fct_occupancy_daily": occupancy_fact(bookings, dimensions.properties, window, calendar),
     }
+    auditor = Auditor(relations)
+
+    def audit_as(name: str, rows: DataFrame) -> list[Row]:
+        relations[name] = rows
+        return auditor.run([check for check in SUITE if check.relation == name])
+
+    # What several checks would each derive anew is stored: the listing versions, the stay spans and the fact.
+    with scratch_scope(spark), JobPool(spark) as pool:
+        spans = pool.submit(materialize, occupied_spans(bookings, window & calendar))
+        audits = [pool.submit(audit_as, *relation) for relation in relations.items()]
+        derived = Dimensions.derived_from(sources, calendar)
+        dimensions = replace(derived, properties=materialize(derived.properties))
+        relations |= dimensions.by_name()
+        audits.append(pool.submit(lambda: audit_as("fct_bookings", materialize(booking_fact(enriched, dimensions)))))
+        grid = daily_grid(spans.result(), dimensions.properties)
+        audits.append(pool.submit(audit_as, "fct_occupancy_daily", grid))
+        audits += [pool.submit(audit_as, *relation) for relation in dimensions.by_name().items()]
+    return Inspection(as_report(spark, [finding for done in audits for finding in done.result()]))

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One build generates several hundred classes; the default cache of 100 would compile many twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The daily fact is read as a folder per month, and listing a few dozen isn't worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # No message is ever too late, so stream state grows with the feed and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

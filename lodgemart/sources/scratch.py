@@ -34,13 +34,13 @@ def _scratch_root(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/lodgemart"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute rows once, into a scratch table, and return a scan of it.
 
     This cuts the lineage as `checkpoint()` does, and later steps also get column pruning and a true
     size, from which joins decide whether to broadcast. Inside a `scratch_scope` the table lasts as long as that.
     """
-    return _store(rows, _scope.get(), rows.sparkSession)
+    return _store(rows, _scope.get(), rows.sparkSession, rows_per_file)
 
 
 @contextmanager
@@ -63,7 +63,7 @@ def temporarily_stored(rows: DataFrame, spark: SparkSession) -> Iterator[DataFra
         yield _store(rows, folder, spark)
 
 
-def _store(rows: DataFrame, parent: str | None, spark: SparkSession) -> DataFrame:
+def _store(rows: DataFrame, parent: str | None, spark: SparkSession, rows_per_file: int = 0) -> DataFrame:
     folder = f"{parent or _scratch_root(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
