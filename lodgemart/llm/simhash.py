@@ -109,12 +109,12 @@ def drop_near_duplicates(
 
     Of rows with the same key, the one whose text has the least hash stays, and of repeated rows one.
     """
-    row = private_name()
-    identity = F.struct(
-        F.col(key).isNull().alias("is_null"), F.col(key).alias("key"), F.xxhash64(text_or_empty(text)).alias("hash")
-    )
-    identified = docs.withColumn(row, identity)
-    groups = near_duplicate_groups(identified, row, text, shingle_words, max_distance)
-    kept = groups.select(F.col("component_id").alias(row)).distinct()
+    version = private_name()
+    versioned = docs.withColumn(version, F.xxhash64(text_or_empty(text)))
+    precedence = F.struct(F.col(key).isNull().alias("is_null"), F.col(key).alias("key"), version).alias("row")
+    ranked = versioned.select(precedence, F.col(text).alias("text"))
+    groups = near_duplicate_groups(ranked, "row", "text", shingle_words, max_distance)
+    kept = groups.select(F.to_json("component_id").alias(version)).distinct()
     # Repeated rows are combined ahead of the only shuffle of the texts, which the join then reuses.
-    return identified.dropDuplicates([row]).join(kept, row, "left_semi").drop(row)
+    distinct_rows = versioned.withColumn(version, F.to_json(precedence)).dropDuplicates([version])
+    return distinct_rows.join(kept, version).drop(version)
