@@ -115,7 +115,8 @@ def keep_bitmaps(
 
 def _settle(open_rows: DataFrame, min_documents: int) -> DataFrame:
     """The rows that go of the hashes that no task saw whole."""
-    totals = open_rows.groupBy("hash").agg(F.max("doc").alias("keeper"), F.count_distinct("doc").alias("documents"))
+    holders = open_rows.select("hash", "doc").distinct()
+    totals = holders.groupBy("hash").agg(F.max("doc").alias("keeper"), F.count("*").alias("documents"))
     repeated = materialize(totals.where(F.col("documents") >= min_documents).select("hash", "keeper"))
     return lookup_join(open_rows, repeated, ["hash"], "left_semi", condition=F.expr("doc < keeper"), spread_by=["doc"])
 
