@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column, with as many leading underscores as it takes to clash with none of `rows`."""
+    return unused_name(rows, f"_{name}") if f"_{name}".lower() in map(str.lower, rows.columns) else f"_{name}"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.dates import day_of
 from lodgemart.models.bookings import STAY_STATUSES
 from lodgemart.operators.dedupe import occurring_once
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import temporarily_stored
 
 # Channels are hashed into this many slots, so an unseen or junk code needs no vocabulary.
 CHANNEL_SLOTS = 1024
@@ -52,15 +52,14 @@ class CancellationModel:
         whose size doesn't grow with the number of bookings.
         """
         features = [value.alias(name) for name, value in _features().items()]
-        cells = materialize(examples.groupBy(*features, F.col("cancelled").cast("double").alias("label")).count())
-        if cells.select("label").distinct().count() < 2:
-            return cls(None)
+        alike = examples.groupBy(*features, F.col("cancelled").cast("double").alias("label")).count()
         stages = [
             FeatureHasher(numFeatures=CHANNEL_SLOTS, inputCols=["_channel"], outputCol="_slot"),
             VectorAssembler(inputCols=["_slot", "_lead", "_length"], outputCol="features"),
             LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
         ]
-        return cls(Pipeline(stages=stages).fit(cells))
+        with temporarily_stored(alike, examples.sparkSession) as cells:
+            return cls(Pipeline(stages=stages).fit(cells) if cells.select("label").distinct().count() > 1 else None)
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Add the probability of cancellation to staged bookings as `risk`; one half if nothing was learned."""

@@ -15,7 +15,7 @@ from lodgemart.learning.shrinkage import shrunk_mean
 from lodgemart.models.bookings import OCCUPANCY_WINDOW, STAY_STATUSES
 from lodgemart.models.calendars import LISTING_MONTH, covered_days, nights_per_month
 from lodgemart.operators.intervals import split_by_month, to_spans
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, scratch_scope
 
 # A property is described by all its earlier months and by the recent ones; the regression weighs the two.
 MONTHS_BACK = {"lifetime": Window.unboundedPreceding, "recent": -12}
@@ -33,7 +33,8 @@ def forecast_month(bookings: DataFrame, month: date, window: DayRange = OCCUPANC
     """
     window = DayRange(min(window.first, month), max(window.last, DayRange.month_of(month).last))
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    panel = assembler.transform(materialize(_panel(bookings, month, window)))
+    with scratch_scope(bookings.sparkSession) as keep:
+        panel = assembler.transform(keep(_panel(bookings, month, window)))
     is_target = F.col("month") == day_literal(month)
     past = panel.where(~is_target & F.col("has_history"))
     target = panel.where(is_target)

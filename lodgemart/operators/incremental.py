@@ -67,7 +67,8 @@ class KeyedTable:
 
     @property
     def changes(self) -> Table:
-        return replace(self.base, name=f"{self.base.name}_changes", partition_by=None)
+        """In partitions of consecutive merges, so that tidying up the newest leaves the older ones alone."""
+        return replace(self.base, name=f"{self.base.name}_changes", partition_by=f"{_MERGE} div 256", rebalance=False)
 
     def read(self, warehouse: Warehouse, *drafts: Draft, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, or the rows as `drafts` would leave them; all, or those of some partitions."""
@@ -121,7 +122,8 @@ class KeyedTable:
         pending = estimated_bytes(warehouse.read(log))
         if pending > FOLD_FROM_BYTES and pending > FOLD_FROM_SHARE * estimated_bytes(warehouse.read(self.base)):
             return self.write(warehouse, self.read(warehouse, log))
-        return [log]
+        # The base is named too, so that publishing fails if another job has replaced it meanwhile.
+        return [warehouse.published(self.base), log]
 
     def fold(self, warehouse: Warehouse) -> None:
         """Rewrite the base with the changes in it, which spares readers the join."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.columns import ColumnOrName, all_of, as_column
+from lodgemart.functions.columns import ColumnOrName, all_of, as_column, unused_name
 from lodgemart.operators.skew import frequent_keys, is_among, shuffle_partitions
 from lodgemart.sources.scratch import materialize
 
@@ -20,8 +20,6 @@ MOST_SALTED_KEYS = 500
 # Up to this many wanted values are named in a scan's filter; of more, it gets only the least and the greatest.
 MOST_LISTED_VALUES = 200
 
-_SALT = "_salt"
-
 
 def estimated_bytes(table: DataFrame) -> int:
     """A table's size, judged by the files it is made from."""
@@ -81,26 +79,27 @@ def lookup_join(
     if fits_broadcast(fact_keys):
         table = _join(table, F.broadcast(fact_keys.distinct()), keys, "left_semi", None, nulls_match)
     is_frequent = is_among(keys, frequent_keys(fact_keys, keys, MOST_SALTED_KEYS))
-    salted, copies = _salt(facts, table, is_frequent, [*keys, *spread_by])
-    return _join(salted, copies, [*keys, _SALT], how, condition, nulls_match).drop(_SALT)
+    salt = unused_name(facts, "salt")
+    salted, copies = _salt(facts, table, salt, is_frequent, [*keys, *spread_by])
+    return _join(salted, copies, [*keys, salt], how, condition, nulls_match).drop(salt)
 
 
 def _salt(
-    facts: DataFrame, table: DataFrame, is_frequent: Column, spread_by: Sequence[ColumnOrName]
+    facts: DataFrame, table: DataFrame, name: str, is_frequent: Column, spread_by: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a frequent key one of many salts, and the table a copy for each of them."""
     salts = max(shuffle_partitions(facts), FEWEST_SALTS)
     # The input partition tells even identical rows apart and, unlike a random number, is the same in a retry.
     salt = F.pmod(F.spark_partition_id() + F.hash(*spread_by).cast("bigint"), F.lit(salts)).cast("int")
     every_salt = F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, F.when(is_frequent, salt).otherwise(0))
-    return salted, table.withColumn(_SALT, F.explode(every_salt))
+    salted = facts.withColumn(name, F.when(is_frequent, salt).otherwise(0))
+    return salted, table.withColumn(name, F.explode(every_salt))
 
 
 def _join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None, nulls_match: bool
 ) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
+    renamed = {key: unused_name(facts, f"table_{key}") for key in keys}
     pairs = [(F.col(key), F.col(table_key)) for key, table_key in renamed.items()]
     on = all_of(left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs)
     joined = facts.join(table.withColumnsRenamed(renamed), on if condition is None else on & condition, how)

@@ -30,11 +30,15 @@ def land_raw(warehouse: Warehouse, name: str, rows: DataFrame, schema: StructTyp
 
 
 def parse_lines(lines: DataFrame, schema: StructType = schemas.BOOKINGS) -> DataFrame:
-    """Add the typed columns of `schema` to every `line_text`, and a `reason` if it is broken.
+    """Add the typed columns of `schema` to every export line but the headers, and a `reason` if it is broken.
 
     The reason is 'quoting', else 'field_count', else the leftmost column whose value is refused. Lines
     are independent, so one huge file parses in parallel like many small ones.
     """
+    return _parse_records(lines.where("line_no > 1"), schema)
+
+
+def _parse_records(lines: DataFrame, schema: StructType = schemas.BOOKINGS) -> DataFrame:
     text, fields = F.col("line_text"), F.col("_fields")
     # Passing through a generator stops Catalyst from repeating the split in every filter on its result.
     split = F.explode(F.array(F.when(is_well_quoted(text), split_fields(text))))
@@ -53,7 +57,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _broken(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
+    return _parse_records(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
 
 
 def land_bookings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def land_booking_files(warehouse: Warehouse, csv_folder: str) -> DataFrame:
 
 
 def _land(warehouse: Warehouse, lines: DataFrame, lineage: list[str], quarantine_name: str) -> DataFrame:
-    sound = parse_lines(lines).where("reason IS NULL").select(*lineage, *schemas.BOOKINGS.names)
+    sound = _parse_records(lines).where("reason IS NULL").select(*lineage, *schemas.BOOKINGS.names)
     writes = [
         partial(warehouse.write, LANDED_BOOKINGS, sound),
         partial(quarantine, warehouse, quarantine_name, _broken(lines)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
@@ -12,7 +12,12 @@ def quarantine_table(name: str) -> Table:
     return Table("quarantine", name)
 
 
-def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame) -> Draft:
-    """Draft a quarantine with `rejected` added. A row that run after run rejects is kept once."""
+def quarantine(warehouse: Warehouse, name: str, rejected: DataFrame, among: Column | str = "true") -> Draft:
+    """Draft a quarantine with `rejected` added. A row that run after run rejects is kept once.
+
+    `among` may narrow the search for earlier copies to the stored rows that can be any.
+    """
     table = quarantine_table(name)
-    return warehouse.append(table, rejected.subtract(warehouse.read(table)) if table in warehouse else rejected)
+    if table in warehouse:
+        rejected = rejected.subtract(warehouse.read(table).where(among))
+    return warehouse.append(table, rejected)

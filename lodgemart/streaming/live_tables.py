@@ -22,7 +22,7 @@ from lodgemart.models.staging import stage_bookings
 from lodgemart.operators.dedupe import NULL_KEY, REASON
 from lodgemart.operators.incremental import KeyedTable
 from lodgemart.operators.intervals import expand_days, split_by_month
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, may_match
 from lodgemart.session import run_together
 from lodgemart.sources.quarantine import quarantine
 from lodgemart.sources.scratch import materialize
@@ -70,7 +70,7 @@ def upsert_booking_fact(feed: DataFrame, warehouse: Warehouse, fee_rates: DataFr
         unkeyed = states.where("booking_id IS NULL").withColumn(REASON, F.lit(NULL_KEY))
         jobs = [
             partial(merge, states.where("booking_id IS NOT NULL")),
-            partial(quarantine, warehouse, UNKEYED_MESSAGES, unkeyed),
+            partial(quarantine, warehouse, UNKEYED_MESSAGES, unkeyed, may_match(unkeyed, "message_id")),
         ]
         merged, rejected = run_together(warehouse.spark, jobs)
         return [*merged, rejected]

@@ -23,7 +23,9 @@ CANCELLATION_WINDOWS = KeyedTable(
     Table("monitors", "cancellation_windows", "trunc(window_start, 'month')"), ("property_id", "window_start")
 )
 FEED_SILENCES = Table("monitors", "feed_silences")
-REQUEST_EVENTS = Table("monitors", "request_events", order_by="booking_id")
+REQUEST_EVENTS = Table(
+    "monitors", "request_events", "trunc(date(updated_at), 'month')", rebalance=False, order_by="booking_id"
+)
 # Waiting requests lie apart, because every batch must look for those that have run out of time.
 _WAITING_OR_MONTH = "IF(outcome = 'waiting', outcome, string(trunc(date(pending_at), 'month')))"
 REQUESTS = KeyedTable(Table("monitors", "requests", _WAITING_OR_MONTH), ("booking_id",))

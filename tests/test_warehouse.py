@@ -69,6 +69,13 @@ def test_merges_rewrite_nothing_until_they_are_folded(warehouse):
     assert_rows(BY_ID.read(warehouse), "id shelf", expected)
 
 
+def test_a_merge_is_refused_if_its_base_was_replaced_meanwhile(spark, warehouse):
+    merged = BY_ID.merge(warehouse, parcels(("a", "new")))
+    Warehouse(spark, warehouse.root).replace(PARCELS, parcels())
+    with pytest.raises(ConcurrentChange):
+        warehouse.publish(*merged)
+
+
 def test_changes_that_outgrow_their_table_are_folded_by_the_merge(warehouse, monkeypatch):
     monkeypatch.setattr("lodgemart.operators.incremental.FOLD_FROM_BYTES", 0)
     warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", "new"))))
