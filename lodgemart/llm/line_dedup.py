@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
-from lodgemart.llm.tasks import Columns, map_batches, private_name, slices, text_or_empty
+from lodgemart.llm.tasks import Columns, map_batches, slices, text_or_empty
 from lodgemart.llm.words import WHITESPACE
 from lodgemart.operators.joins import lookup_join
 from lodgemart.sources.scratch import materialize, temporarily_stored
@@ -136,7 +137,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text
 
     A null or empty text is one empty line and stays as it is. A text that loses all its lines becomes empty.
     """
-    version, keep, lines = private_name(), private_name(), private_name()
+    version, keep, lines = (unused_name(docs, name) for name in ("version", "keep", "lines"))
     table = bitmaps.select(F.col("doc").alias(key), F.col("version").alias(version), F.col("keep").alias(keep))
     joined = lookup_join(docs.withColumn(version, _version(text)), table, [key, version])
     split = joined.withColumn(lines, F.split(text_or_empty(text), "\n"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
 from lodgemart.llm.popcount_grid import PopcountGrids, spanning_links
-from lodgemart.llm.tasks import Columns, private_name, text_or_empty, with_computed
+from lodgemart.llm.tasks import Columns, text_or_empty, with_computed
 from lodgemart.llm.words import WHITESPACE, Words
 from lodgemart.operators.components import component_roots
 from lodgemart.operators.joins import lookup_join
@@ -109,7 +110,7 @@ def drop_near_duplicates(
 
     Of rows with the same key, the one whose text has the least hash stays, and of repeated rows one.
     """
-    version = private_name()
+    version = unused_name(docs, "version")
     versioned = docs.withColumn(version, F.xxhash64(text_or_empty(text)))
     precedence = F.struct(F.col(key).isNull().alias("is_null"), F.col(key).alias("key"), version).alias("row")
     ranked = versioned.select(precedence, F.col(text).alias("text"))

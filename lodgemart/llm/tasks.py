@@ -6,7 +6,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
-from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
 from lodgemart.sources.filesystem import FileSystem
 from lodgemart.sources.scratch import scratch_folder
@@ -48,11 +48,6 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def private_name() -> str:
-    """A name for a helper column that no input can have."""
-    return f"_{uuid4().hex}"
-
-
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive strings of about `size` bytes in all, or consecutive lists of about `size` elements."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -72,7 +67,7 @@ def with_computed(
             for part in slices(batch, size):
                 yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema).to_struct_array()
 
-    result = private_name()
+    result = unused_name(rows, "computed")
     computed = F.arrow_udf(compute_slices, schema)(source)
     # Behind a generator the function runs once; a filter on a plain projection would run it a second time.
     extended = rows.withColumn(result, F.explode(F.array(computed)))

@@ -21,7 +21,8 @@ SCHEMAS = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "host path rule verdict held_out lang_pred score fingerprint component_id n_words n_hit contaminated hash doc keep "
-    "version n_lines n_dropped token_ids decoded n_tokens id vector cell rank start key payload digest page others"
+    "version n_lines n_dropped token_ids decoded n_tokens id vector cell rank start key payload digest page others "
+    "_computed _version _keep _lines _salt _table_doc_id"
 ).split()
 SYLLABLES = {
     "en": "th he in er an ing ou wh sh ly".split(),

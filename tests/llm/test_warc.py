@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lodgemart.llm import storage
 from lodgemart.llm.warc_reader import DamagedArchive, payload_index, read_warc
 from lodgemart.llm.warc_writer import write_warc
 from tests.support import assert_rows, frame, values
@@ -51,6 +52,16 @@ def test_a_broken_chain_is_reported_or_salvaged(spark, tmp_path):
     assert payloads(spark, tmp_path, salvage=True) == [b"whole"]
 
 
+def test_a_lost_attempt_leaves_nothing_readable_and_a_repeated_one_doubles_nothing(spark, tmp_path):
+    with pytest.raises(ConnectionError), storage.new_file(f"{tmp_path}/a.warc") as file:
+        file.write(record(b"half")[:20])
+        raise ConnectionError("lost on purpose")
+    for _ in range(2):
+        with storage.new_file(f"{tmp_path}/b.warc") as file:
+            file.write(record(b"whole"))
+    assert payloads(spark, tmp_path) == [b"whole"]
+
+
 def test_a_written_archive_is_standard(tmp_path):
     pages, folder = frame(PAGES, [(1, "http://a.example/\r\nWARC-Type: x", "é")]), tmp_path / "archives"
     write_warc(pages, str(folder), NOON)
