@@ -62,22 +62,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts` with `table` on equal `keys` and an optional further `condition`.
 
-    A table that fits is broadcast, and the facts don't move. If instead the facts' keys fit, as in a small
-    batch, they first cut the table down, so the table doesn't move. What remains is shuffled with the facts'
-    frequent keys salted: their rows spread over the tasks by input partition and by any `spread_by`
-    columns, and only their rows of the table are copied to each task.
+    A table that fits is broadcast, and the facts don't move. If the facts' keys fit and are smaller, as in a small
+    batch, they first cut the table down, so most of it doesn't move. What remains is shuffled with the facts'
+    frequent keys salted: their rows spread over the tasks by input partition and by any `spread_by` columns, and
+    only their rows of the table are copied to each task.
 
     This scans the facts' key columns beforehand. If the facts are costly to compute, pass a cheaper frame
     that they were filtered or derived from as `keys_from`; it must hold all of their keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the table's unmatched rows")
-    if fits_broadcast(table):
+    fact_keys, table_fits = (facts if keys_from is None else keys_from).select(*keys), fits_broadcast(table)
+    few_facts = keys_from is not None and estimated_bytes(table) > max(estimated_bytes(fact_keys), TINY_TABLE_BYTES)
+    if (few_facts or not table_fits) and fits_broadcast(fact_keys):
+        table = _join(table, F.broadcast(fact_keys.distinct()), keys, "left_semi", None, nulls_match)
+    if table_fits:
         return _join(facts, F.broadcast(table), keys, how, condition, nulls_match)
 
-    fact_keys = (facts if keys_from is None else keys_from).select(*keys)
-    if fits_broadcast(fact_keys):
-        table = _join(table, F.broadcast(fact_keys.distinct()), keys, "left_semi", None, nulls_match)
     is_frequent = is_among(keys, frequent_keys(fact_keys, keys, MOST_SALTED_KEYS))
     salt = unused_name(facts, "salt")
     salted, copies = _salt(facts, table, salt, is_frequent, [*keys, *spread_by])
