@@ -3,6 +3,7 @@
 This follows Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012).
 Queries and data are assigned to their nearest pivots. A summary of each cell bounds how far any of its queries
 can be from its k-th neighbour, and a data row is sent only to the groups of queries that it may be that near.
+There each query searches its own cell first, and then only the cells that could still beat what it has found.
 
 Inner products aren't distances, so the bounds are taken on a sphere (Bachrach et al., 2014): data is divided by
 the largest norm and gets one more coordinate that makes its length 1, and queries are scaled to length 1. There
@@ -31,13 +32,16 @@ from lodgemart.sources.scratch import materialize
 # Summaries have a row per pivot, and the routes at most an entry per pair of pivots.
 MOST_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 8
-QUERIES_PER_TASK = 4096
-ROWS_PER_TASK = 32_768
-FEWEST_ROWS_PER_TASK = 256
+# Either side of a task, and the sample for the pivots, holds about this many components: 32 MB as doubles.
+COMPONENTS_AT_ONCE = 2**22
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 256, 65_536
+ROWS_PER_BLOCK = 256
 SCORES_AT_ONCE = 2**21
 # Added to every bound, and far above the rounding error of a distance on the unit sphere.
 SLACK = 1e-6
 
+_NARROW_INTEGERS = {"byte": 2**7, "short": 2**15, "int": 2**31}
+
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows, shorter ones filled up with zeros."""
@@ -80,6 +84,12 @@ def _extent(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("n"), *largest).first()
 
 
+def _narrowed(rows: DataFrame, largest_norm: float) -> DataFrame:
+    """Integer vectors in the smallest type that holds their norm, and so every component."""
+    number = next((name for name, limit in _NARROW_INTEGERS.items() if largest_norm < limit), "long")
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{number}>"))
+
+
 def _choose_pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
     """Of a sample, each time the point that is farthest from those chosen, which leaves no cluster without one."""
     sample = data.orderBy(F.xxhash64("id")).limit(SAMPLE_PER_PIVOT * count).select("vector").toArrow()
@@ -164,7 +174,7 @@ def _route(
         table = pa.table(list(map(list, zip(*routes))), ["cell", "threshold", "first_tile", "across", "down"])
         routed = rows.join(F.broadcast(spark.createDataFrame(table)), "cell").where("distance >= threshold")
         blocks = {"own": F.pmod("lot", own_side), "other": F.explode(F.sequence(F.lit(0), F.col(other_side) - 1))}
-        return routed.withColumns(blocks).select((F.col("first_tile") + place).alias("tile"), "id", "vector")
+        return routed.withColumns(blocks).select((F.col("first_tile") + place).alias("tile"), "cell", "id", "vector")
 
     return (
         copied(queries, query_routes, "across", "down", F.expr("other * across + own")),
@@ -172,29 +182,64 @@ def _route(
     )
 
 
+class _Search:
+    """The queries of a tile, each with the k best rows that it has met so far, the best first."""
+
+    def __init__(self, query_ids: np.ndarray, asked: np.ndarray, k: int, exclude_self: bool) -> None:
+        self._query_ids, self._asked, self._k, self._exclude_self = query_ids, asked, k, exclude_self
+        self._norms = np.linalg.norm(asked, axis=1)
+        self._vacant = -np.inf if asked.dtype == np.float64 else -np.iinfo(asked.dtype).max
+        self._scores = np.full((len(asked), k), self._vacant, asked.dtype)
+        self._ids = np.zeros((len(asked), k), np.int64)
+
+    def may_gain(self, block: np.ndarray) -> np.ndarray:
+        """For each query, whether any point of a ball around the block's rows scores as high as its k-th best."""
+        centre = block.mean(axis=0)
+        radius = np.linalg.norm(block - centre, axis=1).max()
+        radius += SLACK * (radius + np.linalg.norm(centre))
+        return self._asked @ centre + self._norms * radius >= self._scores[:, -1]
+
+    def compare(self, chosen: np.ndarray, ids: np.ndarray, block: np.ndarray) -> None:
+        """Score the queries that `chosen` flags against a block of rows with ascending ids."""
+        numbers, step = np.flatnonzero(chosen), SCORES_AT_ONCE // ROWS_PER_BLOCK
+        for first in range(0, len(numbers), step):
+            queries = numbers[first : first + step]
+            scores = self._asked[queries] @ block.T
+            highest, kth = scores.max(axis=1), self._scores[queries, -1]
+            gains = (highest > kth) | ((highest == kth) & (ids[0] < self._ids[queries, -1]))
+            self._admit(queries[gains], ids, scores[gains])
+
+    def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        if self._exclude_self:
+            scores[self._query_ids[queries, None] == ids] = self._vacant
+        best = np.argsort(-scores, kind="stable")[:, : self._k]
+        scores = np.hstack([self._scores[queries], np.take_along_axis(scores, best, axis=1)])
+        ids = np.hstack([self._ids[queries], ids[best]])
+        order = np.lexsort((ids, -scores))[:, : self._k]
+        self._scores[queries], self._ids[queries] = (np.take_along_axis(side, order, axis=1) for side in (scores, ids))
+
+    def found(self) -> Columns:
+        """The query id, the row id and the score of every place that is taken."""
+        taken = self._scores > self._vacant
+        return np.repeat(self._query_ids, taken.sum(axis=1)), self._ids[taken], self._scores[taken]
+
+
 def _best_in_tile(
     queries: pa.Table, data: pa.Table, k: int, width: int, exclude_self: bool, arithmetic: type
-) -> pa.Table:
+) -> Columns:
     """Each query's k best rows of a tile, of equal scores those with the smaller ids."""
-    data = data.sort_by("id")
-    query_ids, ids = queries["id"].to_numpy(), data["id"].to_numpy()
+    data = data.sort_by([("cell", "ascending"), ("id", "ascending")])
     asked, offered = (_matrix(side["vector"].combine_chunks(), width).astype(arithmetic) for side in (queries, data))
-    excluded = -np.inf if arithmetic is np.float64 else np.iinfo(arithmetic).min
-    k, step = min(k, len(ids)), max(1, SCORES_AT_ONCE // max(1, len(ids)))
-
-    found = [(query_ids[:0], ids[:0], np.empty(0, arithmetic))]
-    for first in range(0, len(asked) if k else 0, step):
-        scores = asked[first : first + step] @ offered.T
-        if exclude_self:
-            scores[query_ids[first : first + step, None] == ids] = excluded
-        kth = np.partition(scores, -k, axis=1)[:, [-k]]
-        better, tied = scores > kth, (scores == kth) & (kth > excluded)
-        is_best = better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True)))
-        rows, columns = np.nonzero(is_best)
-        found.append((query_ids[first + rows], ids[columns], scores[rows, columns]))
-    query_id, neighbour_id, score = map(np.concatenate, zip(*found))
-    number = data.schema.field("vector").type.value_type
-    return pa.table({"query_id": query_id, "neighbour_id": neighbour_id, "score": pa.array(score).cast(number)})
+    homes, cells, ids = queries["cell"].to_numpy(), data["cell"].to_numpy(), data["id"].to_numpy()
+    starts = np.union1d(np.flatnonzero(ragged.run_starts(cells)), np.arange(0, len(ids), ROWS_PER_BLOCK))
+    blocks = list(zip(cells[starts], np.split(ids, starts[1:]), np.split(offered, starts[1:])))
+
+    search = _Search(queries["id"].to_numpy(), asked, min(k, len(ids)), exclude_self)
+    for cell, block_ids, block in blocks:
+        search.compare(homes == cell, block_ids, block)
+    for cell, block_ids, block in blocks:
+        search.compare((homes != cell) & search.may_gain(block), block_ids, block)
+    return search.found()
 
 
 def top_k_inner_products(
@@ -204,8 +249,8 @@ def top_k_inner_products(
     key: str = "vec_id",
     vector: str = "embedding",
     exclude_self: bool = True,
-    queries_per_task: int = QUERIES_PER_TASK,
-    rows_per_task: int = ROWS_PER_TASK,
+    queries_per_task: int = MOST_ROWS_PER_TASK,
+    rows_per_task: int = MOST_ROWS_PER_TASK,
 ) -> DataFrame:
     """Each query's k highest inner products, or all if fewer: `query_id`, `rank` from 1, `neighbour_id`, `score`.
 
@@ -216,6 +261,9 @@ def top_k_inner_products(
     A row takes no part if its id or vector is null, or the vector holds a null or non-finite component. A shorter
     vector counts as filled up with zeros. Repeated data rows are separate candidates, and a repeated query id
     asks once, with its greatest vector.
+
+    A task gets about `queries_per_task` queries and `rows_per_task` rows, or fewer where the vectors are wide or k
+    is large. Larger tasks mean fewer copies of the other side; neither number changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -231,9 +279,13 @@ def top_k_inner_products(
         raise ValueError("inner products of these vectors could overflow a long; cast them to doubles")
     # Doubles multiply far faster, and are exact for integers while every partial sum stays below 2**53.
     arithmetic = np.int64 if is_integral and asked.norm * offered.norm >= 2.0**52 else np.float64
+    if is_integral:
+        queries, data = _narrowed(queries, asked.norm), _narrowed(data, offered.norm)
 
     sphere = _Sphere(max(asked.width, offered.width), offered.norm)
-    pivots = _choose_pivots(data, sphere, min(math.isqrt(offered.n), MOST_PIVOTS))
+    fitting = max(SAMPLE_PER_PIVOT, COMPONENTS_AT_ONCE // max(sphere.width, min(k, offered.n)))
+    queries_per_task, rows_per_task = min(queries_per_task, fitting), min(rows_per_task, fitting)
+    pivots = _choose_pivots(data, sphere, min(math.isqrt(offered.n), MOST_PIVOTS, fitting // SAMPLE_PER_PIVOT))
     queries, data = _in_cells(queries, sphere, pivots, True), _in_cells(data, sphere, pivots, False)
     landmarks = _landmarks(data, k + 1)
     groups = _group_queries(_distances(pivots, pivots), _summaries(queries), landmarks, k, queries_per_task)
@@ -243,7 +295,9 @@ def top_k_inner_products(
     )
 
     def solve(tile_queries: pa.Table, tile_data: pa.Table) -> pa.Table:
-        return _best_in_tile(tile_queries, tile_data, k, sphere.width, exclude_self, arithmetic)
+        *pairs, scores = _best_in_tile(tile_queries, tile_data, k, sphere.width, exclude_self, arithmetic)
+        scores = scores.astype(np.int64) if is_integral else scores
+        return pa.table([*pairs, scores], ["query_id", "neighbour_id", "score"])
 
     ship_package(spark)
     best = query_tiles.cogroup(data_tiles).applyInArrow(solve, f"query_id long, neighbour_id long, score {number}")

@@ -1,7 +1,10 @@
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lodgemart.llm import voronoi_join
 from lodgemart.llm.voronoi_join import top_k_inner_products
@@ -27,6 +30,23 @@ def assert_exact(matrix, k=5, **options):
     assert_rows(found, COLUMNS, brute_force(matrix, 7, k))
 
 
+def tiles_of_exact_search(matrix, **options):
+    routed, route = [], voronoi_join._route
+    with patch.object(voronoi_join, "_route", lambda *arguments: routed.extend(route(*arguments)) or routed):
+        assert_exact(matrix, **options)
+    return routed
+
+
+def assert_exact_in_one_tile(matrix, cells, k=5, arithmetic=np.float64):
+    data = pa.table({"cell": cells, "id": np.arange(len(matrix)), "vector": matrix.tolist()})
+    found = voronoi_join._best_in_tile(data[::7], data, k, matrix.shape[1], True, arithmetic)
+    assert list(zip(*found)) == [(query, row, score) for query, _, row, score in brute_force(matrix, 7, k)]
+
+
+def twelve_clusters():
+    return np.repeat(1000 * np.eye(12, dtype=int), 140, axis=0) + np.random.default_rng(3).integers(-4, 5, (1680, 12))
+
+
 def test_vectors_of_unequal_lengths_in_many_tiles():
     random = np.random.default_rng(0)
     matrix = random.integers(-9, 10, (900, 6)) * random.integers(0, 20, (900, 1))
@@ -44,13 +64,49 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact():
 
 
 def test_clustered_data_goes_only_to_the_queries_that_need_it():
-    random = np.random.default_rng(3)
-    matrix = np.repeat(1000 * np.eye(12, dtype=int), 140, axis=0) + random.integers(-4, 5, (1680, 12))
-    routed, route = [], voronoi_join._route
-    with patch.object(voronoi_join, "_route", lambda *arguments: routed.extend(route(*arguments)) or routed):
-        assert_exact(matrix, queries_per_task=20)
-    assert routed[0].select("tile").distinct().count() >= 12
-    assert routed[1].count() <= 2 * len(matrix)
+    queries, data = tiles_of_exact_search(twelve_clusters(), queries_per_task=20)
+    assert queries.select("tile").distinct().count() >= 12
+    assert data.count() <= 2 * len(twelve_clusters())
+
+
+def test_inside_a_tile_queries_skip_the_cells_of_other_clusters():
+    scored, compare = [], voronoi_join._Search.compare
+
+    def counting(search, chosen, ids, block):
+        scored.append(chosen.sum() * len(block))
+        compare(search, chosen, ids, block)
+
+    with patch.object(voronoi_join._Search, "compare", counting):
+        assert_exact_in_one_tile(twelve_clusters(), np.repeat(np.arange(12), 140))
+    assert sum(scored) == 1680 // 7 * 140
+
+
+@settings(max_examples=150, deadline=None)
+@given(
+    seed=st.integers(0, 2**32),
+    rows=st.integers(1, 600),
+    largest=st.sampled_from([0, 1, 50]),
+    cells=st.integers(1, 40),
+    k=st.sampled_from([1, 5, 300]),
+    arithmetic=st.sampled_from([np.float64, np.int64]),
+)
+def test_a_tile_is_solved_exactly_however_its_rows_fall_into_cells(seed, rows, largest, cells, k, arithmetic):
+    random = np.random.default_rng(seed)
+    matrix = random.integers(-largest, largest + 1, (rows, 3))
+    assert_exact_in_one_tile(matrix, random.integers(0, cells, rows), k, arithmetic)
+
+
+def test_wide_vectors_make_small_tiles():
+    matrix = np.random.default_rng(4).integers(-9, 10, (700, 100))
+    with patch.object(voronoi_join, "COMPONENTS_AT_ONCE", 50 * 100):
+        sides = tiles_of_exact_search(matrix)
+    assert all(side.groupBy("tile").count().where("count > 100").isEmpty() for side in sides)
+
+
+@pytest.mark.parametrize(("largest", "moved_as"), [(127, "tinyint"), (128, "smallint"), (2**31, "bigint")])
+def test_integers_move_in_the_smallest_type_that_holds_them(largest, moved_as):
+    _, data = tiles_of_exact_search(np.array([[largest, 0], [largest, 0], [0, -largest], [1, 1]]))
+    assert dict(data.dtypes)["vector"] == f"array<{moved_as}>"
 
 
 def test_broken_vectors_take_no_part_and_short_ones_are_filled_with_zeros():
