@@ -2,7 +2,7 @@
 
 The hashes of all lines are range-partitioned and sorted by hash, then by document from the largest key down,
 then by position. The first row of each hash is thus the occurrence that stays, and one streaming pass finds
-the rows that go. The result is a run-length coded bitmap per document; no text is shuffled to get it.
+the rows that go. The result is a run-length coded bitmap per document; no text is shuffled to get or apply it.
 
 The ranges are cut by all three sort keys, so a line that is in a third of all documents spreads over many
 tasks. A task can't judge the hashes at its edges alone, and leaves those to a small aggregation afterwards.
@@ -22,9 +22,10 @@ from xxhash import xxh3_128_digest
 
 from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
+from lodgemart.llm.sidecars import attach, with_address
 from lodgemart.llm.tasks import Columns, map_batches, slices, text_or_empty
 from lodgemart.llm.words import WHITESPACE
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import fits_broadcast, lookup_join
 from lodgemart.sources.scratch import materialize, temporarily_stored
 
 MIN_CHARS = 40
@@ -132,15 +133,25 @@ def _bitmaps(dropped: DataFrame) -> DataFrame:
     return per_doc.select("doc", "version", F.filter(gaps, lambda run: run["length"] > 0).alias("keep"))
 
 
+def _with_bitmap(docs: DataFrame, bitmaps: DataFrame, key: str, text: str, keep: str) -> DataFrame:
+    """Add each text's bitmap, if it has one, as `keep`: from a broadcast where they fit one, or else from sidecars."""
+    version, address = unused_name(docs, "version"), unused_name(docs, "address")
+    table = bitmaps.select(F.col("doc").alias(key), F.col("version").alias(version), F.col("keep").alias(keep))
+    if fits_broadcast(table):
+        return lookup_join(docs.withColumn(version, _version(text)), table, [key, version]).drop(version)
+    addressed = with_address(docs, address)
+    with temporarily_stored(addressed.select(address, key, _version(text).alias(version)), docs.sparkSession) as labels:
+        matched = lookup_join(labels, table, [key, version], spread_by=[address])
+        return attach(addressed, matched.select(address, keep), address)
+
+
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Leave in each text the lines that `keep_bitmaps` chose, and add `n_lines` (before) and `n_dropped`.
 
     A null or empty text is one empty line and stays as it is. A text that loses all its lines becomes empty.
     """
-    version, keep, lines = (unused_name(docs, name) for name in ("version", "keep", "lines"))
-    table = bitmaps.select(F.col("doc").alias(key), F.col("version").alias(version), F.col("keep").alias(keep))
-    joined = lookup_join(docs.withColumn(version, _version(text)), table, [key, version])
-    split = joined.withColumn(lines, F.split(text_or_empty(text), "\n"))
+    keep, lines = unused_name(docs, "keep"), unused_name(docs, "lines")
+    split = _with_bitmap(docs, bitmaps, key, text, keep).withColumn(lines, F.split(text_or_empty(text), "\n"))
     kept = F.flatten(F.transform(keep, lambda run: F.slice(lines, run["start"] + 1, run["length"])))
     n_lines = F.size(lines).cast("long")
     n_kept = F.aggregate(keep, F.lit(0), lambda total, run: total + run["length"])
@@ -149,4 +160,4 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text
         "n_lines": n_lines,
         "n_dropped": n_lines - F.coalesce(n_kept, n_lines),
     }
-    return split.withColumns(changes).drop(version, keep, lines)
+    return split.withColumns(changes).drop(keep, lines)

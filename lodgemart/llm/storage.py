@@ -10,6 +10,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,12 @@ def open_file(location: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def read_parquet(folder: str) -> pa.Table:
+    """All rows of a small Parquet folder."""
+    files, path = _resolve(folder)
+    return pq.read_table(path, filesystem=files, partitioning=None, use_threads=False)
+
+
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task may be lost or run twice.
