@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
 from lodgemart.llm.popcount_grid import PopcountGrids, spanning_links
+from lodgemart.llm.sidecars import attach, with_address
 from lodgemart.llm.tasks import Columns, text_or_empty, with_computed
 from lodgemart.llm.words import WHITESPACE, Words
 from lodgemart.operators.components import component_roots
@@ -106,16 +107,20 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Keep exactly one row of each group: that with the least key, a null key last.
+    """Keep exactly one row of each group: that with the least key, a null key last. No text is shuffled.
 
     Of rows with the same key, the one whose text has the least hash stays, and of repeated rows one.
     """
-    version = unused_name(docs, "version")
-    versioned = docs.withColumn(version, F.xxhash64(text_or_empty(text)))
-    precedence = F.struct(F.col(key).isNull().alias("is_null"), F.col(key).alias("key"), version).alias("row")
-    ranked = versioned.select(precedence, F.col(text).alias("text"))
+    address, stays = unused_name(docs, "address"), unused_name(docs, "stays")
+    addressed = with_address(docs, address)
+    precedence = F.struct(
+        F.col(key).isNull().alias("is_null"),
+        F.col(key).alias("key"),
+        F.xxhash64(text_or_empty(text)).alias("version"),
+        address,
+    )
+    ranked = addressed.select(precedence.alias("row"), F.col(text).alias("text"))
     groups = near_duplicate_groups(ranked, "row", "text", shingle_words, max_distance)
-    kept = groups.select(F.to_json("component_id").alias(version)).distinct()
-    # Repeated rows are combined ahead of the only shuffle of the texts, which the join then reuses.
-    distinct_rows = versioned.withColumn(version, F.to_json(precedence)).dropDuplicates([version])
-    return distinct_rows.join(kept, version).drop(version)
+    own, first = F.col("row")[address], F.col("component_id")[address]
+    verdicts = groups.select(own.alias(address), (own == first).alias(stays))
+    return attach(addressed, verdicts, address).where(F.col(stays)).drop(stays)

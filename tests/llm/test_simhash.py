@@ -103,12 +103,12 @@ def test_null_and_repeated_keys_link_like_others():
     assert_rows(group_fingerprints(rows, "id"), "id component_id", expected)
 
 
-def test_exactly_one_row_of_each_group_stays_and_the_texts_are_shuffled_once(as_if_huge, capsys):
+def test_exactly_one_row_of_each_group_stays_and_no_text_is_shuffled(as_if_huge, capsys):
     long, other, third = prose(1, 3000), prose(2, 100), prose(3, 100)
     rows = [(9, long), (4, f"{long} more"), (None, long), (5, other), (5, other), (9, third), (6, None), (8, "")]
     docs = frame("doc_id long, text string, fingerprint int", [(*row, 1) for row in [*rows, (None, "alone")]])
     kept = drop_near_duplicates(docs)
     kept.explain("formatted")
-    assert len(re.findall(r"Exchange\nInput .*(?:text|first)#", capsys.readouterr().out)) == 1
+    assert "Exchange" not in capsys.readouterr().out
     assert kept.columns == docs.columns
     assert_rows(kept, "doc_id text", [(4, f"{long} more"), (5, other), (9, third), (6, None), (None, "alone")])
