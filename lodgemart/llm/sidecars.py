@@ -14,29 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm import ragged, storage
+from lodgemart.llm.layout import is_parquet_scan
 from lodgemart.llm.tasks import Columns, with_computed
 from lodgemart.sources.scratch import materialize, scratch_folder
 
 # A task holds the decisions of one stretch at a time.
 ROWS_PER_STRETCH = 2**16
 
-_STEPS_THAT_LEAVE_ROWS_IN_PLACE = ("Project", "Filter", "SubqueryAlias")
-
-
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    step = plan = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in _STEPS_THAT_LEAVE_ROWS_IN_PLACE:
-        step = step.child()
-    is_parquet = step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
-    return is_parquet and not plan.metadataOutput().isEmpty()
-
 
 def with_address(rows: DataFrame, address: str) -> DataFrame:
     """Add the column `address`, which tells even repeated rows apart and is the same in every scan and retry.
 
     Rows that don't come straight from Parquet files, by filters and projections alone, are stored first.
     """
-    stored = rows if _is_parquet_scan(rows) else materialize(rows)
+    stored = rows if is_parquet_scan(rows) else materialize(rows)
     origin = stored.metadataColumn("_metadata")
     stretch = F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / ROWS_PER_STRETCH))
     return stored.withColumn(address, F.array(stretch, origin["row_index"]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, islice
+from itertools import chain, groupby, islice, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.llm import ragged, simple8b, storage
+from lodgemart.llm.layout import lies_in_order, split_of
 from lodgemart.llm.pretokens import shared_tokenizer
 from lodgemart.llm.tasks import Columns, map_batches, slices, text_or_empty
 from lodgemart.llm.word_encoder import WordEncoder
@@ -97,33 +98,53 @@ def write_token_files(
     The folder must be new. The key is an integer; null keys come first, and rows with the same key are all
     written, in the order of a hash of their texts. A null or empty text is just the end id.
 
-    The texts are range-partitioned once, and each task encodes and writes its range as it streams by.
+    Texts that already lie in key order in their Parquet files are encoded where they are. Others are
+    range-partitioned once. Either way, each task encodes and writes its texts as they stream by.
     """
     spark = docs.sparkSession
     folder = storage.new_folder(spark, folder)
     encoder = shared_tokenizer(spark, WordEncoder, tokenizer_file)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Documents]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                ids, offsets = encoder().encode(batch["text"][part])
-                # A copy of the keys, as a slice of them would keep the whole batch in memory.
-                yield pa.concat_arrays([batch["key"][part]]), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    def encoded(rows: pa.RecordBatch) -> Documents:
+        ids, offsets = encoder().encode(rows["text"])
+        # A copy of the keys, as a slice of them would keep the whole batch in memory.
+        return pa.concat_arrays([rows["key"]]), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
-    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        portions, task, attempt = encoded(batches), TaskContext.get().partitionId(), uuid4().hex[:8]
-        for number, first in zip(count(), portions):
+    def write_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        task, attempt = TaskContext.get().partitionId(), uuid4().hex[:8]
+        for number, (first_key, portions) in enumerate(_file_contents(batches)):
             name = f"tokens-{task:06d}-{number:04d}-{attempt}.s8b"
-            n_ids, n_docs = write_file(f"{folder}/{name}", chain([first], islice(portions, SLICES_PER_FILE - 1)))
-            yield [task], [number], [name], [n_ids], [n_docs]
+            n_ids, n_docs = write_file(f"{folder}/{name}", map(encoded, portions))
+            yield [first_key], [task], [number], [name], [n_ids], [n_docs]
 
     texts = docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
+    fields = "first_key long, task int, number int, file string, n_ids long, n_docs long"
+    files = map_batches(_in_ranges(texts), write_ranges, fields)
+    start = F.sum("n_ids").over(Window.orderBy("first_key", "task", "number")) - F.col("n_ids")
+    files.select("file", start.alias("start"), "n_ids", "n_docs").write.parquet(f"{folder}/manifest")
+
+
+def _in_ranges(texts: DataFrame) -> DataFrame:
+    """Add `range`, such that a task's rows of one range are consecutive in the stream, and arrive in its order."""
+    if lies_in_order(texts, "key"):
+        return texts.withColumn("range", split_of(texts))
     order = ["key", F.xxhash64("text")]
     ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
-    fields = "task int, number int, file string, n_ids long, n_docs long"
-    files = map_batches(ranged.sortWithinPartitions(*order), write_range, fields)
-    start = F.sum("n_ids").over(Window.orderBy("task", "number")) - F.col("n_ids")
-    files.select("file", start.alias("start"), "n_ids", "n_docs").write.parquet(f"{folder}/manifest")
+    return ranged.sortWithinPartitions(*order).withColumn("range", F.lit(0))
+
+
+def _file_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterator[pa.RecordBatch]]]:
+    """The first key and the slices of rows for each file. No file goes on from one range to the next."""
+    for _, portions in groupby(_slices_of_ranges(batches), lambda rows: rows["range"][0].as_py()):
+        for first in portions:
+            yield first["key"][0].as_py(), chain([first], islice(portions, SLICES_PER_FILE - 1))
+
+
+def _slices_of_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(ragged.run_starts(batch["range"].to_numpy()))
+        for rows in (batch[start:stop] for start, stop in pairwise([*starts, len(batch)])):
+            yield from (rows[part] for part in slices(rows["text"]))
 
 
 def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id", packed: bool = False) -> DataFrame:

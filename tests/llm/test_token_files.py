@@ -2,9 +2,11 @@ import struct
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +19,7 @@ from lodgemart.llm.token_files import TokenFile, read_token_files, write_file, w
 from lodgemart.llm.word_encoder import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, awkward_texts, by_id, documents, prose
 from tests.support import assert_rows, frame, values
+from tests.support import settings as session_settings
 
 stretches = st.one_of(
     st.integers(0, 64).flatmap(lambda width: st.lists(st.integers(0, 2**width - 1), max_size=40)),
@@ -83,6 +86,25 @@ def test_files_hold_all_documents_in_order(spark, as_if_huge, tmp_path, vocabula
     assert by_id(stored, "start") == list(accumulate(map(len, expected), initial=0))[:-1]
 
 
+@pytest.mark.parametrize("split_bytes", ["2k", "128m"])
+def test_texts_that_lie_in_order_are_written_where_they_are(spark, tmp_path, split_bytes):
+    """Spark reads the largest files first, so a task meets the ranges out of order and with gaps between them."""
+    texts, folder = [prose(seed, 5 if 20 <= seed < 30 else 40 + seed) for seed in range(60)], f"{tmp_path}/tokens"
+    table = pa.table({"doc_id": range(60), "text": texts})
+    files = {f"{tmp_path}/{start}.parquet": table[start:stop] for start, stop in ((0, 20), (20, 30), (30, 60))}
+    for location, rows in files.items():
+        pq.write_table(rows, location, row_group_size=3)
+    splitting = {"maxPartitionBytes": split_bytes, "openCostInBytes": "0", "minPartitionNum": "1"}
+    with (
+        session_settings(spark, {f"spark.sql.files.{name}": value for name, value in splitting.items()}),
+        patch.object(type(docs := spark.read.parquet(*files)), "repartitionByRange", side_effect=AssertionError),
+    ):
+        write_token_files(docs, folder, vocabulary_path(STREAM_VOCABULARY), end_id=2)
+    expected, stored = library_ids(STREAM_VOCABULARY, texts), read_token_files(spark, folder)
+    assert by_id(stored, "token_ids") == expected
+    assert by_id(stored, "start") == list(accumulate(map(len, expected), initial=0))[:-1]
+
+
 def test_null_keys_come_first_and_repeated_rows_are_all_written(spark, tmp_path):
     docs, folder = frame("doc_id long, text string", [(7, None), (None, ""), (-3, ""), (7, None)]), f"{tmp_path}/tokens"
     write_token_files(docs, folder, vocabulary_path(STREAM_VOCABULARY), end_id=2)
