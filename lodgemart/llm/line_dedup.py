@@ -22,10 +22,10 @@ from xxhash import xxh3_128_digest
 
 from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged
-from lodgemart.llm.sidecars import attach, with_address
+from lodgemart.llm.sidecars import join_in_place
 from lodgemart.llm.tasks import Columns, map_batches, slices, text_or_empty
 from lodgemart.llm.words import WHITESPACE
-from lodgemart.operators.joins import fits_broadcast, lookup_join
+from lodgemart.operators.joins import lookup_join
 from lodgemart.sources.scratch import materialize, temporarily_stored
 
 MIN_CHARS = 40
@@ -134,15 +134,10 @@ def _bitmaps(dropped: DataFrame) -> DataFrame:
 
 
 def _with_bitmap(docs: DataFrame, bitmaps: DataFrame, key: str, text: str, keep: str) -> DataFrame:
-    """Add each text's bitmap, if it has one, as `keep`: from a broadcast where they fit one, or else from sidecars."""
-    version, address = unused_name(docs, "version"), unused_name(docs, "address")
+    """Add each text's bitmap, if it has one, as `keep`."""
+    version = unused_name(docs, "version")
     table = bitmaps.select(F.col("doc").alias(key), F.col("version").alias(version), F.col("keep").alias(keep))
-    if fits_broadcast(table):
-        return lookup_join(docs.withColumn(version, _version(text)), table, [key, version]).drop(version)
-    addressed = with_address(docs, address)
-    with temporarily_stored(addressed.select(address, key, _version(text).alias(version)), docs.sparkSession) as labels:
-        matched = lookup_join(labels, table, [key, version], spread_by=[address])
-        return attach(addressed, matched.select(address, keep), address)
+    return join_in_place(docs.withColumn(version, _version(text)), table, [key, version]).drop(version)
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

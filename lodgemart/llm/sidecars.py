@@ -7,16 +7,20 @@ a sidecar folder per stretch of such a file. The task that scans a stretch reads
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.functions.columns import unused_name
 from lodgemart.llm import ragged, storage
 from lodgemart.llm.layout import is_parquet_scan
 from lodgemart.llm.tasks import Columns, with_computed
-from lodgemart.sources.scratch import materialize, scratch_folder
+from lodgemart.operators.joins import fits_broadcast, lookup_join
+from lodgemart.sources.scratch import materialize, scratch_folder, temporarily_stored
 
 # A task holds the decisions of one stretch at a time.
 ROWS_PER_STRETCH = 2**16
@@ -61,3 +65,16 @@ def attach(rows: DataFrame, decisions: DataFrame, address: str) -> DataFrame:
 
     fields = ", ".join(f"{name} {kind}" for name, kind in added.dtypes)
     return with_computed(rows, F.col(address), look_up, fields).drop(address)
+
+
+def join_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join large rows with a table that has at most one row per key, without shuffling the rows.
+
+    A table that fits is broadcast. A larger one meets only the rows' keys, and the matches come back as sidecars.
+    """
+    if fits_broadcast(table):
+        return lookup_join(rows, table, keys)
+    address = unused_name(rows, "address")
+    addressed = with_address(rows, address)
+    with temporarily_stored(addressed.select(address, *keys), rows.sparkSession) as labels:
+        return attach(addressed, lookup_join(labels, table, keys, spread_by=[address]).drop(*keys), address)

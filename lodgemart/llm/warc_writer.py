@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm import storage
+from lodgemart.llm.sidecars import join_in_place
 from lodgemart.llm.tasks import Columns, map_batches, text_or_empty
-from lodgemart.operators.joins import lookup_join
 from lodgemart.sources.filesystem import FileSystem
-from lodgemart.sources.scratch import temporarily_stored
+from lodgemart.sources.scratch import materialize, scratch_scope
 
 RESPONSE, REVISIT = "response", "revisit"
 MIN_REVISIT_BYTES = 1000
@@ -86,6 +86,8 @@ def write_warc(
     others revisit it; a null key is the smallest. Rows that share that largest key are all responses, and
     repeated rows give repeated records. A null payload is empty, a null or empty URL is `about:blank`, and line
     breaks in a URL are percent-encoded. `captured_at` is in UTC. The file `_SUCCESS` marks a complete folder.
+
+    Payloads are compared by their SHA-1, and none is shuffled, however many of them repeat.
     """
     spark = pages.sparkSession
     folder = storage.new_folder(spark, folder)
@@ -103,7 +105,8 @@ def write_warc(
     digested = pages.select(page.alias("page"), content.alias("payload"), F.sha1(content).alias("digest"))
     large = digested.where(F.length("payload") >= min_revisit_bytes)
     groups = large.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("pages"))
-    with temporarily_stored(groups.where("pages > 1").drop("pages"), spark) as repeated:
-        records = _records(lookup_join(digested, repeated, ["digest"], spread_by=["page"]), captured_at)
+    with scratch_scope(spark):
+        repeated = materialize(groups.where("pages > 1").drop("pages"))
+        records = _records(join_in_place(digested, repeated, ["digest"]), captured_at)
         map_batches(records, write_archive, "archive string").write.format("noop").mode("append").save()
     FileSystem(spark, folder).create_text(f"{folder}/_SUCCESS", "")

@@ -97,3 +97,14 @@ def test_large_repeated_payloads_are_stored_once(spark, as_if_huge, tmp_path, co
     sizes = [(9, 1000), (9, 1000), (2, 999), (3, 999), (4, 0), (5, len(huge))]
     responses = [(page, size, "response", None) for page, size in sizes]
     assert_rows(payload_index(records), "page_id payload_bytes record_type refers_to", revisits + responses)
+
+
+def test_pages_stay_in_their_scan_tasks_when_too_many_repeat_for_a_broadcast(spark, as_if_huge, tmp_path):
+    pages = spark.range(0, 90, 1, 3).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id % 30), 1000) AS html")
+    pages.write.parquet(f"{tmp_path}/pages")
+    write_warc(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/archives", NOON)
+    records = read_warc(spark, f"{tmp_path}/archives")
+    as_written = [page for (page,) in values(records.orderBy("path", "offset"), "page_id")]
+    assert [page % 30 for page in as_written] == list(range(30)) * 3
+    expected = [(page, 60 + page % 30 if page < 60 else None) for page in range(90)]
+    assert_rows(payload_index(records), "page_id refers_to", expected)
