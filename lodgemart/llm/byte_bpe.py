@@ -10,7 +10,6 @@ import base64
 import struct
 from array import array
 from collections.abc import Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -99,10 +98,11 @@ class _Codec:
             yield array("i", ranks).tobytes()
 
     def encode(self, texts: pa.Array) -> Columns:
-        pretokens = list(map(self._split, texts.to_pylist()))
-        packed, ends = ragged.from_strings(pa.array(self._packed_ids(list(chain(*pretokens))), pa.binary()))
+        pretokens = self._split(texts)
+        packed, ends = ragged.from_strings(pa.array(self._packed_ids(pretokens.distinct), pa.binary()))
         ids = np.frombuffer(packed, np.int32)
-        return [ragged.to_lists(ids, ends[ragged.offsets_of(list(map(len, pretokens)))] // ids.itemsize)]
+        ids, ends = ragged.from_lists(ragged.to_lists(ids, ends // ids.itemsize).take(pretokens.numbers))
+        return [ragged.to_lists(ids, ends[pretokens.offsets])]
 
     def decode(self, id_lists: pa.Array) -> Columns:
         ids = id_lists.flatten()

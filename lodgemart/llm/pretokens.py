@@ -8,24 +8,32 @@ import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache, lru_cache
 from itertools import islice
-from typing import Generic, TypeVar
+from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Regex, pre_tokenizers
 
-from lodgemart.llm import storage
+from lodgemart.llm import ragged, storage
 
 T = TypeVar("T")
 
 # The split pattern of GPT-2, which byte-level vocabularies commonly share.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pre-tokens are Python objects, which take about fifteen times the memory of their text.
+# Distinct pre-tokens are Python objects, which take about fifteen times the memory of their text.
 TEXT_BYTES_AT_ONCE = 1024**2
 MEMO_ENTRIES = 340_000
 LONGEST_REMEMBERED = 48
 
+# Latin letters, with or without accents, after at most one space.
+_PLAIN_WORD = r"\A ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+\z"
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Where a vocabulary file lies: in `folder`, or else in the one that TOKENIZER_DIR names."""
@@ -44,20 +52,73 @@ def _built(build: Callable[..., T], content: bytes, *options: object) -> T:
     return build(content, *options)
 
 
+class Pretokens(NamedTuple):
+    """The pre-tokens of consecutive texts as `numbers` of the `distinct` ones, and each text's offset among them."""
+
+    distinct: list[str]
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+
 class Splitter:
-    """Cuts a text into the matches of a pattern, as the tokenizer libraries would."""
+    """Cuts texts into the matches of a pattern, as the tokenizer libraries would.
+
+    With the byte-level pattern most cuts follow from two bytes. Those are made in arrays, and a regular
+    expression sees only the distinct stretches between them that are more than a plain word.
+    """
 
     def __init__(self, pattern: str) -> None:
+        self._is_byte_level = pattern == BYTE_LEVEL_PATTERN
         self._find_all = regex.compile(pattern).findall
         self._library = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
-    def __call__(self, text: str) -> list[str]:
+    def __call__(self, texts: pa.Array) -> Pretokens:
+        data, offsets = ragged.from_strings(texts)
+        is_cut = _sure_cuts(data) & self._is_byte_level
+        # What follows the last byte of a text belongs to the next one, and so justifies no cut.
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = ragged.to_strings(data, cuts).dictionary_encode()
+        matches = self._matches_of_each(stretches.dictionary)
+        encoded = matches.flatten().dictionary_encode()
+        numbers, ends = ragged.from_lists(ragged.to_lists(encoded.indices, matches.offsets).take(stretches.indices))
+        return Pretokens(_as_list(encoded.dictionary), numbers, ends[np.searchsorted(cuts, offsets)])
+
+    def _matches_of_each(self, stretches: pa.Array) -> pa.ListArray:
+        is_word = np.asarray(pc.match_substring_regex(stretches, _PLAIN_WORD)) & self._is_byte_level
+        words = ragged.to_lists(stretches.filter(is_word), np.arange(is_word.sum() + 1))
+        others = pa.array(map(self._matches, _as_list(stretches.filter(~is_word))), words.type)
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+    def _matches(self, text: str) -> list[str]:
         # The fast engine may know a later Unicode than the libraries, so texts with recent letters go to theirs.
         if text.isascii() or _recent_characters().isdisjoint(text):
             return self._find_all(text)
         return [piece for piece, _ in self._library.pre_tokenize_str(text)]
 
 
+def _sure_cuts(data: bytes) -> np.ndarray:
+    """For every offset, whether the byte-level pattern matches on both sides of it as it would on each alone.
+
+    That is so where ASCII letters give way to other ASCII, and before a space that no white space follows.
+    """
+    raw = np.frombuffer(data, np.uint8)
+    is_letter = _IS_ASCII_LETTER[raw]
+    ends_word = is_letter[:-1] & ~is_letter[1:] & (raw[1:] < 0x80)
+    leads_word = (raw[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE[raw[1:]]
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[1:-1] = ends_word
+    is_cut[:-2] |= leads_word
+    return is_cut
+
+
+def _as_list(strings: pa.Array) -> list[str]:
+    """Several times faster than `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 @cache
 def _recent_characters() -> frozenset[str]:
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")

@@ -113,10 +113,10 @@ class _Counter:
 
     def count(self, texts: pa.Array) -> Columns:
         stretches = [self._added_tokens.split(text) for text in texts.to_pylist()]
-        pretokens = list(map(self._split, chain(*stretches)))
-        counts = np.array(self._counts(list(chain(*pretokens))), np.int64)
+        pretokens = self._split(pa.array(chain(*stretches), pa.large_string()))
+        counts = np.array(self._counts(pretokens.distinct), np.int64)[pretokens.numbers]
         stretch_offsets = ragged.offsets_of(list(map(len, stretches)))
-        ordinary = ragged.row_sums(counts, ragged.offsets_of(list(map(len, pretokens)))[stretch_offsets])
+        ordinary = ragged.row_sums(counts, pretokens.offsets[stretch_offsets])
         return [ordinary + np.diff(stretch_offsets) - 1]
 
 

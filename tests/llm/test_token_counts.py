@@ -3,6 +3,7 @@ import random
 import string
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +35,8 @@ def merges(model):
 @given(text=awkward_texts.filter(len) | st.text("a.= -", min_size=1, max_size=90))
 def test_simultaneous_merging_counts_like_the_library(library, merges, text):
     text = text.replace("<|endoftext|>", "x")
-    assert sum(merges.count(Splitter(BYTE_LEVEL_PATTERN)(text))) == len(library.encode(text))
+    distinct, numbers, _ = Splitter(BYTE_LEVEL_PATTERN)(pa.array([text]))
+    assert sum(merges.count([distinct[number] for number in numbers])) == len(library.encode(text))
 
 
 def test_odd_and_very_long_texts_and_special_strings_count_like_the_library(library):
