@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm import ragged
 from lodgemart.llm.tasks import Columns, map_batches
+from lodgemart.operators.joins import estimated_bytes
+
+# Less than this isn't worth starting a Python worker for.
+FEWEST_BYTES_PER_TASK = 3 * 1024**2 // 2
+# A larger table has row groups enough for Spark to split it.
+MOST_DEALT_BYTES = 256 * 1024**2
 
 _STEPS_THAT_LEAVE_ROWS_IN_PLACE = ("Project", "Filter", "SubqueryAlias")
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a small table whose few files would leave most cores idle. Any other stays where it is."""
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // FEWEST_BYTES_PER_TASK)
+    return scan.repartition(tasks) if size <= MOST_DEALT_BYTES and 2 * len(scan.inputFiles()) < tasks else scan
+
+
 def is_parquet_scan(rows: DataFrame) -> bool:
     """Whether the rows come straight from Parquet files, by filters and projections alone."""
     step = plan = rows._jdf.queryExecution().analyzed()

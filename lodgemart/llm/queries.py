@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.llm import byte_bpe
 from lodgemart.llm.decontamination import find_contamination
 from lodgemart.llm.language_id import fit_language_model, identify_languages
+from lodgemart.llm.layout import on_all_cores
 from lodgemart.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from lodgemart.llm.pretokens import vocabulary_path
 from lodgemart.llm.simhash import near_duplicate_groups
@@ -47,6 +48,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(source_path(folder, table))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `documents`, for an operator that works hard on every text."""
+    return on_all_cores(read_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest site rule that fits them, and its verdict; `allow` without one."""
     pages = read_table(spark, folder, "pages")
@@ -58,18 +64,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     model = fit_language_model(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(on_all_cores(docs), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from test items, from which items, and whether that is too much."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     items = [F.size("item_ids").cast("long").alias("n_items"), _list_digest("item_ids").alias("items_sha256")]
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
@@ -93,13 +99,13 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded with the multilingual byte-level vocabulary and decoded again, as digests."""
-    encoded = with_round_trip(read_table(spark, folder, "documents"))
+    encoded = with_round_trip(read_documents(spark, folder))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a context of 1,024 tokens."""
-    counted = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(COUNTING_VOCABULARY))
+    counted = count_tokens(read_documents(spark, folder), vocabulary_path(COUNTING_VOCABULARY))
     n_bytes = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
@@ -119,8 +125,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as token files, and read back where each starts, its length and its checksum."""
     stream = scratch_folder(spark, "tokens")
-    docs = read_table(spark, folder, "documents")
-    write_token_files(docs, stream, vocabulary_path(STREAM_VOCABULARY), END_OF_DOCUMENT)
+    write_token_files(read_documents(spark, folder), stream, vocabulary_path(STREAM_VOCABULARY), END_OF_DOCUMENT)
     stored = read_token_files(spark, stream, packed=True)
     return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 

@@ -2,8 +2,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lodgemart.llm.layout import lies_in_order
-from tests.support import settings
+from lodgemart.llm import layout
+from lodgemart.llm.layout import lies_in_order, on_all_cores
+from tests.support import assert_rows, settings
 
 
 def scan_of(spark, folder, files):
@@ -35,3 +36,19 @@ def test_rows_that_have_left_their_files_have_no_order(spark, tmp_path):
     scan = scan_of(spark, tmp_path, [[1, 2, 3]])
     assert lies_in_order(scan.where("key <> 2"), "key")
     assert not lies_in_order(scan.repartition(2), "key")
+
+
+def test_only_a_small_table_in_few_files_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    one_file = scan_of(spark, tmp_path, [range(1000)])
+    assert on_all_cores(one_file) is one_file
+
+    monkeypatch.setattr(layout, "FEWEST_BYTES_PER_TASK", 100)
+    dealt = on_all_cores(one_file)
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == 8
+    assert_rows(dealt, "key", [(key,) for key in range(1000)])
+
+    four_files = scan_of(spark, tmp_path, [range(1000)] * 4)
+    assert on_all_cores(four_files) is four_files
+    monkeypatch.setattr(layout, "MOST_DEALT_BYTES", 1000)
+    assert on_all_cores(one_file) is one_file
