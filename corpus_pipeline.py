@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.decontamination import find_contamination
 from lodgemart.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from lodgemart.llm.layout import on_all_cores
 from lodgemart.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from lodgemart.llm.queries import read_table, with_round_trip
 from lodgemart.llm.simhash import drop_near_duplicates
@@ -42,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts go too. A missing label is no reason to drop a document, unless no document has one.
     """
-    identified = identify_languages(_packed(docs), fit_language_model(docs))
+    identified = identify_languages(_packed(on_all_cores(docs)), fit_language_model(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unpacked(identified.where(is_known), docs)
 
