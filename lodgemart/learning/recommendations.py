@@ -6,13 +6,18 @@ That part shrinks as a listing's links grow, at a pace that is fitted to the lin
 coincidences don't outvote the peers. Where both run out, the ranking by all guests takes over.
 
 Guests are never paired with each other or with all listings, and a guest's listings only with their neighbours in
-time. A guest who has been to n listings finds the best k others of a ranking within its first n + k places, so
-all work is in proportion to the visits.
+time. A guest who has been to n listings finds the best k others of a ranking within its first n + k places.
+
+Every link counts, but a popular listing has too many to hand to each of its guests. So links and rankings are read
+from the top, deeper in each pass, until what is unread can't lift another listing among a guest's best. Those that
+still contend then look up their remaining links. At worst, where nothing stands out, a guest reads all their links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import lower_case
@@ -24,22 +29,23 @@ from lodgemart.operators.ordered import OrderedGroups, numbered
 from lodgemart.operators.skew import hot_keys
 from lodgemart.sources.scratch import materialize, scratch_scope
 
-LINKS_PER_LISTING = 20
+# How many places the first pass reads, and how many times more each further one. Neither changes the result.
+FIRST_DEPTH = 8
+DEPTH_FACTOR = 16
 # How many links the peers' taste may be worth. The one that best foresees each link from all others is used.
 PEER_STRENGTHS = tuple(4**power for power in range(9))
 
 _VISIT = ["guest_id", "property_id"]
 _LINK = ["source", "property_id"]
+# Scores this close may tie once they are rounded, so no bound tells them apart.
+_TIE_MARGIN = 1e-11
 
 
-def recommend_listings(
-    bookings: DataFrame, dim_property: DataFrame, count: int = 5, links_per_listing: int = LINKS_PER_LISTING
-) -> DataFrame:
+def recommend_listings(bookings: DataFrame, dim_property: DataFrame, count: int = 5) -> DataFrame:
     """For every guest with a booking, `count` bookable listings that are new to them, best `place` first.
 
-    `shared_stays` counts the links that lead to a suggestion from the guest's own listings, each of which votes
-    along its `links_per_listing` most frequent ones. `peer_guests` is how many guests who favour the same city,
-    `peer_city`, have stayed there.
+    `shared_stays` counts the links that lead to a suggestion from the guest's own listings. `peer_guests` is how
+    many guests who favour the same city, `peer_city`, have stayed there.
     """
     listings = dim_property.where("is_current").select(
         "property_id",
@@ -54,19 +60,16 @@ def recommend_listings(
         rankings = materialize(_rankings(trips, listings))
         guests = lookup_join(bookings.select("guest_id").dropna().distinct(), homes, ["guest_id"], keys_from=bookings)
 
-        votes = materialize(_votes_along_links(trips, rankings, links_per_listing))
-        candidates = _leaders(guests, trips, rankings, count).unionByName(votes, allowMissingColumns=True)
-        summed = candidates.groupBy(*_VISIT, "home").agg(F.sum("vote").alias("vote"), F.sum("links").alias("links"))
-        unseen = summed.join(visits, _VISIT, "left_anti").withColumnRenamed("home", "peer_city").fillna(0)
-        overall = rankings.where("peer_city IS NULL").select("property_id", F.col("rank").alias("overall_rank"))
-        rated = lookup_join(materialize(unseen), overall, ["property_id"], "inner")
-        rated = lookup_join(rated, rankings, ["peer_city", "property_id"], nulls_match=True).fillna(0)
-
-        # Rounding keeps the order in which votes were added from deciding a tie.
-        merit = [F.expr("-round(vote + share, 12)"), F.expr("IF(peer_guests > 0, 0, overall_rank)"), "property_id"]
-        place = F.row_number().over(Window.partitionBy("guest_id").orderBy(*merit)).alias("place")
+        starts, links = _starts_and_links(trips, rankings)
+        rated = _with_unread_votes(_contenders(guests, starts, links, rankings, count), starts, links)
         reasons = [F.col("links").alias("shared_stays"), "peer_city", "peer_guests"]
-        return keep(rated.select("guest_id", place, "property_id", *reasons).where(F.col("place") <= count))
+        return keep(rated.select("guest_id", _place(), "property_id", *reasons).where(F.col("place") <= count))
+
+
+def _place() -> Column:
+    # Rounding keeps the order in which votes were added from deciding a tie.
+    merit = [F.expr("-round(vote + share, 12)"), F.expr("IF(peer_guests > 0, 0, overall_rank)"), "property_id"]
+    return F.row_number().over(Window.partitionBy("guest_id").orderBy(*merit)).alias("place")
 
 
 def _visits(bookings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -107,24 +110,95 @@ def _leaders(guests: DataFrame, trips: DataFrame, rankings: DataFrame, count: in
     return lookup_join(ranks, rankings, ["peer_city", "rank"], "inner", nulls_match=True).select(*_VISIT, "home")
 
 
-def _votes_along_links(trips: DataFrame, rankings: DataFrame, links_per_listing: int) -> DataFrame:
-    """Per guest and linked listing the `links` to it, and their `vote` on the scale of the peers' shares."""
+def _starts_and_links(trips: DataFrame, rankings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each guest's listings as a `source` of votes, and the `links` of each source by `rank`, most frequent first.
+
+    `pull` is the vote of one link on the scale of the peers' shares, and `reach` is the source's last rank.
+    """
     neighbour = F.explode(F.array("previous.property_id", "next.property_id")).alias("property_id")
     steps = trips.select(F.col("home").alias("peer_city"), F.col("property_id").alias("source"), neighbour)
     steps = materialize(steps.dropna(subset="property_id").groupBy("peer_city", *_LINK).count())
     links = materialize(steps.groupBy(*_LINK).agg(F.sum("count").alias("links")))
-    degrees = materialize(links.groupBy("source").agg(F.sum("links").alias("degree")))
+    degrees = materialize(links.groupBy("source").agg(F.sum("links").alias("degree"), F.count("*").alias("reach")))
     counted_steps = lookup_join(lookup_join(steps, links, _LINK), degrees, ["source"], keys_from=steps)
     strength = _peer_strength(counted_steps, rankings)
 
-    starts = lookup_join(trips.selectExpr("guest_id", "home", "property_id AS source"), degrees, ["source"])
+    starts = trips.selectExpr("guest_id", "home", "running", "total", "property_id AS source")
+    starts = lookup_join(starts, degrees, ["source"])
     starts = materialize(starts.withColumn("weight", 1 / (F.coalesce("degree", F.lit(0)) + strength)))
     to_peers = starts.groupBy("guest_id").agg((F.sum("weight") * strength).alias("to_peers"))
-    strongest = numbered(links.withColumn("shortfall", -F.col("links")), ["source"], ["shortfall", "property_id"], "n")
-    strongest = materialize(strongest.where(F.col("n") <= links_per_listing).select(*_LINK, "links"))
-    voting = lookup_join(starts, to_peers, ["guest_id"])
-    voting = lookup_join(voting, strongest, ["source"], "inner", spread_by=["guest_id"], keys_from=starts)
-    return voting.selectExpr(*_VISIT, "home", "links", "links * weight / to_peers AS vote")
+    starts = lookup_join(starts, to_peers, ["guest_id"]).withColumn("pull", F.expr("weight / to_peers"))
+    ranked = numbered(links.withColumn("shortfall", -F.col("links")), ["source"], ["shortfall", "property_id"], "rank")
+    return materialize(starts.drop("degree", "weight", "to_peers")), materialize(ranked.drop("shortfall"))
+
+
+def _contenders(guests: DataFrame, starts: DataFrame, links: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """All listings that may be among a guest's best, with their votes down to the `depth` that this guest needed."""
+    settled, depth = [], max(FIRST_DEPTH, count)
+    while True:
+        rated = _rated(guests, starts, links, rankings, depth)
+        judged = materialize(_judged(rated, _bounds(starts, links, rankings, depth), count))
+        settled.append(judged.where("is_settled").withColumn("depth", F.lit(depth)))
+        guests = judged.where("NOT is_settled").selectExpr("guest_id", "peer_city AS home")
+        if guests.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        starts = materialize(lookup_join(starts, guests.select("guest_id"), ["guest_id"], "left_semi"))
+        depth *= DEPTH_FACTOR
+
+
+def _rated(guests: DataFrame, starts: DataFrame, links: DataFrame, rankings: DataFrame, depth: int) -> DataFrame:
+    """The new listings that each guest meets down to `depth`, with their `share` and their `vote` so far."""
+    read = lookup_join(starts, links.where(F.col("rank") <= depth), ["source"], "inner", spread_by=["guest_id"])
+    votes = read.selectExpr(*_VISIT, "home", "links", "links * pull AS vote")
+    candidates = _leaders(guests, starts, rankings, depth).unionByName(votes, allowMissingColumns=True)
+    summed = candidates.groupBy(*_VISIT, "home").agg(F.sum("vote").alias("vote"), F.sum("links").alias("links"))
+    visits = starts.selectExpr("guest_id", "source AS property_id")
+    unseen = materialize(summed.join(visits, _VISIT, "left_anti").withColumnRenamed("home", "peer_city").fillna(0))
+    overall = rankings.where("peer_city IS NULL").select("property_id", F.col("rank").alias("overall_rank"))
+    rated = lookup_join(unseen, overall, ["property_id"], "inner")
+    return lookup_join(rated, rankings, ["peer_city", "property_id"], nulls_match=True, keys_from=unseen).fillna(0)
+
+
+def _bounds(starts: DataFrame, links: DataFrame, rankings: DataFrame, depth: int) -> DataFrame:
+    """Per guest with links beyond `depth`: the most that these add to any listing, and that an unmet one scores."""
+    starts = starts.withColumns({"peer_city": F.col("home"), "rank": F.col("total") + depth + 1})
+    first_unread = lookup_join(starts, links.where(F.col("rank") == depth + 1).drop("rank"), ["source"], "inner")
+    unread = first_unread.groupBy("guest_id", "peer_city", "rank").agg(
+        F.sum(F.col("links") * F.col("pull")).alias("most_added"),
+        F.count("*").alias("unread_sources"),
+        F.sum(F.col("reach") - depth).alias("unread_ranks"),
+    )
+    unread = lookup_join(unread, rankings, ["peer_city", "rank"], nulls_match=True, keys_from=starts)
+    best_unmet = "most_added + coalesce(share, 0) AS best_unmet"
+    return unread.selectExpr("guest_id", "most_added", best_unmet, "unread_sources", "unread_ranks")
+
+
+def _judged(rated: DataFrame, bounds: DataFrame, count: int) -> DataFrame:
+    """The contenders of each guest who `is_settled`, and a single row for each who must read deeper.
+
+    A guest is settled if nothing is unread, or if no unmet listing can reach their best `count` and looking up
+    the contenders' links is less work than reading on.
+    """
+    by_guest, score = Window.partitionBy("guest_id"), F.col("vote") + F.col("share")
+    to_beat = F.max(F.when(F.col("place") == count, score).otherwise(0)).over(by_guest)
+    rows = rated.join(bounds, "guest_id", "left").select("*", _place())
+    rows = rows.withColumn("bar", to_beat * (1 - _TIE_MARGIN) - _TIE_MARGIN)
+    rows = rows.where((F.col("place") <= count) | (score + F.col("most_added") >= F.col("bar")))
+    rows = rows.withColumn("lookups", F.count("*").over(by_guest) * F.col("unread_sources"))
+    is_settled = "most_added IS NULL OR (best_unmet < bar AND lookups <= unread_ranks) AS is_settled"
+    standing = ["place", "vote", "links", "share", "peer_city", "peer_guests", "overall_rank"]
+    return rows.selectExpr(*_VISIT, *standing, is_settled).where("is_settled OR place = 1")
+
+
+def _with_unread_votes(contenders: DataFrame, starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Complete each contender's `vote` and `links` with the links beyond the depth that its guest has read."""
+    depths = contenders.where("place = 1").select("guest_id", "depth")
+    unread = lookup_join(starts, depths, ["guest_id"], "inner", condition=F.col("reach") > F.col("depth"))
+    wanted = materialize(contenders.select(*_VISIT).join(unread, "guest_id").select(*_VISIT, "source", "pull", "depth"))
+    found = lookup_join(wanted, links, _LINK, "inner", condition=F.col("rank") > F.col("depth"))
+    late = found.groupBy(*_VISIT).agg(F.expr("sum(links * pull) AS late_vote"), F.expr("sum(links) AS late_links"))
+    completed = contenders.join(late, _VISIT, "left").fillna(0)
+    return completed.withColumns({"vote": F.expr("vote + late_vote"), "links": F.expr("links + late_links")})
 
 
 def _peer_strength(steps: DataFrame, rankings: DataFrame) -> int:

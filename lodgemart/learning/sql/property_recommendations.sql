@@ -21,8 +21,7 @@ WITH listings AS (
     SELECT home, unnest([property_id, next]) AS source, unnest([next, property_id]) AS target
     FROM trips WHERE next IS NOT NULL
 ), links AS MATERIALIZED (
-    SELECT source, target, count(*) AS links, sum(count(*)) OVER (PARTITION BY source) AS degree,
-           row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, target) <= 20 AS is_strong
+    SELECT source, target, count(*) AS links, sum(count(*)) OVER (PARTITION BY source) AS degree
     FROM steps GROUP BY source, target
 ), tastes AS MATERIALIZED (
     SELECT peer_city, property_id, count(*) AS peers, sum(count(*)) OVER (PARTITION BY peer_city) AS peer_visits
@@ -46,7 +45,7 @@ WITH listings AS (
     FROM trips LEFT JOIN (SELECT DISTINCT source AS property_id, degree FROM links) USING (property_id), fitted
 ), votes AS (
     SELECT guest_id, target AS property_id, sum(links) AS shared, sum(links * weight / to_peers) AS vote
-    FROM starts JOIN links USING (source) WHERE is_strong GROUP BY ALL
+    FROM starts JOIN links USING (source) GROUP BY ALL
 ), choices AS (
     FROM (SELECT DISTINCT guest_id FROM raw_bookings WHERE guest_id IS NOT NULL)
     LEFT JOIN homes USING (guest_id)

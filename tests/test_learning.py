@@ -2,7 +2,9 @@
 
 import math
 import sys
+from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -123,6 +125,44 @@ def test_groups_with_different_tastes_in_one_city_get_different_lists(spark, tmp
     assert all(guest[:4] == place[:4] for guest, place in suggested)
 
 
+def sources_with_tours(folder, tours):
+    """Each guest stays at the listings of their tour, in that order."""
+    bookings = [
+        booking("b", date(2026, 3, day), date(2026, 3, day + 1), guest_id=guest, property_id=place)
+        for guest, tour in tours.items()
+        for day, place in enumerate(tour, 1)
+    ]
+    captures = [listing(place) for place in sorted({row["property_id"] for row in bookings})]
+    return write_sources(folder, raw_bookings=bookings, property_captures=captures)
+
+
+def test_the_weakest_links_of_several_listings_add_up_to_the_best_suggestion(spark, tmp_path):
+    hubs = [f"hub{number}" for number in range(4)]
+    tours = {"regular": hubs}
+    for hub in hubs:
+        tours |= {f"{hub}-fan{n}": [hub, f"{hub}-near{n % 30}"] for n in range(3 * 30)}
+        tours |= {f"{hub}-rover{n}": [hub, "shared"] for n in range(2)}
+    tours |= {f"once{n}": [f"popular{n % 20}"] for n in range(9 * 20)}
+    suggested = queries.property_recommendations(spark, sources_with_tours(tmp_path, tours))
+    assert_rows(suggested.where("guest_id = 'regular' AND place = 1"), "property_id shared_stays", [("shared", 8)])
+
+
+def test_every_link_counts_in_large_taste_groups(spark, tmp_path):
+    random = Random(3)
+    tours = {
+        f"{taste}-fan{number}": [f"{taste}{place}" for place in random.sample(range(60), 4)]
+        for taste, guests in (("loft", 900), ("farm", 600))
+        for number in range(guests)
+    }
+    links = Counter(frozenset(step) for tour in tours.values() for step in pairwise(tour))
+    folder = sources_with_tours(tmp_path, tours)
+    suggested = queries.property_recommendations(spark, folder)
+    for guest, place, shared_stays in values(suggested, "guest_id", "property_id", "shared_stays"):
+        assert guest[:4] == place[:4]
+        assert shared_stays == sum(links[frozenset((own, place))] for own in tours[guest])
+    assert_matches_sql(suggested, statement("property_recommendations"), folder)
+
+
 def planted_market(folder, usual_log_odds, sensitivity, swinging_until=date(2026, 7, 1)):
     """Four years in which rates swing between 90 and 110 each month, and then stay at 100."""
     random, bookings, captures = Random(6), [], []
