@@ -59,6 +59,8 @@ KEYED_TABLES = (
     monitors.CANCELLATION_WINDOWS,
     monitors.REQUESTS,
 )
+# A release doesn't record how files are sorted, so these are compacted by their own definitions.
+SORTED_LOGS = (monitors.CANCELLATIONS, monitors.REQUEST_EVENTS)
 
 _MOMENT = {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"}
 _DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
@@ -107,10 +109,12 @@ def _merge_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def _fold(spark: SparkSession, args: Namespace) -> None:
-    """Fold the changes that merges have appended into their tables, which makes those faster to read."""
+    """Fold merged changes into their tables and compact appended ones, which makes them faster to read."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in KEYED_TABLES:
         table.fold(warehouse)
+    for table in (*SORTED_LOGS, *warehouse.tables()):
+        maintenance.compact(warehouse, table)
 
 
 def _drift(spark: SparkSession, args: Namespace) -> None:

@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import duration, instant
-from lodgemart.operators.joins import estimated_bytes, lookup_join, may_match, measured
+from lodgemart.operators.joins import lookup_join, may_match, measured
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 LOOKBACK = timedelta(days=3)
-# A merge folds the changes in once they exceed both of these, so rewriting stays in proportion to what changed.
-FOLD_FROM_BYTES = 256 * 1024**2
-FOLD_FROM_SHARE = 0.25
 
 _MERGE, _IS_REMOVAL = "merge_number", "is_removal"
 
@@ -67,7 +64,7 @@ class KeyedTable:
 
     @property
     def changes(self) -> Table:
-        """In partitions of consecutive merges, so that tidying up the newest leaves the older ones alone."""
+        """The rows and removals of each merge since the last fold, numbered in the order of the merges."""
         return replace(self.base, name=f"{self.base.name}_changes", partition_by=f"{_MERGE} div 256", rebalance=False)
 
     def read(self, warehouse: Warehouse, *drafts: Draft, partitions: Collection[str] | None = None) -> DataFrame:
@@ -118,13 +115,15 @@ class KeyedTable:
         if removing is not None:
             removals = removing.select(*self.keys).distinct().withColumn(_IS_REMOVAL, F.lit(True))
             entries = entries.unionByName(removals, allowMissingColumns=True)
-        log = warehouse.append(self.changes, entries.withColumn(_MERGE, F.lit(warehouse.release_number).cast("long")))
-        pending = estimated_bytes(warehouse.read(log))
-        if pending > FOLD_FROM_BYTES and pending > FOLD_FROM_SHARE * estimated_bytes(warehouse.read(self.base)):
-            return self.write(warehouse, self.read(warehouse, log))
+        number = F.lit(self._last_merge(warehouse) + 1).cast("long")
+        log = warehouse.append(self.changes, entries.withColumn(_MERGE, number))
         # The base is named too, so that publishing fails if another job has replaced it meanwhile.
         return [warehouse.published(self.base), log]
 
+    def _last_merge(self, warehouse: Warehouse) -> int:
+        log = warehouse.published(self.changes)
+        return warehouse.read(log).agg(F.max(_MERGE)).first()[0] if log and log.folders else 0
+
     def fold(self, warehouse: Warehouse) -> None:
         """Rewrite the base with the changes in it, which spares readers the join."""
         if (log := warehouse.published(self.changes)) and log.folders:

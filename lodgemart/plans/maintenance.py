@@ -109,6 +109,16 @@ def refresh_nights(warehouse: Warehouse, bookings: DataFrame, window: DayRange =
     )
 
 
+def compact(warehouse: Warehouse, table: Table) -> list[str]:
+    """Rewrite each partition that appends have spread over several folders as one, and list those partitions."""
+    stored = warehouse.published(table)
+    scattered = [label for label, folders in stored.folders.items() if len(folders) > 1] if stored else []
+    if scattered:
+        rewritten = warehouse.append(table, warehouse.read(stored, scattered), dropping=scattered)
+        warehouse.publish(replace(rewritten, as_of=stored.as_of))
+    return scattered
+
+
 def _monthly_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
     return occupied_spans(bookings, window).withColumn("month", month_of("first_day"))
 

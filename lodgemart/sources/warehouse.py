@@ -27,8 +27,6 @@ from lodgemart.sources.scratch import scratch_folder
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
-# A partition that has been appended to this often is rewritten as one folder, or streams would shred it.
-FOLDERS_PER_PARTITION = 32
 
 _PUBLISHING = Lock()
 
@@ -141,11 +139,6 @@ class Warehouse:
         """A value published along with the tables, such as the last batch that a stream applied."""
         return self._release.notes.get(name)
 
-    @property
-    def release_number(self) -> int:
-        """How many releases there have been."""
-        return self._release.number
-
     def published(self, table: Table) -> Draft | None:
         """The state in which a table was last published, if ever."""
         return self._release.tables.get(table.path)
@@ -187,9 +180,6 @@ class Warehouse:
         if stored.table != table or stored.schema.simpleString() != rows.schema.simpleString():
             raise ValueError(f"the columns or partitions of {table.path} have changed; write the whole table anew")
         folders = {label: paths for label, paths in stored.folders.items() if label not in dropping}
-        if crowded := [label for label, paths in folders.items() if len(paths) >= FOLDERS_PER_PARTITION]:
-            rows = rows.unionByName(self.read(stored, crowded))
-            folders.update({label: [] for label in crowded})
         for label, added in self.write(table, rows).folders.items():
             folders[label] = folders.get(label, []) + added
         return Draft(table, stored.schema, folders)

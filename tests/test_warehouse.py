@@ -1,4 +1,6 @@
 from contextlib import nullcontext
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from lodgemart.cli import main
 from lodgemart.operators.incremental import KeyedTable
 from lodgemart.session import run_together
 from lodgemart.sources.filesystem import FileSystem
@@ -76,12 +79,24 @@ def test_a_merge_is_refused_if_its_base_was_replaced_meanwhile(spark, warehouse)
         warehouse.publish(*merged)
 
 
-def test_changes_that_outgrow_their_table_are_folded_by_the_merge(warehouse, monkeypatch):
-    monkeypatch.setattr("lodgemart.operators.incremental.FOLD_FROM_BYTES", 0)
-    warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", "new"))))
+def test_changes_that_outgrow_their_table_wait_for_the_fold(warehouse):
+    base = warehouse.published(PARCELS)
+    for shelf in ("low/1", "top", "low/2", "low/3", "new"):
+        warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", shelf))))
+    assert warehouse.published(PARCELS) == base
+    BY_ID.fold(warehouse)
     assert_rows(warehouse.read(PARCELS, ["new", "top"]), "id shelf", [("a", "new"), ("b", "top")])
 
 
+def test_the_latest_merge_wins_in_tables_copied_to_a_younger_warehouse(spark, warehouse, tmp_path_factory):
+    for shelf in ("low/1", "low/2", "low/3"):
+        warehouse.publish(*BY_ID.merge(warehouse, parcels(("a", shelf))))
+    copy = Warehouse(spark, tmp_path_factory.mktemp("copy"))
+    copy.publish(*(copy.write(table, warehouse.read(table)) for table in (BY_ID.base, BY_ID.changes)))
+    copy.publish(*BY_ID.merge(copy, parcels(("a", "new"))))
+    assert_rows(BY_ID.read(copy).where("id = 'a'"), "shelf", [("new",)])
+
+
 def test_a_merge_can_delete_every_row_and_keeps_the_columns(warehouse):
     everything, table = warehouse.read(PARCELS), KeyedTable(PARCELS, ("id",), nulls_match=True)
     warehouse.publish(*table.merge(warehouse, parcels(), removing=everything))
@@ -108,13 +123,17 @@ def test_a_process_that_is_overtaken_while_publishing_publishes_next(spark, ware
     assert_rows(warehouse.read(letters), "id", [("x",)])
 
 
-def test_many_appends_are_folded_into_few_folders(warehouse, monkeypatch):
-    monkeypatch.setattr("lodgemart.sources.warehouse.FOLDERS_PER_PARTITION", 3)
-    for name in "uvwxyz":
-        warehouse.publish(warehouse.append(PARCELS, parcels((name, "top"))))
-    top = warehouse.read(PARCELS, ["top"])
-    assert_rows(top, "id", [(name,) for name in "abuvwxyz"])
-    assert len({Path(file).parent for file in top.inputFiles()}) <= 3
+def test_many_appends_rewrite_nothing_until_they_are_folded_into_one_folder(warehouse):
+    files, names, as_of = set(warehouse.read(PARCELS).inputFiles()), list(map(str, range(33))), datetime(2026, 7, 1)
+    for name in names:
+        warehouse.publish(replace(warehouse.append(PARCELS, parcels((name, "top"))), as_of=as_of))
+    assert files <= set(warehouse.read(PARCELS).inputFiles())
+
+    assert main(["fold", warehouse.root]) == 0
+    top = warehouse.refresh().read(PARCELS, ["top"])
+    assert_rows(top, "id", [(name,) for name in ("a", "b", *names)])
+    assert len({Path(file).parent for file in top.inputFiles()}) == 1
+    assert (warehouse.read(PARCELS).count(), warehouse.as_of(PARCELS)) == (4 + len(names), as_of)
 
 
 def test_rows_of_another_shape_are_not_appended(warehouse):
