@@ -9,6 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
+from pyspark.status import SparkJobInfo
 
 from lodgemart.operators.skew import HOT_ROWS_SETTING
 from lodgemart.sources import schemas
@@ -147,6 +149,28 @@ def scratch_entries(spark: SparkSession) -> set[Path]:
     return set(Path(scratch_folder(spark, "unused").removeprefix("file:")).parent.glob("*"))
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once a block has ended: the bytes that its jobs `shuffled` and `wrote`, and their `shuffled_rows`."""
+    context, tag, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in _run_stages(job)}):
+        totals.update(shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
+        totals.update(wrote=stage.outputBytes())
+
+
+def _run_stages(job: SparkJobInfo) -> Iterator[int]:
+    """A long session soon forgets the stages that it skipped."""
+    return filter(SparkSession.active().sparkContext.statusTracker().getStageInfo, job.stageIds)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -19,7 +19,17 @@ from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_bookings
 from lodgemart.plain_sql import statement
 from lodgemart.sources import schemas
-from tests.support import assert_matches_sql, assert_rows, booking, frame, listing, run_sql, values, write_sources
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    booking,
+    frame,
+    listing,
+    run_sql,
+    traffic,
+    values,
+    write_sources,
+)
 
 
 @pytest.mark.parametrize(
@@ -163,6 +173,35 @@ def test_every_link_counts_in_large_taste_groups(spark, tmp_path):
     assert_matches_sql(suggested, statement("property_recommendations"), folder)
 
 
+def test_candidates_are_not_shuffled_where_nothing_stands_out(spark, tmp_path):
+    tours = {f"guest{number}": ["hub", f"near{number}"] for number in range(400)}
+    folder = sources_with_tours(tmp_path, tours)
+    with traffic(spark) as moved:
+        suggested = queries.property_recommendations(spark, folder)
+    assert 0 < moved["shuffled_rows"] < 100 * len(tours)
+    assert_matches_sql(suggested, statement("property_recommendations"), folder)
+
+
+def test_small_blocks_and_accounts_that_outgrow_them_change_no_suggestion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lodgemart.learning.recommendations.FEWEST_BLOCK_VISITS", 40)
+    random, places = Random(4), [f"p{number}" for number in range(200)]
+    tours = {f"agency{size}": random.sample(places, size) for size in (40, 41, 120, 197, 200)}
+    for number in range(600):
+        nearby = places[number % 10 :: 10]
+        tours[f"guest{number}"] = random.sample(nearby, random.randint(1, 4)) + places[1 : 1 + number % 2]
+    bookings = [
+        booking("b", date(2025, 1, 1) + timedelta(days=day), guest_id=guest, property_id=place)
+        for guest, tour in {**tours, "newcomer": ["unlisted"]}.items()
+        for day, place in enumerate(tour)
+    ]
+    captures = [
+        listing(place, city=("Eastwick", "Westby", None)[number % 3], status="active" if number % 7 else "inactive")
+        for number, place in enumerate(places)
+    ]
+    folder = write_sources(tmp_path, raw_bookings=bookings, property_captures=captures)
+    assert_matches_sql(queries.property_recommendations(spark, folder), statement("property_recommendations"), folder)
+
+
 def planted_market(folder, usual_log_odds, sensitivity, swinging_until=date(2026, 7, 1)):
     """Four years in which rates swing between 90 and 110 each month, and then stay at 100."""
     random, bookings, captures = Random(6), [], []
