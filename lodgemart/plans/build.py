@@ -104,11 +104,15 @@ def build_from(sources: Sources, warehouse: Warehouse, options: BuildOptions = B
 
 @dataclass(frozen=True)
 class _Step:
-    """A relation, and how to make it from the rows of its parents."""
+    """A relation, and how to make it from the rows of its parents.
+
+    It also waits for those of the steps in `after` that are part of the run, whatever their checks find.
+    """
 
     name: str
     make: Callable[..., DataFrame]
     parents: Sequence[str] = ()
+    after: Sequence[str] = ()
 
 
 class _Build:
@@ -130,7 +134,9 @@ class _Build:
     def run(self) -> BuildResult:
         pending: dict[str, Future[Outcome]] = {}
         for step in _with_ancestors(self._steps(), self.options.only):
-            pending[step.name] = self.pool.submit(self._make_and_check, step, [pending[p] for p in step.parents])
+            parents = [pending[name] for name in step.parents]
+            earlier = [pending[name] for name in step.after if name in pending]
+            pending[step.name] = self.pool.submit(self._make_and_check, step, parents, earlier)
         outcomes = {name: outcome.result() for name, outcome in pending.items() if name not in (_CHANGES, _SPANS)}
         sound = [draft for name, drafts in self.marts.items() if outcomes[name].status == "passed" for draft in drafts]
         self.warehouse.publish(*sound, *self.repairs, *(written.result() for written in self.quarantines))
@@ -141,6 +147,8 @@ class _Build:
         sources, options = self.sources, self.options
         source, view, mart = self._source, self._view, self._mart
         nights_in_window = partial(find_occupied_nights, window=options.occupancy_days)
+        # A merge is short and the daily fact is the largest table, so a run that dies merging shouldn't write it.
+        merge = ["fct_bookings"] if self.is_incremental else []
         return [
             source("raw_bookings", sources.bookings, partial(sift_bookings, fee_rates=sources.fee_rates)),
             source("raw_guests", sources.guests, partial(sift_by_key, key="guest_id")),
@@ -160,11 +168,13 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            _Step(_SPANS, self._store_spans, ["occupied_nights"]),
+            _Step(_SPANS, self._store_spans, ["occupied_nights"], after=merge),
             mart(catalog.FCT_OCCUPANCY_DAILY, _daily_occupancy, _SPANS, "dim_property", "dim_date"),
         ]
 
-    def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]]) -> Outcome:
+    def _make_and_check(self, step: _Step, parents: Sequence[Future[Outcome]], earlier: Sequence[Future]) -> Outcome:
+        for other in earlier:
+            other.result()
         if any(parent.result().status != "passed" for parent in parents):
             return Outcome()
         rows = self.relations[step.name] = step.make(*(parent.result().rows for parent in parents))

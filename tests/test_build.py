@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -202,6 +203,15 @@ def test_a_stopped_build_changes_no_mart_and_its_restart_doubles_no_history(spar
     assert_rows(catalog.FCT_BOOKINGS.read(warehouse), "booking_id", [("b1",), ("b2",)])
 
 
+def test_a_build_that_dies_merging_writes_no_daily_fact(spark, warehouse, sources):
+    build_from(sources(), warehouse, KEYED_FACT)
+    with pytest.raises(Interrupted):
+        build_from(sources(), FailingWarehouse(spark, warehouse.root), BuildOptions(Policy.KEYED))
+    assert not Path(warehouse.root, catalog.FCT_OCCUPANCY_DAILY.path).exists()
+    build_from(sources(), warehouse.refresh(), BuildOptions(Policy.KEYED))
+    assert warehouse.read(catalog.FCT_OCCUPANCY_DAILY).count() == 3
+
+
 def test_unknown_relations_are_refused(warehouse, sources):
     with pytest.raises(ValueError, match="dim_host"):
         build_from(sources(), warehouse, BuildOptions(only=["dim_host"]))
