@@ -11,7 +11,7 @@ from lodgemart.functions.dates import DayRange, within
 from lodgemart.functions.money import channel_fee, net_revenue, price_per_night, rate_or_zero
 from lodgemart.operators.intervals import expand_days, split_by_month, to_spans
 from lodgemart.operators.joins import lookup_join
-from lodgemart.operators.skew import spread
+from lodgemart.operators.skew import frequent_keys, is_among, spread
 
 # The statuses that a booking may have, and those in which it occupies its listing and earns revenue.
 BOOKING_STATUSES = ("confirmed", "cancelled", "pending", "completed")
@@ -93,6 +93,13 @@ def occupied_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
     return spans.groupBy("property_id", "first_day", "last_day").agg(F.min("booking_id").alias("booking_id"))
 
 
+def evened_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
+    """Spans with the same nights as `occupied_spans`. Only those of frequent properties are shuffled to be merged."""
+    is_frequent = is_among(["property_id"], frequent_keys(stays(bookings), ["property_id"]))
+    merged = occupied_spans(bookings.where(is_frequent), window)
+    return merged.union(split_by_month(stay_spans(bookings.where(~is_frequent), window)).select(merged.columns))
+
+
 def nights_of(spans: DataFrame) -> DataFrame:
     """The nights of `occupied_spans`. The spans are shuffled, and each property is expanded within one task."""
     nights = expand_days(spread(spans, "property_id"), "occupied_date")

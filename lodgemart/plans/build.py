@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.functions.dates import ALL_DAYS, DayRange
 from lodgemart.models import catalog
-from lodgemart.models.bookings import clipped_stays, enrich_bookings, find_occupied_nights, occupied_spans
+from lodgemart.models.bookings import clipped_stays, enrich_bookings, evened_spans, find_occupied_nights
 from lodgemart.models.dimensions import CALENDAR, channel_dimension, date_dimension, guest_dimension, property_dimension
 from lodgemart.models.facts import Dimensions, booking_fact, daily_grid
 from lodgemart.models.staging import stage_bookings, stage_channels, stage_guests, stage_properties
@@ -32,7 +32,7 @@ from lodgemart.quality.suite import BOOKING_FACT_KEY, SUITE
 from lodgemart.session import JobPool
 from lodgemart.sources.landing import loaded_fee_rates
 from lodgemart.sources.quarantine import quarantine
-from lodgemart.sources.scratch import materialize, scratch_scope
+from lodgemart.sources.scratch import scratch_scope
 from lodgemart.sources.tables import Sources, latest_capture
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
@@ -168,7 +168,7 @@ class _Build:
             mart(catalog.DIM_DATE, partial(date_dimension, self.warehouse.spark, options.calendar)),
             _Step(_CHANGES, self._select_bookings, ["bookings_enriched"]),
             _Step("fct_bookings", self._load_bookings, [_CHANGES, *DIMENSIONS]),
-            _Step(_SPANS, self._store_spans, ["occupied_nights"], after=merge),
+            _Step(_SPANS, self._find_spans, ["occupied_nights"], after=merge),
             mart(catalog.FCT_OCCUPANCY_DAILY, _daily_occupancy, _SPANS, "dim_property", "dim_date"),
         ]
 
@@ -225,11 +225,11 @@ class _Build:
         drafts = self.marts["fct_bookings"] = load(self.warehouse, rows)
         return fact.read(self.warehouse, *drafts)
 
-    def _store_spans(self, _checked_nights: DataFrame) -> DataFrame:
+    def _find_spans(self, _checked_nights: DataFrame) -> DataFrame:
         """Start from the stays, whose ends give the operating days without expanding the nights twice."""
         bookings, days = self.relations["stg_bookings"], self.options.occupancy_days
         self.clipped = self.pool.submit(clipped_stays(bookings, days).count)
-        return materialize(occupied_spans(bookings, days))
+        return evened_spans(bookings, days)
 
 
 def _daily_occupancy(spans: DataFrame, dim_property: DataFrame, _checked_dates: DataFrame) -> DataFrame:
