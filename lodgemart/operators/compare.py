@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import names_where
+from lodgemart.operators.joins import fits_broadcast
+from lodgemart.operators.sieve import sieve
+from lodgemart.sources.scratch import materialize
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,6 +25,23 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("_key.*", "old", "new")
 
 
+def without_agreeing(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Two large tables without most of the keys whose `compared` values agree, ahead of a join on those keys.
+
+    Both are read twice, but of a row that agrees only its key and a 128-bit checksum are shuffled.
+    """
+    if fits_broadcast(old) or old.select(*keys, *compared).dtypes != new.select(*keys, *compared).dtypes:
+        return old, new
+    # The hash skips nulls, so on its own it would miss a value that has moved to the next column.
+    values = [part for name in compared for part in (F.col(name).isNull(), F.col(name))]
+    checksum = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    differing = diff_by_key(old.select(*keys, *checksum), new.select(*keys, *checksum), keys)
+    differing = materialize(differing.select(*keys))
+    return sieve(old, differing, keys)[0], sieve(new, differing, keys)[0]
+
+
 def differing_fields(left: str, right: str, names: Sequence[str]) -> Column:
     """Those of `names` in which two struct columns differ, joined by commas."""
     return names_where({name: ~F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in names})

@@ -14,7 +14,7 @@ from lodgemart.models.catalog import FCT_BOOKINGS, stored_dimensions
 from lodgemart.models.dimensions import CALENDAR
 from lodgemart.models.facts import with_dimension_keys
 from lodgemart.models.staging import stage_bookings
-from lodgemart.operators.compare import diff_by_key, differing_fields
+from lodgemart.operators.compare import diff_by_key, differing_fields, without_agreeing
 from lodgemart.operators.dedupe import KeyedRows
 from lodgemart.operators.incremental import KeyedTable, delete_insert
 from lodgemart.operators.joins import lookup_join
@@ -41,9 +41,9 @@ def refresh_booking_fact(sources: Sources, warehouse: Warehouse, options: BuildO
         raise ValueError("drift is listed per booking id, which the as-is policy doesn't keep unique")
     before = FCT_BOOKINGS.read(warehouse)
     build_from(sources, warehouse, replace(options, full_refresh=True))
-    differences = diff_by_key(before, FCT_BOOKINGS.read(warehouse), ["booking_id"])
+    key, compared = ["booking_id"], sorted(set(before.columns) - {"booking_id"})
+    differences = diff_by_key(*without_agreeing(before, FCT_BOOKINGS.read(warehouse), key, compared), key)
     drift = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "removed").otherwise("changed")
-    compared = sorted(set(before.columns) - {"booking_id"})
     return differences.select(
         "booking_id",
         drift.alias("drift"),

@@ -4,8 +4,10 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgemart.models import catalog
+from lodgemart.plans import maintenance
 from lodgemart.plans.build import BuildOptions, Policy, build_from
 from lodgemart.sources.tables import Sources
 from lodgemart.sources.warehouse import Warehouse
@@ -52,3 +54,14 @@ def test_a_build_shuffles_each_stay_once_for_the_daily_fact(spark, sources, ware
         build_from(sources, warehouse, replace(KEYED_FACT, only=["fct_occupancy_daily"]))
     assert BOOKINGS <= moved["shuffled_rows"] < 1.5 * BOOKINGS
     assert warehouse.read(catalog.FCT_OCCUPANCY_DAILY).where("is_occupied").count() == BOOKINGS
+
+
+def test_listing_the_drift_shuffles_only_rows_that_may_differ(spark, sources, warehouse):
+    build_from(replace(sources, bookings=sources.bookings.where("booking_id != 'b1'")), warehouse, KEYED_FACT)
+    status = F.when(F.col("booking_id") != "b3", F.col("status"))
+    today = replace(sources, bookings=sources.bookings.where("booking_id != 'b2'").withColumn("status", status))
+    drift = maintenance.refresh_booking_fact(today, warehouse, KEYED_FACT)
+    expected = [("b1", "missing", None), ("b2", "removed", None), ("b3", "changed", "booking_status")]
+    with support.traffic(spark) as moved:
+        support.assert_rows(drift, "booking_id drift changed_columns", expected)
+    assert 0 < moved["shuffled_rows"] < BOOKINGS / 10
