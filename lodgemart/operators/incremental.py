@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import duration, instant
-from lodgemart.operators.joins import lookup_join, may_match, measured
+from lodgemart.operators.joins import fits_broadcast, lookup_join, may_match, measured
+from lodgemart.operators.sieve import sieve
 from lodgemart.sources.warehouse import Draft, Table, Warehouse
 
 LOOKBACK = timedelta(days=3)
@@ -77,8 +78,10 @@ class KeyedTable:
         is_near = may_match(wanted, leading) | (F.col(leading).isNull() & self.nulls_match)
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            found = lookup_join(rows.where(is_near), keys, self.keys, "left_semi", nulls_match=self.nulls_match)
-            return measured(found)
+            near = rows.where(is_near)
+            if not fits_broadcast(keys):
+                near, _ = sieve(near, wanted, self.keys)
+            return measured(lookup_join(near, keys, self.keys, "left_semi", nulls_match=self.nulls_match))
 
         return self._combined(warehouse, (), None, narrowed)
 

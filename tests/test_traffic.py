@@ -65,3 +65,12 @@ def test_listing_the_drift_shuffles_only_rows_that_may_differ(spark, sources, wa
     with support.traffic(spark) as moved:
         support.assert_rows(drift, "booking_id drift changed_columns", expected)
     assert 0 < moved["shuffled_rows"] < BOOKINGS / 10
+
+
+def test_a_batch_too_large_to_broadcast_finds_its_rows_without_shuffling_the_fact(spark, sources, warehouse):
+    build_from(sources, warehouse, KEYED_FACT)
+    batch = sources.bookings.where("property_id = 'p77'")
+    with support.traffic(spark) as moved:
+        found = support.values(catalog.FCT_BOOKINGS.rows_for(warehouse, batch), "booking_id")
+    assert 0 < moved["shuffled_rows"] < BOOKINGS / 4
+    support.assert_rows(batch, "booking_id", found)
