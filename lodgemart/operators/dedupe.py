@@ -62,14 +62,18 @@ class KeyedRows:
         """Collapse the source once, for both outcomes to share.
 
         The keys are counted first, and only the rows of those that recur are shuffled. If they are too many to
-        broadcast, telling the other rows apart would shuffle those anyway, and so all are.
+        broadcast, telling the other rows apart would shuffle those anyway, and so all are. Otherwise a large source
+        isn't copied either: the rows that occur once are read from it again.
         """
-        recurring = measured(recurring_keys(source, keys))
+        is_small, recurring = fits_broadcast(source), recurring_keys(source, keys)
+        recurring = measured(recurring) if is_small else materialize(recurring)
         if not fits_broadcast(recurring):
             return cls(source, keys, materialize(collapse_copies(source, keys)))
         repeats = collapse_copies(lookup_join(source, recurring, keys, "left_semi"), keys)
-        collapsed = repeats.unionByName(occurring_once(source, recurring).withColumn(DISPUTED, F.lit(False)))
-        return cls(source, keys, materialize(collapsed, SMALL_SOURCE_FILE_ROWS if fits_broadcast(source) else 0))
+        others = occurring_once(source, recurring).withColumn(DISPUTED, F.lit(False))
+        if is_small:
+            return cls(source, keys, materialize(repeats.unionByName(others), SMALL_SOURCE_FILE_ROWS))
+        return cls(source, keys, materialize(repeats).unionByName(others))
 
     def accepted(self) -> DataFrame:
         """One row for each key whose rows are all equal."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.models import catalog
-from lodgemart.plans import maintenance
+from lodgemart.plans import maintenance, repair
 from lodgemart.plans.build import BuildOptions, Policy, build_from
 from lodgemart.sources.tables import Sources
 from lodgemart.sources.warehouse import Warehouse
@@ -74,3 +74,13 @@ def test_a_batch_too_large_to_broadcast_finds_its_rows_without_shuffling_the_fac
         found = support.values(catalog.FCT_BOOKINGS.rows_for(warehouse, batch), "booking_id")
     assert 0 < moved["shuffled_rows"] < BOOKINGS / 4
     support.assert_rows(batch, "booking_id", found)
+
+
+def test_sifting_makes_no_copy_of_a_large_source(spark, sources):
+    copy = sources.bookings.where("booking_id = 'b1'")
+    conflict = sources.bookings.where("booking_id = 'b2'").withColumn("status", F.lit("cancelled"))
+    with support.traffic(spark) as moved:
+        sifted = repair.sift_by_key(sources.bookings.union(copy).union(conflict), "booking_id")
+    assert 0 < moved["wrote"] < BOOKINGS
+    assert sifted.accepted.count() == BOOKINGS - 1
+    support.assert_rows(sifted.rejected, "booking_id status", [("b2", "confirmed"), ("b2", "cancelled")])
