@@ -27,6 +27,9 @@ from lodgemart.sources.scratch import scratch_folder
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
+# Most of a mart's bytes are hashed keys in hex. Snappy leaves those as they are, whereas Zstandard's fastest level
+# halves them, best of all in Parquet's second page format, which keeps the lengths apart from the digits.
+FILE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
 
 _PUBLISHING = Lock()
 
@@ -161,14 +164,15 @@ class Warehouse:
         folder = f"{table.path}/{uuid4().hex}"
         location = f"{self.root}/{folder}"
         if table.partition_by is None:
-            (rows.sortWithinPartitions(table.order_by) if table.order_by else rows).write.parquet(location)
+            ordered = rows.sortWithinPartitions(table.order_by) if table.order_by else rows
+            ordered.write.options(**FILE_OPTIONS).parquet(location)
             return Draft(table, rows.schema, {WHOLE_TABLE: [folder]})
         labelled = rows.withColumn(PARTITION_COLUMN, table.partition_label())
         if table.rebalance:
             labelled = labelled.hint("rebalance", PARTITION_COLUMN)
         if table.order_by:
             labelled = labelled.sortWithinPartitions(PARTITION_COLUMN, table.order_by)
-        labelled.write.partitionBy(PARTITION_COLUMN).parquet(location)
+        labelled.write.options(**FILE_OPTIONS).partitionBy(PARTITION_COLUMN).parquet(location)
         names = [name for name in self._files.names_in(location) if name.startswith(f"{PARTITION_COLUMN}=")]
         return Draft(table, rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
 

@@ -84,3 +84,11 @@ def test_sifting_makes_no_copy_of_a_large_source(spark, sources):
     assert 0 < moved["wrote"] < BOOKINGS
     assert sifted.accepted.count() == BOOKINGS - 1
     support.assert_rows(sifted.rejected, "booking_id status", [("b2", "confirmed"), ("b2", "cancelled")])
+
+
+def test_a_hashed_key_is_stored_in_little_more_than_its_sixteen_bytes(spark, warehouse):
+    keys = spark.range(BOOKINGS, numPartitions=1).selectExpr("md5(string(id)) AS guest_key")
+    with support.traffic(spark) as moved:
+        stored = warehouse.replace(catalog.DIM_GUEST, keys)
+    assert 16 * BOOKINGS < moved["wrote"] < 19 * BOOKINGS
+    support.assert_same(stored, keys)
