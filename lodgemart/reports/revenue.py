@@ -10,6 +10,10 @@ from lodgemart.functions.money import MONEY_TOTAL, from_cents, quotient, ratio,
 from lodgemart.models.bookings import OCCUPANCY_WINDOW, stay_spans, stays
 from lodgemart.operators.intervals import expand_days
 from lodgemart.operators.joins import lookup_join, point_in_time_join
+from lodgemart.operators.skew import hot_keys, is_among, shuffle_partitions
+
+# A task of the cube holds up to eight groups per stay, so the number of tasks grows with the stays.
+CUBE_STAYS_PER_TASK = 50_000
 
 
 def _in_force(moment: Column) -> Column:
@@ -94,27 +98,29 @@ def cube(priced: DataFrame, dim_property: DataFrame) -> DataFrame:
 
     `grouping_level` has one bit per column that is summed over, which tells a subtotal from a real null.
 
-    `DataFrame.cube` would shuffle each stay eight times to count guests. Here each guest's few cells meet
-    in one task and are rolled up there, after which the guests can simply be added.
+    `DataFrame.cube` would shuffle each stay eight times to count guests. Here each guest's few stays meet
+    in one task and are rolled up there, after which the guests can simply be added. The stays of a hot
+    guest are spread over the tasks instead, and keep the guest's id until they have met again.
     """
-    bits = {"city": 4, "channel_code": 2, "year": 1}
-    located = point_in_time_join(stays(priced), dim_property, "property_id", "check_in_date", ["city"])
-    finest = (
-        located.withColumn("year", F.year("check_in_date"))
-        .groupBy("guest_id", *bits)
-        .agg(F.count("*").alias("stays"), F.sum(to_cents("net_revenue")).alias("cents"))
-        .repartition("guest_id")
-    )
-    level = F.col("grouping_level")
+    bits, counted = {"city": 4, "channel_code": 2, "year": 1}, stays(priced)
+    tasks = max(shuffle_partitions(counted), counted.count() // CUBE_STAYS_PER_TASK + 1)
+    is_hot = is_among(["guest_id"], hot_keys(counted, ["guest_id"]))
+    located = point_in_time_join(counted, dim_property, "property_id", "check_in_date", ["city"])
+    lot = F.hash("guest_id", F.when(is_hot, F.pmod(F.hash("property_id", "check_in_date"), F.lit(tasks))))
+    measures = {"year": F.year("check_in_date"), "cents": to_cents("net_revenue"), "lot": lot}
+    dealt = located.withColumns(measures).repartition(tasks, "guest_id", "lot")
+    level, sums = F.col("grouping_level"), [F.sum(name).alias(name) for name in ("stays", "cents")]
     per_guest = (
-        finest.withColumn("grouping_level", F.explode(F.lit(list(range(8)))))
+        dealt.withColumn("grouping_level", F.explode(F.lit(list(range(8)))))
         .withColumns({axis: F.when(level.bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in bits.items()})
-        .groupBy("guest_id", level, *bits)
-        .agg(F.sum("stays").alias("stays"), F.sum("cents").alias("cents"))
+        .groupBy("guest_id", "lot", level, *bits)
+        .agg(F.count("*").alias("stays"), F.sum("cents").alias("cents"))
     )
-    return per_guest.groupBy(level, *bits).agg(
+    spread_guest = F.when(is_hot, F.col("guest_id")).alias("spread_guest")
+    pooled = per_guest.groupBy(spread_guest, level, *bits).agg(*sums, F.count("guest_id").alias("guests"))
+    return pooled.groupBy(level, *bits).agg(
         F.sum("stays").alias("bookings"),
-        F.count("guest_id").alias("guests"),
+        F.expr("sum(IF(spread_guest IS NULL, guests, 1))").alias("guests"),
         from_cents(F.sum("cents")).alias("net_revenue"),
     )
 

@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write for each booking, once their tables are too large to broadcast."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.models import catalog
+from lodgemart.plain_sql import statement
 from lodgemart.plans import maintenance, repair
 from lodgemart.plans.build import BuildOptions, Policy, build_from
+from lodgemart.queries import QUERIES
 from lodgemart.sources.tables import Sources
 from lodgemart.sources.warehouse import Warehouse
 from tests import support
@@ -92,3 +95,11 @@ def test_a_hashed_key_is_stored_in_little_more_than_its_sixteen_bytes(spark, war
         stored = warehouse.replace(catalog.DIM_GUEST, keys)
     assert 16 * BOOKINGS < moved["wrote"] < 19 * BOOKINGS
     support.assert_same(stored, keys)
+
+
+def test_the_cube_takes_more_tasks_for_more_stays(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr("lodgemart.reports.revenue.CUBE_STAYS_PER_TASK", BOOKINGS // 10)
+    cube = QUERIES["revenue_cube"](spark, folder)
+    cube.explain()
+    assert re.search(r"hashpartitioning\(guest_id.*, 11\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    support.assert_matches_sql(cube, statement("revenue_cube"), folder)
