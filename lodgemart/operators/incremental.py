@@ -45,10 +45,16 @@ def delete_insert(
     """Remove the target's rows whose key occurs in `rows`, then add all of `rows`.
 
     With one row per key this is an upsert. To delete as well, list every affected key in `replacing`.
-    A null key matches nothing, unless `nulls_match` makes it a key like any other.
+    A null key matches nothing, unless `nulls_match` makes it a key like any other. If the keys are too many to
+    broadcast, the target is read twice, and only those of its rows that may have one are shuffled.
     """
-    gone = (rows if replacing is None else replacing).select(*keys).distinct()
-    return lookup_join(target, gone, keys, "left_anti", nulls_match=nulls_match).unionByName(rows)
+    affected = (rows if replacing is None else replacing).select(*keys)
+    gone = affected.distinct()
+    if fits_broadcast(gone) or fits_broadcast(target):
+        return lookup_join(target, gone, keys, "left_anti", nulls_match=nulls_match).unionByName(rows)
+    near, untouched = sieve(target, affected, keys)
+    spared = lookup_join(near, gone, keys, "left_anti", nulls_match=nulls_match, keys_from=target)
+    return untouched.unionByName(spared).unionByName(rows)
 
 
 @dataclass(frozen=True)

@@ -103,3 +103,13 @@ def test_the_cube_takes_more_tasks_for_more_stays(spark, folder, monkeypatch, ca
     cube.explain()
     assert re.search(r"hashpartitioning\(guest_id.*, 11\), REPARTITION_BY_NUM", capsys.readouterr().out)
     support.assert_matches_sql(cube, statement("revenue_cube"), folder)
+
+
+def test_changes_too_many_to_broadcast_are_read_without_shuffling_the_fact(spark, sources, warehouse):
+    build_from(sources, warehouse, KEYED_FACT)
+    fact = catalog.FCT_BOOKINGS
+    changed = fact.read(warehouse).where("booking_id LIKE '%77'").withColumn("nights", F.lit(2))
+    warehouse.publish(*fact.merge(warehouse, changed))
+    with support.planned_as_if_huge(spark), support.traffic(spark) as moved:
+        support.assert_rows(fact.read(warehouse), "nights", [(2 if n % 100 == 77 else 1,) for n in range(BOOKINGS)])
+    assert 0 < moved["shuffled_rows"] < BOOKINGS / 2
