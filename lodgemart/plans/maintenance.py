@@ -63,6 +63,8 @@ def rekey_booking_fact(warehouse: Warehouse, raw_bookings: DataFrame) -> DataFra
     with scratch_scope(warehouse.spark) as keep:
         undisputed = stage_bookings(KeyedRows.of(raw_bookings, ["booking_id"]).accepted())
         keyed = with_dimension_keys(undisputed, stored_dimensions(warehouse), stage_bookings(raw_bookings))
+        compared = ["property_key", "guest_key"]
+        stored, keyed = without_agreeing(stored.dropna(subset="booking_id"), keyed, ["booking_id"], compared)
         fresh = keyed.select("booking_id", F.col("updated_at").alias("_stamp"), keys.alias("new"))
         paired = stored.withColumn("old", keys).join(fresh, "booking_id")
         stale = keep(paired.where("updated_at <=> _stamp AND NOT old <=> new"))

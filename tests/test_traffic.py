@@ -113,3 +113,12 @@ def test_changes_too_many_to_broadcast_are_read_without_shuffling_the_fact(spark
     with support.planned_as_if_huge(spark), support.traffic(spark) as moved:
         support.assert_rows(fact.read(warehouse), "nights", [(2 if n % 100 == 77 else 1,) for n in range(BOOKINGS)])
     assert 0 < moved["shuffled_rows"] < BOOKINGS / 2
+
+
+def test_rekeying_shuffles_no_whole_rows_whose_keys_stay(spark, sources, warehouse):
+    build_from(replace(sources, guests=sources.guests.where("guest_id != 'g5'")), warehouse, KEYED_FACT)
+    build_from(sources, warehouse, replace(KEYED_FACT, only=["dim_guest"]))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}), support.traffic(spark) as moved:
+        rekeyed = maintenance.rekey_booking_fact(warehouse, sources.bookings)
+    assert 0 < moved["shuffled"] < 140 * BOOKINGS
+    support.assert_rows(rekeyed, "booking_id old_guest_key", [("b5", None)])
