@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from lodgemart.models.dimensions import (
 from lodgemart.models.listings import listing_history
 from lodgemart.models.staging import stage_channels, stage_guests
 from lodgemart.operators.intervals import covered_range, fill_days
-from lodgemart.operators.joins import lookup_join, point_in_time_join
+from lodgemart.operators.joins import flag_known, lookup_join, point_in_time_join
 from lodgemart.sources.tables import Sources
 
 
@@ -62,17 +63,14 @@ def with_dimension_keys(bookings: DataFrame, dimensions: Dimensions, keys_from:
     keys_from = bookings if keys_from is None else keys_from
     versions = dimensions.properties
     dates = dimensions.dates.selectExpr("calendar_date AS check_in_date", "date_key AS check_in_date_key")
-    keyed = _with_key(bookings, dimensions.guests, "guest_id", "guest_key", keys_from)
+    flag = partial(flag_known, spread_by=["booking_id"], keys_from=keys_from)
+    keyed = flag(bookings, dimensions.guests, "guest_id", "guest_key")
     keyed = point_in_time_join(keyed, versions, "property_id", "check_in_date", ["property_key"], keys_from=keys_from)
-    keyed = _with_key(keyed, dimensions.channels, "channel_code", "channel_key", keys_from)
-    return lookup_join(keyed, dates, ["check_in_date"], spread_by=["booking_id"], keys_from=keys_from)
-
-
-def _with_key(facts: DataFrame, dimension: DataFrame, natural: str, key: str, keys_from: DataFrame) -> DataFrame:
-    """A key is the hash of the natural key, so the join need only tell whether the dimension has it."""
-    known = dimension.select(natural).distinct().withColumn(key, F.lit(True))
-    joined = lookup_join(facts, known, [natural], spread_by=["booking_id"], keys_from=keys_from)
-    return joined.withColumn(key, F.when(F.col(key), surrogate_key(natural)))
+    keyed = flag(keyed, dimensions.channels, "channel_code", "channel_key")
+    keyed = lookup_join(keyed, dates, ["check_in_date"], spread_by=["booking_id"], keys_from=keys_from)
+    # These two keys are hashes of the natural keys, so they pass through the joins as mere flags.
+    naturals = {"guest_key": "guest_id", "channel_key": "channel_code"}
+    return keyed.withColumns({key: F.when(F.col(key), surrogate_key(natural)) for key, natural in naturals.items()})
 
 
 def booking_fact(enriched: DataFrame, dimensions: Dimensions, staged: DataFrame | None = None) -> DataFrame:

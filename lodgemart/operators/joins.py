@@ -107,6 +107,24 @@ def _join(
     return joined.drop(*renamed.values())
 
 
+def flag_known(
+    facts: DataFrame, table: DataFrame, key: str, name: str, *, spread_by: Sequence[ColumnOrName], keys_from: DataFrame
+) -> DataFrame:
+    """Add the boolean `name`: whether `table` holds a fact's `key`. The other arguments are those of `lookup_join`.
+
+    A table that is too large to broadcast usually lacks few of the facts' keys. Those are found by shuffling
+    keys alone and are broadcast in its place, so the facts don't move.
+    """
+    known, wanted = table.select(key).distinct(), keys_from.select(key)
+    if not fits_broadcast(known) and not fits_broadcast(wanted):
+        unknown = materialize(wanted.dropna().distinct().join(known, key, "left_anti"))
+        if fits_broadcast(unknown):
+            joined = _join(facts, F.broadcast(unknown.withColumn(name, F.lit(False))), [key], "left", None, False)
+            return joined.withColumn(name, F.coalesce(name, F.col(key).isNotNull()))
+    joined = lookup_join(facts, known.withColumn(name, F.lit(True)), [key], spread_by=spread_by, keys_from=keys_from)
+    return joined.withColumn(name, F.col(name).isNotNull())
+
+
 def point_in_time_join(
     facts: DataFrame,
     versions: DataFrame,

@@ -122,3 +122,11 @@ def test_rekeying_shuffles_no_whole_rows_whose_keys_stay(spark, sources, warehou
         rekeyed = maintenance.rekey_booking_fact(warehouse, sources.bookings)
     assert 0 < moved["shuffled"] < 140 * BOOKINGS
     support.assert_rows(rekeyed, "booking_id old_guest_key", [("b5", None)])
+
+
+def test_guests_too_many_to_broadcast_are_looked_up_by_shuffling_ids_alone(spark, sources, warehouse):
+    with support.traffic(spark) as moved:
+        build_from(sources, warehouse, replace(KEYED_FACT, policy=Policy.AS_IS))
+    assert 0 < moved["shuffled"] < 25 * BOOKINGS
+    unkeyed = catalog.FCT_BOOKINGS.read(warehouse).where("NOT guest_key <=> md5(replace(booking_id, 'b', 'g'))")
+    support.assert_rows(unkeyed, "booking_id guest_key", [("b0", None)])
