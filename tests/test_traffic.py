@@ -130,3 +130,10 @@ def test_guests_too_many_to_broadcast_are_looked_up_by_shuffling_ids_alone(spark
     assert 0 < moved["shuffled"] < 25 * BOOKINGS
     unkeyed = catalog.FCT_BOOKINGS.read(warehouse).where("NOT guest_key <=> md5(replace(booking_id, 'b', 'g'))")
     support.assert_rows(unkeyed, "booking_id guest_key", [("b0", None)])
+
+
+def test_the_daily_fact_is_stored_in_fewer_bytes_than_its_keys_have_digits(spark, folder):
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}), support.traffic(spark) as moved:
+        fact = QUERIES["fct_occupancy_daily"](spark, folder)
+    assert 0 < moved["wrote"] < 28 * fact.count()
+    support.assert_matches_sql(fact, statement("fct_occupancy_daily"), folder)
