@@ -100,7 +100,7 @@ def evened_spans(bookings: DataFrame, window: DayRange) -> DataFrame:
     return merged.union(split_by_month(stay_spans(bookings.where(~is_frequent), window)).select(merged.columns))
 
 
-def nights_of(spans: DataFrame) -> DataFrame:
+def nights_of(spans: DataFrame, min_tasks: int = 1) -> DataFrame:
     """The nights of `occupied_spans`. The spans are shuffled, and each property is expanded within one task."""
-    nights = expand_days(spread(spans, "property_id"), "occupied_date")
+    nights = expand_days(spread(spans, "property_id", min_tasks), "occupied_date")
     return nights.groupBy("property_id", "occupied_date").agg(F.min("booking_id").alias("booking_id"))

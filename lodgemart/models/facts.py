@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.columns import surrogate_key
 from lodgemart.functions.dates import DayRange, date_key
-from lodgemart.models.bookings import OCCUPANCY_WINDOW, nights_of, occupied_spans, stay_spans
+from lodgemart.models.bookings import OCCUPANCY_WINDOW, evened_spans, nights_of, stay_spans
 from lodgemart.models.dimensions import (
     CALENDAR,
     channel_dimension,
@@ -23,8 +23,12 @@ from lodgemart.models.listings import listing_history
 from lodgemart.models.staging import stage_channels, stage_guests
 from lodgemart.operators.intervals import covered_range, fill_days
 from lodgemart.operators.joins import flag_known, lookup_join, point_in_time_join
+from lodgemart.operators.skew import spread
 from lodgemart.sources.tables import Sources
 
+# A task sorts its rows of the daily fact by month to store them. Lest they spill, a larger fact gets more tasks.
+GRID_ROWS_PER_TASK = 600_000
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -105,17 +109,20 @@ def occupancy_fact(
 ) -> DataFrame:
     """One row per current listing and operating day, so that empty nights are rows too.
 
-    Unlike the booking fact, every day points to the listing's present version.
+    Unlike the booking fact, every day points to the listing's present version. `dim_property` is read twice, first to
+    size the tasks, so it is best passed as stored.
     """
-    spans, days = occupied_spans(bookings, window & calendar), operating_days(bookings, window, calendar)
+    spans, days = evened_spans(bookings, window & calendar), operating_days(bookings, window, calendar)
     return daily_grid(spans, dim_property, days)
 
 
 def daily_grid(spans: DataFrame, dim_property: DataFrame, days: DayRange | None = None) -> DataFrame:
     """The `occupancy_fact` of given `occupied_spans`. If they are stored, their ends can give the `days`."""
-    nights, days = nights_of(spans), covered_range(spans) if days is None else days
+    days = covered_range(spans) if days is None else days
     listings = current_listings(dim_property).select("property_id", "property_key")
-    grid = fill_days(listings, nights, "property_id", "occupied_date", days)
+    tasks = listings.count() * len(days) // GRID_ROWS_PER_TASK + 1
+    nights = nights_of(spans, tasks)
+    grid = fill_days(spread(listings, "property_id", tasks), nights, "property_id", "occupied_date", days)
     return grid.withColumn("date_key", date_key("occupied_date")).select(
         surrogate_key("property_key", "date_key").alias("occupancy_key"),
         "property_key",

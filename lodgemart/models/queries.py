@@ -16,6 +16,7 @@ from lodgemart.models.facts import Dimensions, booking_fact, occupancy_fact, ope
 from lodgemart.models.listings import validity_as_text
 from lodgemart.models.on_demand import Models
 from lodgemart.models.staging import stage_properties
+from lodgemart.sources.scratch import temporarily_stored
 from lodgemart.sources.tables import Sources, latest_capture, read_source
 from lodgemart.sources.warehouse import Warehouse
 
@@ -88,5 +89,6 @@ def fct_bookings(spark: SparkSession, folder: str) -> DataFrame:
 def fct_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact of every current listing on every operating day."""
     models = Models(spark, folder)
-    fact = occupancy_fact(models.bookings, models.dim_property)
-    return Warehouse.in_scratch(spark).replace(catalog.FCT_OCCUPANCY_DAILY, fact)
+    with temporarily_stored(current_listings(models.dim_property), spark) as listings:
+        fact = occupancy_fact(models.bookings, listings)
+        return Warehouse.in_scratch(spark).replace(catalog.FCT_OCCUPANCY_DAILY, fact)

@@ -21,12 +21,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, min_tasks: int = 1) -> DataFrame:
     """Partition by a key without hot values, ahead of a step that multiplies the rows.
 
     Adaptive execution sizes tasks by what they read, so left alone it would give that step too few.
     """
-    return rows.repartition(shuffle_partitions(rows), key)
+    return rows.repartition(max(shuffle_partitions(rows), min_tasks), key)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

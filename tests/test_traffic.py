@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgemart.models import catalog
+from lodgemart.models.facts import occupancy_fact
+from lodgemart.models.on_demand import Models
 from lodgemart.plain_sql import statement
 from lodgemart.plans import maintenance, repair
 from lodgemart.plans.build import BuildOptions, Policy, build_from
@@ -137,3 +139,30 @@ def test_the_daily_fact_is_stored_in_fewer_bytes_than_its_keys_have_digits(spark
         fact = QUERIES["fct_occupancy_daily"](spark, folder)
     assert 0 < moved["wrote"] < 28 * fact.count()
     support.assert_matches_sql(fact, statement("fct_occupancy_daily"), folder)
+
+
+def test_the_daily_fact_on_its_own_shuffles_each_stay_once(spark, folder):
+    with support.traffic(spark) as moved:
+        fact = QUERIES["fct_occupancy_daily"](spark, folder)
+    assert BOOKINGS <= moved["shuffled_rows"] < 1.5 * BOOKINGS
+    assert fact.where("is_occupied").count() == BOOKINGS
+
+
+def test_a_large_daily_fact_gets_more_tasks_than_the_session_gives(spark, tmp_path):
+    stay = support.booking("b1", "2024-01-01", "2027-01-01")
+    listings = [support.listing(f"p{n}") for n in range(2_000)]
+    models = Models(spark, support.write_sources(tmp_path, raw_bookings=[stay], property_captures=listings))
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        fact = occupancy_fact(models.bookings, models.dim_property)
+        sizes = [size for (size,) in support.values(fact.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 2_000 * 1_096
+    assert max(sizes) < 700_000
+
+
+def test_more_tasks_for_the_daily_fact_change_no_row_and_add_no_shuffle(spark, folder, sources, warehouse, monkeypatch):
+    monkeypatch.setattr("lodgemart.models.facts.GRID_ROWS_PER_TASK", BOOKINGS // 10)
+    with support.traffic(spark) as moved:
+        build_from(sources, warehouse, replace(KEYED_FACT, only=["fct_occupancy_daily"]))
+    assert BOOKINGS <= moved["shuffled_rows"] < 1.5 * BOOKINGS
+    assert len(warehouse.read(catalog.FCT_OCCUPANCY_DAILY, ["202601"]).inputFiles()) == 11
+    support.assert_matches_sql(warehouse.read(catalog.FCT_OCCUPANCY_DAILY), statement("fct_occupancy_daily"), folder)
